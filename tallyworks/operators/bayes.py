@@ -23,6 +23,15 @@ def _is_prior() -> Column:
     return F.col("feature") == PRIOR
 
 
+def _cells(features: Sequence[str]) -> Column:
+    """Generates a ``feature`` and ``value`` for the prior and for each of ``features``."""
+    if PRIOR in features:
+        raise ValueError(f"A feature cannot be called {PRIOR!r}")
+    values = {PRIOR: F.lit(None), **{name: F.col(name) for name in features}}
+    pairs = [part for name, value in values.items() for part in (F.lit(name), value.cast("string"))]
+    return F.stack(F.lit(len(values)), *pairs).alias("feature", "value")
+
+
 def class_counts(
     df: DataFrame, label: str, features: Sequence[str], by: Sequence[str] = (), weight: Column | None = None
 ) -> DataFrame:
@@ -30,16 +39,8 @@ def class_counts(
 
     Unlabelled rows are counted in a prior row with a null label; null feature values are not counted.
     """
-    if PRIOR in features:
-        raise ValueError(f"A feature cannot be called {PRIOR!r}")
-    values = {PRIOR: F.lit(None), **{name: F.col(name) for name in features}}
-    cells = [F.struct(F.lit(name), value.cast("string").alias("value")) for name, value in values.items()]
-    observed = df.select(
-        *by,
-        F.col(label).alias("label"),
-        (F.lit(1) if weight is None else weight).alias("n"),
-        F.inline(F.array(*cells)).alias("feature", "value"),
-    )
+    rows = F.lit(1) if weight is None else weight
+    observed = df.select(*by, F.col(label).alias("label"), rows.alias("n"), _cells(features))
     counted = observed.where(_is_prior() | (F.col("label").isNotNull() & F.col("value").isNotNull()))
     return counted.groupBy(*by, "feature", "label", "value").agg(F.sum("n").alias("n"))
 
@@ -76,30 +77,30 @@ def class_likelihoods(df: DataFrame, label: str, features: Sequence[str]) -> Dat
     return learn_model(df, label, features).where(~_is_prior())
 
 
-def naive_bayes_score(
-    df: DataFrame, model: DataFrame, features: Sequence[str], by: Sequence[str] = (), unknown: float = 0.0
-) -> DataFrame:
+def naive_bayes_score(df: DataFrame, model: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """One row per input row and class (``label``), with prior times likelihoods as its ``score``.
 
-    Scores are not normalised. A null value, or one that the model lacks for the class, contributes the
-    factor ``unknown``. With ``by``, each row is scored by the model of its own segment.
+    Scores are not normalised. A null value, or one that the model lacks for the class, makes the score
+    zero. With ``by``, each row is scored by the model of its own segment, or kept unscored if there is none.
     """
     priors = model.where(_is_prior()).select(*by, "label", F.col("probability").alias("score"))
-    if by:
-        scored = spread_join(df, priors, by)
-    else:
-        scored = df.select("*", F.inline(priors.agg(F.collect_list(F.struct("label", "score"))).scalar()))
+    scored = spread_join(df, priors, by, "left") if by else _for_each_class(df, priors)
     for feature in features:
         likelihoods = model.where(F.col("feature") == feature).select(
             *by, "label", F.col("value").alias("_value"), F.col("probability").alias("_factor")
         )
         keyed = scored.withColumn("_value", F.col(feature).cast("string"))
         scored = spread_join(keyed, likelihoods, [*by, "label", "_value"], "left").select(
-            *df.columns, "label", (F.col("score") * F.coalesce("_factor", F.lit(unknown))).alias("score")
+            *df.columns, "label", (F.col("score") * F.coalesce("_factor", F.lit(0.0))).alias("score")
         )
     return scored
 
 
+def _for_each_class(df: DataFrame, classes: DataFrame) -> DataFrame:
+    """Repeat every row with each row of a table that has one per class."""
+    return df.select("*", F.inline(classes.agg(F.collect_list(F.struct(*classes.columns))).scalar()))
+
+
 def cross_validate(df: DataFrame, id_col: str, label: str, features: Sequence[str], folds: int = 5) -> DataFrame:
     """The confusion table (``fold``, the label, ``predicted``, ``n``) of k-fold cross-validation.
 
@@ -127,41 +128,47 @@ def cross_validate(df: DataFrame, id_col: str, label: str, features: Sequence[st
     return predictions.groupBy("fold", F.col("_truth").alias(label), "predicted").agg(F.sum("_rows").alias("n"))
 
 
-def _smoothed_model(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Priors as shares of all weight, and likelihoods with one added to every value's weight."""
-    totals = counts.groupBy("feature", "label").agg(F.sum("n").alias("_total")).join(vocabulary, "feature")
-    added = F.when(_is_prior(), 0).otherwise(1)
-    probability = (F.col("n") + added) / (F.col("_total") + F.col("_values"))
-    return spread_join(counts, totals, ["feature", "label"]).select(*counts.columns, probability.alias("probability"))
+def _refit(cells: DataFrame, counts: DataFrame) -> DataFrame:
+    """Give every cell the ``probability`` of its pattern's class under the smoothed model of ``counts``.
+
+    ``counts`` must list every value of a feature for every class.
+    """
+    # One row per feature and class.
+    totals = F.broadcast(counts.groupBy("feature", "label").agg(F.sum(F.col("n") + 1).alias("_total")))
+    found = spread_join(cells, counts, ["feature", "label", "value"]).join(totals, ["feature", "label"])
+    # The prior stays an unscaled weight, since scores are scaled in the end.
+    factor = F.when(_is_prior(), F.col("n")).otherwise((F.col("n") + 1) / F.col("_total"))
+    score = F.product(factor).over(Window.partitionBy("_pattern", "label"))
+    evidence = F.sum(F.when(_is_prior(), F.col("_score"))).over(Window.partitionBy("_pattern"))
+    scored = found.repartition("_pattern").withColumn("_score", score)
+    return scored.select(*cells.columns, (F.col("_score") / evidence).alias("probability"))
 
 
 def infer_missing_labels(df: DataFrame, label: str, features: Sequence[str], iterations: int = 5) -> DataFrame:
     """For each unlabelled row and class (in the label column), the ``probability`` of that class.
 
-    This is expectation maximisation: each iteration fits a smoothed model to the labelled rows plus the
-    unlabelled ones, weighted by their current probabilities, and then scores the unlabelled ones again.
-    Null values are left out of a score. The iterations run on the distinct patterns of feature values, so
-    the input is read twice however many there are.
+    This is expectation maximisation: each iteration fits a model with add-one smoothing to the labelled rows
+    plus the unlabelled ones, weighted by their current probabilities, and then scores the unlabelled ones
+    again. Null values are left out of a score. The iterations run on the distinct patterns of feature
+    values, so the input is read twice however many there are.
     """
     if iterations < 1:
         raise ValueError(f"At least one iteration is needed, not {iterations}")
+    pattern = F.struct(*features).alias("_pattern")
     patterns = stage(df.groupBy(F.col(label).alias("_truth"), *features).agg(F.count("*").alias("_rows")))
-    unlabelled = patterns.where(F.col("_truth").isNull())
-    known = stage(class_counts(patterns.dropna(subset="_truth"), "_truth", features, weight=F.col("_rows")))
-    all_values = class_counts(patterns.withColumn("_truth", F.lit(True)), "_truth", features)
-    vocabulary = stage(all_values.groupBy("feature").agg(F.count("value").alias("_values")))
-
-    # Starting at zero for every class gives each value of an unlabelled row a place in the model.
-    classes = known.withColumn("probability", F.lit(0.0))
-    beliefs = naive_bayes_score(unlabelled, classes, []).withColumnRenamed("score", "probability")
-    for _ in range(iterations):
-        expected = class_counts(beliefs, "label", features, weight=F.col("_rows") * F.col("probability"))
-        counts = known.unionByName(expected).groupBy("feature", "label", "value").agg(F.sum("n").alias("n"))
-        scored = naive_bayes_score(unlabelled, stage(_smoothed_model(counts, vocabulary)), features, unknown=1.0)
-        evidence = F.sum("score").over(Window.partitionBy(*features))
-        beliefs = scored.withColumn("probability", F.col("score") / evidence)
+    classes = patterns.dropna(subset="_truth").select(F.col("_truth").alias("label")).distinct()
+    cells = _for_each_class(patterns, classes).select(pattern, "_truth", "_rows", "label", _cells(features))
+    cells = cells.where(_is_prior() | F.col("value").isNotNull()).fillna("", "value")
 
-    pattern = F.struct(*features).alias("_pattern")
+    def total(weighted: DataFrame, weight: Column) -> DataFrame:
+        return weighted.groupBy("feature", "label", "value").agg(F.sum(weight).alias("n"))
+
+    unlabelled = stage(cells.where(F.col("_truth").isNull()))
+    counts = known = stage(total(cells, F.when(F.col("_truth") == F.col("label"), F.col("_rows")).otherwise(0)))
+    for _ in range(iterations - 1):
+        expected = _refit(unlabelled, counts).withColumn("n", F.col("_rows") * F.col("probability"))
+        counts = stage(total(known.unionByName(expected.select(*known.columns)), F.col("n")))
+
+    beliefs = _refit(unlabelled, counts).where(_is_prior()).select("_pattern", "label", "probability")
     rows = df.where(F.col(label).isNull()).drop(label).select("*", pattern)
-    by_pattern = stage(beliefs.select(pattern, F.col("label").alias(label), "probability"))
-    return spread_join(rows, by_pattern, ["_pattern"]).select(*df.columns, "probability")
+    return spread_join(rows, beliefs.withColumnRenamed("label", label), ["_pattern"]).select(*df.columns, "probability")

@@ -61,8 +61,8 @@ def count_character(df: DataFrame, col: str, char: str, name: str = "occurrences
         raise ValueError(f"Expected one character with a one-character upper case, not {char!r}")
     # Upper-casing can lengthen a text, so both lengths are taken after it.
     upper = F.upper(F.coalesce(col, F.lit("")))
-    removed = F.length(upper) - F.length(F.replace(upper, F.lit(char.upper())))
-    return df.withColumn(name, removed.cast("long"))
+    removed = F.octet_length(upper) - F.octet_length(F.replace(upper, F.lit(char.upper())))
+    return df.withColumn(name, (removed / len(char.upper().encode())).cast("long"))
 
 
 def audit_measure_text(

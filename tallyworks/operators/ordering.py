@@ -6,9 +6,9 @@ a sample, so the slices are checkpointed: every later step and every retry sees
 either operator therefore runs its input.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyworks.scratch import materialize
@@ -19,32 +19,57 @@ def _piece(keys: Sequence[str]) -> Column:
     return F.struct(*keys, F.spark_partition_id().alias("_slice"))
 
 
-def _pieces_of_group(keys: Sequence[str]) -> Window:
+def _pieces_of_group(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*[F.col("_piece")[key] for key in keys]).orderBy("_piece")
 
 
-def number_pieces(df: DataFrame, piece: Column, keys: Sequence[str] = (), name: str = "rank") -> DataFrame:
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def number_pieces(
+    df: DataFrame,
+    piece: Column,
+    keys: Sequence[str] = (),
+    name: str = "rank",
+    maxima: Mapping[str, Column] | None = None,
+) -> DataFrame:
     """Number rows from 1 in the order in which they already lie, without sorting them.
 
     ``piece`` is a struct that is equal over a run of adjacent rows in one partition and that puts the runs
     in order. Numbering restarts for each value of ``keys``, which are fields of that struct.
     """
-    placed = materialize(df.withColumns({"_piece": piece, "_place": F.monotonically_increasing_id()}))
-    pieces = placed.groupBy("_piece").agg(F.count("*").alias("_rows"), F.max("_place").alias("_last"))
-    rows_so_far = F.sum("_rows").over(_pieces_of_group(keys))
-    shifts = pieces.select("_piece", (rows_so_far - F.col("_last")).alias("_shift"))
+    maxima = maxima or {}
+    placed = materialize(df.withColumns({"_piece": piece, "_place": F.monotonically_increasing_id(), **maxima}))
+    pieces = placed.groupBy("_piece").agg(
+        F.count("*").alias("_rows"), *[F.max(column).alias(column) for column in ("_place", *maxima)]
+    )
+    group = _pieces_of_group(keys)
+    shifts = pieces.select(
+        "_piece",
+        (F.sum("_rows").over(group) - F.col("_place")).alias("_shift"),
+        *[F.max(column).over(_whole(group)).alias(column) for column in maxima],
+    )
     if not keys:
         # One row per partition or file split.
         shifts = F.broadcast(shifts)
-    return placed.join(shifts, "_piece").select(*df.columns, (F.col("_place") + F.col("_shift")).alias(name))
+    number = (F.col("_place") + F.col("_shift")).alias(name)
+    return placed.drop(*maxima).join(shifts, "_piece").select(*df.columns, number, *maxima)
 
 
 def rank_rows(
-    df: DataFrame, order_by: Sequence[Column | str], keys: Sequence[str] = (), name: str = "rank"
+    df: DataFrame,
+    order_by: Sequence[Column | str],
+    keys: Sequence[str] = (),
+    name: str = "rank",
+    maxima: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Number the rows of each key, or of the whole table, 1 to n. Tied rows get different numbers."""
+    """Number the rows of each key, or of the whole table, 1 to n. Tied rows get different numbers.
+
+    ``maxima`` names expressions whose greatest value within the key is added too, at no further shuffle.
+    """
     ordered = df.repartitionByRange(*keys, *order_by).sortWithinPartitions(*keys, *order_by)
-    return number_pieces(ordered, _piece(keys), keys, name)
+    return number_pieces(ordered, _piece(keys), keys, name, maxima)
 
 
 def running_total(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], value: str) -> DataFrame:
@@ -56,23 +81,20 @@ def running_total(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], v
     amount = F.coalesce(value, F.lit(0))
 
     group = _pieces_of_group(keys)
-    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carries = (
         sliced.groupBy("_piece")
         .agg(F.sum(amount).alias("_own"))
         .select(
             "_piece",
             (F.sum("_own").over(group) - F.col("_own")).alias("_earlier"),
-            (F.sum("_own").over(whole_group) - F.col("_own")).alias("_elsewhere"),
-            F.count("*").over(whole_group).alias("_pieces"),
+            (F.sum("_own").over(_whole(group)) - F.col("_own")).alias("_elsewhere"),
+            F.count("*").over(_whole(group)).alias("_pieces"),
         )
         .where(F.col("_pieces") > 1)
     )
 
-    piece = Window.partitionBy("_piece").orderBy(*order_by)
-    so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole_piece = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    local = sliced.withColumns({"running": F.sum(amount).over(so_far), "total": F.sum(amount).over(whole_piece)})
+    piece = Window.partitionBy("_piece").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = sliced.withColumns({"running": F.sum(amount).over(piece), "total": F.sum(amount).over(_whole(piece))})
     # Only the first and last group of a slice can continue in another: two carries per slice at most.
     return local.join(F.broadcast(carries), "_piece", "left").select(
         *df.columns,

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.operators.quantiles import counted_quantiles
-from tallyworks.scratch import materialize
 from tallyworks.sources.tables import literal_table
 
 

@@ -1,4 +1,6 @@
-WITH cleaned AS (SELECT * EXCLUDE (record_id) REPLACE (replace(native_country, '-', ' ') AS native_country) FROM census),
+WITH cleaned AS (
+    SELECT * EXCLUDE (record_id) REPLACE (replace(native_country, '-', ' ') AS native_country) FROM census
+),
 cells AS (UNPIVOT (SELECT CAST(COLUMNS(*) AS VARCHAR) FROM cleaned) ON COLUMNS(*) INTO NAME column_name VALUE item),
 counts AS (SELECT column_name, item, count(*) AS n FROM cells GROUP BY ALL),
 numeric_columns AS (

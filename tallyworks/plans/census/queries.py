@@ -66,3 +66,9 @@ def naive_bayes_unlabelled(spark: SparkSession, folder: str) -> DataFrame:
 def income_classifier(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Train, store and apply a model of high income that uses all attributes."""
     return classifier.train_and_score(read_table(spark, folder, "census"), store or new_folder(spark, "income-model"))
+
+
+def income_classifier_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the income model ranks and is calibrated on the records that it was not trained on."""
+    records = read_table(spark, folder, "census")
+    return classifier.holdout_quality(classifier.score(records, classifier.train(records)))

@@ -41,7 +41,9 @@ def numeric_attributes(records: DataFrame) -> list[str]:
     return [field.name for field in fields if isinstance(field.dataType, NumericType)]
 
 
-def clean_export(spark: SparkSession, dictionary_path: str, data_path: str, path: str, multiline: bool = False) -> DataFrame:
+def clean_export(
+    spark: SparkSession, dictionary_path: str, data_path: str, path: str, multiline: bool = False
+) -> DataFrame:
     """Load headerless files by their dictionary, clean them, replace the indexed export and return it.
 
     Hyphens in the dictionary's names become underscores. Set ``multiline`` if fields can hold line breaks.
@@ -63,11 +65,12 @@ def profile_table(attributes: DataFrame, listed: Sequence[str] = LISTED_ATTRIBUT
     def frequencies(section: str, rows: DataFrame) -> DataFrame:
         return rows.select(F.lit(section), "column_name", "value", "n").toDF("section", "column_name", "item", "value")
 
+    shape = profiling.table_shape(attributes).unpivot([], ["rows", "columns"], "item", "value")
     sections = [
         frequencies("value_counts", counts.where(F.col("column_name").isin(list(listed)))),
         frequencies("mode", profiling.most_frequent(counts)),
         profiling.for_each_column(centres, numeric).unpivot("column_name", ["median", "mean"], "section", "value"),
-        profiling.table_shape(attributes).unpivot([F.lit("shape").alias("section")], ["rows", "columns"], "item", "value"),
+        shape.withColumn("section", F.lit("shape")),
     ]
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), sections)
 

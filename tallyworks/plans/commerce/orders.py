@@ -1,5 +1,7 @@
 """Keeping the order export clean: loading, merging, validating and auditing it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,15 +22,13 @@ def reload_orders(spark: SparkSession, csv_path: str, table: str) -> DataFrame:
     return reload_table(load_csv(spark, csv_path, SCHEMAS["company_orders"]), table)
 
 
-def current_versions(orders: DataFrame) -> DataFrame:
-    """The latest version of each order id; ties go to the greatest amount, then company, then buyer."""
-    identified = orders.where(F.col("orderid").isNotNull())
-    return latest_per_key(identified, ["orderid"], [ORDER_TIME, "totalspend", "company_id", BUYER])
-
-
 def order_store(spark: SparkSession, folder: str) -> KeyedTable:
-    """The stored current version of each order. Deliveries may come in any order, and more than once."""
-    return KeyedTable(spark, folder, SCHEMAS["company_orders"], "orderid", current_versions)
+    """The stored current version of each order id. Deliveries may come in any order, and more than once.
+
+    The current version is the latest; ties go to the greatest amount, then company, then buyer.
+    """
+    current = partial(latest_per_key, order_by=[ORDER_TIME, "totalspend", "company_id", BUYER])
+    return KeyedTable(spark, folder, SCHEMAS["company_orders"], ["orderid"], current)
 
 
 def grade_orders(orders: DataFrame, companies: DataFrame) -> DataFrame:

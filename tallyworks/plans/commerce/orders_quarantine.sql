@@ -5,8 +5,9 @@ WITH graded AS (
                 WHEN userid IS NULL THEN 'no_user'
                 WHEN date_completed_localtime IS NULL THEN 'no_date'
                 WHEN totalspend IS NULL THEN 'no_amount'
-                WHEN row_number() OVER (PARTITION BY company_id, orderid, totalspend, date_completed_localtime, userid) > 1
-                    THEN 'repeat'
+                WHEN row_number() OVER (
+                    PARTITION BY company_id, orderid, totalspend, date_completed_localtime, userid
+                ) > 1 THEN 'repeat'
            END AS reason
     FROM company_orders o LEFT JOIN companies c ON c.id = o.company_id
 )

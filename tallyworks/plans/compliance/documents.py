@@ -87,16 +87,25 @@ def _described_with(words: Sequence[str]) -> Column:
 
 
 def _tied_picks(events: DataFrame, rules: Sequence[DocumentRule], policy: Policy, fields: Sequence[str]) -> DataFrame:
-    fits_slot = F.when(F.col("slot").endswith("_annual"), _described_with(policy.annual_words)).when(
-        F.col("slot").endswith("_semi"), _described_with(policy.semi_annual_words)
-    )
+    slot = F.col("slot")
+    reviews = [rule.slots for rule in rules if rule.ladder is Ladder.REVIEW_CYCLE]
+    is_annual = slot.isin([annual for annual, _ in reviews]) & _described_with(policy.annual_words)
+    is_semi = slot.isin([semi for _, semi in reviews]) & _described_with(policy.semi_annual_words)
+
+    def if_shown(name: str) -> Column:
+        """Tied documents that differ only in what their slot does not show are to count as one."""
+        showing = [shown for rule in rules for shown in rule.slots_showing(name)]
+        return F.when(slot.isin(showing), F.col(name)).alias(name)
+
     keys = ["people_id", "slot", "canonical_type"]
-    candidates = _candidates(events, rules, policy).select(*keys, fits_slot.alias("fits"), "actual_date", *fields)
+    candidates = _candidates(events, rules, policy).select(
+        *keys, (is_annual | is_semi).alias("fits"), "actual_date", *map(if_shown, fields)
+    )
     return preferred_latest(candidates, keys, F.col("fits"), ["actual_date"]).select("people_id", "slot", *fields)
 
 
 def pick_documents(events: DataFrame, people: DataFrame | None, policy: Policy, fields: Sequence[str]) -> DataFrame:
-    """Each client's deciding documents, as ``people_id``, ``slot`` and the given document fields.
+    """Each client's distinct deciding documents, as ``people_id``, ``slot`` and the given document fields.
 
     All graded kinds are picked in one pass over the log, and all other kinds in a second. Names are looked
     up for the picks alone; ``people`` is needed only if a field names a person.
@@ -107,7 +116,9 @@ def pick_documents(events: DataFrame, people: DataFrame | None, policy: Policy,
     parts += [_tied_picks(events, others, policy, fields)] if others else []
     picks = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
     roles = [name for name in _ROLES if name in fields]
-    return resolve_roles(picks, person_names(people), roles) if roles else picks
+    named = resolve_roles(picks, person_names(people), roles) if roles else picks
+    printed = fill_sentinels(named, [name for name in ("expiry", "approved_date") if name in fields])
+    return printed.distinct() if others else printed
 
 
 def attach_documents(enrolments: DataFrame, picks: DataFrame, policy: Policy) -> DataFrame:
@@ -125,7 +136,7 @@ def attach_documents(enrolments: DataFrame, picks: DataFrame, policy: Policy) ->
     def in_slot(slot: str) -> Column:
         return F.col("slot") == slot
 
-    sides = [picks.where(in_slot(slot)).select("people_id", document.alias(slot)).distinct() for slot in tied]
+    sides = [picks.where(in_slot(slot)).select("people_id", document.alias(slot)) for slot in tied]
     if single:
         pivoted = [F.max(F.when(in_slot(slot), document)).alias(slot) for slot in single]
         sides.insert(0, picks.groupBy("people_id").agg(*pivoted))
@@ -133,4 +144,5 @@ def attach_documents(enrolments: DataFrame, picks: DataFrame, policy: Policy) ->
         sides.insert(0, picks.select("people_id").distinct())
     # The first side has every client, and all these joins share one partitioning.
     files = reduce(lambda left, right: left.join(right, "people_id", "left"), sides)
-    return spread_join(enrolments, files.withColumnRenamed("people_id", "client_people_id"), ["client_people_id"], "left")
+    files = files.withColumnRenamed("people_id", "client_people_id")
+    return spread_join(enrolments, files, ["client_people_id"], "left")

@@ -52,7 +52,6 @@ def _judge(df: DataFrame, rule: DocumentRule, as_of: date, fields: Sequence[str]
     match rule.ladder:
         case Ladder.PRESENCE:
             df = ladders.presence_status(df, document, status)
-            fields = [name for name in fields if name != "expiry"]
         case Ladder.EXPIRY:
             df = ladders.expiry_status(df, document, is_discharged(), as_of, status)
         case Ladder.GRADED:
@@ -60,7 +59,7 @@ def _judge(df: DataFrame, rule: DocumentRule, as_of: date, fields: Sequence[str]
         case Ladder.REVIEW_CYCLE:
             df = _judge_review_cycle(df, rule, as_of)
 
-    shown = {f"{rule.kind}_{name}": document[name] for name in fields}
+    shown = {f"{rule.kind}_{name}": document[name] for name in fields if rule.slots_showing(name)}
     masked = None if rule.program_specific else ladders.is_exempt(rule)
     return fill_sentinels(df.withColumns(shown), list(shown), masked).drop(*rule.slots)
 
@@ -82,7 +81,7 @@ def compliance_matrix(
 
     Missing values are printed as placeholders. The standard policy gives 77 columns.
     """
-    return _judge_all(roster, events, people, as_of, policy, DOCUMENT_FIELDS).distinct()
+    return _judge_all(roster, events, people, as_of, policy, DOCUMENT_FIELDS)
 
 
 def status_by_kind(
@@ -94,17 +93,20 @@ def status_by_kind(
     """
     is_graded = [rule.ladder is Ladder.GRADED for rule in policy.rules]
     fields = ["plan_date", "expiry", "approved_by"] if any(is_graded) else ["plan_date", "expiry"]
-    entries = [
-        F.struct(
+
+    def entry(rule: DocumentRule) -> Column:
+        expiry = F.col(f"{rule.kind}_expiry") if rule.slots_showing("expiry") else F.lit(None).cast("date")
+        return F.struct(
             F.lit(rule.kind).alias("kind"),
             F.col(f"{rule.kind}_status").alias("status"),
             F.col(f"{rule.kind}_plan_date").alias("plan_date"),
-            (F.lit(None).cast("date") if rule.ladder is Ladder.PRESENCE else F.col(f"{rule.kind}_expiry")).alias("expiry"),
+            expiry.alias("expiry"),
         )
-        for rule in policy.rules
-    ]
-    rows = _judge_all(roster, events, people, as_of, policy, fields).select(*roster.columns, F.inline(F.array(*entries)))
-    return rows if all(is_graded) else rows.distinct()
+
+    judged = _judge_all(roster, events, people, as_of, policy, fields)
+    rows = judged.select(*roster.columns, F.inline(F.array(*map(entry, policy.rules))))
+    # Ties of one kind repeat the entries of the others.
+    return rows.distinct() if len(policy.rules) > 1 and not all(is_graded) else rows
 
 
 def review_cycles(
@@ -113,7 +115,7 @@ def review_cycles(
     """The roster's columns with the two review dates of one kind, its status and the months left."""
     judged = _judge_all(roster, events, None, as_of, policy.only(kind), ["plan_date"])
     shown = [F.col(f"{kind}_{name}").alias(name) for name in ("annual_date", "semi_date", "status", "months_to_next")]
-    return judged.select(*roster.columns, *shown).distinct()
+    return judged.select(*roster.columns, *shown)
 
 
 def rates_by_facility(statuses: DataFrame) -> DataFrame:

@@ -52,6 +52,12 @@ class DocumentRule:
         parts = ("annual", "semi") if self.ladder is Ladder.REVIEW_CYCLE else ("document",)
         return tuple(f"{self.kind}_{part}" for part in parts)
 
+    def slots_showing(self, field_name: str) -> tuple[str, ...]:
+        """The slots of which reports show a document field. Of a half-year review they show only the date."""
+        if field_name == "expiry" and self.ladder in (Ladder.PRESENCE, Ladder.REVIEW_CYCLE):
+            return ()
+        return self.slots if field_name == "plan_date" else self.slots[:1]
+
 
 @dataclass(frozen=True)
 class Policy:

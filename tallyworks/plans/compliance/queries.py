@@ -87,6 +87,11 @@ def document_renewal_worklist(spark: SparkSession, folder: str, as_of: date = RU
     return workload.renewal_worklist(*read_tables(spark, folder, "event_log", "roster"), as_of)
 
 
+def enrolment_last_activity(spark: SparkSession, folder: str, as_of: date = RUN_DATE) -> DataFrame:
+    """How long ago each open enrolment's program last recorded anything about its client."""
+    return workload.last_activity(*read_tables(spark, folder, "roster", "event_log"), as_of)
+
+
 def approval_lag_by_approver(spark: SparkSession, folder: str) -> DataFrame:
     """How many days each approver takes to sign off."""
     return workload.approval_lag(*read_tables(spark, folder, "event_log", "people"))

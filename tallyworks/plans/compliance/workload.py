@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import end_of_month, shift_months
+from tallyworks.functions.text import folded
 from tallyworks.operators.cleaning import fill_sentinels
-from tallyworks.operators.joins import resolve_roles
+from tallyworks.operators.joins import join_latest, resolve_roles
 from tallyworks.operators.ordering import rank_rows
 from tallyworks.operators.quantiles import counted_mean, counted_quantiles
 from tallyworks.operators.records import latest_per_key
 from tallyworks.plans.compliance.documents import documents_in, person_names
 from tallyworks.plans.compliance.ladders import GRACE_DAYS, WARNING_MONTHS
-from tallyworks.plans.compliance.matrix import is_discharged
+from tallyworks.plans.compliance.matrix import ENROLMENT, is_discharged
 from tallyworks.plans.compliance.policy import STANDARD_POLICY, Ladder, Policy
 
 
@@ -38,6 +39,27 @@ def renewal_worklist(events: DataFrame, roster: DataFrame, as_of: date, policy:
     return rank_rows(listed, ["expiry", "event_log_id"], ["staff_id"], "list_position")
 
 
+def last_activity(roster: DataFrame, events: DataFrame, as_of: date) -> DataFrame:
+    """Each open enrolment with the newest document or note that its program has made up to ``as_of``.
+
+    A long silence, or a null for no event at all, points to a client whom the program has lost sight of.
+    """
+    enrolments = roster.where(~is_discharged()).select(*ENROLMENT).distinct()
+    past_events = events.where(F.col("actual_date") < as_of + timedelta(1)).select(
+        F.col("people_id").alias("client_people_id"),
+        folded("program_name").alias("service"),
+        "actual_date",
+        "event_log_id",
+    )
+    keyed = enrolments.withColumn("service", folded("program"))
+    return join_latest(keyed, past_events, ["client_people_id", "service"], ["actual_date", "event_log_id"]).select(
+        *ENROLMENT,
+        "event_log_id",
+        F.to_date("actual_date").alias("event_date"),
+        F.datediff(F.lit(as_of), "actual_date").alias("days_silent"),
+    )
+
+
 def approval_lag(events: DataFrame, people: DataFrame) -> DataFrame:
     """Per approver, the approvals, those dated before their event, and the mean and median days taken."""
     lag = F.datediff("approved_date", "actual_date")

@@ -11,7 +11,8 @@ WITH RECURSIVE keys AS (
 ties AS (SELECT id, min(id) OVER (PARTITION BY key) AS other FROM keys WHERE key IS NOT NULL),
 links AS (SELECT id, other FROM ties UNION SELECT other, id FROM ties),
 reached AS (
-    SELECT row_id AS id, row_id AS origin FROM contacts WHERE row_id NOT IN (SELECT id FROM links WHERE other < id)
+    SELECT row_id AS id, row_id AS origin
+    FROM contacts WHERE row_id NOT IN (SELECT id FROM links WHERE other < id)
     UNION
     SELECT other, origin FROM reached JOIN links USING (id) WHERE other > origin
 ),

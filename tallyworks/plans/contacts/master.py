@@ -1,6 +1,8 @@
 """A stored master record per account, fed by deliveries of worksheet rows."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +19,8 @@ _SCHEMA = ", ".join(
 )
 
 
-def _last_known(sightings: DataFrame) -> DataFrame:
-    return sightings.groupBy("account_id").agg(*[F.max(name).alias(name) for name in (*MARKERS, "last_row_id")])
-
-
-def _once_each(rows: DataFrame) -> DataFrame:
-    return latest_per_key(rows, ["row_id"], [])
+def _last_known(sightings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return sightings.groupBy(*keys).agg(*[F.max(name).alias(name) for name in (*MARKERS, "last_row_id")])
 
 
 @dataclass(frozen=True)
@@ -34,20 +32,20 @@ class ContactMaster:
 
     @property
     def _accounts(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/accounts", _SCHEMA, "account_id", _last_known)
+        return KeyedTable(self.spark, f"{self.folder}/accounts", _SCHEMA, ["account_id"], _last_known)
 
     @property
     def _unassigned(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/unassigned", SCHEMAS["contacts"], "row_id", _once_each)
+        once_each = partial(latest_per_key, order_by=[])
+        return KeyedTable(self.spark, f"{self.folder}/unassigned", SCHEMAS["contacts"], ["row_id"], once_each)
 
     def merge(self, delivery: DataFrame) -> None:
         """Take in worksheet rows. Deliveries may come in any order, and more than once."""
-        sightings = {"last_row_id": F.col("row_id")}
-        for name, marker in MARKERS.items():
-            sightings[name] = F.when(F.col(name).isNotNull(), F.struct("row_id", F.col(name).alias("value")))
-            delivery = delivery.withColumn(name, last_match("cells", marker))
         has_account = F.col("account_id").isNotNull()
-        self._accounts.merge(delivery.where(has_account).withColumns(sightings))
+        matches = {name: last_match("cells", marker) for name, marker in MARKERS.items()}
+        dated = {name: F.when(F.isnotnull(name), F.struct("row_id", F.col(name).alias("value"))) for name in MARKERS}
+        sightings = delivery.where(has_account).withColumns(matches).withColumns(dated)
+        self._accounts.merge(sightings.withColumnRenamed("row_id", "last_row_id"))
         self._unassigned.merge(delivery.where(~has_account))
 
     def read(self) -> DataFrame:

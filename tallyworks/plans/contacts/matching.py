@@ -48,11 +48,11 @@ def _plain(text: Column) -> Column:
 
 
 def _describe(contacts: DataFrame) -> DataFrame:
-    """The identifiers and the comparable parts of each row that has a name and a street."""
+    """Each row's identifiers and the comparable parts of its name and address; null where it lacks them."""
     name = F.get(F.filter("cells", lambda cell: cell.rlike(_NAME_PATTERN)), 0)
     # Remarks can hold a semicolon too, but only an address has two.
     address = F.try_element_at(F.filter("cells", lambda cell: cell.like("%;%;%")), F.lit(-1))
-    split = contacts.withColumns({**contact_keys(), "words": F.split(_plain(name), " "), "lines": F.split(address, ";")})
+    split = contacts.withColumns({"words": F.split(_plain(name), " "), "lines": F.split(address, ";")})
 
     given_name, surname = F.get("words", 0), F.try_element_at("words", F.lit(-1))
     parts = {
@@ -67,26 +67,27 @@ def _describe(contacts: DataFrame) -> DataFrame:
         "town": _plain(F.get("lines", 1)),
         "postal_code": _plain(F.try_element_at("lines", F.lit(-1))),
     }
-    return split.withColumns(parts).select("row_id", *_IDENTIFIERS, *parts)
-
-
-def _links_under(rows: DataFrame, rules: dict[str, tuple[str, ...]]) -> DataFrame:
-    """Every row with the ``first`` row that it agrees with under each rule, which may be itself."""
-
-    def key(parts: tuple[str, ...]) -> Column:
-        return F.concat(*[F.concat(F.col(part), F.lit("|")) for part in parts])
-
-    keys = F.array(*[F.struct(F.lit(rule).alias("rule"), key(parts).alias("key")) for rule, parts in rules.items()])
-    keyed = rows.select(F.struct("row_id", *_IDENTIFIERS).alias("own"), F.inline(keys)).dropna(subset="key")
-    blocks = keyed.groupBy("rule", "key").agg(F.min("own").alias("first"), F.count("*").alias("rows"))
-    linked = spread_join(keyed, blocks.where(F.col("rows") > 1), ["rule", "key"])
-    agreements = [F.col("own")[name] == F.col("first")[name] for name in _IDENTIFIERS]
-    return linked.where(F.col("own.row_id") != F.col("first.row_id")).select(
-        F.col("own.row_id").alias("row_id"),
-        F.col("first.row_id").alias("matched_row_id"),
-        "rule",
+    return split.withColumns(contact_keys() | parts).select("row_id", *_IDENTIFIERS, *parts)
+
+
+def _links_under(rows: DataFrame, rules: list[str]) -> DataFrame:
+    """Links from each row to the first row that it agrees with under each of ``rules``."""
+
+    def key(rule: str) -> Column:
+        text = F.concat(*[F.concat(F.col(part), F.lit("|")) for part in MATCH_RULES[rule]])
+        # 96 bits of hash stand in for the text, which keeps the shuffles narrow.
+        fields = F.lit(rules.index(rule)).alias("rule_no"), F.xxhash64(text).alias("high"), F.hash(text).alias("low")
+        return F.when(text.isNotNull(), F.struct(*fields))
+
+    block = ["rule_no", "high", "low"]
+    keyed = rows.select("row_id", F.inline(F.array(*map(key, rules)))).dropna(subset="rule_no")
+    blocks = keyed.groupBy(*block).agg(F.min("row_id").alias("matched_row_id"), F.count("*").alias("rows"))
+    linked = spread_join(keyed, blocks.where(F.col("rows") > 1), block)
+    return linked.where(F.col("row_id") != F.col("matched_row_id")).select(
+        "row_id",
+        "matched_row_id",
+        F.get(F.lit(rules), F.col("rule_no")).alias("rule"),
         F.ceil(F.log2("rows") / 2).cast("int").alias("commonness"),
-        F.greatest(*agreements).alias("confirmed"),
     )
 
 
@@ -96,12 +97,18 @@ def candidate_links(contacts: DataFrame) -> DataFrame:
     ``commonness`` is 1 where up to 4 rows agree, 2 for up to 16, and so on. ``confirmed`` says whether the
     two rows share an identifier, and is null if they have no kind of identifier in common.
     """
-    rows = stage(_describe(contacts)).dropna(subset=["name", "street"])
-    exact = stage(_links_under(rows, {SAME_SPELLING: MATCH_RULES[SAME_SPELLING]}))
+    rows = stage(_describe(contacts))
+    exact = stage(_links_under(rows, [SAME_SPELLING]))
     # Looser rules see one row per spelling, or exact repeats would make every rule look good.
     spellings = rows.join(exact, "row_id", "left_anti")
-    looser = {rule: parts for rule, parts in MATCH_RULES.items() if rule != SAME_SPELLING}
-    return exact.unionByName(stage(_links_under(spellings, looser)))
+    links = exact.unionByName(_links_under(spellings, [rule for rule in MATCH_RULES if rule != SAME_SPELLING]))
+
+    checked = links
+    for end in ("row_id", "matched_row_id"):
+        identifiers = rows.select(F.col("row_id").alias(end), F.struct(*_IDENTIFIERS).alias(f"of_{end}"))
+        checked = spread_join(checked, identifiers, [end])
+    agreements = [F.col("of_row_id")[name] == F.col("of_matched_row_id")[name] for name in _IDENTIFIERS]
+    return stage(checked.select(*links.columns, F.greatest(*agreements).alias("confirmed")))
 
 
 def learn_rules(links: DataFrame) -> DataFrame:

@@ -17,10 +17,16 @@ def contact_field_realign(spark: SparkSession, folder: str) -> DataFrame:
     return worksheets.realign(_contacts(spark, folder)).select("row_id", *worksheets.MARKERS, "postal_code")
 
 
+def contact_channel_list(spark: SparkSession, folder: str) -> DataFrame:
+    """All mail addresses, phones and postal addresses stacked into one list, for mailings and call lists."""
+    return worksheets.channel_list(_contacts(spark, folder))
+
+
 def sheet_area_last_match(spark: SparkSession, folder: str) -> DataFrame:
     """The last mail address and the last phone in each area of each sheet."""
     markers = {name: worksheets.MARKERS[name] for name in ("email", "phone")}
-    return cleaning.last_match_per_group(_contacts(spark, folder), ["sheet_id", "area_no"], "row_id", ["cells"], markers)
+    area = ["sheet_id", "area_no"]
+    return cleaning.last_match_per_group(_contacts(spark, folder), area, "row_id", ["cells"], markers)
 
 
 def stack_sheet_areas(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +46,8 @@ def area_text_offenders(spark: SparkSession, folder: str) -> DataFrame:
 
 def last_token_extract(spark: SparkSession, folder: str, separator: str = ";") -> DataFrame:
     """The last of the site sizes that each row lists."""
-    return cleaning.extract_last_token(_contacts(spark, folder), "scope_field", separator).select("row_id", "last_token")
+    extracted = cleaning.extract_last_token(_contacts(spark, folder), "scope_field", separator)
+    return extracted.select("row_id", "last_token")
 
 
 def fill_blanks(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.cleaning import audit_measure_text, extract_fields, extract_last_token
-from tallyworks.operators.joins import spread_join
 from tallyworks.operators.ordering import rank_rows
+from tallyworks.operators.records import stack_blocks
 
 # The text that gives each field away, wherever in a row it was typed.
 MARKERS = {"email": "@", "phone": "Tel", "address": ";"}
@@ -16,17 +16,27 @@ AREA_UNITS = ("sf", "sm", "acres", "hectares")
 
 def realign(contacts: DataFrame) -> DataFrame:
     """Add ``email``, ``phone``, ``address`` and the ``postal_code`` that ends the address; '' if absent."""
-    return extract_last_token(extract_fields(contacts, ["cells"], MARKERS), "address", MARKERS["address"], "postal_code")
+    fields = extract_fields(contacts, ["cells"], MARKERS)
+    return extract_last_token(fields, "address", MARKERS["address"], "postal_code")
+
+
+def channel_list(contacts: DataFrame) -> DataFrame:
+    """One row per way of reaching a contact: the mail, phone and address blocks under one another."""
+    fields = realign(contacts)
+
+    def block(name: str, *more: str) -> DataFrame:
+        found = fields.where(F.col(name) != "")
+        return found.select("row_id", "account_id", F.lit(name).alias("channel"), F.col(name).alias("detail"), *more)
+
+    return stack_blocks([block("email"), block("phone"), block("address", "postal_code")])
 
 
 def stack_areas(contacts: DataFrame) -> DataFrame:
     """Stack each sheet's areas in order: number its rows as ``stacked_row`` and pad them to equal width."""
-    rows = rank_rows(contacts.select("row_id", "sheet_id", "area_no", "cells"), ["area_no", "row_id"], ["sheet_id"], "stacked_row")
-    widths = contacts.groupBy("sheet_id").agg(F.max(F.size("cells")).alias("width"))
+    rows = contacts.select("row_id", "sheet_id", "area_no", "cells")
+    stacked = rank_rows(rows, ["area_no", "row_id"], ["sheet_id"], "stacked_row", {"width": F.size("cells")})
     padding = F.array_repeat(F.lit(None).cast("string"), F.col("width") - F.size("cells"))
-    return spread_join(rows, widths, ["sheet_id"]).select(
-        "row_id", "sheet_id", "area_no", "stacked_row", F.concat("cells", padding).alias("cells")
-    )
+    return stacked.select("row_id", "sheet_id", "area_no", "stacked_row", F.concat("cells", padding).alias("cells"))
 
 
 def audit_sizes(contacts: DataFrame) -> DataFrame:

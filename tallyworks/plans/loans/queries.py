@@ -41,6 +41,16 @@ def loan_sector_trend(spark: SparkSession, folder: str) -> DataFrame:
     return portfolio.sector_trend(*_sources(spark, folder))
 
 
+def loan_school_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Volume and weighted rate of each school, to trace a sector's rate to its schools."""
+    return portfolio.school_rates(read_table(spark, folder, "loans"))
+
+
+def loan_typical_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """The mean, median and commonest loan amount and interest rate."""
+    return portfolio.typical_terms(read_table(spark, folder, "loans"))
+
+
 def loan_sales_targets(spark: SparkSession, folder: str, as_of: date = RUN_DATE) -> DataFrame:
     """Lapsed schools without a payment plan, ranked by trailing-year loan volume."""
     return targets.sales_targets(*_sources(spark, folder), as_of)

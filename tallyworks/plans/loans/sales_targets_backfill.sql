@@ -1,4 +1,6 @@
-WITH runs AS (SELECT CAST(DATE '2020-07-15' + to_months(CAST(i AS INTEGER)) AS DATE) AS run_date FROM range(12) AS t(i)),
+WITH runs AS (
+    SELECT CAST(DATE '2020-07-15' + to_months(CAST(i AS INTEGER)) AS DATE) AS run_date FROM range(12) AS t(i)
+),
 targets AS (
     SELECT run_date, school_id, CAST(sum(original_loan_amount) AS DECIMAL(29, 4)) AS volume, last_sales_cycle
     FROM loans

@@ -21,7 +21,8 @@ WITH checked (reference, matches) AS (
     FROM journal_entries r
     UNION ALL
     SELECT 'roster.client_people_id',
-           list(if(r.client_people_id IS NULL, -1, (SELECT count(*) FROM people t WHERE t.people_id = r.client_people_id)))
+           list(if(r.client_people_id IS NULL, -1,
+                   (SELECT count(*) FROM people t WHERE t.people_id = r.client_people_id)))
     FROM roster r
     UNION ALL
     SELECT 'event_log.people_id',

@@ -1,6 +1,6 @@
 """Inserting and updating rows of a stored Parquet table by key."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,20 +16,20 @@ from tallyworks.sources.tables import read_stored
 class KeyedTable:
     """A table at ``<folder>/rows`` that takes deliveries from one writer at a time.
 
-    ``combine`` reduces stored and delivered rows to one row per key. If it picks by maximum, the order of
-    deliveries and a delivery made twice do not matter.
+    ``combine(rows, columns)`` reduces stored and delivered rows to one for each value of the columns. If it
+    picks by maximum, the order of deliveries and a delivery made twice do not matter.
 
-    Rows are partitioned into ``buckets`` by the ``key`` column, and a delivery rewrites only the buckets it
-    touches. Whole-number keys are dealt out in runs of ``run_length``, so a delivery of recent serial
-    numbers touches few. Both numbers must stay the same for the life of the table.
+    Rows are partitioned into ``buckets`` by the first of the ``keys``, and a delivery rewrites only the
+    buckets it touches. Whole numbers are dealt out in runs of ``run_length``, so a delivery of recent serial
+    numbers touches few. Both settings must stay the same for the life of the table.
     """
 
     spark: SparkSession
     folder: str
     schema: str
-    key: str
-    combine: Callable[[DataFrame], DataFrame]
-    buckets: int = 1024
+    keys: Sequence[str]
+    combine: Callable[[DataFrame, Sequence[str]], DataFrame]
+    buckets: int = 256
     run_length: int = 1_000_000
 
     def read(self) -> DataFrame:
@@ -37,21 +37,22 @@ class KeyedTable:
         return self._read("rows").drop("bucket")
 
     def merge(self, delivery: DataFrame) -> None:
-        """Insert the delivery's new keys, update its known ones and keep the rest.
+        """Insert the delivery's new keys, update its known ones and keep the rest. Null keys are left out.
 
         Swapping buckets is not atomic. The new buckets are therefore written aside first, and if a stop
         interrupts the swap, the next merge starts by completing it.
         """
         if files.flag_is_set(self.spark, self._swap_flag):
             self._swap_in()
-        names = StructType.fromDDL(self.schema).names
-        delivered = materialize(self.combine(delivery.select(*names)).withColumn("bucket", self._bucket()))
+        keyed = delivery.select(*StructType.fromDDL(self.schema).names).dropna(subset=list(self.keys))
+        delivered = materialize(self.combine(keyed, self.keys).withColumn("bucket", self._bucket()))
         touched = [row.bucket for row in delivered.select("bucket").distinct().collect()]
         if not touched:
             return
         stored = self._read("rows").where(F.col("bucket").isin(touched))
-        merged = self.combine(stored.unionByName(delivered).drop("bucket")).withColumn("bucket", self._bucket())
-        self._write(merged.hint("rebalance", "bucket"), "pending", "static")
+        # One shuffle brings each key's two rows together and gives every task an equal run of a few buckets.
+        paired = stored.unionByName(delivered).repartitionByRange("bucket", *self.keys)
+        self._write(self.combine(paired, ["bucket", *self.keys]), "pending", "static")
         files.set_flag(self.spark, self._swap_flag, True)
         self._swap_in()
 
@@ -64,9 +65,10 @@ class KeyedTable:
         files.set_flag(self.spark, self._swap_flag, False)
 
     def _bucket(self) -> Column:
-        is_serial = isinstance(StructType.fromDDL(self.schema)[self.key].dataType, IntegralType)
-        spot = F.floor(F.col(self.key) / self.run_length) if is_serial else F.xxhash64(self.key)
-        return F.pmod(F.coalesce(spot, F.lit(0)), F.lit(self.buckets)).cast("int")
+        key = self.keys[0]
+        is_serial = isinstance(StructType.fromDDL(self.schema)[key].dataType, IntegralType)
+        spot = F.floor(F.col(key) / self.run_length) if is_serial else F.xxhash64(key)
+        return F.pmod(spot, F.lit(self.buckets)).cast("int")
 
     def _read(self, part: str) -> DataFrame:
         return read_stored(self.spark, f"{self.folder}/{part}", f"{self.schema}, bucket int")

@@ -11,7 +11,9 @@ from tallyworks.sources.tables import read_stored
 from tallyworks.streaming.runner import StreamJob
 
 
-def live_bayes_model(records: DataFrame, folder: str, label: str = LABEL, features: Sequence[str] = FEATURES) -> StreamJob:
+def live_bayes_model(
+    records: DataFrame, folder: str, label: str = LABEL, features: Sequence[str] = FEATURES
+) -> StreamJob:
     """Publish priors and likelihoods to ``<folder>/rows`` after every batch. The state is just the counts."""
     spark, path = records.sparkSession, f"{folder}/rows"
 

@@ -1,5 +1,7 @@
 """Each client's newest documents, from events that arrive in any order."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from tallyworks.operators.records import latest_per_key
@@ -14,16 +16,15 @@ _SCHEMA = (
 )
 
 
-def _newest(documents: DataFrame) -> DataFrame:
-    return latest_per_key(documents, ["people_id", "canonical_type"], ["actual_date", "event_log_id"])
-
-
-def live_latest_documents(events: DataFrame, folder: str, policy: Policy = STANDARD_POLICY, buckets: int = 16) -> StreamJob:
+def live_latest_documents(
+    events: DataFrame, folder: str, policy: Policy = STANDARD_POLICY, buckets: int = 16
+) -> StreamJob:
     """Keep the newest document per client and canonical type; ties go to the greatest event id.
 
     The stored table is the only state: merging a batch twice leaves it as merging it once.
     """
-    table = KeyedTable(events.sparkSession, folder, _SCHEMA, "people_id", _newest, buckets)
+    newest = partial(latest_per_key, order_by=["actual_date", "event_log_id"])
+    table = KeyedTable(events.sparkSession, folder, _SCHEMA, ["people_id", "canonical_type"], newest, buckets)
     documents = documents_in(events.dropna(subset="people_id"), policy)
     writer = documents.writeStream.foreachBatch(lambda batch, _: table.merge(batch))
     return StreamJob(events.sparkSession, writer, folder, lambda: table.read().drop("actual_date"))

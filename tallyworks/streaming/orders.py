@@ -1,11 +1,13 @@
 """Marts, retention and duplicate alerts for arriving orders."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import month_number, month_start
 from tallyworks.operators.cohorts import with_retention_pct
-from tallyworks.operators.records import duplicate_keys
+from tallyworks.operators.records import duplicate_keys, latest_per_key
 from tallyworks.plans.commerce.marts import BUYER, ORDER_TIME, order_mart, vertical_name
 from tallyworks.plans.commerce.retention import with_month_label
 from tallyworks.sources.keyed import KeyedTable
@@ -24,13 +26,10 @@ def live_marts(orders: DataFrame, companies: DataFrame, folder: str) -> StreamJo
     return appending_job(order_mart(companies, orders).withColumn("vertical", vertical_name()), folder, ["vertical"])
 
 
-def _highest_counts(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("orderid").agg(F.max("occurrences").alias("occurrences"))
-
-
 def live_duplicate_ids(orders: DataFrame, folder: str) -> StreamJob:
     """List an order id from the batch in which it arrives a second time, and keep its count current."""
-    table = KeyedTable(orders.sparkSession, folder, "orderid bigint, occurrences bigint", "orderid", _highest_counts)
+    highest = partial(latest_per_key, order_by=["occurrences"])
+    table = KeyedTable(orders.sparkSession, folder, "orderid bigint, occurrences bigint", ["orderid"], highest)
     return upserting_job(duplicate_keys(orders, "orderid"), table)
 
 

@@ -12,9 +12,13 @@ from tallyworks.sources.keyed import KeyedTable
 from tallyworks.sources.sinks import replace_folder
 from tallyworks.sources.tables import SCHEMAS, read_stored
 
-# State without a watermark outgrows the heap, and only its changes should be uploaded after a batch.
+# State without a watermark outgrows the heap. Counting its rows would cost a lookup per write, and only its
+# changes need to be uploaded after a batch.
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 

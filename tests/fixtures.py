@@ -1,0 +1,58 @@
+"""The session and the folders of source tables that tests share."""
+
+import os
+from pathlib import Path
+
+import pytest
+
+from tallyworks.session import build_session, session_settings
+from tests import variants
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory):
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.retainedExecutions": "10",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+    }
+    session = build_session("local[*]", settings)
+    session.sparkContext.setLogLevel("OFF")
+    return session
+
+
+@pytest.fixture
+def many_tasks(spark):
+    """Make small tables behave like large ones: nothing is broadcast and no shuffle is merged."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with session_settings(spark, settings):
+        yield
+
+
+@pytest.fixture(scope="session")
+def tiny():
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+
+
+@pytest.fixture(scope="session")
+def sample():
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def rough(sample, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("rough")
+    variants.write_rough(Path(sample), folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty(tiny, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    variants.write_empty(Path(tiny), folder)
+    return str(folder)

@@ -3,12 +3,18 @@
 import inspect
 import math
 from collections import Counter
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import redirect_stdout
+from datetime import date, datetime
+from decimal import Decimal
+from io import StringIO
 from pathlib import Path
 
 import duckdb
+import pyarrow
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructField, StructType
 
 from tallyworks.sources.tables import SCHEMAS
 
@@ -20,12 +26,54 @@ _SPARK_TYPES = {
 }
 
 
-def source_table(spark: SparkSession, name: str, records: Iterable[Mapping[str, object]]) -> DataFrame:
-    """A source table from records that name only the columns that matter; the others are null."""
-    schema = StructType.fromDDL(SCHEMAS[name])
-    records = list(records)
-    assert all(set(record) <= set(schema.names) for record in records)
-    return spark.createDataFrame([[record.get(column) for column in schema.names] for record in records], schema)
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+    @classmethod
+    def now(cls, *_arguments, **_options):
+        """Takes the place of the step at which the job is to stop."""
+        raise cls("stopped for the test")
+
+
+def table(spark: SparkSession, schema: str, records: Iterable[Sequence[object]]) -> DataFrame:
+    """A small table from tuples. Dates, timestamps and decimals may be given as text."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, map(_typed, record, struct), strict=True)) for record in records]
+    return spark.createDataFrame(pyarrow.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _typed(value: object, field: StructField) -> object:
+    kind = field.dataType.typeName()
+    if kind == "decimal" and value is not None:
+        return Decimal(str(value))
+    parse = {"date": date.fromisoformat, "timestamp_ntz": datetime.fromisoformat}.get(kind)
+    return parse(value) if parse and isinstance(value, str) else value
+
+
+def source_table(spark: SparkSession, name: str, columns: str, records: Iterable[Sequence[object]]) -> DataFrame:
+    """A source table from tuples of just the space-separated ``columns``; its other columns are null."""
+    names, given = StructType.fromDDL(SCHEMAS[name]).names, columns.split()
+    assert set(given) <= set(names)
+    named = [dict(zip(given, record, strict=True)) for record in records]
+    return table(spark, SCHEMAS[name], [[record.get(column) for column in names] for record in named])
+
+
+def column(df: DataFrame, name: str) -> list:
+    """The values of one column in result order."""
+    return [value for (value,) in rows(df, name)]
+
+
+def data_files(folder: str | Path) -> set[Path]:
+    """The data files under a folder. Every write gives its files new names."""
+    return set(Path(folder).rglob("part-*"))
+
+
+def executed_plan(df: DataFrame) -> str:
+    """Run ``df`` and return the physical plan that it ended up with."""
+    df.collect()
+    with redirect_stdout(StringIO()) as text:
+        df.explain()
+    return text.getvalue()
 
 
 def rows(df: DataFrame, *columns: str) -> list[tuple]:
