@@ -133,8 +133,7 @@ def _refit(cells: DataFrame, counts: DataFrame) -> DataFrame:
 
     ``counts`` must list every value of a feature for every class.
     """
-    # One row per feature and class.
-    totals = F.broadcast(counts.groupBy("feature", "label").agg(F.sum(F.col("n") + 1).alias("_total")))
+    totals = counts.groupBy("feature", "label").agg(F.sum(F.col("n") + 1).alias("_total"))
     found = spread_join(cells, counts, ["feature", "label", "value"]).join(totals, ["feature", "label"])
     # The prior stays an unscaled weight, since scores are scaled in the end.
     factor = F.when(_is_prior(), F.col("n")).otherwise((F.col("n") + 1) / F.col("_total"))

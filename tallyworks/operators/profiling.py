@@ -75,7 +75,7 @@ def approx_percentiles(
         F.percentile_approx("value", fractions, round(1 / rank_error)).alias("estimates"),
     )
     listed = for_each_column(summaries, cols).select("*", F.posexplode(F.lit(list(percents))).alias("i", "pct"))
-    return listed.select("column_name", "pct", "n", F.get("estimates", F.col("i")).alias("estimate"))
+    return listed.select("column_name", "pct", "n", F.get("estimates", F.col("i")).alias("estimate")).fillna(0, "n")
 
 
 def frequent_values(df: DataFrame, cols: Sequence[str], share: float = 0.005) -> DataFrame:

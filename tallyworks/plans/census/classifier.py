@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.amounts import ratio
 from tallyworks.operators.ordering import running_total
 from tallyworks.plans.census.study import LABEL, RECORD_ID, numeric_attributes
+from tallyworks.sources.files import require_replaceable
 from tallyworks.sources.sinks import replace_folder
 from tallyworks.sources.tables import literal_table
 
@@ -89,7 +90,9 @@ def train_and_score(records: DataFrame, folder: str) -> DataFrame:
 
     Returns the scores, which come from the model as read back.
     """
-    train(records).write().overwrite().save(f"{folder}/model")
-    scores = replace_folder(score(records, PipelineModel.load(f"{folder}/model")), f"{folder}/scores")
+    model_path = f"{folder}/model"
+    require_replaceable(records.sparkSession, model_path, expected=["metadata", "stages"])
+    train(records).write().overwrite().save(model_path)
+    scores = replace_folder(score(records, PipelineModel.load(model_path)), f"{folder}/scores")
     replace_folder(holdout_quality(scores), f"{folder}/quality")
     return scores.drop("is_high")

@@ -42,14 +42,15 @@ def numeric_attributes(records: DataFrame) -> list[str]:
 
 
 def clean_export(
-    spark: SparkSession, dictionary_path: str, data_path: str, path: str, multiline: bool = False
+    spark: SparkSession, dictionary_path: str, data_path: str, path: str, record_end: str | None = None
 ) -> DataFrame:
     """Load headerless files by their dictionary, clean them, replace the indexed export and return it.
 
-    Hyphens in the dictionary's names become underscores. Set ``multiline`` if fields can hold line breaks.
+    Hyphens in the dictionary's names become underscores. Give ``record_end`` if fields can hold line breaks.
     """
     dictionary = read_dictionary(spark, dictionary_path).withColumn("column", F.translate("column", "-", "_"))
-    return export_csv(clean_records(load_with_dictionary(spark, data_path, dictionary, IntegerType(), multiline)), path)
+    records = load_with_dictionary(spark, data_path, dictionary, IntegerType(), record_end)
+    return export_csv(clean_records(records), path)
 
 
 def profile_table(attributes: DataFrame, listed: Sequence[str] = LISTED_ATTRIBUTES) -> DataFrame:

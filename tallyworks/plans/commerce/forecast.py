@@ -5,11 +5,13 @@ is learnt from the cohorts that have already reached that age, and the level fro
 against the curve lately. Orders are read once; the model works on one row per vertical, cohort and month.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.amounts import ratio
-from tallyworks.functions.dates import month_number
+from tallyworks.functions.dates import months_apart
 from tallyworks.operators.cohorts import cohort_retention
 from tallyworks.plans.commerce.marts import BUYER, ORDER_TIME, VERTICALS
 from tallyworks.scratch import stage
@@ -25,17 +27,19 @@ LEVEL_PRIOR_VISITS = 100
 _COHORT = ("business_type", "cohort_month")
 
 
-def _timeline(mart: DataFrame, horizon: int, held_out: int) -> DataFrame:
+def _timeline(mart: DataFrame, as_of: date, horizon: int, held_out: int) -> DataFrame:
     """Every month of every cohort, idle ones included, up to ``horizon`` months past the cut-off.
 
-    The cut-off lies ``held_out`` months before the last month with orders.
+    The cut-off lies ``held_out`` months before the last month that is complete on ``as_of``.
     """
-    cells = cohort_retention(mart.where(F.col("business_type").isin(*VERTICALS)), BUYER, ORDER_TIME, ["business_type"])
+    if horizon < 1:
+        raise ValueError(f"The horizon must be at least one month, not {horizon}")
+    history = mart.where(F.col("business_type").isin(*VERTICALS) & (F.col(ORDER_TIME) < as_of.replace(day=1)))
     users_by_age = F.map_from_entries(F.collect_list(F.struct("retention_month", "users"))).alias("users_by_age")
-    cohorts = stage(cells.groupBy(*_COHORT).agg(users_by_age, F.max("retention_month").alias("last_age")))
-    born = month_number("cohort_month")
-    cutoff = cohorts.agg(F.max(born + F.col("last_age")) - held_out).scalar()
-    started = cohorts.withColumn("age_at_cutoff", cutoff - born).where(F.col("age_at_cutoff") >= 0)
+    cohorts = stage(cohort_retention(history, BUYER, ORDER_TIME, ["business_type"]).groupBy(*_COHORT).agg(users_by_age))
+
+    age = months_apart("cohort_month", F.lit(as_of)) - 1 - held_out
+    started = cohorts.where(age >= 0).withColumn("age_at_cutoff", age)
     months = started.withColumn("retention_month", F.explode(F.sequence(F.lit(1), F.col("age_at_cutoff") + horizon)))
     return months.select(
         *_COHORT,
@@ -77,9 +81,9 @@ def _future_months(timeline: DataFrame) -> DataFrame:
     )
 
 
-def forecast_retention(mart: DataFrame, horizon: int = 12) -> DataFrame:
-    """For each vertical and cohort, the share and number of buyers expected in each coming month."""
-    return _future_months(_timeline(mart, horizon, held_out=0)).select(
+def forecast_retention(mart: DataFrame, as_of: date, horizon: int = 12) -> DataFrame:
+    """For each vertical and cohort, the share and number of buyers expected in each month from ``as_of`` on."""
+    return _future_months(_timeline(mart, as_of, horizon, held_out=0)).select(
         *_COHORT,
         F.add_months("cohort_month", "retention_month").alias("forecast_month"),
         "retention_month",
@@ -89,8 +93,8 @@ def forecast_retention(mart: DataFrame, horizon: int = 12) -> DataFrame:
     )
 
 
-def backtest(mart: DataFrame, horizon: int = 12) -> DataFrame:
-    """Hide the last ``horizon`` months, forecast them, and report the errors per vertical and month ahead.
+def backtest(mart: DataFrame, as_of: date, horizon: int = 12) -> DataFrame:
+    """Hide the ``horizon`` months before ``as_of``, forecast them, and give the errors per vertical and month.
 
     An error is the sum of the cohorts' absolute misses over the buyers who really returned. For comparison,
     ``naive_error`` is that of assuming that every cohort repeats its last visible month.
@@ -99,7 +103,7 @@ def backtest(mart: DataFrame, horizon: int = 12) -> DataFrame:
     def error(guess: str) -> Column:
         return ratio(F.sum(F.abs(F.col(guess) - F.col("users"))), F.sum("users"))
 
-    hidden = _future_months(_timeline(mart, horizon, held_out=horizon))
+    hidden = _future_months(_timeline(mart, as_of, horizon, held_out=horizon))
     return hidden.groupBy("business_type", "months_ahead").agg(
         F.count("*").alias("cohorts"),
         F.sum("users").alias("actual_users"),

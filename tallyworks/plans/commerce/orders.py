@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tallyworks.operators.joins import spread_join
 from tallyworks.operators.records import latest_per_key, repeat_rows
 from tallyworks.plans.commerce.marts import BUYER, ORDER_TIME
-from tallyworks.scratch import stage
 from tallyworks.sources.delimited import load_csv
 from tallyworks.sources.keyed import KeyedTable
 from tallyworks.sources.sinks import reload_table, write_segments
@@ -42,8 +41,8 @@ def grade_orders(orders: DataFrame, companies: DataFrame) -> DataFrame:
         .when(F.col(ORDER_TIME).isNull(), "no_date")
         .when(F.col("totalspend").isNull(), "no_amount")
     )
-    graded = spread_join(versions, known, ["company_id"], "left").withColumn("reason", fault)
-    graded = stage(graded.select(*ORDER_COLUMNS, "reason", "repeats"))
+    checked = spread_join(versions, known, ["company_id"], "left")
+    graded = checked.select(*ORDER_COLUMNS, "repeats", fault.alias("reason"))
     return graded.drop("repeats").unionByName(repeat_rows(graded.fillna({"reason": "repeat"}), "repeats"))
 
 

@@ -10,6 +10,8 @@ from tallyworks.scratch import new_folder
 from tallyworks.sources.sinks import replace_folder
 from tallyworks.sources.tables import read_table, read_tables
 
+RUN_DATE = date(2021, 10, 1)
+
 
 def _sources(spark: SparkSession, folder: str) -> list[DataFrame]:
     return read_tables(spark, folder, "companies", "company_orders")
@@ -50,14 +52,14 @@ def vertical_monthly_activity(spark: SparkSession, folder: str) -> DataFrame:
     return retention.monthly_activity(_unified_mart(spark, folder))
 
 
-def retention_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def retention_forecast(spark: SparkSession, folder: str, as_of: date = RUN_DATE) -> DataFrame:
     """Expected returning buyers of every cohort and vertical in each of the coming twelve months."""
-    return forecast.forecast_retention(_unified_mart(spark, folder))
+    return forecast.forecast_retention(_unified_mart(spark, folder), as_of)
 
 
-def retention_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+def retention_forecast_backtest(spark: SparkSession, folder: str, as_of: date = RUN_DATE) -> DataFrame:
     """How far off the retention forecast would have been over the last twelve months."""
-    return forecast.backtest(_unified_mart(spark, folder))
+    return forecast.backtest(_unified_mart(spark, folder), as_of)
 
 
 def approx_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,6 +90,6 @@ def order_spend_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return spend.spend_quartiles(read_table(spark, folder, "company_orders"))
 
 
-def lapsed_user_ranking(spark: SparkSession, folder: str, as_of: date = date(2021, 10, 1)) -> DataFrame:
+def lapsed_user_ranking(spark: SparkSession, folder: str, as_of: date = RUN_DATE) -> DataFrame:
     """All buyers without an order for over a year, ranked by total spend."""
     return spend.lapsed_buyers(read_table(spark, folder, "company_orders"), as_of)

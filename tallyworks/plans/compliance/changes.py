@@ -44,7 +44,7 @@ class StatusStore:
 
     def run_dates(self) -> list[date]:
         """The dates of all merged runs, oldest first."""
-        names = files.subfolders(self.spark, f"{self.folder}/changes")
+        names = files.entries(self.spark, f"{self.folder}/changes")
         days = [date.fromisoformat(name.removeprefix("run_date=")) for name in names]
         return sorted(day for day in days if files.flag_is_set(self.spark, self._path("merged", day)))
 

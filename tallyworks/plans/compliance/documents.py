@@ -98,10 +98,11 @@ def _tied_picks(events: DataFrame, rules: Sequence[DocumentRule], policy: Policy
         return F.when(slot.isin(showing), F.col(name)).alias(name)
 
     keys = ["people_id", "slot", "canonical_type"]
+    order = ["actual_date"] if policy.keep_ties else ["actual_date", "event_log_id"]
     candidates = _candidates(events, rules, policy).select(
-        *keys, (is_annual | is_semi).alias("fits"), "actual_date", *map(if_shown, fields)
+        *keys, (is_annual | is_semi).alias("fits"), *order, *map(if_shown, fields)
     )
-    return preferred_latest(candidates, keys, F.col("fits"), ["actual_date"]).select("people_id", "slot", *fields)
+    return preferred_latest(candidates, keys, F.col("fits"), order).select("people_id", "slot", *fields)
 
 
 def pick_documents(events: DataFrame, people: DataFrame | None, policy: Policy, fields: Sequence[str]) -> DataFrame:

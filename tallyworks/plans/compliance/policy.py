@@ -65,6 +65,9 @@ class Policy:
 
     ``aliases`` folds types into the type they stand for. Types that start with ``note_prefix`` are no
     documents. The two lists of words tell annual from half-year reviews by their descriptions.
+
+    The matrix shows every combination of a client's tied documents. Where a placeholder client has gathered
+    thousands of them, turn ``keep_ties`` off to let the greatest event id win, as it does for graded kinds.
     """
 
     programs: tuple[str, ...]
@@ -73,6 +76,7 @@ class Policy:
     note_prefix: str = "note-"
     annual_words: tuple[str, ...] = ("initial", "annual")
     semi_annual_words: tuple[str, ...] = ("semi",)
+    keep_ties: bool = True
 
     def __post_init__(self) -> None:
         kinds = [rule.kind for rule in self.rules]

@@ -21,12 +21,10 @@ def batch_vendors(invoices: DataFrame) -> DataFrame:
 
 def _billing(claims: DataFrame, invoices: DataFrame) -> DataFrame:
     """Everything that a line gets through its invoice id, so that the journal is joined to it only once."""
-    claimed = claims.where(F.col("invoice_id").isNotNull()).distinct()
-    with_vendors = spread_join(claimed, batch_vendors(invoices), ["invoice_number"], "left").drop("invoice_number")
-    units = invoices.select("invoice_id", "units")
-    # A full outer join cannot split a hot key, so its two halves are made separately.
-    unclaimed = units.join(claimed.select("invoice_id").distinct(), "invoice_id", "left_anti")
-    return spread_join(with_vendors, units, ["invoice_id"], "left").unionByName(unclaimed, allowMissingColumns=True)
+    claimed = spread_join(claims.dropna(subset="invoice_id"), batch_vendors(invoices), ["invoice_number"], "left")
+    # However many claims an invoice has, only its distinct combinations of codes, plans and vendors go on.
+    details = claimed.select("invoice_id", "procedure_code", "plan_name", "vendor_name", "vendor_units").distinct()
+    return invoices.select("invoice_id", "units").join(details, "invoice_id", "full")
 
 
 def _once_per_claim(revenue: DataFrame, claims: DataFrame) -> DataFrame:

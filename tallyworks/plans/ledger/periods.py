@@ -13,7 +13,8 @@ def deliver_periods(delivery: DataFrame, path: str) -> DataFrame:
 
     A delivery holds its periods whole, so one that was stopped, or has been made, can be made again.
     """
-    return replace_segments(delivery, PERIOD, path)
+    # Gathers a period's late lines into few files, and still lets several tasks write a large period.
+    return replace_segments(delivery.hint("rebalance", *PERIOD), PERIOD, path)
 
 
 def period_totals(journal: DataFrame) -> DataFrame:

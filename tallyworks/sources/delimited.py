@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StringType, StructField, StructType
 
 from tallyworks.operators.ordering import number_pieces, rank_rows
+from tallyworks.sources.files import require_replaceable
 
 ROW_INDEX = "row_index"
+RECORD_END = "\n"
 
 # How a data dictionary describes a numeric attribute.
 NUMERIC_DESCRIPTION = "continuous"
@@ -26,25 +28,27 @@ def load_csv(
     schema: StructType | str,
     sep: str = ",",
     header: bool = True,
-    multiline: bool = False,
+    record_end: str | None = None,
 ) -> DataFrame:
     """Read typed rows, binding fields to the schema by position and skipping each file's header.
 
-    A line with the wrong number of fields or an unreadable value fails the job that reads it. Set
-    ``multiline`` if quoted fields can hold line breaks; files are then not split between tasks.
+    A line with the wrong number of fields or an unreadable value fails the job that reads it; empty lines
+    are skipped. If quoted fields can hold line breaks, name the one that ends a record as ``record_end``;
+    each file is then read by a single task.
     """
     reader = spark.read.schema(schema).options(**_DIALECT, enableDateTimeParsingFallback=False)
-    return reader.csv(
-        path, sep=sep, header=header, multiLine=multiline, mode="FAILFAST", enforceSchema=True
-    )
+    if record_end:
+        reader = reader.options(multiLine=True, lineSep=record_end)
+    return reader.csv(path, sep=sep, header=header, mode="FAILFAST", enforceSchema=True)
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", header: bool = True) -> None:
     """Replace ``path`` by delimited files that :func:`load_csv` reads back to the microsecond."""
+    require_replaceable(df.sparkSession, path)
     writer = df.write.mode("overwrite").options(
         **_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS", maxRecordsPerFile=_ROWS_PER_FILE
     )
-    writer.csv(path, sep=sep, header=header)
+    writer.csv(path, sep=sep, header=header, lineSep=RECORD_END)
 
 
 def _index_first(numbered: DataFrame) -> DataFrame:
@@ -60,7 +64,7 @@ def export_csv(df: DataFrame, path: str, index_by: str | None = None) -> DataFra
     if index_by:
         df = _index_first(rank_rows(df, [index_by], name=ROW_INDEX).drop(index_by))
     write_csv(df, path)
-    return load_csv(df.sparkSession, path, df.schema, multiline=True)
+    return load_csv(df.sparkSession, path, df.schema, record_end=RECORD_END)
 
 
 def read_dictionary(spark: SparkSession, path: str) -> DataFrame:
@@ -87,13 +91,13 @@ def load_with_dictionary(
     path: str,
     dictionary: DataFrame,
     numeric_type: DataType = DoubleType(),
-    multiline: bool = False,
+    record_end: str | None = None,
 ) -> DataFrame:
     """Load headerless files with the names and types of a :func:`read_dictionary` table.
 
     A leading ``row_index`` gives each row's position from 0, with files taken in order of their names. It
     comes from the row counts of the file splits, so the data is neither sorted nor shuffled.
     """
-    rows = load_csv(spark, path, dictionary_schema(dictionary, numeric_type), header=False, multiline=multiline)
+    rows = load_csv(spark, path, dictionary_schema(dictionary, numeric_type), header=False, record_end=record_end)
     split = F.struct("_metadata.file_path", "_metadata.file_block_start")
     return _index_first(number_pieces(rows, split, name=ROW_INDEX))

@@ -1,7 +1,12 @@
 """Looking at files on any file system that Spark can read."""
 
+from collections.abc import Collection
+
 from pyspark.sql import SparkSession
 
+# Data files, and the markers and checksums that Spark keeps beside them.
+_OUTPUT_PREFIXES = ("part-", "_SUCCESS", "_temporary", ".part-", "._SUCCESS", ".spark-staging")
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -14,11 +19,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def subfolders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the folders directly in ``path``; none if it does not exist."""
+def entries(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly in ``path``; none if it does not exist."""
     system, location = _locate(spark, path)
-    entries = system.listStatus(location) if system.exists(location) else []
-    return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+    return [entry.getPath().getName() for entry in system.listStatus(location)] if system.exists(location) else []
+
+
+def require_replaceable(spark: SparkSession, path: str, expected: Collection[str] = ()) -> None:
+    """Raise unless ``path`` holds nothing but Spark output, whole or half written, and ``expected`` names.
+
+    An overwrite clears its folder, so a mistyped path would otherwise destroy whatever lies there.
+    """
+    for name in entries(spark, path):
+        is_segment = "=" in name
+        if not (name.startswith(_OUTPUT_PREFIXES) or is_segment or name in expected):
+            raise FileExistsError(f"Not replacing {path}: {name!r} in it is not the output of an earlier run")
 
 
 def set_flag(spark: SparkSession, path: str, raised: bool) -> None:

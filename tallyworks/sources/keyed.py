@@ -9,9 +9,14 @@ from pyspark.sql.types import IntegralType, StructType
 
 from tallyworks.scratch import materialize
 from tallyworks.sources import files
+from tallyworks.sources.sinks import replace_segments, write_segments
 from tallyworks.sources.tables import read_stored
 
 
+def _buckets_of(rows: DataFrame) -> list[int]:
+    return [row.bucket for row in rows.select("bucket").distinct().collect()]
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table at ``<folder>/rows`` that takes deliveries from one writer at a time.
@@ -33,8 +38,12 @@ class KeyedTable:
     run_length: int = 1_000_000
 
     def read(self) -> DataFrame:
-        """The stored rows; none before the first delivery."""
-        return self._read("rows").drop("bucket")
+        """The stored rows; none before the first delivery. A stopped merge shows whole or not at all."""
+        rows = self._read("rows")
+        if files.flag_is_set(self.spark, self._swap_flag):
+            pending = self._read("pending")
+            rows = rows.where(~F.col("bucket").isin(_buckets_of(pending))).unionByName(pending)
+        return rows.drop("bucket")
 
     def merge(self, delivery: DataFrame) -> None:
         """Insert the delivery's new keys, update its known ones and keep the rest. Null keys are left out.
@@ -46,13 +55,13 @@ class KeyedTable:
             self._swap_in()
         keyed = delivery.select(*StructType.fromDDL(self.schema).names).dropna(subset=list(self.keys))
         delivered = materialize(self.combine(keyed, self.keys).withColumn("bucket", self._bucket()))
-        touched = [row.bucket for row in delivered.select("bucket").distinct().collect()]
+        touched = _buckets_of(delivered)
         if not touched:
             return
         stored = self._read("rows").where(F.col("bucket").isin(touched))
         # One shuffle brings each key's two rows together and gives every task an equal run of a few buckets.
         paired = stored.unionByName(delivered).repartitionByRange("bucket", *self.keys)
-        self._write(self.combine(paired, ["bucket", *self.keys]), "pending", "static")
+        write_segments(self.combine(paired, ["bucket", *self.keys]), ["bucket"], f"{self.folder}/pending")
         files.set_flag(self.spark, self._swap_flag, True)
         self._swap_in()
 
@@ -61,7 +70,7 @@ class KeyedTable:
         return f"{self.folder}/swapping"
 
     def _swap_in(self) -> None:
-        self._write(self._read("pending"), "rows", "dynamic")
+        replace_segments(self._read("pending"), ["bucket"], f"{self.folder}/rows")
         files.set_flag(self.spark, self._swap_flag, False)
 
     def _bucket(self) -> Column:
@@ -72,7 +81,3 @@ class KeyedTable:
 
     def _read(self, part: str) -> DataFrame:
         return read_stored(self.spark, f"{self.folder}/{part}", f"{self.schema}, bucket int")
-
-    def _write(self, rows: DataFrame, part: str, overwrite_mode: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy("bucket").parquet(f"{self.folder}/{part}")

@@ -1,6 +1,7 @@
 """Writers that replace what was stored before, so that a stopped job can simply be run again.
 
-Writers to a path store Parquet and return the stored rows read back.
+Writers to a path store Parquet and return the stored rows read back. None of them replaces a folder that holds
+anything but earlier output.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.scratch import materialize
 from tallyworks.session import session_settings
+from tallyworks.sources.files import require_replaceable
 
 
 def _read_back(df: DataFrame, path: str) -> DataFrame:
@@ -20,23 +22,21 @@ def _read_back(df: DataFrame, path: str) -> DataFrame:
 
 def replace_folder(df: DataFrame, path: str) -> DataFrame:
     """Replace the schema and rows stored at ``path``."""
+    require_replaceable(df.sparkSession, path)
     df.write.mode("overwrite").parquet(path)
     return _read_back(df, path)
 
 
 def write_segments(df: DataFrame, by: Sequence[str], path: str) -> DataFrame:
     """Replace everything at ``path`` by one folder per value of ``by``; a filter then reads only its own."""
+    require_replaceable(df.sparkSession, path)
     df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*by).parquet(path)
     return _read_back(df, path)
 
 
 def replace_segments(df: DataFrame, by: Sequence[str], path: str) -> DataFrame:
-    """Replace the segments that have rows in ``df`` and leave all others at ``path`` untouched.
-
-    Rows are gathered into few files per segment, and a large segment is written by several tasks.
-    """
-    writer = df.hint("rebalance", *by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*by).parquet(path)
+    """Replace the segments that have rows in ``df`` and leave all others at ``path`` untouched."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
     return _read_back(df, path)
 
 
@@ -53,7 +53,11 @@ def write_report(sections: Mapping[str, DataFrame], path: str, as_of: date, sour
 
 def replace_table(df: DataFrame, table: str, path: str | None = None) -> DataFrame:
     """Create a catalog table from ``df``, or replace its schema and rows; ``path`` makes it external."""
-    df.write.saveAsTable(table, format="parquet", mode="overwrite", **({"path": path} if path else {}))
+    writer = df.write.format("parquet").mode("overwrite")
+    if path:
+        require_replaceable(df.sparkSession, path)
+        writer = writer.option("path", path)
+    writer.saveAsTable(table)
     return df.sparkSession.table(table)
 
 

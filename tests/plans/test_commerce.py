@@ -1,7 +1,6 @@
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import shift_months
 from tallyworks.plans.commerce import forecast, marts, orders, queries, refresh
@@ -143,9 +142,9 @@ def test_forecast_recovers_a_curve_that_all_cohorts_follow(spark, companies):
         for age in range(6 - cohort)
         for buyer in range(returning[age])
     ]
-    odd = [(1, None, 1), (1, "2030-01-01", None), (9, "2030-01-01", 1), (2, "2021-06-30", 1)]
+    odd = [(1, None, 1), (1, "2021-01-01", None), (9, "2021-01-01", 1), (1, "2999-01-01", 1), (2, "2021-06-30", 1)]
     received = source_table(spark, "company_orders", "company_id date_completed_localtime userid", placed * 2 + odd)
-    result = forecast.forecast_retention(marts.order_mart(companies, received), horizon=3).collect()
+    result = forecast.forecast_retention(marts.order_mart(companies, received), date(2021, 7, 9), 3).collect()
 
     assert len(result) == 7 * 3
     assert {row.forecast_month for row in result} == {date(2021, month, 1) for month in (7, 8, 9)}
@@ -164,10 +163,5 @@ def test_forecast_beats_the_naive_guess_on_held_out_months(spark, sample):
 
 def test_backtest_does_not_see_the_hidden_months(spark, tiny):
     mart = marts.order_mart(*read_tables(spark, tiny, "companies", "company_orders"))
-    (last_month,) = mart.where("business_type <= 3").select(F.trunc(F.max(marts.ORDER_TIME), "month")).first()
-    visible = mart.where(F.col(marts.ORDER_TIME) < shift_months(last_month, -11))
-    totals = [
-        rows(result.groupBy("business_type").sum("forecast_users"))
-        for result in (forecast.backtest(mart), forecast.forecast_retention(visible))
-    ]
-    assert_same_rows(*totals)
+    results = forecast.backtest(mart, date(2021, 10, 1)), forecast.forecast_retention(mart, date(2020, 10, 1))
+    assert_same_rows(*[rows(result.groupBy("business_type").sum("forecast_users")) for result in results])

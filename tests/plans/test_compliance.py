@@ -98,6 +98,8 @@ def test_ties_multiply_matrix_rows_only_where_they_show(spark):
     assert sorted(rows(result, "permit_status", "photo_semi_status")) == [
         (status, "Compliant") for status in ("Compliant", "Missing", "Overdue")
     ]
+    untied = matrix.compliance_matrix(roster, events, nobody, AS_OF, Policy(("Club",), rules, keep_ties=False))
+    assert sorted(column(untied, "permit_status")) == ["Compliant", "Missing"]
 
 
 def test_two_rules_cannot_claim_one_type():

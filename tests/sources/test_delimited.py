@@ -32,12 +32,12 @@ def test_a_malformed_line_fails_the_read(spark, tmp_path, line):
 
 
 def test_odd_values_survive_a_round_trip_between_time_zones(spark, tmp_path):
-    texts = [" padded ", 'a "quote", a comma', "two\nlines", "back\\slash\\", "#", "null", "ß😀", None, "x" * 50_000]
+    texts = ["\r", "a\r\nb\n", " padded ", 'a "quote", a comma', "back\\slash\\", "#", "null", "ß😀", "x" * 50_000]
     records = [(text, "-999999999999999.9999", "2021-03-14 02:30:00.123456") for text in texts] + [(None,) * 3] * 2
     original = table(spark, "text string, amount decimal(19,4), at timestamp_ntz", records)
     with session_settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
         delimited.write_csv(original, str(tmp_path))
-    assert bag(delimited.load_csv(spark, str(tmp_path), original.schema, multiline=True)) == bag(original)
+    assert bag(delimited.load_csv(spark, str(tmp_path), original.schema, record_end="\n")) == bag(original)
 
 
 def test_export_is_indexed_from_zero_and_replaces_the_earlier_one(spark, tmp_path):

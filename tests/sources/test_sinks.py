@@ -5,12 +5,31 @@ from pyspark.sql import functions as F
 
 from tallyworks.session import session_settings
 from tallyworks.sources import sinks
+from tallyworks.sources.delimited import write_csv
 from tests.support import data_files, rows, table
 
 SCHEMA = "part int, note string"
 DYNAMIC = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
 
 
+@pytest.mark.parametrize(
+    "write",
+    [
+        sinks.replace_folder,
+        write_csv,
+        lambda df, path: sinks.write_segments(df, ["part"], path),
+        lambda df, path: sinks.replace_table(df, "misplaced", path),
+    ],
+)
+def test_a_folder_or_file_that_is_not_earlier_output_is_left_alone(spark, tmp_path, write):
+    precious = tmp_path / "loans.parquet"
+    precious.write_text("kept")
+    for path in (tmp_path, precious):
+        with pytest.raises(FileExistsError):
+            write(table(spark, SCHEMA, [(1, "new")]), str(path))
+    assert precious.read_text() == "kept"
+
+
 def test_writing_segments_removes_old_ones_whatever_the_session_prefers(spark, tmp_path):
     with session_settings(spark, DYNAMIC):
         sinks.write_segments(table(spark, SCHEMA, [(1, "old"), (2, "old")]), ["part"], str(tmp_path))
