@@ -2,20 +2,42 @@
 
 import argparse
 import inspect
+import json
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
 from importlib import import_module
+from pathlib import Path
 from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from tallyworks import operations, plans
+from tallyworks.plans.compliance.policy import Policy
+from tallyworks.plans.ledger.lines import LedgerScope
 from tallyworks.session import build_session
 
 Job = Callable[..., DataFrame]
 
-_PARSERS = {date: date.fromisoformat, int: int}
+
+def _read_json(path: str) -> dict:
+    return json.loads(Path(path).read_text(encoding="utf-8"))
+
+
+_PARSERS = {
+    date: date.fromisoformat,
+    int: int,
+    Policy: lambda path: Policy.from_settings(_read_json(path)),
+    LedgerScope: lambda path: LedgerScope.from_settings(_read_json(path)),
+}
+
+_HELP = {
+    "folder": "the folder of source tables, each at NAME.parquet",
+    "store": "the folder that the job keeps its stored output in",
+    "as_of": "the run date, like 2021-06-15",
+    "policy": "a JSON file with the programs and document rules",
+    "scope": "a JSON file with receivable_codes, revenue_codes and since",
+}
 
 
 def _jobs_of(module: ModuleType) -> dict[str, Job]:
@@ -39,12 +61,11 @@ def _add_command(commands: argparse.Action, name: str, job: Job) -> None:
     command = commands.add_parser(name, help=summary, description=summary)
     _, *parameters = inspect.signature(job).parameters.values()
     for parameter in parameters:
-        parse = _PARSERS.get(parameter.annotation, str)
+        options = {"type": _PARSERS.get(parameter.annotation, str), "help": _HELP.get(parameter.name)}
         if parameter.default is inspect.Parameter.empty:
-            command.add_argument(parameter.name, type=parse)
+            command.add_argument(parameter.name, **options)
         else:
-            flag = "--" + parameter.name.replace("_", "-")
-            command.add_argument(flag, type=parse, default=parameter.default, help="default: %(default)s")
+            command.add_argument("--" + parameter.name.replace("_", "-"), default=parameter.default, **options)
     command.add_argument("--output", help="a new folder for the result as Parquet; without it, a preview is shown")
     command.set_defaults(job=job)
 

@@ -1,5 +1,6 @@
-"""Runs that change stored data, bound to paths so that a scheduler can start them from the command line."""
+"""Runs that change stored data or reach a database, in a form that a scheduler can start by command."""
 
+import os
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,9 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyworks.plans.census.study import clean_export
 from tallyworks.plans.commerce import orders, refresh
 from tallyworks.plans.compliance.changes import StatusStore
+from tallyworks.plans.compliance.policy import STANDARD_POLICY, Policy
 from tallyworks.plans.compliance.queries import action_plan_status, compliance_matrix
 from tallyworks.plans.contacts.master import ContactMaster
 from tallyworks.plans.ledger.periods import deliver_periods
+from tallyworks.plans.ledger.receivables import totals_with_remote_people
+from tallyworks.plans.loans.portfolio import REMOTE_QUARTER_TOTALS, remote_quarter_totals
+from tallyworks.sources.database import Database
 from tallyworks.sources.sinks import replace_table
 from tallyworks.sources.tables import read_table
 from tallyworks.streaming.census import live_bayes_model
@@ -19,6 +24,9 @@ from tallyworks.streaming.loans import live_sector_totals
 from tallyworks.streaming.orders import live_duplicate_ids, live_marts, live_retention
 from tallyworks.streaming.runner import arriving_files
 
+# The environment variable for a database password, which would be visible to others on a command line.
+PASSWORD_VARIABLE = "TALLYWORKS_DB_PASSWORD"
+
 # Each streaming job with the tables that it takes as streams and those that it takes whole.
 STREAMS = {
     "marts": (live_marts, ["company_orders"], ["companies"]),
@@ -62,10 +70,12 @@ def deliver_ledger(spark: SparkSession, folder: str, store: str) -> DataFrame:
     return deliver_periods(read_table(spark, folder, "journal_entries"), store)
 
 
-def publish_compliance(spark: SparkSession, folder: str, as_of: date, table: str, store: str) -> DataFrame:
+def publish_compliance(
+    spark: SparkSession, folder: str, as_of: date, table: str, store: str, policy: Policy = STANDARD_POLICY
+) -> DataFrame:
     """Replace a catalog table by the compliance matrix, and record which action-plan statuses changed."""
-    replace_table(compliance_matrix(spark, folder, as_of), table, f"{store}/matrix")
-    return StatusStore(spark, store).merge(action_plan_status(spark, folder, as_of), as_of)
+    replace_table(compliance_matrix(spark, folder, as_of, policy), table, f"{store}/matrix")
+    return StatusStore(spark, store).merge(action_plan_status(spark, folder, as_of, policy), as_of)
 
 
 def export_census(spark: SparkSession, dictionary: str, data_csv: str, store: str) -> DataFrame:
@@ -73,6 +83,18 @@ def export_census(spark: SparkSession, dictionary: str, data_csv: str, store: st
     return clean_export(spark, dictionary, data_csv, store)
 
 
+def remote_loan_totals(spark: SparkSession, url: str, user: str | None = None, query: str | None = None) -> DataFrame:
+    """Have the database at a JDBC address total its loans by quarter."""
+    database = Database(url, user, os.environ.get(PASSWORD_VARIABLE))
+    return remote_quarter_totals(spark, database, query or REMOTE_QUARTER_TOTALS)
+
+
+def ledger_by_agency_id(spark: SparkSession, folder: str, url: str, table: str, user: str | None = None) -> DataFrame:
+    """Total the folder's journal_entries by the agency numbers in a database's table of people."""
+    database = Database(url, user, os.environ.get(PASSWORD_VARIABLE))
+    return totals_with_remote_people(read_table(spark, folder, "journal_entries"), database, table)
+
+
 def follow(spark: SparkSession, stream: str, folder: str, store: str, interval: str | None = None) -> DataFrame:
     """Run a streaming job over the files that have arrived, or keep it running at an --interval."""
     if stream not in STREAMS:

@@ -21,13 +21,13 @@ def reload_orders(spark: SparkSession, csv_path: str, table: str) -> DataFrame:
     return reload_table(load_csv(spark, csv_path, SCHEMAS["company_orders"]), table)
 
 
-def order_store(spark: SparkSession, folder: str) -> KeyedTable:
+def order_store(spark: SparkSession, folder: str, buckets: int = KeyedTable.buckets) -> KeyedTable:
     """The stored current version of each order id. Deliveries may come in any order, and more than once.
 
     The current version is the latest; ties go to the greatest amount, then company, then buyer.
     """
     current = partial(latest_per_key, order_by=[ORDER_TIME, "totalspend", "company_id", BUYER])
-    return KeyedTable(spark, folder, SCHEMAS["company_orders"], ["orderid"], current)
+    return KeyedTable(spark, folder, SCHEMAS["company_orders"], ["orderid"], current, buckets)
 
 
 def grade_orders(orders: DataFrame, companies: DataFrame) -> DataFrame:
@@ -43,7 +43,9 @@ def grade_orders(orders: DataFrame, companies: DataFrame) -> DataFrame:
     )
     checked = spread_join(versions, known, ["company_id"], "left")
     graded = checked.select(*ORDER_COLUMNS, "repeats", fault.alias("reason"))
-    return graded.drop("repeats").unionByName(repeat_rows(graded.fillna({"reason": "repeat"}), "repeats"))
+    # The filter is always true. It keeps the count in both branches, so that they share one scan and shuffle.
+    first_copies = graded.where(F.col("repeats") >= 0).drop("repeats")
+    return first_copies.unionByName(repeat_rows(graded.fillna({"reason": "repeat"}), "repeats"))
 
 
 def quarantine_orders(orders: DataFrame, companies: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:

@@ -1,7 +1,9 @@
 """Which documents are required of whom. All compliance jobs take their rules from a :class:`Policy`."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from enum import Enum
+from typing import Any
 
 
 class Ladder(Enum):
@@ -35,8 +37,8 @@ class DocumentRule:
 
     kind: str
     ladder: Ladder
-    types: tuple[str, ...]
-    required_of: tuple[str, ...] = ()
+    types: Sequence[str]
+    required_of: Sequence[str] = ()
     program_specific: bool = False
     monitored_makers_only: bool = False
     generic_form: GenericForm | None = None
@@ -70,12 +72,12 @@ class Policy:
     thousands of them, turn ``keep_ties`` off to let the greatest event id win, as it does for graded kinds.
     """
 
-    programs: tuple[str, ...]
-    rules: tuple[DocumentRule, ...]
-    aliases: dict[str, str] = field(default_factory=dict)
+    programs: Sequence[str]
+    rules: Sequence[DocumentRule]
+    aliases: Mapping[str, str] = field(default_factory=dict)
     note_prefix: str = "note-"
-    annual_words: tuple[str, ...] = ("initial", "annual")
-    semi_annual_words: tuple[str, ...] = ("semi",)
+    annual_words: Sequence[str] = ("initial", "annual")
+    semi_annual_words: Sequence[str] = ("semi",)
     keep_ties: bool = True
 
     def __post_init__(self) -> None:
@@ -84,6 +86,15 @@ class Policy:
         if not kinds or len(set(kinds)) < len(kinds) or len(set(types)) < len(types):
             raise ValueError("A policy needs rules, and no two of them may share a kind or an event type")
 
+    @classmethod
+    def from_settings(cls, settings: Mapping[str, Any]) -> "Policy":
+        """A policy from parsed JSON with the same field names; a ladder is written like ``review_cycle``."""
+        rules = []
+        for rule in settings["rules"]:
+            form = GenericForm(**rule["generic_form"]) if rule.get("generic_form") else None
+            rules.append(DocumentRule(**{**rule, "ladder": Ladder(rule["ladder"]), "generic_form": form}))
+        return cls(**{**settings, "rules": rules})
+
     def rule(self, kind: str) -> DocumentRule:
         """The rule for one kind of document."""
         return {rule.kind: rule for rule in self.rules}[kind]

@@ -25,66 +25,88 @@ def _ungraded(spark: SparkSession, folder: str, as_of: date, policy: Policy) ->
     return matrix.status_by_kind(roster.select(*matrix.ENROLMENT), events, None, as_of, policy)
 
 
-def compliance_matrix(spark: SparkSession, folder: str, as_of: date = RUN_DATE) -> DataFrame:
+def compliance_matrix(
+    spark: SparkSession, folder: str, as_of: date = RUN_DATE, policy: Policy = STANDARD_POLICY
+) -> DataFrame:
     """All eleven required documents of every recent enrolment side by side, with approvers and authors."""
-    return matrix.compliance_matrix(*_sources(spark, folder), as_of)
+    return matrix.compliance_matrix(*_sources(spark, folder), as_of, policy)
 
 
-def document_register(spark: SparkSession, folder: str) -> DataFrame:
+def document_register(spark: SparkSession, folder: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """Every client document with its canonical type, dates, author and approver."""
-    return documents.document_register(*read_tables(spark, folder, "event_log", "people"))
+    return documents.document_register(*read_tables(spark, folder, "event_log", "people"), policy)
 
 
-def level_of_care_status(spark: SparkSession, folder: str, as_of: date = RUN_DATE) -> DataFrame:
+def level_of_care_status(
+    spark: SparkSession, folder: str, as_of: date = RUN_DATE, policy: Policy = STANDARD_POLICY
+) -> DataFrame:
     """Whether each recent enrolment has an unexpired level-of-care document."""
-    return _ungraded(spark, folder, as_of, STANDARD_POLICY.only("care")).drop("kind")
+    return _ungraded(spark, folder, as_of, policy.only("care")).drop("kind")
 
 
-def admission_document_status(spark: SparkSession, folder: str, as_of: date = RUN_DATE) -> DataFrame:
+def admission_document_status(
+    spark: SparkSession, folder: str, as_of: date = RUN_DATE, policy: Policy = STANDARD_POLICY
+) -> DataFrame:
     """Whether the two admission papers are on file for each recent enrolment."""
-    return _ungraded(spark, folder, as_of, STANDARD_POLICY.only("notice", "packet")).drop("expiry")
+    return _ungraded(spark, folder, as_of, policy.only("notice", "packet")).drop("expiry")
 
 
-def protection_plan_status(spark: SparkSession, folder: str, as_of: date = RUN_DATE) -> DataFrame:
+def protection_plan_status(
+    spark: SparkSession, folder: str, as_of: date = RUN_DATE, policy: Policy = STANDARD_POLICY
+) -> DataFrame:
     """The grade of each recent enrolment's newest protection plan."""
-    return _graded(spark, folder, as_of, STANDARD_POLICY.only("protect")).drop("kind")
+    return _graded(spark, folder, as_of, policy.only("protect")).drop("kind")
 
 
-def money_management_status(spark: SparkSession, folder: str, as_of: date = RUN_DATE) -> DataFrame:
+def money_management_status(
+    spark: SparkSession, folder: str, as_of: date = RUN_DATE, policy: Policy = STANDARD_POLICY
+) -> DataFrame:
     """The grade of each recent enrolment's newest money-management assessment."""
-    return _graded(spark, folder, as_of, STANDARD_POLICY.only("money")).drop("kind")
+    return _graded(spark, folder, as_of, policy.only("money")).drop("kind")
 
 
-def action_plan_status(spark: SparkSession, folder: str, as_of: date = RUN_DATE) -> DataFrame:
+def action_plan_status(
+    spark: SparkSession, folder: str, as_of: date = RUN_DATE, policy: Policy = STANDARD_POLICY
+) -> DataFrame:
     """The grades of the five program-specific action plans of each recent enrolment."""
-    return _graded(spark, folder, as_of, STANDARD_POLICY.action_plans())
+    return _graded(spark, folder, as_of, policy.action_plans())
 
 
-def life_plan_status(spark: SparkSession, folder: str, as_of: date = RUN_DATE) -> DataFrame:
+def life_plan_status(
+    spark: SparkSession, folder: str, as_of: date = RUN_DATE, policy: Policy = STANDARD_POLICY
+) -> DataFrame:
     """Where each recent enrolment stands in the cycle of annual and half-year life-plan reviews."""
     roster, events = read_tables(spark, folder, "roster", "event_log")
-    return matrix.review_cycles(roster.select(*matrix.ENROLMENT), events, as_of)
+    return matrix.review_cycles(roster.select(*matrix.ENROLMENT), events, as_of, policy)
 
 
-def compliance_rates_by_facility(spark: SparkSession, folder: str, as_of: date = RUN_DATE) -> DataFrame:
+def compliance_rates_by_facility(
+    spark: SparkSession, folder: str, as_of: date = RUN_DATE, policy: Policy = STANDARD_POLICY
+) -> DataFrame:
     """The share of each action-plan status per region and facility."""
-    statuses = matrix.status_by_kind(*_sources(spark, folder), as_of, STANDARD_POLICY.action_plans())
+    statuses = matrix.status_by_kind(*_sources(spark, folder), as_of, policy.action_plans())
     return matrix.rates_by_facility(statuses)
 
 
-def document_coverage_gaps(spark: SparkSession, folder: str, as_of: date = RUN_DATE) -> DataFrame:
+def document_coverage_gaps(
+    spark: SparkSession, folder: str, as_of: date = RUN_DATE, policy: Policy = STANDARD_POLICY
+) -> DataFrame:
     """Every stretch of days on which an enrolled client had no valid level-of-care document."""
-    return history.coverage_gaps(*read_tables(spark, folder, "roster", "event_log"), as_of)
+    return history.coverage_gaps(*read_tables(spark, folder, "roster", "event_log"), as_of, policy)
 
 
-def compliance_month_end_history(spark: SparkSession, folder: str, as_of: date = RUN_DATE) -> DataFrame:
+def compliance_month_end_history(
+    spark: SparkSession, folder: str, as_of: date = RUN_DATE, policy: Policy = STANDARD_POLICY
+) -> DataFrame:
     """Level-of-care compliance at each of the last 24 month ends."""
-    return history.month_end_history(*read_tables(spark, folder, "roster", "event_log"), as_of)
+    return history.month_end_history(*read_tables(spark, folder, "roster", "event_log"), as_of, policy)
 
 
-def document_renewal_worklist(spark: SparkSession, folder: str, as_of: date = RUN_DATE) -> DataFrame:
+def document_renewal_worklist(
+    spark: SparkSession, folder: str, as_of: date = RUN_DATE, policy: Policy = STANDARD_POLICY
+) -> DataFrame:
     """Per author, the documents that expire within six months or expired less than 60 days ago."""
-    return workload.renewal_worklist(*read_tables(spark, folder, "event_log", "roster"), as_of)
+    return workload.renewal_worklist(*read_tables(spark, folder, "event_log", "roster"), as_of, policy)
 
 
 def enrolment_last_activity(spark: SparkSession, folder: str, as_of: date = RUN_DATE) -> DataFrame:

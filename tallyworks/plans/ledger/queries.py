@@ -3,44 +3,45 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.plans.ledger import controls, extract, receivables, revenue
+from tallyworks.plans.ledger.lines import STANDARD_SCOPE, LedgerScope
 from tallyworks.sources.tables import read_table, read_tables
 
 
-def ledger_extract(spark: SparkSession, folder: str) -> DataFrame:
+def ledger_extract(spark: SparkSession, folder: str, scope: LedgerScope = STANDARD_SCOPE) -> DataFrame:
     """Receivable and revenue lines with client, claim, vendor, cost centre and fiscal years."""
-    return extract.ledger_extract(*read_tables(spark, folder, "journal_entries", "claims", "invoices", "people"))
+    return extract.ledger_extract(*read_tables(spark, folder, "journal_entries", "claims", "invoices", "people"), scope)
 
 
-def ledger_fiscal_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def ledger_fiscal_revenue(spark: SparkSession, folder: str, scope: LedgerScope = STANDARD_SCOPE) -> DataFrame:
     """Revenue and clients served by fiscal year, program and department, with subtotals."""
-    return revenue.fiscal_revenue(read_table(spark, folder, "journal_entries"))
+    return revenue.fiscal_revenue(read_table(spark, folder, "journal_entries"), scope)
 
 
-def ledger_late_postings(spark: SparkSession, folder: str) -> DataFrame:
+def ledger_late_postings(spark: SparkSession, folder: str, scope: LedgerScope = STANDARD_SCOPE) -> DataFrame:
     """How long after the service revenue is posted, and into which fiscal year."""
-    return revenue.late_postings(read_table(spark, folder, "journal_entries"))
+    return revenue.late_postings(read_table(spark, folder, "journal_entries"), scope)
 
 
-def vendor_revenue_summary(spark: SparkSession, folder: str) -> DataFrame:
+def vendor_revenue_summary(spark: SparkSession, folder: str, scope: LedgerScope = STANDARD_SCOPE) -> DataFrame:
     """Revenue, invoices and billed units per vendor and fiscal year."""
-    return revenue.vendor_revenue(*read_tables(spark, folder, "journal_entries", "invoices"))
+    return revenue.vendor_revenue(*read_tables(spark, folder, "journal_entries", "invoices"), scope)
 
 
-def receivables_by_cost_center(spark: SparkSession, folder: str) -> DataFrame:
+def receivables_by_cost_center(spark: SparkSession, folder: str, scope: LedgerScope = STANDARD_SCOPE) -> DataFrame:
     """Net receivables per fiscal year and inherited cost centre."""
-    return receivables.receivables_by_cost_center(*read_tables(spark, folder, "journal_entries", "people"))
+    return receivables.receivables_by_cost_center(*read_tables(spark, folder, "journal_entries", "people"), scope)
 
 
-def receivable_running_balance(spark: SparkSession, folder: str) -> DataFrame:
+def receivable_running_balance(spark: SparkSession, folder: str, scope: LedgerScope = STANDARD_SCOPE) -> DataFrame:
     """A statement per client: every receivable posting with the balance after it."""
-    return receivables.client_statements(read_table(spark, folder, "journal_entries"))
+    return receivables.client_statements(read_table(spark, folder, "journal_entries"), scope)
 
 
-def unbalanced_journal_entries(spark: SparkSession, folder: str) -> DataFrame:
+def unbalanced_journal_entries(spark: SparkSession, folder: str, scope: LedgerScope = STANDARD_SCOPE) -> DataFrame:
     """Journal entries whose debits and credits differ, and whether repeated lines explain it."""
-    return controls.unbalanced_entries(read_table(spark, folder, "journal_entries"))
+    return controls.unbalanced_entries(read_table(spark, folder, "journal_entries"), scope)
 
 
-def ledger_fanout_audit(spark: SparkSession, folder: str) -> DataFrame:
+def ledger_fanout_audit(spark: SparkSession, folder: str, scope: LedgerScope = STANDARD_SCOPE) -> DataFrame:
     """Invoices whose revenue the extract multiplies through several claims or vendors."""
-    return controls.fanout_audit(*read_tables(spark, folder, "journal_entries", "claims", "invoices"))
+    return controls.fanout_audit(*read_tables(spark, folder, "journal_entries", "claims", "invoices"), scope)

@@ -26,7 +26,7 @@ class KeyedTable:
 
     Rows are partitioned into ``buckets`` by the first of the ``keys``, and a delivery rewrites only the
     buckets it touches. Whole numbers are dealt out in runs of ``run_length``, so a delivery of recent serial
-    numbers touches few. Both settings must stay the same for the life of the table.
+    numbers touches few. Both settings are fixed by the first delivery.
     """
 
     spark: SparkSession
@@ -51,6 +51,7 @@ class KeyedTable:
         Swapping buckets is not atomic. The new buckets are therefore written aside first, and if a stop
         interrupts the swap, the next merge starts by completing it.
         """
+        self._pin_layout()
         if files.flag_is_set(self.spark, self._swap_flag):
             self._swap_in()
         keyed = delivery.select(*StructType.fromDDL(self.schema).names).dropna(subset=list(self.keys))
@@ -65,6 +66,14 @@ class KeyedTable:
         files.set_flag(self.spark, self._swap_flag, True)
         self._swap_in()
 
+    def _pin_layout(self) -> None:
+        """With other settings a key would be looked for in the wrong bucket, and be stored twice."""
+        layout = f"layout-{self.buckets}x{self.run_length}"
+        for name in files.entries(self.spark, self.folder):
+            if name.startswith("layout-") and name != layout:
+                raise ValueError(f"{self.folder} was written with {name}, not {layout}")
+        files.set_flag(self.spark, f"{self.folder}/{layout}", True)
+
     @property
     def _swap_flag(self) -> str:
         return f"{self.folder}/swapping"

@@ -6,7 +6,7 @@ from tallyworks.functions.dates import shift_months
 from tallyworks.plans.commerce import forecast, marts, orders, queries, refresh
 from tallyworks.sources.sinks import replace_table
 from tallyworks.sources.tables import read_table, read_tables
-from tests.support import Stopped, assert_same_rows, bag, column, database_over, rows, source_table
+from tests.support import Stopped, assert_same_rows, bag, column, database_over, executed_plan, rows, source_table
 
 ORDER = "company_id orderid totalspend date_completed_localtime userid"
 
@@ -89,6 +89,11 @@ def test_quarantine_gives_the_first_reason_and_accepts_one_copy(spark, companies
     }
 
 
+def test_grading_reads_the_orders_once(spark, tiny):
+    plan = executed_plan(orders.grade_orders(*read_tables(spark, tiny, "company_orders", "companies")))
+    assert plan.count("FileScan parquet [company_id") == 1
+
+
 def test_quarantine_notices_lost_rows(spark, companies, tmp_path, monkeypatch):
     monkeypatch.setattr(orders, "repeat_rows", lambda df, times: df.drop(times).limit(0))
     received = source_table(spark, "company_orders", "orderid", [(1,), (1,)])

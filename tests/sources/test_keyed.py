@@ -1,10 +1,11 @@
+from dataclasses import replace
 from functools import partial
 
 import pytest
 
 from tallyworks.operators.records import latest_per_key
-from tallyworks.sources import files
 from tallyworks.sources.keyed import KeyedTable
+from tallyworks.sources.sinks import write_segments
 from tests.support import Stopped, data_files, rows, table
 
 SCHEMA = "id long, version int"
@@ -33,10 +34,20 @@ def test_a_delivery_rewrites_only_its_own_buckets(store, tmp_path):
     assert untouched and data_files(tmp_path / "rows" / "bucket=1") == untouched
 
 
+def test_the_layout_cannot_change_between_deliveries(store):
+    deliver(store, (1, 5))
+    with pytest.raises(ValueError, match="layout-4x10"):
+        deliver(replace(store, buckets=8), (1, 6))
+
+
 def test_a_stop_before_the_swap_leaves_the_table_as_it_was(store, monkeypatch):
+    def write_and_stop(*arguments):
+        write_segments(*arguments)
+        raise Stopped
+
     deliver(store, (1, 5), (2, 5))
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(files, "set_flag", Stopped.now)
+        patch.setattr("tallyworks.sources.keyed.write_segments", write_and_stop)
         deliver(store, (1, 6))
     deliver(store, (3, 1))
     assert sorted(rows(store.read())) == [(1, 5), (2, 5), (3, 1)]

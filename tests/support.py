@@ -73,7 +73,7 @@ def executed_plan(df: DataFrame) -> str:
     df.collect()
     with redirect_stdout(StringIO()) as text:
         df.explain()
-    return text.getvalue()
+    return text.getvalue().rsplit("== Initial Plan ==", 1)[0]
 
 
 def rows(df: DataFrame, *columns: str) -> list[tuple]:

@@ -1,9 +1,13 @@
+import json
+from dataclasses import asdict
 from datetime import date
 
 import pytest
 
 from tallyworks import cli
 from tallyworks.plans.commerce.queries import cohort_retention
+from tallyworks.plans.compliance.policy import STANDARD_POLICY
+from tallyworks.plans.compliance.queries import money_management_status
 from tallyworks.sources.tables import read_table
 from tests.support import bag, column
 
@@ -20,6 +24,19 @@ def test_a_report_takes_its_parameters_and_writes_its_result(spark, tiny, tmp_pa
     assert bag(spark.read.parquet(f"{tmp_path}/result")) == bag(cohort_retention(spark, tiny, 2))
 
 
+def test_a_scope_is_read_from_a_file(spark, tiny, tmp_path):
+    (tmp_path / "scope.json").write_text('{"revenue_codes": ["5010"], "since": "2020-07-01"}')
+    cli.main(["ledger_extract", tiny, "--scope", f"{tmp_path}/scope.json", "--output", f"{tmp_path}/result"])
+    result = spark.read.parquet(f"{tmp_path}/result")
+    assert set(column(result, "fy")) == {2021} and set(column(result, "gl_code")) <= {"1527", "1993", "5010"}
+
+
+def test_a_policy_is_read_from_a_file(spark, tiny, tmp_path):
+    (tmp_path / "policy.json").write_text(json.dumps(asdict(STANDARD_POLICY), default=lambda ladder: ladder.value))
+    cli.main(["money_management_status", tiny, "--policy", f"{tmp_path}/policy.json", "--output", f"{tmp_path}/result"])
+    assert bag(spark.read.parquet(f"{tmp_path}/result")) == bag(money_management_status(spark, tiny))
+
+
 def test_an_existing_output_folder_is_not_overwritten(spark, tiny, tmp_path):
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         cli.main(["duplicate_account_ids", tiny, "--output", str(tmp_path)])
