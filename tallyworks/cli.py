@@ -6,6 +6,7 @@ import json
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from importlib import import_module
 from pathlib import Path
 from types import ModuleType
@@ -20,15 +21,18 @@ from tallyworks.session import build_session
 Job = Callable[..., DataFrame]
 
 
-def _read_json(path: str) -> dict:
-    return json.loads(Path(path).read_text(encoding="utf-8"))
+def _from_json(kind: type[Policy] | type[LedgerScope], path: str) -> Policy | LedgerScope:
+    try:
+        return kind.from_settings(json.loads(Path(path).read_text(encoding="utf-8")))
+    except (OSError, KeyError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"cannot use {path}: {error!r}") from error
 
 
 _PARSERS = {
     date: date.fromisoformat,
     int: int,
-    Policy: lambda path: Policy.from_settings(_read_json(path)),
-    LedgerScope: lambda path: LedgerScope.from_settings(_read_json(path)),
+    Policy: partial(_from_json, Policy),
+    LedgerScope: partial(_from_json, LedgerScope),
 }
 
 _HELP = {

@@ -157,6 +157,7 @@ def infer_missing_labels(df: DataFrame, label: str, features: Sequence[str], ite
     patterns = stage(df.groupBy(F.col(label).alias("_truth"), *features).agg(F.count("*").alias("_rows")))
     classes = patterns.dropna(subset="_truth").select(F.col("_truth").alias("label")).distinct()
     cells = _for_each_class(patterns, classes).select(pattern, "_truth", "_rows", "label", _cells(features))
+    # The prior's cell gets an empty value, because a null one would not join.
     cells = cells.where(_is_prior() | F.col("value").isNotNull()).fillna("", "value")
 
     def total(weighted: DataFrame, weight: Column) -> DataFrame:

@@ -118,6 +118,7 @@ def pick_documents(events: DataFrame, people: DataFrame | None, policy: Policy,
     picks = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
     roles = [name for name in _ROLES if name in fields]
     named = resolve_roles(picks, person_names(people), roles) if roles else picks
+    # A missing date and the placeholder itself print alike, so ties between the two must not count twice.
     printed = fill_sentinels(named, [name for name in ("expiry", "approved_date") if name in fields])
     return printed.distinct() if others else printed
 

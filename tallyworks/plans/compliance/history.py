@@ -43,9 +43,9 @@ def month_end_history(
     roster: DataFrame,
     events: DataFrame,
     as_of: date,
-    months: int = 24,
     policy: Policy = STANDARD_POLICY,
     kind: str = "care",
+    months: int = 24,
 ) -> DataFrame:
     """Enrolled ``persons`` by ``status`` at each of the month ends before the month of ``as_of``.
 

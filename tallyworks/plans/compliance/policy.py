@@ -97,7 +97,10 @@ class Policy:
 
     def rule(self, kind: str) -> DocumentRule:
         """The rule for one kind of document."""
-        return {rule.kind: rule for rule in self.rules}[kind]
+        for rule in self.rules:
+            if rule.kind == kind:
+                return rule
+        raise ValueError(f"The policy has no rule of kind {kind!r}")
 
     def only(self, *kinds: str) -> "Policy":
         """The same policy, reduced to some kinds of document."""

@@ -13,10 +13,10 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at ``path``."""
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
     system, location = _locate(spark, path)
-    return system.exists(location)
+    return system.exists(location) and system.getFileStatus(location).isDirectory()
 
 
 def entries(spark: SparkSession, path: str) -> list[str]:

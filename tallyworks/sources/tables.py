@@ -68,7 +68,7 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 
 def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The Parquet table that a job keeps at ``path``; it has no rows until the job first writes it."""
-    if not files.exists(spark, path):
+    if not files.is_folder(spark, path):
         return literal_table(spark, [], schema)
     return spark.read.schema(schema).parquet(path)
 

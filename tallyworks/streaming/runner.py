@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyworks.session import session_settings
+from tallyworks.sources.files import is_folder
 from tallyworks.sources.keyed import KeyedTable
 from tallyworks.sources.sinks import replace_folder
 from tallyworks.sources.tables import SCHEMAS, read_stored
@@ -25,6 +26,8 @@ _STATE_ON_DISK = {
 
 def arriving_files(spark: SparkSession, path: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that arrive in ``path``, as a stream with the declared schema of a source table."""
+    if not is_folder(spark, path):
+        raise NotADirectoryError(f"A stream of {table} needs a folder for files to arrive in, and {path} is none")
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
