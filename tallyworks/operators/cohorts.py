@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import month_number, month_start
-from tallyworks.operators.joins import spread_join
+from tallyworks.operators.joins import hot_values, spread_join
 from tallyworks.operators.measures import percent_of_first
 
 
@@ -28,7 +28,7 @@ def assign_cohort(df: DataFrame, user: str, ts: str) -> DataFrame:
     """Add to every row its user's ``cohort_month`` and the ``retention_month``, the months since."""
     dated = _with_month(df, user, ts)
     firsts = dated.groupBy(user).agg(F.min("_month").alias("_first"))
-    tagged = _with_offset(spread_join(dated, firsts, [user]))
+    tagged = _with_offset(spread_join(dated, firsts, [user], hot=hot_values(dated, [user])))
     return tagged.select(*df.columns, "cohort_month", "retention_month")
 
 

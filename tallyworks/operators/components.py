@@ -11,13 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.joins import spread_join
+from tallyworks.operators.joins import HotValues, hot_values, spread_join
 from tallyworks.scratch import stage
 
 
-def _relabel(df: DataFrame, col: str, leaders: DataFrame) -> DataFrame:
+def _relabel(df: DataFrame, col: str, leaders: DataFrame, hot: HotValues | None = None) -> DataFrame:
     """Replace each node in ``col`` by its leader; a node without one stands for itself."""
-    joined = spread_join(df, leaders.toDF(col, "_leader"), [col], "left")
+    joined = spread_join(df, leaders.toDF(col, "_leader"), [col], "left", hot)
     return joined.withColumn(col, F.coalesce("_leader", col)).select(*df.columns)
 
 
@@ -52,14 +52,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def label_groups(members: DataFrame, id_col: str, edges: DataFrame) -> DataFrame:
+def _label_groups(members: DataFrame, id_col: str, edges: DataFrame) -> DataFrame:
     """Add ``group_id``, the smallest id of a member's group, and ``group_size``.
 
     ``members`` has a unique ``id_col`` and a ``node`` column, which ``edges`` links into groups.
     """
-    placed = stage(_relabel(members, "node", connected_components(edges)))
+    placed = stage(_relabel(members, "node", connected_components(edges), hot_values(members, ["node"])))
     groups = placed.groupBy("node").agg(F.min(id_col).alias("group_id"), F.count("*").alias("group_size"))
-    labelled = spread_join(placed, groups.where(F.col("group_size") > 1), ["node"], "left")
+    shared = groups.where(F.col("group_size") > 1)
+    labelled = spread_join(placed, shared, ["node"], "left", hot_values(placed, ["node"]))
     alone = {"group_id": F.coalesce("group_id", id_col), "group_size": F.coalesce("group_size", F.lit(1))}
     return labelled.withColumns(alone).drop("node")
 
@@ -72,6 +73,7 @@ def link_by_keys(df: DataFrame, id_col: str, keys: Sequence[str]) -> DataFrame:
     million links at most.
     """
     rows = anchored = stage(df.select(id_col, *keys))
+    hot = hot_values(rows, keys)
     for key in keys:
         shared = (
             rows.where(F.col(key).isNotNull())
@@ -80,9 +82,9 @@ def link_by_keys(df: DataFrame, id_col: str, keys: Sequence[str]) -> DataFrame:
             .where(F.col("_rows") > 1)
             .drop("_rows")
         )
-        anchored = spread_join(anchored, shared, [key], "left").drop(key).withColumnRenamed("_anchor", key)
+        anchored = spread_join(anchored, shared, [key], "left", hot).drop(key).withColumnRenamed("_anchor", key)
 
     # A row joins the group of its first anchor. Only rows that bridge several anchors make edges.
     anchored = stage(anchored.withColumn("node", F.least(id_col, *keys)))
     edges = anchored.select("node", F.explode(F.array(*keys)))
-    return label_groups(anchored.select(id_col, "node"), id_col, edges)
+    return _label_groups(anchored.select(id_col, "node"), id_col, edges)

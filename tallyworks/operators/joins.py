@@ -1,34 +1,66 @@
 """Equi-joins that stay balanced when one key is hot.
 
-No side is broadcast by hint. Spark broadcasts one when its size is under
-``spark.sql.autoBroadcastJoinThreshold`` and shuffles otherwise.
+Hot keys are split by adaptive execution, and salted as well where the caller asks. No side is broadcast by hint.
+Spark broadcasts one when its size is under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles otherwise.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.records import first_with_runner_up, latest_per_key
 
+HotValues = Mapping[str, Sequence[object]]
 
-def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+# A value is hot from about this many rows on. The hottest ones are salted, each over this many tasks.
+HOT_ROWS = 10_000
+MOST_HOT_VALUES = 64
+SALTS = 256
+
+
+def hot_values(df: DataFrame, cols: Sequence[str], fraction: float = 0.01) -> HotValues:
+    """The values of each column that are worth salting, judged now from a sample of the rows.
+
+    The sample only steers how a join is spread, never what it returns.
+    """
+    counts = df.select(*cols).sample(fraction, seed=0).groupingSets([[name] for name in cols], *cols).count()
+    hottest = counts.where(F.col("count") >= HOT_ROWS * fraction).orderBy(F.desc("count")).take(MOST_HOT_VALUES)
+    return {name: [row[name] for row in hottest if row[name] is not None] for name in cols}
+
+
+def spread_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotValues | None = None
+) -> DataFrame:
     """``left.join(right, keys, how)``, written so that a hot key is split over many tasks.
 
     Adaptive execution splits an oversized join partition only if both sides come straight out of a shuffle
     and no later step reuses the join's partitioning. A side that was just grouped by the key, or a grouping
     after the join, silently turns that off. Joining on the keys and their hash gives the join a
     partitioning of its own, so the split always applies. An outer join splits its preserved side.
+
+    That split goes by compressed bytes, and so underrates a key whose rows are much alike. For unaggregated
+    facts on the left, also pass their :func:`hot_values`. Rows with such a value, or with a null key, are
+    then salted to stay as spread out as they came, and their partners are copied to every salt.
     """
     # Equal values of different types hash differently, so both sides hash the type they have in common.
     common = left.select(*keys).union(right.select(*keys)).schema
-    spread = F.hash(*[F.col(field.name).cast(field.dataType) for field in common])
-    tagged_left, tagged_right = left.withColumn("_spread", spread), right.withColumn("_spread", spread)
+    left_tag = right_tag = F.hash(*[F.col(field.name).cast(field.dataType) for field in common])
+    if hot is not None:
+        if how not in ("inner", "left"):
+            raise ValueError(f"Only inner and left joins can be salted, not {how!r}")
+        is_hot = reduce(or_, [F.col(key).isin(list(hot.get(key, ()))) for key in keys])
+        is_null = reduce(or_, [F.col(key).isNull() for key in keys])
+        left_tag = F.when(is_hot | is_null, F.spark_partition_id() % SALTS).otherwise(left_tag)
+        right_tag = F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(right_tag)))
+    tagged_left, tagged_right = left.withColumn("_spread", left_tag), right.withColumn("_spread", right_tag)
     return tagged_left.join(tagged_right, [*keys, "_spread"], how).drop("_spread")
 
 
 def resolve_roles(
-    df: DataFrame, names: DataFrame, roles: Sequence[str], bridge: DataFrame | None = None
+    df: DataFrame, names: DataFrame, roles: Sequence[str], bridge: DataFrame | None = None, hot: HotValues | None = None
 ) -> DataFrame:
     """Replace the id in each of the ``roles`` columns by a name, or by null if it is unknown.
 
@@ -40,7 +72,7 @@ def resolve_roles(
         names = spread_join(bridge.toDF("_role_id", "_id"), names, ["_id"]).select("_role_id", "_name")
     resolved = df
     for role in roles:
-        resolved = spread_join(resolved, names.toDF(role, "_name"), [role], "left")
+        resolved = spread_join(resolved, names.toDF(role, "_name"), [role], "left", hot)
         resolved = resolved.drop(role).withColumnRenamed("_name", role)
     return resolved.select(*df.columns)
 
@@ -65,10 +97,11 @@ def inherit_from_sibling(
     keys: Sequence[str],
     cols: Sequence[str],
     runner_up: Mapping[str, str] | None = None,
+    hot: HotValues | None = None,
 ) -> DataFrame:
     """Give each row the ``cols`` of the first donor with equal keys, in ascending order of ``cols``.
 
     ``runner_up`` names values to take from the second donor. Rows are neither lost nor multiplied.
     """
     eligible = donors.select(*keys, *cols).dropna(subset=list(keys))
-    return spread_join(rows, first_with_runner_up(eligible, keys, cols, runner_up or {}), keys, "left")
+    return spread_join(rows, first_with_runner_up(eligible, keys, cols, runner_up or {}), keys, "left", hot)

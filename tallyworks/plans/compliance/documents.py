@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.text import folded, is_one_of, listed_name
 from tallyworks.operators.cleaning import canonicalize_keys, fill_sentinels
-from tallyworks.operators.joins import resolve_roles, spread_join
+from tallyworks.operators.joins import hot_values, resolve_roles, spread_join
 from tallyworks.operators.periods import with_expiry
 from tallyworks.operators.records import latest_per_key, preferred_latest
 from tallyworks.plans.compliance.policy import STANDARD_POLICY, DocumentRule, Ladder, Policy
@@ -43,7 +43,8 @@ def document_register(events: DataFrame, people: DataFrame, policy: Policy = STA
     listed = documents_in(events, policy).select(
         "event_log_id", "people_id", "canonical_type", "event_name", "program_name", *DOCUMENT_FIELDS
     )
-    return fill_sentinels(resolve_roles(listed, person_names(people), _ROLES), [*_ROLES, "approved_date"])
+    named = resolve_roles(listed, person_names(people), _ROLES, hot=hot_values(listed, _ROLES))
+    return fill_sentinels(named, [*_ROLES, "approved_date"])
 
 
 def _counts_for(rule: DocumentRule, policy: Policy) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.text import full_name
-from tallyworks.operators.joins import inherit_from_sibling, spread_join
+from tallyworks.operators.joins import HotValues, hot_values, inherit_from_sibling, spread_join
 from tallyworks.operators.records import duplicate_keys
 from tallyworks.plans.ledger.lines import STANDARD_SCOPE, LedgerScope
 
@@ -27,9 +27,9 @@ def _billing(claims: DataFrame, invoices: DataFrame) -> DataFrame:
     return invoices.select("invoice_id", "units").join(details, "invoice_id", "full")
 
 
-def _once_per_claim(revenue: DataFrame, claims: DataFrame) -> DataFrame:
+def _once_per_claim(revenue: DataFrame, claims: DataFrame, hot: HotValues) -> DataFrame:
     """Revenue lines as donors. A line counts once per claim, but only two places are ever looked at."""
-    flagged = spread_join(revenue, duplicate_keys(claims, "invoice_id"), ["invoice_id"], "left")
+    flagged = spread_join(revenue, duplicate_keys(claims, "invoice_id"), ["invoice_id"], "left", hot)
     places = F.when(F.col("occurrences").isNull(), 1).otherwise(2)
     return flagged.withColumn("place", F.explode(F.sequence(F.lit(1), places)))
 
@@ -49,20 +49,22 @@ def ledger_extract(
     A line appears once for each claim of its invoice and each vendor of that claim's batch, so amounts in
     the extract must not be summed; ``controls.fanout_audit`` measures by how much they would be off.
     """
+    hot = hot_values(journal, ["people_id", "invoice_id", "invoice_number"])
     clients = people.withColumn("known_id", F.col("people_id"))
-    receivables = spread_join(scope.receivables(journal), clients, ["people_id"], "left")
-    revenue = spread_join(scope.revenue(journal), clients, ["people_id"], "left")
+    receivables = spread_join(scope.receivables(journal), clients, ["people_id"], "left", hot)
+    revenue = spread_join(scope.revenue(journal), clients, ["people_id"], "left", hot)
     revenue = revenue.withColumn("rev_gl", F.col("gl_code"))
 
     completed = inherit_from_sibling(
         receivables.drop(*_REVENUE_DETAILS),
-        _once_per_claim(revenue, claims),
+        _once_per_claim(revenue, claims, hot),
         ["invoice_number", "agency_id_no"],
         _REVENUE_DETAILS,
         _SECOND_ACCOUNT,
+        hot,
     )
     lines = completed.unionByName(revenue, allowMissingColumns=True)
-    billed = spread_join(lines, _billing(claims, invoices), ["invoice_id"], "left")
+    billed = spread_join(lines, _billing(claims, invoices), ["invoice_id"], "left", hot)
     return billed.select(
         F.col("known_id").alias("people_id"),
         "medicaid_number",

@@ -16,7 +16,7 @@ WITH lines AS (
 donors AS (
     SELECT invoice_number, agency_id_no,
            list(own ORDER BY own.rev_gl, own.account NULLS FIRST, own.cost_center NULLS FIRST,
-                             own.dep NULLS FIRST, own.program NULLS FIRST) AS ranked
+                             own.dep NULLS FIRST, own.program NULLS FIRST)[1:2] AS ranked
     FROM lines WHERE is_revenue
     GROUP BY ALL
 ),

@@ -31,6 +31,25 @@ def test_spread_join_splits_a_hot_key_where_a_plain_join_cannot(spark, many_task
         assert "skew=true" in plan(joins.spread_join(facts, lowest, ["key"]))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salting_does_not_change_the_result(spark, many_tasks, how):
+    pairs = [(1, "x"), (1, "x"), (1, "y"), (2, "x"), (2, "y"), (3, "y"), (None, "x"), (1, None)]
+    left = table(spark, "a int, b string", pairs).repartition(5)
+    right = table(spark, "a long, b string, n int", [(*pair, n) for n, pair in enumerate(pairs) if pair != (3, "y")])
+    salted = joins.spread_join(left, right, ["a", "b"], how, {"a": [1, 3], "b": ["x"], "other": [2]})
+    assert bag(salted) == bag(left.join(right, ["a", "b"], how))
+
+
+def test_salting_spreads_copies_and_nulls_that_are_too_small_for_an_adaptive_split(spark, many_tasks):
+    key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id")).alias("key")
+    facts = spark.range(0, 90_000, numPartitions=32).select(key)
+    hot = joins.hot_values(facts, ["key"])
+    joined = joins.spread_join(facts, spark.range(10).select(F.col("id").alias("key"), "id"), ["key"], "left", hot)
+    per_task = bag(joined.select(F.spark_partition_id()))
+    assert hot == {"key": [7]}
+    assert per_task.total() == 90_000 and max(per_task.values()) < 20_000
+
+
 def test_roles_resolve_directly_or_through_a_bridge(spark):
     events = table(spark, "author string, id int, approver string", [("s1", 1, "p2"), (None, 2, "s9")])
     names = table(spark, "person string, name string", [("p1", "Ash"), ("p2", "Birch")])
