@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -82,6 +83,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         _add_command(commands, name, job)
 
     arguments = vars(parser.parse_args(argv))
+    logging.basicConfig()
+    logging.getLogger("tallyworks").setLevel(logging.INFO)
     job, output = arguments.pop("job"), arguments.pop("output")
     result = job(build_session(), **arguments)
     if output:

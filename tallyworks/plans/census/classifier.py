@@ -5,6 +5,8 @@ bands that widen with their size. Categories are hashed into the feature vector,
 gathered, and a missing or unseen value is just one more category.
 """
 
+import logging
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
@@ -94,5 +96,6 @@ def train_and_score(records: DataFrame, folder: str) -> DataFrame:
     require_replaceable(records.sparkSession, model_path, expected=["metadata", "stages"])
     train(records).write().overwrite().save(model_path)
     scores = replace_folder(score(records, PipelineModel.load(model_path)), f"{folder}/scores")
-    replace_folder(holdout_quality(scores), f"{folder}/quality")
+    quality = replace_folder(holdout_quality(scores), f"{folder}/quality")
+    logging.getLogger(__name__).info("Held-out quality of the income model: %s", quality.first().asDict())
     return scores.drop("is_high")

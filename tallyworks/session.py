@@ -11,6 +11,10 @@ SETTINGS = {
     # Hot join keys are split at run time; see operators.joins.spread_join.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Where every partition of one side turns out this small, a hash join saves sorting the other.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Wide reports, iterations and streams repeat more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site per expression makes wide reports slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

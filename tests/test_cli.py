@@ -59,3 +59,17 @@ def test_following_a_stream(spark, tiny, tmp_path, capsys):
     read_table(spark, tiny, "census").write.parquet(f"{tmp_path}/census.parquet")
     cli.main(["follow", "bayes_model", str(tmp_path), f"{tmp_path}/store"])
     assert "education" in capsys.readouterr().out
+
+
+def test_exporting_census_files(spark, tmp_path, capsys):
+    (tmp_path / "names.txt").write_text("age: continuous.\nnative_country: any.\n")
+    (tmp_path / "data.csv").write_text("39,North-Isle\n")
+    cli.main(["export_census", *[str(tmp_path / name) for name in ("names.txt", "data.csv", "export")]])
+    assert "North Isle" in capsys.readouterr().out
+
+
+def test_an_unusable_settings_file_is_reported_as_a_usage_error(tmp_path, capsys):
+    (tmp_path / "scope.json").write_text('{"revenue": []}')
+    with pytest.raises(SystemExit):
+        cli.main(["ledger_extract", str(tmp_path), "--scope", f"{tmp_path}/scope.json"])
+    assert "cannot use" in capsys.readouterr().err
