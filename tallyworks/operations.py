@@ -74,8 +74,10 @@ def publish_compliance(
     spark: SparkSession, folder: str, as_of: date, table: str, store: str, policy: Policy = STANDARD_POLICY
 ) -> DataFrame:
     """Replace a catalog table by the compliance matrix, and record which action-plan statuses changed."""
+    # The merge comes first because it refuses a run that is older than the published one.
+    changes = StatusStore(spark, store).merge(action_plan_status(spark, folder, as_of, policy), as_of)
     replace_table(compliance_matrix(spark, folder, as_of, policy), table, f"{store}/matrix")
-    return StatusStore(spark, store).merge(action_plan_status(spark, folder, as_of, policy), as_of)
+    return changes
 
 
 def export_census(spark: SparkSession, dictionary: str, data_csv: str, store: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.amounts import NET_TOTAL
-from tallyworks.operators.joins import spread_join
+from tallyworks.operators.joins import hot_values, spread_join
 from tallyworks.plans.ledger.extract import batch_vendors
 from tallyworks.plans.ledger.lines import STANDARD_SCOPE, LedgerScope, line_count, revenue_total, with_gl_amount
 
@@ -31,9 +31,10 @@ def fanout_audit(
 
     The copies are counted, not made.
     """
-    vendors = batch_vendors(invoices).groupBy("invoice_number").agg(F.count("*").alias("vendors"))
+    batch = ["invoice_number"]
+    vendors = batch_vendors(invoices).groupBy(*batch).agg(F.count("*").alias("vendors"))
     multiplied = (
-        spread_join(claims.dropna(subset="invoice_id"), vendors, ["invoice_number"], "left")
+        spread_join(claims.dropna(subset="invoice_id"), vendors, batch, "left", hot_values(claims, batch))
         .groupBy("invoice_id")
         .agg(F.count("*").alias("claim_rows"), F.sum(F.coalesce("vendors", F.lit(1))).alias("copies"))
         .where(F.col("copies") > 1)

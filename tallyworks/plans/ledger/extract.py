@@ -21,7 +21,9 @@ def batch_vendors(invoices: DataFrame) -> DataFrame:
 
 def _billing(claims: DataFrame, invoices: DataFrame) -> DataFrame:
     """Everything that a line gets through its invoice id, so that the journal is joined to it only once."""
-    claimed = spread_join(claims.dropna(subset="invoice_id"), batch_vendors(invoices), ["invoice_number"], "left")
+    batch = ["invoice_number"]
+    claims = claims.dropna(subset="invoice_id")
+    claimed = spread_join(claims, batch_vendors(invoices), batch, "left", hot_values(claims, batch))
     # However many claims an invoice has, only its distinct combinations of codes, plans and vendors go on.
     details = claimed.select("invoice_id", "procedure_code", "plan_name", "vendor_name", "vendor_units").distinct()
     return invoices.select("invoice_id", "units").join(details, "invoice_id", "full")

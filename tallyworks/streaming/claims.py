@@ -7,16 +7,24 @@ from tallyworks.plans.ledger.lines import STANDARD_SCOPE, LedgerScope
 from tallyworks.streaming.runner import StreamJob, appending_job
 
 
+def _on_grid(rows: DataFrame, own: str, other: str, salts: int) -> DataFrame:
+    """Deal each row to one salt of its ``own`` side, and copy it to every salt of the ``other``."""
+    dealt = rows.withColumn(own, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts)))
+    return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+
+
 def live_claim_matches(
-    journal: DataFrame, claims: DataFrame, folder: str, scope: LedgerScope = STANDARD_SCOPE, salts: int = 4
+    journal: DataFrame, claims: DataFrame, folder: str, scope: LedgerScope = STANDARD_SCOPE, salts: int = 3
 ) -> StreamJob:
     """Append each pair of a revenue line and a claim of its invoice, once the later of the two has arrived.
 
-    A stateful join cannot split a hot key at run time. Each invoice's lines are therefore dealt out over
-    ``salts`` tasks, and its claims are kept by all of them. ``salts`` must not change between restarts.
+    A stateful join cannot split a hot key at run time, and either side may turn out to have one. Each invoice
+    is therefore spread over a grid of ``salts`` by ``salts`` cells, in exactly one of which a line and a claim
+    meet. The state is ``salts`` times as large for it, and ``salts`` must not change between restarts.
     """
     lines = scope.revenue(journal).select("invoice_id", "je_num_short", "line_number", "gl_code", "gl_amount")
-    dealt = lines.withColumn("salt", F.pmod(F.hash(F.spark_partition_id(), *lines.columns), F.lit(salts)))
-    every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt")
-    copied = claims.select("invoice_id", "procedure_code", "plan_name", every_salt)
-    return appending_job(dealt.join(copied, ["invoice_id", "salt"]).drop("salt"), folder)
+    claimed = claims.select("invoice_id", "procedure_code", "plan_name")
+    matches = _on_grid(lines, "line_salt", "claim_salt", salts).join(
+        _on_grid(claimed, "claim_salt", "line_salt", salts), ["invoice_id", "line_salt", "claim_salt"]
+    )
+    return appending_job(matches.drop("line_salt", "claim_salt"), folder)

@@ -3,7 +3,7 @@ from datetime import date
 import pytest
 
 from tallyworks.functions.dates import shift_months
-from tallyworks.plans.commerce import forecast, marts, orders, queries, refresh
+from tallyworks.plans.commerce import forecast, marts, orders, queries, refresh, sketches
 from tallyworks.sources.sinks import replace_table
 from tallyworks.sources.tables import read_table, read_tables
 from tests.support import Stopped, assert_same_rows, bag, column, database_over, executed_plan, rows, source_table
@@ -139,6 +139,19 @@ def test_sketched_trailing_buyers_are_close_to_exact(spark, rough):
         assert_estimates({row[:2]: row[position] for row in result}, {row[:2]: row[position] for row in exact})
 
 
+def test_sketches_stay_small_and_close_when_there_are_many_buyers(spark):
+    # In each of 14 months 20,000 buyers order, of whom 5,000 are new.
+    mart = spark.range(0, 14 * 20_000, numPartitions=8).selectExpr(
+        "1 AS id",
+        "id div 20000 * 5000 + id % 20000 AS userid",
+        "CAST(add_months(DATE '2020-01-31', int(id div 20000)) AS TIMESTAMP_NTZ) AS date_completed_localtime",
+    )
+    monthly = sketches.monthly_buyer_sketches(mart)
+    assert max(map(len, column(monthly, "buyers"))) < 9000
+    trailing = column(sketches.trailing_buyers(monthly).orderBy("order_month"), "trailing_users")
+    assert_estimates(dict(enumerate(trailing)), {month: 20_000 + 5000 * min(month, 11) for month in range(14)})
+
+
 def test_forecast_recovers_a_curve_that_all_cohorts_follow(spark, companies):
     returning = [8, 4, 0, 2, 1, 1]
     placed = [
