@@ -26,8 +26,9 @@ def hot_values(df: DataFrame, cols: Sequence[str], fraction: float = 0.01) -> Ho
 
     The sample only steers how a join is spread, never what it returns.
     """
-    counts = df.select(*cols).sample(fraction, seed=0).groupingSets([[name] for name in cols], *cols).count()
-    hottest = counts.where(F.col("count") >= HOT_ROWS * fraction).orderBy(F.desc("count")).take(MOST_HOT_VALUES)
+    sample = df.select(*cols).sample(fraction, seed=0)
+    counts = sample.groupingSets([[name] for name in cols], *cols).agg(F.count("*").alias("_rows"))
+    hottest = counts.where(F.col("_rows") >= HOT_ROWS * fraction).orderBy(F.desc("_rows")).take(MOST_HOT_VALUES)
     return {name: [row[name] for row in hottest if row[name] is not None] for name in cols}
 
 

@@ -82,9 +82,10 @@ def _single_picks(events: DataFrame, rules: Sequence[DocumentRule], policy: Poli
 
 
 def _described_with(words: Sequence[str]) -> Column:
-    return F.exists(
-        "other_descriptions", lambda text: reduce(or_, [F.lower(text).contains(word.lower()) for word in words])
-    )
+    def has_a_word(text: Column) -> Column:
+        return reduce(or_, [F.lower(text).contains(word.lower()) for word in words], F.lit(False))
+
+    return F.exists("other_descriptions", has_a_word)
 
 
 def _tied_picks(events: DataFrame, rules: Sequence[DocumentRule], policy: Policy, fields: Sequence[str]) -> DataFrame:

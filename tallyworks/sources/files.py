@@ -4,8 +4,8 @@ from collections.abc import Collection
 
 from pyspark.sql import SparkSession
 
-# Data files, and the markers and checksums that Spark keeps beside them.
-_OUTPUT_PREFIXES = ("part-", "_SUCCESS", "_temporary", ".part-", "._SUCCESS", ".spark-staging")
+# Data files, the markers and work folders that output committers keep beside them, and their checksums.
+_OUTPUT_PREFIXES = ("part-", "_", ".spark-staging", ".part-", "._")
 
 
 def _locate(spark: SparkSession, path: str):

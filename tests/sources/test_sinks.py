@@ -30,6 +30,13 @@ def test_a_folder_or_file_that_is_not_earlier_output_is_left_alone(spark, tmp_pa
     assert precious.read_text() == "kept"
 
 
+def test_the_remains_of_a_stopped_write_are_replaced(spark, tmp_path):
+    (tmp_path / "_temporary").mkdir()
+    # The cut-off data file is made up for the test.
+    (tmp_path / "part-00000.parquet").write_text("PAR1")
+    assert rows(sinks.replace_folder(table(spark, SCHEMA, [(1, "new")]), str(tmp_path))) == [(1, "new")]
+
+
 def test_writing_segments_removes_old_ones_whatever_the_session_prefers(spark, tmp_path):
     with session_settings(spark, DYNAMIC):
         sinks.write_segments(table(spark, SCHEMA, [(1, "old"), (2, "old")]), ["part"], str(tmp_path))
