@@ -1,21 +1,36 @@
 """Intermediate results that outlive an executor.
 
-Everything goes to the shared folder named by ``spark.checkpoint.dir``. Nothing is deleted here, because a
-returned DataFrame may still read from it; give that folder an expiry rule.
+Everything goes to the shared folder named by ``spark.checkpoint.dir``. What is staged inside a :func:`workspace`
+is deleted when that ends. What is staged outside one stays, because a returned DataFrame may still read from it.
 """
 
+import logging
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks.session import session_settings
+from tallyworks.sources import files
+
+log = logging.getLogger(__name__)
+
+# The paths that the innermost open workspace of this thread has made.
+_made: ContextVar[list[str] | None] = ContextVar("scratch_paths", default=None)
+
+# A written table is never computed again, so the shuffle files behind it can go at once.
+_DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session without one gets a temporary folder."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="tallyworks-")
     if context.getCheckpointDir() is None:
@@ -24,14 +39,34 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
+    """An unused path in the shared folder. No workspace deletes it."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def store_or_scratch(spark: SparkSession, store: str | None, purpose: str) -> str:
+    """``store``, or else a new path in the shared folder, which is logged so that the result can be found."""
+    if store is None:
+        store = new_folder(spark, purpose)
+        log.warning("No store was named; writing %s to %s", purpose, store)
+    return store
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, now, and cut its lineage with a reliable checkpoint."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    saved = df.checkpoint()
+    if (made := _made.get()) is not None:
+        made.append(saved._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+    return saved
+
+
+def _stage(df: DataFrame, made: list[str] | None) -> DataFrame:
+    path = new_folder(df.sparkSession, "stage")
+    if made is not None:
+        made.append(path)
+    with session_settings(df.sparkSession, _DROP_SHUFFLES):
+        df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def stage(df: DataFrame) -> DataFrame:
@@ -40,6 +75,22 @@ def stage(df: DataFrame) -> DataFrame:
     Readers can then skip columns, and Spark plans later joins from the table's real size instead of an
     estimate, so it broadcasts the table exactly when it is small.
     """
-    path = new_folder(df.sparkSession, "stage")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _stage(df, _made.get())
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Delete whatever the ``with`` block stages or materializes once it ends, so store the output inside it.
+
+    Workspaces nest. The block is given a function that stages a table on behalf of the enclosing code, which is
+    how an operator hands over its result and drops the rest.
+    """
+    outer, made = _made.get(), []
+    token = _made.set(made)
+    try:
+        yield lambda df: _stage(df, outer)
+    finally:
+        _made.reset(token)
+        for path in made:
+            system, location = files.locate(spark, path)
+            system.delete(location, True)

@@ -8,20 +8,21 @@ from pyspark.sql import SparkSession
 _OUTPUT_PREFIXES = ("part-", "_", ".spark-staging", ".part-", "._")
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as that system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether there is a folder at ``path``."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location) and system.getFileStatus(location).isDirectory()
 
 
 def entries(spark: SparkSession, path: str) -> list[str]:
     """Names of the files and folders directly in ``path``; none if it does not exist."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return [entry.getPath().getName() for entry in system.listStatus(location)] if system.exists(location) else []
 
 
@@ -38,7 +39,7 @@ def require_replaceable(spark: SparkSession, path: str, expected: Collection[str
 
 def set_flag(spark: SparkSession, path: str, raised: bool) -> None:
     """Store a yes or no as a file of one byte or none. A write that is cut short reads as no."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location, True)
     try:
         stream.write(b"1" if raised else b"")
@@ -48,5 +49,5 @@ def set_flag(spark: SparkSession, path: str, raised: bool) -> None:
 
 def flag_is_set(spark: SparkSession, path: str) -> bool:
     """Read a flag stored by :func:`set_flag`; a missing file is no."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location) and system.getFileStatus(location).getLen() > 0

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
+from tallyworks.scratch import shared_folder
 from tallyworks.sources.tables import SCHEMAS
 
 _SPARK_TYPES = {
@@ -68,6 +69,11 @@ def data_files(folder: str | Path) -> set[Path]:
     return set(Path(folder).rglob("part-*"))
 
 
+def scratch_files(spark: SparkSession) -> set[Path]:
+    """The data files in the session's shared folder."""
+    return data_files(shared_folder(spark).removeprefix("file:"))
+
+
 def executed_plan(df: DataFrame) -> str:
     """Run ``df`` and return the physical plan that it ended up with."""
     df.collect()

@@ -4,7 +4,7 @@ import pytest
 
 from tallyworks import scratch
 from tallyworks.session import session_settings
-from tests.support import column
+from tests.support import column, scratch_files
 
 
 def test_staged_tables_go_to_the_configured_folder(spark, tmp_path):
@@ -35,3 +35,22 @@ def test_session_settings_are_undone_after_an_error(spark):
     with pytest.raises(ZeroDivisionError), session_settings(spark, {"spark.sql.shuffle.partitions": "3", "a.b": "c"}):
         raise ZeroDivisionError
     assert (spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("a.b", None)) == ("8", None)
+
+
+def test_a_workspace_deletes_what_it_made_and_nothing_else(spark):
+    earlier = scratch.stage(spark.range(2))
+    before = scratch_files(spark)
+    with scratch.workspace(spark):
+        with scratch.workspace(spark) as keep:
+            result = keep(scratch.materialize(scratch.stage(earlier)))
+        assert sorted(column(result, "id")) == [0, 1]
+        assert len({file.parent for file in scratch_files(spark) - before}) == 1
+    assert scratch_files(spark) == before
+
+
+def test_a_workspace_is_released_after_an_error(spark):
+    before = scratch_files(spark)
+    with pytest.raises(ZeroDivisionError), scratch.workspace(spark):
+        scratch.stage(spark.range(2))
+        raise ZeroDivisionError
+    assert scratch_files(spark) == before
