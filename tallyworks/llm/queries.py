@@ -4,9 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.llm.decontamination import find_contamination
+from tallyworks.llm.embedding_dedup import find_similar_vectors
+from tallyworks.llm.licenses import scan_licenses
+from tallyworks.llm.main_text import extract_main_text, fit_extractor
 from tallyworks.llm.minhash import find_near_duplicates
+from tallyworks.llm.packing import pack_documents
+from tallyworks.llm.quality import fit_quality_model
+from tallyworks.llm.sharding import Shard, ShardTree, assign_shards
 from tallyworks.llm.suffix_dedup import find_repeated_passages
 from tallyworks.llm.tables import read_corpus_table
+from tallyworks.llm.tokens import Tokenizer
+from tallyworks.llm.toxicity import fit_toxicity_model
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that each document is of good quality, from co-trained content and metadata views."""
+    docs, labels = (read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
+    scored = fit_quality_model(docs, labels).score(docs)
+    return scored.select("doc_id", "score", (F.col("score") >= 0.5).alias("kept"), "content_score", "metadata_score")
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The groups of embeddings that are linked by a cosine of 0.95 or more, and the one of each to keep."""
+    return find_similar_vectors(read_corpus_table(spark, folder, "embeddings"))
 
 
 def near_duplicate_clusters(spark: SparkSession, folder: str) -> DataFrame:
@@ -14,6 +34,42 @@ def near_duplicate_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return find_near_duplicates(read_corpus_table(spark, folder, "documents")).drop("text_digest")
 
 
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document states, with the best match's category and Dice coefficient."""
+    scanned = scan_licenses(read_corpus_table(spark, folder, "documents"))
+    return scanned.select("doc_id", "license", "category", "dice", "licenses")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in 16 shards on two regions of two racks, and its shard once a 17th is added."""
+    tree = ShardTree.regular(regions=2, racks=2, shards=4)
+    content = F.coalesce("text", F.lit("")).cast("binary")
+    manifest = read_corpus_table(spark, folder, "documents").select(
+        "doc_id",
+        (F.octet_length(content).cast("long") + 1).alias("size"),
+        F.crc32(content).alias("text_crc32"),
+        F.lit("key").alias("law"),
+    )
+    grown = tree.grown(Shard(16, "region-0", "rack-0"))
+    return assign_shards(manifest, tree).withColumn("grown_shard", grown.shard_of("doc_id"))
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page, without its menus, adverts, comments and markup."""
+    pages = read_corpus_table(spark, folder, "pages")
+    extracted = extract_main_text(pages, fit_extractor(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that each document is toxic, from a grammar that never saw the labels of a held-out fifth."""
+    docs, labels = (read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scored = fit_toxicity_model(docs, labels.where(~held_out)).score(docs)
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "patterns")
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in a 13-word passage of the benchmark, and from which items."""
     docs, benchmark = (read_corpus_table(spark, folder, name) for name in ("documents", "benchmark"))
@@ -27,6 +83,11 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def packing_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document goes among 2,048-token sequences that mix sources and keep copies apart."""
+    return pack_documents(read_corpus_table(spark, folder, "documents"), Tokenizer(spark))
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many bytes of each document lie in a 200-byte passage that occurs twice, with a digest of the rest."""
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
