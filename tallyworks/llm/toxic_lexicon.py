@@ -25,6 +25,9 @@ SEED_WORDS = {
     "reporter": "said says called calls wrote told claimed quoted reported sagte nannte schrieb dit écrit dijo llamó",
 }
 
+# A learnt word is an insult if its next document is this likely to be toxic, and otherwise a slight.
+INSULT_PRECISION = 0.96
+
 _USAGE = "word string, toxic long, clean long, before long, after long"
 
 
@@ -51,8 +54,8 @@ def _distinct_estimate(bitmap: str) -> Column:
     return F.round(-64 * F.log(1 - F.bit_count(F.bit_or(bitmap)) / 64))
 
 
-def learn_insults(labelled: DataFrame, precision: float, most_words: int) -> list[str]:
-    """The words whose documents are toxic in a share of at least ``precision``, and too often for chance.
+def learn_insults(labelled: DataFrame, precision: float, most_words: int) -> dict[str, str]:
+    """The class of each word whose documents are toxic in a share of ``precision``, and too often for chance.
 
     ``labelled`` has a ``text`` and whether it is ``toxic``; all of it is counted. A word gets no more credit than
     it has different neighbours, so that many copies of one toxic document do not taint its other words.
@@ -63,11 +66,12 @@ def learn_insults(labelled: DataFrame, precision: float, most_words: int) -> lis
     usage = stage(usage.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), credit.alias("credit")))
     chance, vocabulary = usage.agg(F.try_divide(F.sum(toxic), F.sum(toxic + clean)), F.count("*")).first()
     if not 0 < (chance or 0) < 1:
-        return []
+        return {}
 
     credit = F.col("credit")
     share = F.try_divide(credit, credit + clean)
     # Chernoff's bound: chance gives so high a share with a probability of at most exp(-surprise).
     surprise = credit * F.log(share / chance) + F.coalesce(clean * F.log((1 - share) / (1 - chance)), F.lit(0))
     telling = usage.where((share >= max(precision, chance)) & (surprise >= math.log(vocabulary)))
-    return [row.word for row in telling.orderBy(surprise.desc(), "word").select("word").take(most_words)]
+    kind = F.when((credit + 1) / (credit + clean + 2) >= INSULT_PRECISION, "insult").otherwise("slight")
+    return dict(telling.orderBy(surprise.desc(), "word").select("word", kind).take(most_words))

@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 from tallyworks.llm import arrays
 from tallyworks.llm.frames import unwrap, valid_text, wrap
 from tallyworks.llm.toxic_lexicon import SEED_WORDS, learn_insults
-from tallyworks.llm.transducers import WORD_CLASSES, Grammar, abuse_grammar
+from tallyworks.llm.transducers import ABUSE, WORD_CLASSES, Grammar, abuse_grammar
 from tallyworks.llm.words import fold, split_words
 from tallyworks.scratch import stage, workspace
 
 # The grammar's weights count as so many observed clauses of each pattern.
 _PRIOR_CLAUSES = 2.0
+# Slights turn up innocently in a long text. In one of so many words they count half.
+_DILUTING_WORDS = 500
 _ENDS_CLAUSE = bytes(byte in b".!?;\n" for byte in range(256))
 
 
@@ -41,7 +43,7 @@ class ToxicityModel:
         return cls({word: kind for kind, words in SEED_WORDS.items() for word in words.split()}, abuse_grammar())
 
     def count_patterns(self, texts: pa.Array) -> np.ndarray:
-        """For each text, how many of its clauses match each pattern. Column 0 is 1, for the background."""
+        """For each text, how many of its clauses match each pattern. Column 0 is its length in binary digits."""
         folded = fold(texts)
         words, (data, bounds) = split_words(folded), arrays.flat_bytes(folded)
         known = pc.index_in(words.terms, pa.array(self.lexicon.keys(), words.terms.type)).fill_null(len(self.lexicon))
@@ -50,7 +52,7 @@ class ToxicityModel:
         ends = np.flatnonzero(np.frombuffer(data.tobytes().translate(_ENDS_CLAUSE), bool))
         clauses = np.searchsorted(words.starts, np.sort(np.concatenate([bounds, ends])))
         # No path through the grammar has a finding without one of these words, so other clauses need no run.
-        abusive = np.flatnonzero(np.isin(classes, [WORD_CLASSES.index(kind) for kind in ("insult", "violence")]))
+        abusive = np.flatnonzero(np.isin(classes, [WORD_CLASSES.index(kind) for kind in ABUSE]))
         chosen = np.unique(np.searchsorted(clauses, abusive, "right"))
         owners = np.searchsorted(words.offsets, clauses[chosen - 1], "right") - 1
 
@@ -60,9 +62,16 @@ class ToxicityModel:
             for word_class in classes[start:stop].tobytes():
                 state = moves[state][word_class]
             counts[text, self.grammar.outcomes[state]] += 1
-        counts[:, 0] = 1
+        counts[:, 0] = np.frexp(np.diff(words.offsets))[1]
         return counts
 
+    def evidence(self, counts: np.ndarray) -> np.ndarray:
+        """What the background rate and each pattern's rate are multiplied by, from :meth:`count_patterns`."""
+        is_slight = np.array(["slight" in pattern for pattern in self.grammar.patterns])
+        evidence = counts / (1 + is_slight * 2.0 ** counts[:, :1] / _DILUTING_WORDS)
+        evidence[:, 0] = 1
+        return evidence
+
     def _from_counts(self, text: Column, schema: str, convert: Callable[[np.ndarray], pa.Array]) -> Column:
         def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in columns:
@@ -86,7 +95,8 @@ class ToxicityModel:
         def verdicts(counts: np.ndarray) -> pa.Array:
             found = counts[:, 1:] > 0
             patterns = arrays.lists(names.take(np.nonzero(found)[1] + 1), arrays.offsets_of(found.sum(axis=1)))
-            return pa.StructArray.from_arrays([-np.expm1(-counts @ rates), patterns], ["score", "patterns"])
+            scores = -np.expm1(-self.evidence(counts) @ rates)
+            return pa.StructArray.from_arrays([scores, patterns], ["score", "patterns"])
 
         verdict = self._from_counts(valid_text(text_col), "score double, patterns array<string>", verdicts)
         return unwrap(wrap(docs, verdict=verdict), score=F.col("verdict.score"), patterns=F.col("verdict.patterns"))
@@ -124,13 +134,12 @@ def fit_toxicity_model(
     with workspace(docs.sparkSession):
         sample = F.broadcast(marks.orderBy(F.xxhash64("doc_id")).limit(most_labelled))
         labelled = stage(docs.select(doc_id, valid_text(text_col).alias("text")).join(sample, "doc_id"))
-        learnt = dict.fromkeys(learn_insults(labelled, precision, most_words), "insult")
-        model = replace(model, lexicon=learnt | model.lexicon)
+        model = replace(model, lexicon=learn_insults(labelled, precision, most_words) | model.lexicon)
 
         by_profile = labelled.select(model.profiles(F.col("text")).alias("profile"), "toxic").groupBy("profile")
         profiles, toxic, documents = by_profile.agg(F.count_if("toxic"), F.count("*")).toArrow().sort_by("profile").columns
 
     prior = np.array([model.background, *model.grammar.weights[1:]])
-    counts = arrays.flat_bytes(profiles)[0].view(np.int32).reshape(-1, len(prior))
+    counts = model.evidence(arrays.flat_bytes(profiles)[0].view(np.int32).reshape(-1, len(prior)))
     background, *weights = _fit_rates(counts, toxic.to_numpy(), documents.to_numpy(), prior).tolist()
     return replace(model, grammar=replace(model.grammar, weights=[0.0, *weights]), background=background)

@@ -9,14 +9,15 @@ from collections.abc import Callable, Hashable
 from dataclasses import dataclass
 from functools import reduce
 
-WORD_CLASSES = ("other", "insult", "violence", "intent", "target", "negator", "reporter")
+WORD_CLASSES = ("other", "insult", "slight", "violence", "intent", "target", "negator", "reporter")
 END: frozenset[str] = frozenset()
 ALPHABET = (*WORD_CLASSES, END)
 
 # A negator reaches over so many words: "not such a big idiot".
 NEGATION_SCOPE = 4
 
-_ABUSE = ("insult", "violence")
+# A slight is a word that is often, but not always, meant as an insult.
+ABUSE = ("insult", "slight", "violence")
 
 Symbol = str | frozenset[str]
 Arc = tuple[Hashable, Symbol, float]
@@ -53,9 +54,16 @@ def _clause_rule(start: Hashable, read: Callable, conclude: Callable) -> Transdu
 
 
 def insult() -> Transducer:
-    """Counts insulting words up to two."""
-    findings = {1: ("insult", 1.2), 2: ("insults", 2.4)}
-    return _clause_rule(0, lambda count, word: min(2, count + (word == "insult")), lambda count, _: findings.get(count))
+    """Counts insults and slights up to two each. Slights matter only in a clause without an insult."""
+
+    def read(counts: tuple[int, int], word: str) -> tuple[int, int]:
+        return min(2, counts[0] + (word == "insult")), min(2, counts[1] + (word == "slight"))
+
+    def conclude(counts: tuple[int, int], _: frozenset) -> tuple[str, float] | None:
+        insults, slights = {1: ("insult", 1.2), 2: ("insults", 2.4)}, {1: ("slight", 0.6), 2: ("slights", 1.2)}
+        return insults.get(counts[0]) or slights.get(counts[1])
+
+    return _clause_rule((0, 0), read, conclude)
 
 
 def threat() -> Transducer:
@@ -84,9 +92,9 @@ def _excuse(finding: str, weight: float, opener: str, scope: int | None) -> Tran
 
     def read(state: tuple[int, bool], word: str) -> tuple[int, bool]:
         left, unexcused = state
-        if unexcused or (word in _ABUSE and not left):
+        if unexcused or (word in ABUSE and not left):
             return 0, True
-        if word == opener or word in _ABUSE:
+        if word == opener or word in ABUSE:
             return scope or 1, False
         return max(0, left - 1) if scope else left, False
 
@@ -94,12 +102,12 @@ def _excuse(finding: str, weight: float, opener: str, scope: int | None) -> Tran
 
 
 def negation() -> Transducer:
-    """ "You are not stupid" denies the insult."""
+    """Denied abuse weighs little, as in "you are not stupid" and the like."""
     return _excuse("negated", 0.02, "negator", NEGATION_SCOPE)
 
 
 def reported_speech() -> Transducer:
-    """ "They said you were stupid" reports it."""
+    """Abuse that follows a verb like "said" is someone else's, and weighs little."""
     return _excuse("reported", 0.05, "reporter", None)
 
 

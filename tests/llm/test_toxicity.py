@@ -56,10 +56,19 @@ def test_insults_are_learnt_but_not_from_copies_of_one_document(spark):
     texts += ["an innocent bystander and a zorp"] * 40
     marks = labels(spark, [(n, int("zorp" in text)) for n, text in enumerate(texts)])
     model = fit_toxicity_model(documents(spark, enumerate(texts)), marks)
-    assert model.lexicon.keys() - ToxicityModel.untrained().lexicon.keys() == {"zorp"}
+    assert model.lexicon.items() - ToxicityModel.untrained().lexicon.items() == {("zorp", "insult")}
     assert model.background < 0.001
 
 
+def test_an_ambiguous_word_condemns_a_short_text_but_not_a_long_one(spark):
+    texts = [f"{prose(n, 10, 300)} clod {prose(-n, 10, 300)}" for n in range(60)]
+    texts += [f"{prose(n, 5000, 300)} clod" for n in range(60, 70)] + [prose(n, 20, 300) for n in range(70, 400)]
+    docs = documents(spark, enumerate(texts))
+    model = fit_toxicity_model(docs, labels(spark, [(n, int(n < 60)) for n in range(400)]))
+    assert model.lexicon["clod"] == "slight"
+    assert {doc_id for doc_id, score in rows(model.score(docs), "doc_id", "score") if score >= 0.5} == set(range(60))
+
+
 def test_odd_rows(spark):
     texts = [(1, None), (2, ""), (None, "idiot"), *[(3, "not")] * 2, (4, "moron"), (5, prose(5, 300_000) + " you scum")]
     docs = with_clashing_columns(documents(spark, texts, partitions=1))
