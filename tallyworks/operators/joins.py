@@ -5,35 +5,70 @@ Spark broadcasts one when its size is under ``spark.sql.autoBroadcastJoinThresho
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.records import first_with_runner_up, latest_per_key
+from tallyworks.session import shuffle_width
 
-HotValues = Mapping[str, Sequence[object]]
+# For each column, its hot values with the number of salts that each is spread over.
+HotValues = Mapping[str, Mapping[object, int]]
 
-# A value is hot from about this many rows on. The hottest ones are salted, each over this many tasks.
-HOT_ROWS = 10_000
-MOST_HOT_VALUES = 64
-SALTS = 256
+# A value is hot if it alone would fill half of a shuffle partition. Its salts each get a sixteenth of one.
+HOT_PER_PARTITION = 2
+SALTS_PER_PARTITION = 16
+# Fewer sampled rows than this say nothing about a value's share.
+LEAST_SAMPLED = 20
 
 
 def hot_values(df: DataFrame, cols: Sequence[str], fraction: float = 0.01) -> HotValues:
-    """The values of each column that are worth salting, judged now from a sample of the rows.
+    """The values of each column, null among them, that are worth salting, judged now from a sample of the rows.
 
-    The sample only steers how a join is spread, never what it returns.
+    Each column is judged on its own, so the width of a shuffle bounds its hot values and their salts. The sample
+    only steers how a join is spread, never what it returns.
     """
+    width = shuffle_width(df.sparkSession)
     sample = df.select(*cols).sample(fraction, seed=0)
-    counts = sample.groupingSets([[name] for name in cols], *cols).agg(F.count("*").alias("_rows"))
-    hottest = counts.where(F.col("_rows") >= HOT_ROWS * fraction).orderBy(F.desc("_rows")).take(MOST_HOT_VALUES)
-    return {name: [row[name] for row in hottest if row[name] is not None] for name in cols}
+    counts = sample.groupingSets([[], *[[name] for name in cols]], *cols).agg(
+        F.count("*").alias("_rows"), F.coalesce(*[F.when(F.grouping(name) == 0, name) for name in cols]).alias("_of")
+    )
+    # The total, and as many counts as could possibly be hot.
+    largest = counts.orderBy(F.desc("_rows")).take(1 + len(cols) * width * HOT_PER_PARTITION)
+    hot = {name: {} for name in cols}
+    for row in largest:
+        partitions = width * row["_rows"] / max(1, largest[0]["_rows"])
+        if row["_of"] and row["_rows"] >= LEAST_SAMPLED and partitions * HOT_PER_PARTITION >= 1:
+            hot[row["_of"]][row[row["_of"]]] = round(partitions * SALTS_PER_PARTITION)
+    return hot
+
+
+def _salt(
+    dealt: DataFrame, copied: DataFrame, keys: Sequence[str], hot: HotValues, by: Column, name: str
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Deal one side's hot rows to salts, and copy their partners to each. Returns both sides and the new keys."""
+    counts = []
+    for key in keys:
+        salts = dict(hot.get(key, {}))
+        if None in salts:
+            counts.append(F.when(F.col(key).isNull(), salts.pop(None)))
+        if salts:
+            lookup = F.create_map(*[F.lit(part) for entry in salts.items() for part in entry])
+            counts.append(F.when(F.col(key).isin(list(salts)), lookup[F.col(key)]))
+    if not counts:
+        return dealt, copied, list(keys)
+    count = F.greatest(F.lit(1), *counts)
+    every_salt = F.explode(F.sequence(F.lit(0), count - 1))
+    return dealt.withColumn(name, F.pmod(by, count)), copied.withColumn(name, every_salt), [*keys, name]
 
 
 def spread_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotValues | None = None
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot: HotValues | None = None,
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """``left.join(right, keys, how)``, written so that a hot key is split over many tasks.
 
@@ -43,25 +78,37 @@ def spread_join(
     partitioning of its own, so the split always applies. An outer join splits its preserved side.
 
     That split goes by compressed bytes, and so underrates a key whose rows are much alike. For unaggregated
-    facts on the left, also pass their :func:`hot_values`. Rows with such a value, or with a null key, are
-    then salted to stay as spread out as they came, and their partners are copied to every salt.
+    facts on the left, also pass their :func:`hot_values`. Rows with such a value are then salted, and their
+    partners are copied to every salt. Name columns that tell the rows apart as ``salt_by`` if there are any.
+    Otherwise rows are salted to stay as spread out as they came, which later filters cannot be pushed past.
     """
-    # Equal values of different types hash differently, so both sides hash the type they have in common.
-    common = left.select(*keys).union(right.select(*keys)).schema
-    left_tag = right_tag = F.hash(*[F.col(field.name).cast(field.dataType) for field in common])
     if hot is not None:
         if how not in ("inner", "left"):
             raise ValueError(f"Only inner and left joins can be salted, not {how!r}")
-        is_hot = reduce(or_, [F.col(key).isin(list(hot.get(key, ()))) for key in keys])
-        is_null = reduce(or_, [F.col(key).isNull() for key in keys])
-        left_tag = F.when(is_hot | is_null, F.spark_partition_id() % SALTS).otherwise(left_tag)
-        right_tag = F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(right_tag)))
-    tagged_left, tagged_right = left.withColumn("_spread", left_tag), right.withColumn("_spread", right_tag)
-    return tagged_left.join(tagged_right, [*keys, "_spread"], how).drop("_spread")
+        left, right, keys = _salt(left, right, keys, hot, F.hash(*salt_by or [F.spark_partition_id()]), "_salt")
+    # Equal values of different types hash differently, so both sides hash the type they have in common.
+    common = left.select(*keys).union(right.select(*keys)).schema
+    tag = F.hash(*[F.col(field.name).cast(field.dataType) for field in common])
+    joined = left.withColumn("_spread", tag).join(right.withColumn("_spread", tag), [*keys, "_spread"], how)
+    return joined.drop("_spread", "_salt")
+
+
+def spread_both_sides(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner :func:`spread_join` of two tables of facts, either of which may have hot keys."""
+    place = F.spark_partition_id()
+    hot_left, hot_right = hot_values(left, keys), hot_values(right, keys)
+    left, right, keys = _salt(left, right, keys, hot_left, F.hash(place, *left.columns), "_down")
+    right, left, keys = _salt(right, left, keys, hot_right, F.hash(place, *right.columns), "_across")
+    return spread_join(left, right, keys).drop("_down", "_across")
 
 
 def resolve_roles(
-    df: DataFrame, names: DataFrame, roles: Sequence[str], bridge: DataFrame | None = None, hot: HotValues | None = None
+    df: DataFrame,
+    names: DataFrame,
+    roles: Sequence[str],
+    bridge: DataFrame | None = None,
+    hot: HotValues | None = None,
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """Replace the id in each of the ``roles`` columns by a name, or by null if it is unknown.
 
@@ -73,7 +120,7 @@ def resolve_roles(
         names = spread_join(bridge.toDF("_role_id", "_id"), names, ["_id"]).select("_role_id", "_name")
     resolved = df
     for role in roles:
-        resolved = spread_join(resolved, names.toDF(role, "_name"), [role], "left", hot)
+        resolved = spread_join(resolved, names.toDF(role, "_name"), [role], "left", hot, salt_by)
         resolved = resolved.drop(role).withColumnRenamed("_name", role)
     return resolved.select(*df.columns)
 

@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyworks.session import shuffle_width
+
 COPIES_PER_CHUNK = 100_000
 
 
@@ -71,7 +73,7 @@ def repeat_rows(df: DataFrame, times: str) -> DataFrame:
     starts = F.sequence(F.lit(0).cast("long"), count - 1, F.lit(COPIES_PER_CHUNK).cast("long"))
     chunks = df.where(count > 0).withColumn("_start", F.explode(starts))
     # Chunks are tiny until expanded, so adaptive execution would merge them unless the width is explicit.
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_width(df.sparkSession)
     size = F.least(count - F.col("_start"), F.lit(COPIES_PER_CHUNK)).cast("int")
     return (
         chunks.repartition(tasks, *chunks.columns)

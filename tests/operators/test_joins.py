@@ -36,7 +36,7 @@ def test_salting_does_not_change_the_result(spark, many_tasks, how):
     pairs = [(1, "x"), (1, "x"), (1, "y"), (2, "x"), (2, "y"), (3, "y"), (None, "x"), (1, None)]
     left = table(spark, "a int, b string", pairs).repartition(5)
     right = table(spark, "a long, b string, n int", [(*pair, n) for n, pair in enumerate(pairs) if pair != (3, "y")])
-    salted = joins.spread_join(left, right, ["a", "b"], how, {"a": [1, 3], "b": ["x"], "other": [2]})
+    salted = joins.spread_join(left, right, ["a", "b"], how, {"a": {1: 4, 3: 2, None: 3}, "b": {"x": 7}, "c": {2: 2}})
     assert bag(salted) == bag(left.join(right, ["a", "b"], how))
 
 
@@ -46,10 +46,29 @@ def test_salting_spreads_copies_and_nulls_that_are_too_small_for_an_adaptive_spl
     hot = joins.hot_values(facts, ["key"])
     joined = joins.spread_join(facts, spark.range(10).select(F.col("id").alias("key"), "id"), ["key"], "left", hot)
     per_task = bag(joined.select(F.spark_partition_id()))
-    assert hot == {"key": [7]}
+    assert set(hot["key"]) == {7, None}
     assert per_task.total() == 90_000 and max(per_task.values()) < 20_000
 
 
+def test_the_busy_values_of_one_column_cannot_crowd_out_another(spark):
+    number = F.col("id")
+    facts = spark.range(400_000).select((number % 100).alias("busy"), F.greatest(number, F.lit(3000)).alias("other"))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        hot = joins.hot_values(facts, ["busy", "other"], fraction=0.1)
+    assert set(hot["busy"]) == set(range(100)) and set(hot["other"]) == {3000}
+
+
+def test_a_key_that_is_hot_on_either_side_is_spread(spark, many_tasks):
+    def facts(hot_key: int, name: str):
+        key = F.when(F.col("id") % 2 == 0, hot_key).otherwise(F.col("id"))
+        return spark.range(0, 20_000, numPartitions=2).select(key.alias("key"), F.col("id").alias(name))
+
+    left, right = facts(1, "a"), facts(3, "b")
+    joined = joins.spread_both_sides(left, right, ["key"])
+    assert bag(joined) == bag(left.join(right, "key"))
+    assert max(bag(joined.where("key < 5").select("key", F.spark_partition_id())).values()) < 4000
+
+
 def test_roles_resolve_directly_or_through_a_bridge(spark):
     events = table(spark, "author string, id int, approver string", [("s1", 1, "p2"), (None, 2, "s9")])
     names = table(spark, "person string, name string", [("p1", "Ash"), ("p2", "Birch")])
