@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.text import folded, is_one_of, listed_name
 from tallyworks.operators.cleaning import canonicalize_keys, fill_sentinels
-from tallyworks.operators.joins import hot_values, resolve_roles, spread_join
+from tallyworks.operators.joins import hot_values, resolve_roles
 from tallyworks.operators.periods import with_expiry
 from tallyworks.operators.records import latest_per_key, preferred_latest
 from tallyworks.plans.compliance.policy import STANDARD_POLICY, DocumentRule, Ladder, Policy
-from tallyworks.scratch import stage
 
 # What a report can show of a document, and which of those fields name a person.
 DOCUMENT_FIELDS = ("plan_date", "expiry", "approved_by", "approved_date", "staff")
@@ -25,6 +24,10 @@ def person_names(people: DataFrame) -> DataFrame:
     return people.dropna(subset="last_name").select("people_id", listed_name("last_name", "first_name").alias("name"))
 
 
+def _bridge(staff: DataFrame | None) -> DataFrame | None:
+    return None if staff is None else staff.select("staff_id", "people_id").distinct()
+
+
 def documents_in(events: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """The events that are documents, with ``canonical_type`` and the document fields; people stay ids."""
     documents = events.where(~F.col("event_definition_id").startswith(policy.note_prefix)).withColumns(
@@ -38,12 +41,18 @@ def documents_in(events: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFra
     return with_expiry(canonicalize_keys(documents, "canonical_type", policy.aliases), "plan_date", "expiration_date")
 
 
-def document_register(events: DataFrame, people: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
-    """Every document with its canonical type, dates, and the names of its author and approver."""
+def document_register(
+    events: DataFrame, people: DataFrame, policy: Policy = STANDARD_POLICY, staff: DataFrame | None = None
+) -> DataFrame:
+    """Every document with its canonical type, dates, and the names of its author and approver.
+
+    Where events name those by staff number, ``staff`` maps each ``staff_id`` to its ``people_id``.
+    """
     listed = documents_in(events, policy).select(
         "event_log_id", "people_id", "canonical_type", "event_name", "program_name", *DOCUMENT_FIELDS
     )
-    named = resolve_roles(listed, person_names(people), _ROLES, hot=hot_values(listed, _ROLES))
+    hot = hot_values(listed, _ROLES)
+    named = resolve_roles(listed, person_names(people), _ROLES, _bridge(staff), hot, salt_by=["event_log_id"])
     return fill_sentinels(named, [*_ROLES, "approved_date"])
 
 
@@ -107,7 +116,9 @@ def _tied_picks(events: DataFrame, rules: Sequence[DocumentRule], policy: Policy
     return preferred_latest(candidates, keys, F.col("fits"), order).select("people_id", "slot", *fields)
 
 
-def pick_documents(events: DataFrame, people: DataFrame | None, policy: Policy, fields: Sequence[str]) -> DataFrame:
+def pick_documents(
+    events: DataFrame, people: DataFrame | None, policy: Policy, fields: Sequence[str], staff: DataFrame | None = None
+) -> DataFrame:
     """Each client's distinct deciding documents, as ``people_id``, ``slot`` and the given document fields.
 
     All graded kinds are picked in one pass over the log, and all other kinds in a second. Names are looked
@@ -119,34 +130,7 @@ def pick_documents(events: DataFrame, people: DataFrame | None, policy: Policy,
     parts += [_tied_picks(events, others, policy, fields)] if others else []
     picks = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
     roles = [name for name in _ROLES if name in fields]
-    named = resolve_roles(picks, person_names(people), roles) if roles else picks
+    named = resolve_roles(picks, person_names(people), roles, _bridge(staff)) if roles else picks
     # A missing date and the placeholder itself print alike, so ties between the two must not count twice.
     printed = fill_sentinels(named, [name for name in ("expiry", "approved_date") if name in fields])
     return printed.distinct() if others else printed
-
-
-def attach_documents(enrolments: DataFrame, picks: DataFrame, policy: Policy) -> DataFrame:
-    """Add a struct column per slot to each enrolment, with a row for every combination of tied picks.
-
-    The picks are laid side by side per client first, so the roster is joined once however many slots there
-    are.
-    """
-    document = F.struct(*picks.drop("people_id", "slot").columns)
-    single = [rule.slots[0] for rule in policy.rules if rule.ladder is Ladder.GRADED]
-    tied = [slot for rule in policy.rules if rule.ladder is not Ladder.GRADED for slot in rule.slots]
-    if len(tied) + bool(single) > 1:
-        picks = stage(picks)
-
-    def in_slot(slot: str) -> Column:
-        return F.col("slot") == slot
-
-    sides = [picks.where(in_slot(slot)).select("people_id", document.alias(slot)) for slot in tied]
-    if single:
-        pivoted = [F.max(F.when(in_slot(slot), document)).alias(slot) for slot in single]
-        sides.insert(0, picks.groupBy("people_id").agg(*pivoted))
-    elif len(tied) > 1:
-        sides.insert(0, picks.select("people_id").distinct())
-    # The first side has every client, and all these joins share one partitioning.
-    files = reduce(lambda left, right: left.join(right, "people_id", "left"), sides)
-    files = files.withColumnRenamed("people_id", "client_people_id")
-    return spread_join(enrolments, files, ["client_people_id"], "left")

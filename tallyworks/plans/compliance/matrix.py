@@ -13,7 +13,8 @@ from tallyworks.functions.text import folded, is_one_of
 from tallyworks.operators.cleaning import NO_DATE, NOT_APPLICABLE, fill_sentinels
 from tallyworks.operators.periods import active_since
 from tallyworks.plans.compliance import ladders
-from tallyworks.plans.compliance.documents import DOCUMENT_FIELDS, attach_documents, pick_documents
+from tallyworks.plans.compliance.attachment import attach_documents
+from tallyworks.plans.compliance.documents import DOCUMENT_FIELDS, pick_documents
 from tallyworks.plans.compliance.policy import STANDARD_POLICY, DocumentRule, Ladder, Policy
 
 ENROLMENT = ("client_people_id", "program", "program_start", "program_end")
@@ -64,10 +65,8 @@ def _judge(df: DataFrame, rule: DocumentRule, as_of: date, fields: Sequence[str]
     return fill_sentinels(df.withColumns(shown), list(shown), masked).drop(*rule.slots)
 
 
-def _judge_all(
-    roster: DataFrame, events: DataFrame, people: DataFrame | None, as_of: date, policy: Policy, fields: Sequence[str]
-) -> DataFrame:
-    picks = pick_documents(events, people, policy, fields)
+def _judge_all(roster: DataFrame, picks: DataFrame, as_of: date, policy: Policy) -> DataFrame:
+    fields = [name for name in DOCUMENT_FIELDS if name in picks.columns]
     judged = attach_documents(recent_enrolments(roster, as_of, policy), picks, policy)
     for rule in policy.rules:
         judged = _judge(judged, rule, as_of, fields)
@@ -75,21 +74,32 @@ def _judge_all(
 
 
 def compliance_matrix(
-    roster: DataFrame, events: DataFrame, people: DataFrame, as_of: date, policy: Policy = STANDARD_POLICY
+    roster: DataFrame,
+    events: DataFrame,
+    people: DataFrame,
+    as_of: date,
+    policy: Policy = STANDARD_POLICY,
+    staff: DataFrame | None = None,
 ) -> DataFrame:
     """The roster's columns followed, for each kind, by its status, dates, approver and author.
 
-    Missing values are printed as placeholders. The standard policy gives 77 columns.
+    Missing values are printed as placeholders. The standard policy gives 77 columns. Where events name their
+    author and approver by staff number, ``staff`` maps each ``staff_id`` to its ``people_id``.
     """
-    return _judge_all(roster, events, people, as_of, policy, DOCUMENT_FIELDS)
+    return _judge_all(roster, pick_documents(events, people, policy, DOCUMENT_FIELDS, staff), as_of, policy)
 
 
 def status_by_kind(
-    roster: DataFrame, events: DataFrame, people: DataFrame | None, as_of: date, policy: Policy = STANDARD_POLICY
+    roster: DataFrame,
+    events: DataFrame,
+    people: DataFrame | None,
+    as_of: date,
+    policy: Policy = STANDARD_POLICY,
+    staff: DataFrame | None = None,
 ) -> DataFrame:
     """The roster's columns with ``kind``, ``status``, ``plan_date`` and ``expiry``, one kind per row.
 
-    ``people`` is needed only for graded kinds. ``expiry`` is null for kinds that never expire.
+    ``people`` and ``staff`` matter only for graded kinds. ``expiry`` is null for kinds that never expire.
     """
     is_graded = [rule.ladder is Ladder.GRADED for rule in policy.rules]
     fields = ["plan_date", "expiry", "approved_by"] if any(is_graded) else ["plan_date", "expiry"]
@@ -103,7 +113,7 @@ def status_by_kind(
             expiry.alias("expiry"),
         )
 
-    judged = _judge_all(roster, events, people, as_of, policy, fields)
+    judged = _judge_all(roster, pick_documents(events, people, policy, fields, staff), as_of, policy)
     rows = judged.select(*roster.columns, F.inline(F.array(*map(entry, policy.rules))))
     # Ties of one kind repeat the entries of the others.
     return rows.distinct() if len(policy.rules) > 1 and not all(is_graded) else rows
@@ -113,7 +123,8 @@ def review_cycles(
     roster: DataFrame, events: DataFrame, as_of: date, policy: Policy = STANDARD_POLICY, kind: str = "life"
 ) -> DataFrame:
     """The roster's columns with the two review dates of one kind, its status and the months left."""
-    judged = _judge_all(roster, events, None, as_of, policy.only(kind), ["plan_date"])
+    policy = policy.only(kind)
+    judged = _judge_all(roster, pick_documents(events, None, policy, ["plan_date"]), as_of, policy)
     shown = [F.col(f"{kind}_{name}").alias(name) for name in ("annual_date", "semi_date", "status", "months_to_next")]
     return judged.select(*roster.columns, *shown)
 

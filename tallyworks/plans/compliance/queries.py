@@ -25,16 +25,22 @@ def _ungraded(spark: SparkSession, folder: str, as_of: date, policy: Policy) ->
     return matrix.status_by_kind(roster.select(*matrix.ENROLMENT), events, None, as_of, policy)
 
 
+def _staff(spark: SparkSession, path: str | None) -> DataFrame | None:
+    return spark.read.parquet(path) if path else None
+
+
 def compliance_matrix(
-    spark: SparkSession, folder: str, as_of: date = RUN_DATE, policy: Policy = STANDARD_POLICY
+    spark: SparkSession, folder: str, as_of: date = RUN_DATE, policy: Policy = STANDARD_POLICY, staff: str | None = None
 ) -> DataFrame:
     """All eleven required documents of every recent enrolment side by side, with approvers and authors."""
-    return matrix.compliance_matrix(*_sources(spark, folder), as_of, policy)
+    return matrix.compliance_matrix(*_sources(spark, folder), as_of, policy, _staff(spark, staff))
 
 
-def document_register(spark: SparkSession, folder: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
+def document_register(
+    spark: SparkSession, folder: str, policy: Policy = STANDARD_POLICY, staff: str | None = None
+) -> DataFrame:
     """Every client document with its canonical type, dates, author and approver."""
-    return documents.document_register(*read_tables(spark, folder, "event_log", "people"), policy)
+    return documents.document_register(*read_tables(spark, folder, "event_log", "people"), policy, _staff(spark, staff))
 
 
 def level_of_care_status(
