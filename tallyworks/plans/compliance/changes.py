@@ -12,10 +12,9 @@ from tallyworks.sources.sinks import replace_folder
 from tallyworks.sources.tables import literal_table
 
 _KEY = (*ENROLMENT, "kind")
-_SCHEMA = (
-    "client_people_id string, program string, program_start date, program_end date, "
-    "kind string, status string, plan_date date, expiry date"
-)
+_KEY_SCHEMA = "client_people_id string, program string, program_start date, program_end date, kind string"
+_STATUSES = f"{_KEY_SCHEMA}, status string, plan_date date, expiry date"
+_CHANGES = f"{_KEY_SCHEMA}, old_status string, new_status string, change string, run_date date"
 
 
 def status_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
@@ -35,38 +34,50 @@ def status_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
 class StatusStore:
     """The statuses after each run in ``<folder>/statuses``, and each run's changes in ``<folder>/changes``.
 
-    A run takes effect through a flag that is set once both are complete. Until then readers see the run
-    before, so the table and the lists of changes always agree, wherever a merge is stopped.
+    Each attempt at a run writes to folders of its own, and takes effect through a marker that is made once both
+    are complete. No marker is ever taken back, so the table and the lists of changes always agree, wherever a
+    merge is stopped.
     """
 
     spark: SparkSession
     folder: str
 
-    def run_dates(self) -> list[date]:
-        """The dates of all merged runs, oldest first."""
-        names = files.entries(self.spark, f"{self.folder}/changes")
-        days = [date.fromisoformat(name.removeprefix("run_date=")) for name in names]
-        return sorted(day for day in days if files.flag_is_set(self.spark, self._path("merged", day)))
-
     def read(self) -> DataFrame:
         """The statuses of the latest merged run; none before the first."""
-        days = self.run_dates()
-        if not days:
-            return literal_table(self.spark, [], _SCHEMA)
-        return self.spark.read.schema(_SCHEMA).parquet(self._path("statuses", days[-1]))
+        return self._statuses(self._runs())
+
+    def changes(self) -> DataFrame:
+        """The changes of all merged runs, each once, with their ``run_date``."""
+        paths = [self._path("changes", *run) for run in self._runs().items()]
+        if not paths:
+            return literal_table(self.spark, [], _CHANGES)
+        reader = self.spark.read.schema(_CHANGES).option("basePath", f"{self.folder}/changes")
+        return reader.parquet(*paths).drop("attempt")
 
     def merge(self, run: DataFrame, run_date: date) -> DataFrame:
         """Make the table equal to ``run``; store and return the changes since the previous run date.
 
         Merging the latest run again changes neither the table nor its list of changes.
         """
-        if any(day > run_date for day in self.run_dates()):
+        runs = self._runs()
+        if any(day > run_date for day in runs):
             raise ValueError(f"A run after {run_date} has been merged already")
-        files.set_flag(self.spark, self._path("merged", run_date), False)
-        stored = replace_folder(run.select(*_KEY, "status", "plan_date", "expiry"), self._path("statuses", run_date))
-        changes = replace_folder(status_changes(self.read(), stored), self._path("changes", run_date))
-        files.set_flag(self.spark, self._path("merged", run_date), True)
+        attempt = runs.pop(run_date, 0) + 1
+        statuses = run.select(*_KEY, "status", "plan_date", "expiry")
+        stored = replace_folder(statuses, self._path("statuses", run_date, attempt))
+        changes = replace_folder(status_changes(self._statuses(runs), stored), self._path("changes", run_date, attempt))
+        files.set_marker(self.spark, f"{self.folder}/merged/{run_date.isoformat()}_{attempt}")
         return changes
 
-    def _path(self, part: str, run_date: date) -> str:
-        return f"{self.folder}/{part}/run_date={run_date.isoformat()}"
+    def _runs(self) -> dict[date, int]:
+        """The latest committed attempt of each merged run date, oldest date first."""
+        markers = (name.split("_") for name in files.entries(self.spark, f"{self.folder}/merged") if name[0].isdigit())
+        return dict(sorted((date.fromisoformat(day), int(attempt)) for day, attempt in markers))
+
+    def _statuses(self, runs: dict[date, int]) -> DataFrame:
+        if not runs:
+            return literal_table(self.spark, [], _STATUSES)
+        return self.spark.read.schema(_STATUSES).parquet(self._path("statuses", *max(runs.items())))
+
+    def _path(self, part: str, run_date: date, attempt: int) -> str:
+        return f"{self.folder}/{part}/run_date={run_date.isoformat()}/attempt={attempt}"

@@ -26,6 +26,12 @@ def entries(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(location)] if system.exists(location) else []
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in all files under ``path``."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def require_replaceable(spark: SparkSession, path: str, expected: Collection[str] = ()) -> None:
     """Raise unless ``path`` holds nothing but Spark output, whole or half written, and ``expected`` names.
 
@@ -37,17 +43,7 @@ def require_replaceable(spark: SparkSession, path: str, expected: Collection[str
             raise FileExistsError(f"Not replacing {path}: {name!r} in it is not the output of an earlier run")
 
 
-def set_flag(spark: SparkSession, path: str, raised: bool) -> None:
-    """Store a yes or no as a file of one byte or none. A write that is cut short reads as no."""
-    system, location = locate(spark, path)
-    stream = system.create(location, True)
-    try:
-        stream.write(b"1" if raised else b"")
-    finally:
-        stream.close()
-
-
-def flag_is_set(spark: SparkSession, path: str) -> bool:
-    """Read a flag stored by :func:`set_flag`; a missing file is no."""
+def set_marker(spark: SparkSession, path: str) -> None:
+    """Make an empty file, whose presence says that something written before it is complete."""
     system, location = locate(spark, path)
-    return system.exists(location) and system.getFileStatus(location).getLen() > 0
+    system.create(location, True).close()

@@ -3,30 +3,28 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import StructType
 
-from tallyworks.scratch import materialize
 from tallyworks.sources import files
-from tallyworks.sources.sinks import replace_segments, write_segments
-from tallyworks.sources.tables import read_stored
+from tallyworks.sources.sinks import replace_folder, write_segments
+from tallyworks.sources.tables import literal_table
 
-
-def _buckets_of(rows: DataFrame) -> list[int]:
-    return [row.bucket for row in rows.select("bucket").distinct().collect()]
+_COMMIT = "_commit-"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table at ``<folder>/rows`` that takes deliveries from one writer at a time.
+    """A table in ``folder`` that takes deliveries from one writer at a time.
 
-    ``combine(rows, columns)`` reduces stored and delivered rows to one for each value of the columns. If it
-    picks by maximum, the order of deliveries and a delivery made twice do not matter.
+    ``combine(rows, columns)`` reduces rows to one for each value of the columns. If it picks by maximum, the order
+    of deliveries and a delivery made twice do not matter.
 
-    Rows are partitioned into ``buckets`` by the first of the ``keys``, and a delivery rewrites only the
-    buckets it touches. Whole numbers are dealt out in runs of ``run_length``, so a delivery of recent serial
-    numbers touches few. Both settings are fixed by the first delivery.
+    A merge writes only its own rows, as a new *part* that a marker then commits, and readers combine the parts.
+    Now and then they are compacted into the first part of a new *generation*: from ``fewest_parts`` on once the
+    deliveries outweigh the first part, which keeps the cost per delivered row constant, and at ``most_parts`` in
+    any case. Generations take turns in two folders, so a reader is safe until the second compaction after it began.
     """
 
     spark: SparkSession
@@ -34,59 +32,50 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     combine: Callable[[DataFrame, Sequence[str]], DataFrame]
-    buckets: int = 256
-    run_length: int = 1_000_000
+    fewest_parts: int = 8
+    most_parts: int = 512
 
     def read(self) -> DataFrame:
         """The stored rows; none before the first delivery. A stopped merge shows whole or not at all."""
-        rows = self._read("rows")
-        if files.flag_is_set(self.spark, self._swap_flag):
-            pending = self._read("pending")
-            rows = rows.where(~F.col("bucket").isin(_buckets_of(pending))).unionByName(pending)
-        return rows.drop("bucket")
+        _, parts = self._committed()
+        if not parts:
+            return literal_table(self.spark, [], self.schema)
+        rows = self.spark.read.schema(self.schema).parquet(*parts)
+        return self.combine(rows, self.keys) if len(parts) > 1 else rows
 
     def merge(self, delivery: DataFrame) -> None:
-        """Insert the delivery's new keys, update its known ones and keep the rest. Null keys are left out.
-
-        Swapping buckets is not atomic. The new buckets are therefore written aside first, and if a stop
-        interrupts the swap, the next merge starts by completing it.
-        """
-        self._pin_layout()
-        if files.flag_is_set(self.spark, self._swap_flag):
-            self._swap_in()
+        """Insert the delivery's new keys, update its known ones and keep the rest. Null keys are left out."""
+        generation, parts = self._committed()
         keyed = delivery.select(*StructType.fromDDL(self.schema).names).dropna(subset=list(self.keys))
-        delivered = materialize(self.combine(keyed, self.keys).withColumn("bucket", self._bucket()))
-        touched = _buckets_of(delivered)
-        if not touched:
-            return
-        stored = self._read("rows").where(F.col("bucket").isin(touched))
-        # One shuffle brings each key's two rows together and gives every task an equal run of a few buckets.
-        paired = stored.unionByName(delivered).repartitionByRange("bucket", *self.keys)
-        write_segments(self.combine(paired, ["bucket", *self.keys]), ["bucket"], f"{self.folder}/pending")
-        files.set_flag(self.spark, self._swap_flag, True)
-        self._swap_in()
-
-    def _pin_layout(self) -> None:
-        """With other settings a key would be looked for in the wrong bucket, and be stored twice."""
-        layout = f"layout-{self.buckets}x{self.run_length}"
-        for name in files.entries(self.spark, self.folder):
-            if name.startswith("layout-") and name != layout:
-                raise ValueError(f"{self.folder} was written with {name}, not {layout}")
-        files.set_flag(self.spark, f"{self.folder}/{layout}", True)
-
-    @property
-    def _swap_flag(self) -> str:
-        return f"{self.folder}/swapping"
-
-    def _swap_in(self) -> None:
-        replace_segments(self._read("pending"), ["bucket"], f"{self.folder}/rows")
-        files.set_flag(self.spark, self._swap_flag, False)
-
-    def _bucket(self) -> Column:
-        key = self.keys[0]
-        is_serial = isinstance(StructType.fromDDL(self.schema)[key].dataType, IntegralType)
-        spot = F.floor(F.col(key) / self.run_length) if is_serial else F.xxhash64(key)
-        return F.pmod(spot, F.lit(self.buckets)).cast("int")
-
-    def _read(self, part: str) -> DataFrame:
-        return read_stored(self.spark, f"{self.folder}/{part}", f"{self.schema}, bucket int")
+        replace_folder(self.combine(keyed, self.keys), f"{self._home(generation)}/part={len(parts)}")
+        self._commit(generation, len(parts) + 1)
+        if self._is_due():
+            self.compact()
+
+    def compact(self) -> None:
+        """Rewrite the table as a single part, which readers need not combine."""
+        generation = self._committed()[0] + 1
+        rows = self.read()
+        if not rows.isEmpty():
+            write_segments(rows.withColumn("part", F.lit(0)), ["part"], self._home(generation))
+            self._commit(generation, 1)
+
+    def _home(self, generation: int) -> str:
+        return f"{self.folder}/rows-{generation % 2}"
+
+    def _commit(self, generation: int, parts: int) -> None:
+        files.set_marker(self.spark, f"{self._home(generation)}/{_COMMIT}{generation}-{parts}")
+
+    def _committed(self) -> tuple[int, list[str]]:
+        """The newest committed generation, and the paths of its committed parts."""
+        names = [name for turn in (0, 1) for name in files.entries(self.spark, self._home(turn))]
+        commits = [tuple(map(int, name.split("-")[1:])) for name in names if name.startswith(_COMMIT)]
+        generation, count = max(commits, default=(0, 0))
+        return generation, [f"{self._home(generation)}/part={number}" for number in range(count)]
+
+    def _is_due(self) -> bool:
+        generation, parts = self._committed()
+        if len(parts) < self.fewest_parts:
+            return False
+        first, whole = (files.size(self.spark, path) for path in (parts[0], self._home(generation)))
+        return whole >= 2 * first or len(parts) >= self.most_parts

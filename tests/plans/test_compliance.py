@@ -3,8 +3,9 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tallyworks.plans.compliance import changes, ladders, matrix, queries
+from tallyworks.plans.compliance import attachment, changes, documents, ladders, matrix, queries
 from tallyworks.plans.compliance.policy import STANDARD_POLICY, DocumentRule, Ladder, Policy
+from tallyworks.session import session_settings
 from tests.support import Stopped, bag, column, rows, source_table, table
 
 MAY, AS_OF = date(2021, 5, 15), date(2021, 6, 15)
@@ -138,6 +139,62 @@ def test_merging_runs_neither_loses_nor_repeats_a_change(spark, tmp_path, monkey
             ("new", None, SOON, "insert"),
         ]
         assert bag(store.read(), "program", "status") == bag(later, "program", "status")
-    assert spark.read.parquet(f"{tmp_path}/changes").count() == 6
+    assert store.changes().count() == 6
     with pytest.raises(ValueError, match="merged already"):
         store.merge(earlier, MAY)
+
+
+@pytest.mark.parametrize("step", ["changes.replace_folder", "changes.status_changes", "changes.files.set_marker"])
+def test_stopping_a_repeated_merge_leaves_the_run_committed(spark, tmp_path, monkeypatch, step):
+    store, june = changes.StatusStore(spark, str(tmp_path)), run_of(spark, moved="Compliant")
+    store.merge(run_of(spark, moved="Missing"), MAY)
+    store.merge(june, AS_OF)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(f"tallyworks.plans.compliance.{step}", Stopped.now)
+        store.merge(june, AS_OF)
+    assert column(store.read(), "status") == ["Compliant"]
+
+    store.merge(june, date(2021, 7, 15))
+    assert sorted(rows(store.changes(), "run_date", "new_status")) == [(MAY, "Missing"), (AS_OF, "Compliant")]
+
+
+def tied_matrix(spark, ties: dict[str, tuple[int, ...]]):
+    """The matrix of clients who have so many tied documents, with different expiries, in each of four kinds."""
+    kinds = [DocumentRule(f"k{n}", Ladder.EXPIRY, (f"type-{n}",)) for n in range(4)]
+    roster = source_table(spark, "roster", "client_people_id program program_end", [(who, "Club", OPEN) for who in ties])
+    tied = [
+        (who, f"type-{n}", "2021-01-01", f"{2022 + tie}-01-01")
+        for who, counts in ties.items()
+        for n, count in enumerate(counts)
+        for tie in range(count)
+    ]
+    events = source_table(spark, "event_log", "people_id event_definition_id actual_date expiration_date", tied)
+    nobody = source_table(spark, "people", "people_id", [])
+    return matrix.compliance_matrix(roster, events, nobody, AS_OF, Policy(("Club",), tuple(kinds)))
+
+
+def test_the_product_of_one_client_s_ties_is_spread_over_tasks(spark):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        per_task = bag(tied_matrix(spark, {"crowded": (20, 20, 20, 20)}).select(F.spark_partition_id()))
+    assert per_task.total() == 160_000 and max(per_task.values()) <= 40_000
+
+
+def test_crowded_clients_get_the_same_rows_as_ordinary_ones(spark, monkeypatch):
+    ties = {"wide": (70, 0, 2, 1), "ordinary": (1, 2, 0, 1), "blank": (0, 0, 0, 0)}
+    in_place = bag(tied_matrix(spark, ties))
+    monkeypatch.setattr(attachment, "MOST_ROWS_IN_PLACE", 10)
+    monkeypatch.setattr(attachment, "TILE_ROWS", 2)
+    assert in_place.total() == 143 and bag(tied_matrix(spark, ties)) == in_place
+
+
+def test_authors_and_approvers_are_found_through_a_staff_table(spark):
+    fields = "people_id event_definition_id actual_date staff_id approved_by"
+    events = source_table(spark, "event_log", fields, [("client", "care-1", "2021-01-01", "s1", "s2")])
+    people = source_table(spark, "people", "people_id last_name first_name", [("p1", "Ash", "Jo"), ("s2", "No", "No")])
+    staff = table(spark, "people_id string, staff_id string", [("p1", "s1"), ("p1", "s1")])
+    roster = source_table(spark, "roster", "client_people_id program program_end", [("client", "Day", OPEN)])
+
+    expected = [("Ash, Jo", "NO DATA")]
+    assert rows(documents.document_register(events, people, staff=staff), "staff", "approved_by") == expected
+    wide = matrix.compliance_matrix(roster, events, people, AS_OF, staff=staff)
+    assert rows(wide, "care_staff", "care_approved_by") == expected

@@ -1,12 +1,12 @@
-from dataclasses import replace
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyworks.operators.records import latest_per_key
 from tallyworks.sources.keyed import KeyedTable
 from tallyworks.sources.sinks import write_segments
-from tests.support import Stopped, data_files, rows, table
+from tests.support import Stopped, bag, data_files, rows, table
 
 SCHEMA = "id long, version int"
 
@@ -14,7 +14,7 @@ SCHEMA = "id long, version int"
 @pytest.fixture
 def store(spark, tmp_path):
     newest = partial(latest_per_key, order_by=["version"])
-    return KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], newest, buckets=4, run_length=10)
+    return KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], newest, fewest_parts=3)
 
 
 def deliver(store, *records):
@@ -26,41 +26,43 @@ def test_a_table_without_deliveries_has_no_rows(store):
     assert (store.read().dtypes, rows(store.read())) == ([("id", "bigint"), ("version", "int")], [])
 
 
-def test_a_delivery_rewrites_only_its_own_buckets(store, tmp_path):
-    deliver(store, (1, 5), (2, 5), (3, 5), (11, 5), (-1, 5))
-    untouched = data_files(tmp_path / "rows" / "bucket=1")
-    deliver(store, (1, 6), (1, 7), (2, 4), (41, None))
-    assert sorted(rows(store.read())) == [(-1, 5), (1, 7), (2, 5), (3, 5), (11, 5), (41, None)]
-    assert untouched and data_files(tmp_path / "rows" / "bucket=1") == untouched
+def test_a_delivery_writes_only_its_own_rows(spark, store, tmp_path):
+    store.merge(spark.range(50_000).withColumn("version", F.lit(1)))
+    before = data_files(tmp_path)
+    deliver(store, *[(number * 1000, 2) for number in range(100)])
+    assert before < data_files(tmp_path)
+    assert spark.read.parquet(*map(str, data_files(tmp_path) - before)).count() == 100
+    assert bag(store.read(), "version") == {(1,): 49_950, (2,): 100}
 
 
-def test_the_layout_cannot_change_between_deliveries(store):
-    deliver(store, (1, 5))
-    with pytest.raises(ValueError, match="layout-4x10"):
-        deliver(replace(store, buckets=8), (1, 6))
+def test_compaction_keeps_the_rows_and_bounds_the_files(store, tmp_path):
+    for version in range(9):
+        deliver(store, (0, version), (version + 1, None), (1, -version))
+    assert sorted(rows(store.read())) == [(0, 8), (1, 0), *[(number, None) for number in range(2, 10)]]
+    assert len(data_files(tmp_path)) <= 2 * store.fewest_parts
 
 
-def test_a_stop_before_the_swap_leaves_the_table_as_it_was(store, monkeypatch):
-    def write_and_stop(*arguments):
-        write_segments(*arguments)
-        raise Stopped
-
+def test_a_stop_before_the_commit_leaves_the_table_as_it_was(store, monkeypatch):
     deliver(store, (1, 5), (2, 5))
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr("tallyworks.sources.keyed.write_segments", write_and_stop)
+        patch.setattr(KeyedTable, "_commit", Stopped.now)
         deliver(store, (1, 6))
+    assert sorted(rows(store.read())) == [(1, 5), (2, 5)]
     deliver(store, (3, 1))
     assert sorted(rows(store.read())) == [(1, 5), (2, 5), (3, 1)]
 
 
-def test_a_stop_in_the_middle_of_the_swap_loses_nothing(spark, store, tmp_path, monkeypatch):
-    def empty_the_bucket_and_stop(_):
-        table(spark, SCHEMA, []).write.mode("overwrite").parquet(f"{tmp_path}/rows/bucket=0")
+@pytest.mark.parametrize("rows_written", [1, 3])
+def test_a_stop_during_compaction_loses_nothing(store, monkeypatch, rows_written):
+    def write_and_stop(df, *arguments):
+        write_segments(df.limit(rows_written), *arguments)
         raise Stopped
 
-    deliver(store, (1, 5), (2, 5), (11, 5))
+    deliver(store, (1, 5), (2, 5))
+    store.compact()
+    deliver(store, (11, 5))
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(KeyedTable, "_swap_in", empty_the_bucket_and_stop)
+        patch.setattr("tallyworks.sources.keyed.write_segments", write_and_stop)
         deliver(store, (1, 6))
     assert sorted(rows(store.read())) == [(1, 6), (2, 5), (11, 5)]
     deliver(store, (1, 6))
