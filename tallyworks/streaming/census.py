@@ -8,7 +8,7 @@ from tallyworks.operators.bayes import class_counts, model_of_counts
 from tallyworks.plans.census.study import FEATURES, LABEL, with_hours_segment
 from tallyworks.sources.sinks import replace_folder
 from tallyworks.sources.tables import read_stored
-from tallyworks.streaming.runner import StreamJob
+from tallyworks.streaming.runner import StreamJob, for_each_batch
 
 
 def live_bayes_model(
@@ -22,5 +22,5 @@ def live_bayes_model(
 
     counts = class_counts(with_hours_segment(records), label, features)
     schema = f"{counts.schema.toDDL()}, probability double"
-    writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
+    writer = for_each_batch(counts, publish).outputMode("complete")
     return StreamJob(spark, writer, folder, lambda: read_stored(spark, path, schema))

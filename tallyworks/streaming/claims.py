@@ -3,28 +3,49 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.operators.joins import spread_both_sides
 from tallyworks.plans.ledger.lines import STANDARD_SCOPE, LedgerScope
-from tallyworks.streaming.runner import StreamJob, appending_job
+from tallyworks.sources.sinks import replace_folder
+from tallyworks.sources.tables import read_stored
+from tallyworks.streaming.runner import StreamJob, for_each_batch
 
+# Stored rows are sorted by a hash of their invoice into this many buckets, so Parquet can skip the others.
+BUCKETS = 4096
 
-def _on_grid(rows: DataFrame, own: str, other: str, salts: int) -> DataFrame:
-    """Deal each row to one salt of its ``own`` side, and copy it to every salt of the ``other``."""
-    dealt = rows.withColumn(own, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts)))
-    return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+_CLAIM = ("invoice_id", "procedure_code", "plan_name")
+_LINE = ("invoice_id", "je_num_short", "line_number", "gl_code", "gl_amount")
+
+
+def _match(new: DataFrame, stored: DataFrame) -> DataFrame:
+    """Pair a batch's rows with the stored ones of the other side, reading only the buckets that it touches."""
+    touched = ", ".join(["NULL", *[str(row.bucket) for row in new.select("bucket").distinct().collect()]])
+    return spread_both_sides(stored.where(f"bucket IN ({touched})").drop("bucket", "batch"), new, ["invoice_id"])
 
 
 def live_claim_matches(
-    journal: DataFrame, claims: DataFrame, folder: str, scope: LedgerScope = STANDARD_SCOPE, salts: int = 3
+    journal: DataFrame, claims: DataFrame, folder: str, scope: LedgerScope = STANDARD_SCOPE
 ) -> StreamJob:
     """Append each pair of a revenue line and a claim of its invoice, once the later of the two has arrived.
 
-    A stateful join cannot split a hot key at run time, and either side may turn out to have one. Each invoice
-    is therefore spread over a grid of ``salts`` by ``salts`` cells, in exactly one of which a line and a claim
-    meet. The state is ``salts`` times as large for it, and ``salts`` must not change between restarts.
+    A stateful join could not split a hot invoice. Each row is therefore stored once, in ``<folder>/lines`` or
+    ``<folder>/claims``, and every batch is matched by a salted batch join. A batch writes only to folders with its
+    own number and reads none with a higher one, so replaying it gives the same pairs again in their place.
     """
-    lines = scope.revenue(journal).select("invoice_id", "je_num_short", "line_number", "gl_code", "gl_amount")
-    claimed = claims.select("invoice_id", "procedure_code", "plan_name")
-    matches = _on_grid(lines, "line_salt", "claim_salt", salts).join(
-        _on_grid(claimed, "claim_salt", "line_salt", salts), ["invoice_id", "line_salt", "claim_salt"]
-    )
-    return appending_job(matches.drop("line_salt", "claim_salt"), folder)
+    spark = journal.sparkSession
+    sides = {"lines": scope.revenue(journal).select(*_LINE), "claims": claims.select(*_CLAIM)}
+    schema = sides["lines"].join(sides["claims"], "invoice_id").schema
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        new, stored = {}, {}
+        for side, rows in sides.items():
+            arrived = batch.where(F.col("side") == side).select(*rows.columns, "bucket").sortWithinPartitions("bucket")
+            new[side] = replace_folder(arrived, f"{folder}/{side}/batch={batch_id}")
+            stored[side] = read_stored(spark, f"{folder}/{side}", f"{arrived.schema.toDDL()}, batch long")
+        of_new_lines = _match(new["lines"], stored["claims"].where(F.col("batch") <= batch_id))
+        of_new_claims = _match(new["claims"], stored["lines"].where(F.col("batch") < batch_id))
+        replace_folder(of_new_lines.unionByName(of_new_claims).select(*schema.names), f"{folder}/rows/batch={batch_id}")
+
+    lines, claimed = (rows.withColumn("side", F.lit(side)) for side, rows in sides.items())
+    both = lines.unionByName(claimed, allowMissingColumns=True).dropna(subset="invoice_id")
+    writer = for_each_batch(both.withColumn("bucket", F.pmod(F.hash("invoice_id"), F.lit(BUCKETS))), publish)
+    return StreamJob(spark, writer, folder, lambda: read_stored(spark, f"{folder}/rows", schema).drop("batch"))

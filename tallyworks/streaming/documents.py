@@ -8,7 +8,7 @@ from tallyworks.operators.records import latest_per_key
 from tallyworks.plans.compliance.documents import documents_in
 from tallyworks.plans.compliance.policy import STANDARD_POLICY, Policy
 from tallyworks.sources.keyed import KeyedTable
-from tallyworks.streaming.runner import StreamJob
+from tallyworks.streaming.runner import StreamJob, for_each_batch
 
 _SCHEMA = (
     "people_id string, canonical_type string, actual_date timestamp_ntz, event_log_id string, "
@@ -16,15 +16,13 @@ _SCHEMA = (
 )
 
 
-def live_latest_documents(
-    events: DataFrame, folder: str, policy: Policy = STANDARD_POLICY, buckets: int = 16
-) -> StreamJob:
+def live_latest_documents(events: DataFrame, folder: str, policy: Policy = STANDARD_POLICY) -> StreamJob:
     """Keep the newest document per client and canonical type; ties go to the greatest event id.
 
     The stored table is the only state: merging a batch twice leaves it as merging it once.
     """
     newest = partial(latest_per_key, order_by=["actual_date", "event_log_id"])
-    table = KeyedTable(events.sparkSession, folder, _SCHEMA, ["people_id", "canonical_type"], newest, buckets)
+    table = KeyedTable(events.sparkSession, folder, _SCHEMA, ["people_id", "canonical_type"], newest)
     documents = documents_in(events.dropna(subset="people_id"), policy)
-    writer = documents.writeStream.foreachBatch(lambda batch, _: table.merge(batch))
+    writer = for_each_batch(documents, lambda batch, _: table.merge(batch))
     return StreamJob(events.sparkSession, writer, folder, lambda: table.read().drop("actual_date"))

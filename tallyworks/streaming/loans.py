@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tallyworks.plans.loans.portfolio import quarterly_sector_sums, volume_and_rate
 from tallyworks.sources.sinks import replace_folder
 from tallyworks.sources.tables import read_stored
-from tallyworks.streaming.runner import StreamJob, add_to_totals
+from tallyworks.streaming.runner import StreamJob, add_to_totals, for_each_batch
 
 _SCHEMA = "sector string, quarter_start date, volume decimal(29,4), weighted_rate double"
 
@@ -22,4 +22,4 @@ def live_sector_totals(loans: DataFrame, schools: DataFrame, folder: str) -> Str
         sums = add_to_totals(quarterly_sector_sums(booked, schools), ["sector", "quarter_start"], batch_id, folder)
         replace_folder(volume_and_rate(sums), path)
 
-    return StreamJob(spark, loans.writeStream.foreachBatch(publish), folder, lambda: read_stored(spark, path, _SCHEMA))
+    return StreamJob(spark, for_each_batch(loans, publish), folder, lambda: read_stored(spark, path, _SCHEMA))

@@ -13,7 +13,7 @@ from tallyworks.plans.commerce.retention import with_month_label
 from tallyworks.sources.keyed import KeyedTable
 from tallyworks.sources.sinks import replace_folder
 from tallyworks.sources.tables import read_stored
-from tallyworks.streaming.runner import StreamJob, add_to_totals, appending_job, upserting_job
+from tallyworks.streaming.runner import StreamJob, add_to_totals, appending_job, for_each_batch, upserting_job
 
 # How many tasks may share one buyer's orders of one month.
 BUYER_SALTS = 64
@@ -76,5 +76,5 @@ def live_retention(orders: DataFrame, companies: DataFrame, folder: str, busines
         replace_folder(with_month_label(with_retention_pct(cells.where(F.col("users") > 0))), path)
 
     increments = _retention_increments(order_mart(companies, orders, business_type))
-    writer = increments.writeStream.outputMode("update").foreachBatch(publish)
+    writer = for_each_batch(increments, publish).outputMode("update")
     return StreamJob(spark, writer, folder, lambda: read_stored(spark, path, _RETENTION_SCHEMA))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyworks.scratch import workspace
 from tallyworks.session import session_settings
 from tallyworks.sources.files import is_folder
 from tallyworks.sources.keyed import KeyedTable
@@ -59,6 +60,16 @@ class StreamJob:
         return self.read()
 
 
+def for_each_batch(stream: DataFrame, store: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A writer that calls ``store`` with each batch and its number, and then releases whatever that staged."""
+
+    def store_and_release(batch: DataFrame, batch_id: int) -> None:
+        with workspace(batch.sparkSession):
+            store(batch, batch_id)
+
+    return stream.writeStream.foreachBatch(store_and_release)
+
+
 def appending_job(rows: DataFrame, folder: str, segments: Sequence[str] = ()) -> StreamJob:
     """A job that appends each row of a stream to ``<folder>/rows`` exactly once."""
     spark, path = rows.sparkSession, f"{folder}/rows"
@@ -68,7 +79,7 @@ def appending_job(rows: DataFrame, folder: str, segments: Sequence[str] = ()) ->
 
 def upserting_job(updates: DataFrame, table: KeyedTable) -> StreamJob:
     """A job that merges the rows of a streaming aggregate into ``table`` whenever they change."""
-    writer = updates.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.merge(changed))
+    writer = for_each_batch(updates, lambda changed, _: table.merge(changed)).outputMode("update")
     return StreamJob(updates.sparkSession, writer, table.folder, table.read)
 
 

@@ -2,6 +2,7 @@
 
 import dataclasses
 import shutil
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet
@@ -19,9 +20,12 @@ from tallyworks.plans.ledger.lines import STANDARD_SCOPE
 from tallyworks.plans.loans.queries import loan_sector_trend
 from tallyworks.session import session_settings
 from tallyworks.sources.tables import read_table, read_tables
+from tallyworks.streaming.census import live_bayes_model
+from tallyworks.streaming.claims import live_claim_matches
+from tallyworks.streaming.documents import live_latest_documents
 from tallyworks.streaming.orders import live_marts, live_retention
 from tallyworks.streaming.runner import arriving_files
-from tests.support import assert_same_rows, column, rows, source_table
+from tests.support import assert_same_rows, bag, column, rows, scratch_files, source_table
 
 
 @pytest.fixture(autouse=True)
@@ -106,3 +110,49 @@ def test_a_streamed_vertical_can_be_read_alone(spark, tmp_path):
     source_table(spark, "company_orders", "company_id", [(1,), (2,), (2,), (3,)]).write.parquet(f"{tmp_path}/in")
     live_marts(arriving_files(spark, f"{tmp_path}/in", "company_orders"), companies, f"{tmp_path}/out").catch_up()
     assert column(read_mart(spark, f"{tmp_path}/out/rows", 2), "id") == [2, 2]
+
+
+def arrive(spark, folder, name, columns, *records):
+    """Add a file to a streamed table, and return the stream."""
+    source_table(spark, name, columns, records).coalesce(1).write.mode("append").parquet(f"{folder}/{name}")
+    return arriving_files(spark, f"{folder}/{name}", name, files_per_batch=1)
+
+
+def test_latest_documents_worked_out_by_hand(spark, tmp_path):
+    def newest_after(*events):
+        fields = "event_log_id people_id event_definition_id actual_date expiration_date"
+        return bag(live_latest_documents(arrive(spark, tmp_path, "event_log", fields, *events), f"{tmp_path}/out").catch_up())
+
+    leap_day = ("ann", "life-1", "e1", date(2020, 2, 29), date(2021, 2, 28))
+    assert newest_after(
+        ("e1", "ann", "life-2", "2020-02-29 09:00", None),
+        ("e2", "ann", "care-1", None, None),
+        ("e3", "ann", "note-1", "2021-01-01", None),
+        ("e4", None, "care-1", "2021-01-01", None),
+    ) == {leap_day: 1, ("ann", "care-1", "e2", None, None): 1}
+    assert newest_after(
+        ("e5", "ann", "life-1", "2020-02-29 08:59", None),
+        ("e0", "ann", "care-1", "2019-05-01", None),
+        ("e6", "ann", "care-1", "2019-05-01", "2019-07-01 12:00"),
+    ) == {leap_day: 1, ("ann", "care-1", "e6", date(2019, 5, 1), date(2019, 7, 1)): 1}
+
+
+def test_claims_and_lines_are_stored_once_and_paired_in_any_order(spark, tmp_path):
+    def matches_after(lines, claims):
+        lines = [(invoice, number, "5010", "2020-01-01") for invoice, number in lines]
+        journal = arrive(spark, tmp_path, "journal_entries", "invoice_id line_number gl_code invoice_from_date", *lines)
+        claimed = arrive(spark, tmp_path, "claims", "invoice_id plan_name", *claims)
+        return bag(live_claim_matches(journal, claimed, f"{tmp_path}/out").catch_up(), "line_number", "plan_name")
+
+    assert matches_after([("a", 1), (None, 2)], []) == {}
+    assert matches_after([("a", 3)], [("a", "x"), ("b", "y"), ("b", "y"), (None, "z")]) == {(1, "x"): 1, (3, "x"): 1}
+    assert matches_after([("b", 4)], []) == {(1, "x"): 1, (3, "x"): 1, (4, "y"): 2}
+    assert [spark.read.parquet(f"{tmp_path}/out/{side}").count() for side in ("lines", "claims")] == [3, 3]
+
+
+def test_scratch_does_not_grow_over_ten_batches(spark, tmp_path):
+    before = scratch_files(spark)
+    for age in range(10):
+        records = arrive(spark, tmp_path, "census", "age income", (age, "Low"))
+    assert live_bayes_model(records, f"{tmp_path}/out").catch_up().where("feature = 'age'").count() == 10
+    assert scratch_files(spark) == before
