@@ -2,16 +2,20 @@
 
 A window sends a whole group to one task. These operators instead cut the sorted table into slices of equal
 size, work within each slice, and add what the group has gathered in earlier slices. Slice bounds come from
-a sample, so the slices are checkpointed: every later step and every retry sees the same ones. Calling
-either operator therefore runs its input.
+a sample, so they are fixed, as constants or by a checkpoint: every later step and every retry sees the same
+ones. Calling either operator therefore runs its input.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tallyworks.scratch import materialize
+from tallyworks.session import shuffle_width
+
+SAMPLES_PER_SLICE = 20
 
 
 def _piece(keys: Sequence[str]) -> Column:
@@ -19,8 +23,8 @@ def _piece(keys: Sequence[str]) -> Column:
     return F.struct(*keys, F.spark_partition_id().alias("_slice"))
 
 
-def _pieces_of_group(keys: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*[F.col("_piece")[key] for key in keys]).orderBy("_piece")
+def _pieces_of_group(keys: Sequence[str], *first_by: Column) -> WindowSpec:
+    return Window.partitionBy(*[F.col("_piece")[key] for key in keys]).orderBy(*first_by, "_piece")
 
 
 def _whole(window: WindowSpec) -> WindowSpec:
@@ -33,28 +37,72 @@ def number_pieces(
     keys: Sequence[str] = (),
     name: str = "rank",
     maxima: Mapping[str, Column] | None = None,
+    first_by: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """Number rows from 1 in the order in which they already lie, without sorting them.
 
     ``piece`` is a struct that is equal over a run of adjacent rows in one partition and that puts the runs
-    in order. Numbering restarts for each value of ``keys``, which are fields of that struct.
+    in order, after ``first_by`` of it. Numbering restarts for each value of ``keys``, which are fields of that
+    struct and must have few values.
     """
     maxima = maxima or {}
     placed = materialize(df.withColumns({"_piece": piece, "_place": F.monotonically_increasing_id(), **maxima}))
     pieces = placed.groupBy("_piece").agg(
         F.count("*").alias("_rows"), *[F.max(column).alias(column) for column in ("_place", *maxima)]
     )
-    group = _pieces_of_group(keys)
+    group = _pieces_of_group(keys, first_by(F.col("_piece"))) if first_by else _pieces_of_group(keys)
     shifts = pieces.select(
         "_piece",
         (F.sum("_rows").over(group) - F.col("_place")).alias("_shift"),
         *[F.max(column).over(_whole(group)).alias(column) for column in maxima],
     )
-    if not keys:
-        # One row per partition or file split.
-        shifts = F.broadcast(shifts)
     number = (F.col("_place") + F.col("_shift")).alias(name)
-    return placed.drop(*maxima).join(shifts, "_piece").select(*df.columns, number, *maxima)
+    # One row per partition or file split, and one more per key.
+    return placed.drop(*maxima).join(F.broadcast(shifts), "_piece").select(*df.columns, number, *maxima)
+
+
+def _slice_of(df: DataFrame, order_by: Sequence[Column | str]) -> Column:
+    """The number of the slice that each row falls in, by binary search among constant, sampled bounds."""
+    width = shuffle_width(df.sparkSession)
+    place = F.struct(*[(F.col(by) if isinstance(by, str) else by).alias(f"by_{n}") for n, by in enumerate(order_by)])
+    places = df.select(place.alias("place"))
+    sample = places.sample(min(1.0, SAMPLES_PER_SLICE * width / max(1, df.count())), seed=0)
+    chosen = F.filter(F.sort_array(F.collect_list("place")), lambda _, n: n % SAMPLES_PER_SLICE == 0)
+    listed = sample.agg(F.to_json(chosen)).first()[0]
+    bounds = F.sort_array(F.from_json(F.lit(listed), ArrayType(places.schema["place"].dataType)))
+    strides = F.lit([1 << bit for bit in range(width.bit_length(), -1, -1)])
+    return F.aggregate(
+        strides, F.lit(0), lambda at, stride: F.when(F.get(bounds, at + stride) <= place, at + stride).otherwise(at)
+    )
+
+
+def _rank_within_keys(
+    df: DataFrame, order_by: Sequence[Column | str], keys: Sequence[str], name: str, maxima: Mapping[str, Column]
+) -> DataFrame:
+    piece = F.struct(*keys, _slice_of(df, [*keys, *order_by]).alias("_slice"))
+    sliced = df.withColumns({"_piece": piece, **maxima})
+
+    group = _pieces_of_group(keys)
+    carries = (
+        sliced.groupBy("_piece")
+        .agg(F.count("*").alias("_rows"), *[F.max(column).alias(column) for column in maxima])
+        .select(
+            "_piece",
+            (F.sum("_rows").over(group) - F.col("_rows")).alias("_earlier"),
+            F.count("*").over(_whole(group)).alias("_pieces"),
+            *[F.max(column).over(_whole(group)).alias(f"_all_{column}") for column in maxima],
+        )
+        .where(F.col("_pieces") > 1)
+    )
+
+    own = Window.partitionBy("_piece").orderBy(*order_by)
+    local = {name: F.row_number().over(own), **{column: F.max(column).over(_whole(own)) for column in maxima}}
+    # Only the first and last group of a slice can continue in another: two carries per slice at most.
+    return sliced.withColumns(local).join(F.broadcast(carries), "_piece", "left").select(
+        *df.columns,
+        (F.col(name) + F.coalesce("_earlier", F.lit(0))).alias(name),
+        *[F.coalesce(f"_all_{column}", column).alias(column) for column in maxima],
+    )
 
 
 def rank_rows(
@@ -63,11 +111,17 @@ def rank_rows(
     keys: Sequence[str] = (),
     name: str = "rank",
     maxima: Mapping[str, Column] | None = None,
+    few_keys: bool = False,
 ) -> DataFrame:
-    """Number the rows of each key, or of the whole table, 1 to n. Tied rows get different numbers.
+    """Number the rows of each key, or of the whole table, 1 to n, in one shuffle. Tied rows get different numbers.
+
+    ``maxima`` names expressions whose greatest value within the key is added too.
 
-    ``maxima`` names expressions whose greatest value within the key is added too, at no further shuffle.
+    With ``keys``, the order is ascending, and the key and order columns are read beforehand, so stage an input that
+    is dear or differs from run to run. Neither applies if ``few_keys`` promises that a row per key can be broadcast.
     """
+    if keys and not few_keys:
+        return _rank_within_keys(df, order_by, keys, name, maxima or {})
     ordered = df.repartitionByRange(*keys, *order_by).sortWithinPartitions(*keys, *order_by)
     return number_pieces(ordered, _piece(keys), keys, name, maxima)
 

@@ -16,6 +16,7 @@ from tallyworks.plans.compliance.documents import documents_in, person_names
 from tallyworks.plans.compliance.ladders import GRACE_DAYS, WARNING_MONTHS
 from tallyworks.plans.compliance.matrix import ENROLMENT, is_discharged
 from tallyworks.plans.compliance.policy import STANDARD_POLICY, Ladder, Policy
+from tallyworks.scratch import stage
 
 
 def renewal_worklist(events: DataFrame, roster: DataFrame, as_of: date, policy: Policy = STANDARD_POLICY) -> DataFrame:
@@ -36,7 +37,7 @@ def renewal_worklist(events: DataFrame, roster: DataFrame, as_of: date, policy:
     open_clients = roster.where(~is_discharged()).select(F.col("client_people_id").alias("people_id")).distinct()
     due = newest.where(F.col("expiry").between(since, until)).join(open_clients, "people_id", "left_semi")
     listed = due.drop("actual_date").withColumn("days_left", F.datediff("expiry", F.lit(as_of)))
-    return rank_rows(listed, ["expiry", "event_log_id"], ["staff_id"], "list_position")
+    return rank_rows(stage(listed), ["expiry", "event_log_id"], ["staff_id"], "list_position")
 
 
 def last_activity(roster: DataFrame, events: DataFrame, as_of: date) -> DataFrame:

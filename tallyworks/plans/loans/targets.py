@@ -22,7 +22,8 @@ def _prospects(schools: DataFrame, as_of: date) -> DataFrame:
 
 def _ranked(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     totals = pairs.groupBy(*by, "school_id", "last_sales_cycle").agg(F.sum("volume").cast(MONEY_TOTAL).alias("volume"))
-    ranked = rank_rows(totals, [F.desc_nulls_last("volume"), "school_id", "last_sales_cycle"], by, "target_rank")
+    order = [F.desc_nulls_last("volume"), "school_id", "last_sales_cycle"]
+    ranked = rank_rows(totals, order, by, "target_rank", few_keys=True)
     return ranked.select(*by, "target_rank", "school_id", "volume", "last_sales_cycle")
 
 
