@@ -1,12 +1,13 @@
 """The commerce job from end to end: CSV exports to stored tables, marts and retention."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyworks.plans.commerce.marts import build_marts, read_mart
 from tallyworks.plans.commerce.retention import retention_by_mart
-from tallyworks.scratch import stage
+from tallyworks.scratch import stage, workspace
 from tallyworks.sources.delimited import load_csv
-from tallyworks.sources.sinks import replace_folder
+from tallyworks.sources.sinks import replace_folder, replace_segments
 from tallyworks.sources.tables import SCHEMAS, read_tables
 
 STEPS = ("load", "marts", "retention")
@@ -26,11 +27,13 @@ def refresh_commerce(
     steps = STEPS[STEPS.index(start_at) :]
 
     if "load" in steps:
-        # Both exports are parsed before either table is touched, so a malformed line changes nothing.
-        exports = zip(_SOURCES, (companies_csv, orders_csv))
-        parsed = {name: stage(load_csv(spark, path, SCHEMAS[name])) for name, path in exports}
-        for name, rows in parsed.items():
-            replace_folder(rows, f"{folder}/{name}.parquet")
+        with workspace(spark):
+            # A malformed line changes neither table: the companies are parsed before the orders are touched, and
+            # a segment is replaced only once all of its new rows are written.
+            companies = stage(load_csv(spark, companies_csv, SCHEMAS["companies"]))
+            orders = load_csv(spark, orders_csv, SCHEMAS["company_orders"]).withColumn("export", F.lit("latest"))
+            replace_segments(orders, ["export"], f"{folder}/company_orders.parquet")
+            replace_folder(companies, f"{folder}/companies.parquet")
     if "marts" in steps:
         build_marts(*read_tables(spark, folder, *_SOURCES), f"{folder}/marts")
     return replace_folder(retention_by_mart(read_mart(spark, f"{folder}/marts")), f"{folder}/retention")

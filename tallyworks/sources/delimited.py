@@ -3,7 +3,7 @@
 Fields are quoted as in RFC 4180, an empty field is null, and spaces are never stripped.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StringType, StructField, StructType
 
@@ -18,10 +18,65 @@ NUMERIC_DESCRIPTION = "continuous"
 
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# How a value of each type must be written. A cast alone would take "2021" for a time and "yes" for true.
+_NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_TIME = _DATE + r"([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?"
+_SHAPES = {
+    **dict.fromkeys(["byte", "short", "integer", "long"], "[+-]?[0-9]+"),
+    **dict.fromkeys(["float", "double"], f"{_NUMBER}|NaN|-?Infinity"),
+    "decimal": _NUMBER,
+    "boolean": "(?i)true|false|t|f",
+    "date": _DATE,
+    "timestamp_ntz": _TIME,
+    "timestamp": _TIME + "(Z|[+-][0-9]{2}:[0-9]{2})?",
+}
+
 # A file whose fields may hold line breaks is read by a single task, so written files are kept small.
 _ROWS_PER_FILE = 2_000_000
 
 
+def _refusal(what: str, text: Column) -> Column:
+    """Fails the job, with the name that Spark gives its own parsing errors."""
+    place = F.col("_metadata.file_path")
+    return F.raise_error(F.concat(F.lit(f"[MALFORMED_RECORD_IN_PARSING] {what} in "), place, F.lit(": "), text))
+
+
+def _typed(fields: DataFrame, schema: StructType) -> DataFrame:
+    """Cast text fields, behind a filter that checks them all even if only some are selected later."""
+    faults, values = [], []
+    for position, field in enumerate(schema):
+        text = fields[position]
+        value, shape = text.try_cast(field.dataType), _SHAPES.get(field.dataType.typeName(), "(?s).*")
+        is_readable = text.rlike(rf"\A(?:{shape})\z") & value.isNotNull()
+        faults.append(F.when(text.isNotNull() & ~is_readable, _refusal(f"Unreadable {field.name}", text)))
+        values.append(value.alias(field.name))
+    return fields.where(F.coalesce(*faults).isNull()).select(*values)
+
+
+def _refuse_broken_lines(lines: DataFrame, schema: StructType, sep: str) -> DataFrame:
+    """No rows, but a failure on the lines that Spark's parser forgives: blank ones, and stray or unclosed quotes."""
+    field = rf'(?:"(?:[^"]++|"")*+"|(?:(?!\Q{sep}\E)[^"])*+)'
+    line = F.col("value")
+    is_blank = line.rlike(r"\A[\x00-\x20]*\z")
+    is_misquoted = line.contains('"') & ~line.rlike(rf"\A{field}(?:\Q{sep}\E{field})*+\z")
+    fault = F.when(is_blank | is_misquoted, _refusal("Blank or misquoted line", line))
+    return lines.where(fault.isNotNull()).select(*[fault.cast(column.dataType).alias(column.name) for column in schema])
+
+
+def _read_checked(
+    spark: SparkSession, path: str, schema: StructType, sep: str, header: bool, record_end: str | None, **more: Column
+) -> DataFrame:
+    """The rows of :func:`load_csv`, with ``more`` columns from their files' metadata."""
+    reader = spark.read.schema(StructType([StructField(name, StringType()) for name in schema.names])).options(**_DIALECT)
+    if record_end:
+        reader = reader.options(multiLine=True, lineSep=record_end)
+    rows = _typed(reader.csv(path, sep=sep, header=header, mode="FAILFAST", enforceSchema=True), schema).withColumns(more)
+    if record_end:
+        return rows
+    return _refuse_broken_lines(spark.read.text(path), schema, sep).unionByName(rows, allowMissingColumns=True)
+
+
 def load_csv(
     spark: SparkSession,
     path: str,
@@ -32,14 +87,14 @@ def load_csv(
 ) -> DataFrame:
     """Read typed rows, binding fields to the schema by position and skipping each file's header.
 
-    A line with the wrong number of fields or an unreadable value fails the job that reads it; empty lines
-    are skipped. If quoted fields can hold line breaks, name the one that ends a record as ``record_end``;
-    each file is then read by a single task.
+    The job that reads them fails on a line that is blank, is misquoted or has the wrong number of fields, and on a
+    value that is not plainly of its type, whichever columns it selects.
+
+    If quoted fields can hold line breaks, name the one that ends a record as ``record_end``. Each file is then read
+    by a single task, and since lines no longer are records, only fields and values are checked.
     """
-    reader = spark.read.schema(schema).options(**_DIALECT, enableDateTimeParsingFallback=False)
-    if record_end:
-        reader = reader.options(multiLine=True, lineSep=record_end)
-    return reader.csv(path, sep=sep, header=header, mode="FAILFAST", enforceSchema=True)
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return _read_checked(spark, path, columns, sep, header, record_end)
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", header: bool = True) -> None:
@@ -86,6 +141,11 @@ def dictionary_schema(dictionary: DataFrame, numeric_type: DataType = DoubleType
     return StructType(fields)
 
 
+def _with_padded_numbers(path: Column) -> Column:
+    """Text that sorts as ``path`` would if its runs of digits were compared as numbers."""
+    return F.regexp_replace(F.regexp_replace(path, "[0-9]+", "0" * 20 + "$0"), "0*([0-9]{20,})", "$1")
+
+
 def load_with_dictionary(
     spark: SparkSession,
     path: str,
@@ -95,9 +155,11 @@ def load_with_dictionary(
 ) -> DataFrame:
     """Load headerless files with the names and types of a :func:`read_dictionary` table.
 
-    A leading ``row_index`` gives each row's position from 0, with files taken in order of their names. It
-    comes from the row counts of the file splits, so the data is neither sorted nor shuffled.
+    A leading ``row_index`` gives each row's position from 0. Files are taken in order of their names, in which
+    ``part-9`` comes before ``part-10``. The index comes from the row counts of the file splits, so the data is
+    neither sorted nor shuffled.
     """
-    rows = load_csv(spark, path, dictionary_schema(dictionary, numeric_type), header=False, record_end=record_end)
     split = F.struct("_metadata.file_path", "_metadata.file_block_start")
-    return _index_first(number_pieces(rows, split, name=ROW_INDEX))
+    rows = _read_checked(spark, path, dictionary_schema(dictionary, numeric_type), ",", False, record_end, _split=split)
+    numbered = number_pieces(rows, F.col("_split"), name=ROW_INDEX, first_by=lambda at: _with_padded_numbers(at["file_path"]))
+    return _index_first(numbered.drop("_split"))

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.scratch import materialize
+from tallyworks.scratch import stage, workspace
 from tallyworks.session import session_settings
 from tallyworks.sources.files import require_replaceable
 
@@ -64,11 +64,10 @@ def replace_table(df: DataFrame, table: str, path: str | None = None) -> DataFra
 def reload_table(df: DataFrame, table: str) -> DataFrame:
     """Replace all rows of an existing catalog table by position, keeping its definition.
 
-    An overwrite empties the table before it reads its input. The input is therefore checkpointed first,
+    An overwrite empties the table before it reads its input. The input is therefore staged first,
     and one that cannot be read leaves the table as it was.
     """
     spark = df.sparkSession
-    rows = materialize(df)
-    with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
-        rows.write.insertInto(table, overwrite=True)
+    with workspace(spark), session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
+        stage(df).write.insertInto(table, overwrite=True)
     return spark.table(table)

@@ -58,7 +58,8 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``, a file or a folder of files, with the table's declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    schema = StructType.fromDDL(SCHEMAS[name])
+    return spark.read.schema(schema).parquet(f"{folder}/{name}.parquet").select(*schema.names)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

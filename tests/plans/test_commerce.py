@@ -40,6 +40,25 @@ def test_reload_is_repeatable_and_refuses_a_malformed_export(spark, tmp_path):
     assert column(spark.table("stored_orders"), "orderid") == [7, 7]
 
 
+# The damaged lines are made up for the test.
+@pytest.mark.parametrize("line", ['1,9,"1,5",,', "1,9,1,2021,", '1,9,,,"3', "", " "])
+def test_a_malformed_export_leaves_the_old_rows_of_both_loads(spark, tmp_path, line):
+    companies, export, store = (tmp_path / name for name in ("companies.csv", "orders.csv", "store"))
+    companies.write_text("id,type,active\n1,1,true\n")
+    export.write_text("a,b,c,d,e\n1,7,,,\n")
+    refresh.refresh_commerce(spark, str(companies), str(export), str(store))
+    replace_table(read_table(spark, str(store), "company_orders"), "kept_orders", str(tmp_path / "table"))
+
+    companies.write_text("id,type,active\n2,1,true\n")
+    export.write_text(f"a,b,c,d,e\n1,8,,,\n{line}\n")
+    with pytest.raises(Exception, match="MALFORMED"):
+        refresh.refresh_commerce(spark, str(companies), str(export), str(store))
+    with pytest.raises(Exception, match="MALFORMED"):
+        orders.reload_orders(spark, str(export), "kept_orders")
+    assert column(read_table(spark, str(store), "companies"), "id") == [1]
+    assert column(read_table(spark, str(store), "company_orders").union(spark.table("kept_orders")), "orderid") == [7, 7]
+
+
 @pytest.mark.parametrize(("stop_at", "resume_at"), [("build_marts", "load"), ("retention_by_mart", "retention")])
 def test_a_stopped_refresh_can_be_started_again(spark, tmp_path, monkeypatch, stop_at, resume_at):
     (tmp_path / "companies.csv").write_text("id,type,active\n1,1,TRUE\n2,2,FALSE\n3,,\n")

@@ -22,13 +22,17 @@ def test_fields_bind_by_position_and_every_header_is_skipped(spark, tmp_path):
 
 
 # The damaged lines are made up for the test.
-@pytest.mark.parametrize(
-    "line", ["1,2", "1,2,2021-01-01,4", "1,2,2021-01-01,", "one,2,", "1.5,2,", "1,two,", "1,1e20,", "1,2,2021-02-30"]
-)
-def test_a_malformed_line_fails_the_read(spark, tmp_path, line):
+WRONG_FIELDS = ["1,2", "1,2,2021-01-01,4", "1,2,2021-01-01,", "", "  ", '1,2,"2021-01-01', '1,"2"3,']
+WRONG_VALUES = ["one,2,", "1.5,2,", "1,two,", "1,1e20,", '1,"1,5",', "1, 2,", "1,2,2021-02-30", "1,2,2021"]
+
+
+@pytest.mark.parametrize("line", WRONG_FIELDS + WRONG_VALUES)
+def test_a_malformed_line_fails_the_read_whatever_is_selected(spark, tmp_path, line):
     (tmp_path / "a.csv").write_text(f"header\n1,2,2021-01-01\n{line}\n")
-    with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING"):
-        delimited.load_csv(spark, str(tmp_path), SCHEMA).collect()
+    loaded = delimited.load_csv(spark, str(tmp_path), SCHEMA)
+    for read in (loaded.collect, loaded.select("id").collect, loaded.count):
+        with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING"):
+            read()
 
 
 def test_odd_values_survive_a_round_trip_between_time_zones(spark, tmp_path):
@@ -67,3 +71,11 @@ def test_row_index_is_the_position_across_files_and_splits(spark, tmp_path, dict
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "1"}):
         loaded = delimited.load_with_dictionary(spark, str(data), dictionary, IntegerType())
     assert sorted(rows(loaded)) == [(serial, serial, " ?") for serial in range(2900)]
+
+
+def test_numbers_in_file_names_are_compared_as_numbers(spark, tmp_path, dictionary):
+    (tmp_path / "data").mkdir()
+    for serial, name in enumerate(["part-99998", "part-99999", "part-100000"]):
+        (tmp_path / "data" / name).write_text(f"{serial},x\n")
+    loaded = delimited.load_with_dictionary(spark, str(tmp_path / "data"), dictionary, IntegerType())
+    assert sorted(rows(loaded, "row_index", "serial")) == [(0, 0), (1, 1), (2, 2)]
