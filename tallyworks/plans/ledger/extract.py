@@ -7,6 +7,7 @@ from tallyworks.functions.text import full_name
 from tallyworks.operators.joins import HotValues, hot_values, inherit_from_sibling, spread_join
 from tallyworks.operators.records import duplicate_keys
 from tallyworks.plans.ledger.lines import STANDARD_SCOPE, LedgerScope
+from tallyworks.scratch import stage
 
 # What a revenue line knows and a receivable line does not, in the order that ranks revenue lines.
 _REVENUE_DETAILS = ("rev_gl", "account_description", "cost_center", "dep", "program")
@@ -19,14 +20,14 @@ def batch_vendors(invoices: DataFrame) -> DataFrame:
     return billed.select("invoice_number", "vendor_name", F.col("units").alias("vendor_units")).distinct()
 
 
-def _billing(claims: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Everything that a line gets through its invoice id, so that the journal is joined to it only once."""
-    batch = ["invoice_number"]
-    claims = claims.dropna(subset="invoice_id")
-    claimed = spread_join(claims, batch_vendors(invoices), batch, "left", hot_values(claims, batch))
+def _billing(claims: DataFrame, invoices: DataFrame, wanted: DataFrame) -> DataFrame:
+    """What lines get through the ``wanted`` invoice ids, so that the journal is joined to it only once."""
+    batch, invoice = ["invoice_number"], ["invoice_id"]
+    versions = claims.select(*invoice, *batch, "procedure_code", "plan_name").distinct()
+    relevant = spread_join(versions, wanted, invoice, "left_semi")
+    claimed = spread_join(relevant, batch_vendors(invoices), batch, "left", hot_values(claims, batch), salt_by=invoice)
     # However many claims an invoice has, only its distinct combinations of codes, plans and vendors go on.
-    details = claimed.select("invoice_id", "procedure_code", "plan_name", "vendor_name", "vendor_units").distinct()
-    return invoices.select("invoice_id", "units").join(details, "invoice_id", "full")
+    return invoices.select(*invoice, "units").join(claimed.drop(*batch).distinct(), invoice, "full")
 
 
 def _once_per_claim(revenue: DataFrame, claims: DataFrame, hot: HotValues) -> DataFrame:
@@ -51,11 +52,10 @@ def ledger_extract(
     A line appears once for each claim of its invoice and each vendor of that claim's batch, so amounts in
     the extract must not be summed; ``controls.fanout_audit`` measures by how much they would be off.
     """
-    hot = hot_values(journal, ["people_id", "invoice_id", "invoice_number"])
-    clients = people.withColumn("known_id", F.col("people_id"))
-    receivables = spread_join(scope.receivables(journal), clients, ["people_id"], "left", hot)
-    revenue = spread_join(scope.revenue(journal), clients, ["people_id"], "left", hot)
-    revenue = revenue.withColumn("rev_gl", F.col("gl_code"))
+    covered = scope.covered(journal)
+    hot = hot_values(covered, ["people_id", "invoice_id", "invoice_number"])
+    named = stage(spread_join(covered, people.withColumn("known_id", F.col("people_id")), ["people_id"], "left", hot))
+    receivables, revenue = scope.receivables(named), scope.revenue(named).withColumn("rev_gl", F.col("gl_code"))
 
     completed = inherit_from_sibling(
         receivables.drop(*_REVENUE_DETAILS),
@@ -66,7 +66,8 @@ def ledger_extract(
         hot,
     )
     lines = completed.unionByName(revenue, allowMissingColumns=True)
-    billed = spread_join(lines, _billing(claims, invoices), ["invoice_id"], "left", hot)
+    billing = _billing(claims, invoices, named.select("invoice_id").distinct())
+    billed = spread_join(lines, billing, ["invoice_id"], "left", hot)
     return billed.select(
         F.col("known_id").alias("people_id"),
         "medicaid_number",
