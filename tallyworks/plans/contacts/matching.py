@@ -3,7 +3,11 @@
 A match rule says in what way two rows are alike, such as names that sound the same at the same street and
 town. How far to trust each rule is learnt from the rows themselves, without labels: a good rule brings together
 rows that often turn out to share a mail address, phone or account. Trust is learnt separately for rare and
-common keys, since two people of one name in a town say more than two hundred.
+common keys, since two people of one name in a town say more than two hundred, and for pairs that are close and
+far by edit distance.
+
+Nothing marks a cell as the name, so every cell that could be one is tried. Where two rows agree in one such cell
+and differ in all their others, it may be a stock remark, and the link is *contested*.
 
 The rows that agree under a rule are each linked to the first of them, never to one another, so the number of
 links grows in step with the rows however many agree.
@@ -31,15 +35,21 @@ MATCH_RULES = {
     "given name and initial, street, town": ("given_name", "surname_initial", "street", "town"),
     "initial and surname, street, town": ("given_initial", "surname", "street", "town"),
     "surname, street, town": ("surname", "street", "town"),
+    "initials, house number, town": ("given_initial", "surname_initial", "house_number", "town"),
+    "initials, house number, postal code": ("given_initial", "surname_initial", "house_number", "postal_code"),
 }
 
-# Two or more words of letters, of which the first and the last are capitalised.
-_NAME_PATTERN = r"(?U)^\s*\p{Lu}[\p{L}\p{M}'.,\s-]*\s\p{Lu}[\p{L}\p{M}'.-]*\s*$"
+# Two to six words of letters, in any case.
+_NAME_PATTERN = r"(?U)^\s*+\p{L}[\p{L}\p{M}'.-]{0,40}+([,\s]++\p{L}[\p{L}\p{M}'.-]{0,40}+){1,5}+\s*+$"
+
+# Linked rows are close if so small a share of the letters of their names, streets and towns must be edited.
+CLOSE_DISTANCE = 0.1
 
-# Until checked links say otherwise, equal spelling is trusted and other rules are not, with this weight.
-PRIOR_LINKS = 2
+# The confidence in close links and in all others before any is checked, which weighs as much as so many links.
+CLOSE_PRIOR, OTHER_PRIOR, PRIOR_LINKS = 0.75, 0.1, 2
 
 _IDENTIFIERS = ("mail_key", "phone_key", "account_id")
+_KIND_OF_LINK = ["rule", "commonness", "likeness"]
 
 
 def _plain(text: Column) -> Column:
@@ -48,11 +58,18 @@ def _plain(text: Column) -> Column:
 
 
 def _describe(contacts: DataFrame) -> DataFrame:
-    """Each row's identifiers and the comparable parts of its name and address; null where it lacks them."""
-    name = F.get(F.filter("cells", lambda cell: cell.rlike(_NAME_PATTERN)), 0)
+    """For each cell that could be a name, its row's identifiers and the comparable parts of name and address."""
+    names = F.array_distinct(F.transform(F.filter("cells", lambda cell: cell.rlike(_NAME_PATTERN)), _plain))
     # Remarks can hold a semicolon too, but only an address has two.
     address = F.try_element_at(F.filter("cells", lambda cell: cell.like("%;%;%")), F.lit(-1))
-    split = contacts.withColumns({"words": F.split(_plain(name), " "), "lines": F.split(address, ";")})
+    candidates = contacts.withColumns({"names": names, "lines": F.split(address, ";")}).dropna(subset="lines")
+    split = candidates.select("*", F.posexplode("names").alias("name_no", "typed")).withColumns(
+        {
+            "entry": F.struct("row_id", "name_no"),
+            "words": F.split("typed", " "),
+            "other_names": F.array_remove("names", F.col("typed")),
+        }
+    )
 
     given_name, surname = F.get("words", 0), F.try_element_at("words", F.lit(-1))
     parts = {
@@ -67,11 +84,11 @@ def _describe(contacts: DataFrame) -> DataFrame:
         "town": _plain(F.get("lines", 1)),
         "postal_code": _plain(F.try_element_at("lines", F.lit(-1))),
     }
-    return split.withColumns(contact_keys() | parts).select("row_id", *_IDENTIFIERS, *parts)
+    return split.withColumns(contact_keys() | parts).select("entry", *_IDENTIFIERS, "other_names", *parts)
 
 
 def _links_under(rows: DataFrame, rules: list[str]) -> DataFrame:
-    """Links from each row to the first row that it agrees with under each of ``rules``."""
+    """Links from each entry to the first one that it agrees with under each of ``rules``."""
 
     def key(rule: str) -> Column:
         text = F.concat(*[F.concat(F.col(part), F.lit("|")) for part in MATCH_RULES[rule]])
@@ -80,60 +97,78 @@ def _links_under(rows: DataFrame, rules: list[str]) -> DataFrame:
         return F.when(text.isNotNull(), F.struct(*fields))
 
     block = ["rule_no", "high", "low"]
-    keyed = rows.select("row_id", F.inline(F.array(*map(key, rules)))).dropna(subset="rule_no")
-    blocks = keyed.groupBy(*block).agg(F.min("row_id").alias("matched_row_id"), F.count("*").alias("rows"))
+    keyed = rows.select("entry", F.inline(F.array(*map(key, rules)))).dropna(subset="rule_no")
+    blocks = keyed.groupBy(*block).agg(F.min("entry").alias("matched_entry"), F.count("*").alias("rows"))
     linked = spread_join(keyed, blocks.where(F.col("rows") > 1), block)
-    return linked.where(F.col("row_id") != F.col("matched_row_id")).select(
-        "row_id",
-        "matched_row_id",
+    return linked.where(F.col("entry.row_id") != F.col("matched_entry.row_id")).select(
+        "entry",
+        "matched_entry",
         F.get(F.lit(rules), F.col("rule_no")).alias("rule"),
         F.ceil(F.log2("rows") / 2).cast("int").alias("commonness"),
     )
 
 
+def _likeness(one: Column, other: Column) -> Column:
+    rivals = one["other_names"], other["other_names"]
+    is_contested = (F.least(*map(F.size, rivals)) > 0) & ~F.arrays_overlap(*rivals)
+    texts = one["text"], other["text"]
+    is_close = F.levenshtein(*texts) <= CLOSE_DISTANCE * F.greatest(*map(F.length, texts))
+    return F.when(is_contested, "contested").when(is_close, "close").otherwise("far")
+
+
 def candidate_links(contacts: DataFrame) -> DataFrame:
     """Links from a ``row_id`` to an earlier ``matched_row_id`` that is alike under some ``rule``.
 
-    ``commonness`` is 1 where up to 4 rows agree, 2 for up to 16, and so on. ``confirmed`` says whether the
-    two rows share an identifier, and is null if they have no kind of identifier in common.
+    ``commonness`` is 1 where up to 4 rows agree, 2 for up to 16, and so on. ``likeness`` is close, far or
+    contested. ``confirmed`` says whether the two rows share an identifier, and is null if they have no kind of
+    identifier in common.
     """
-    rows = stage(_describe(contacts))
-    exact = stage(_links_under(rows, [SAME_SPELLING]))
-    # Looser rules see one row per spelling, or exact repeats would make every rule look good.
-    spellings = rows.join(exact, "row_id", "left_anti")
-    links = exact.unionByName(_links_under(spellings, [rule for rule in MATCH_RULES if rule != SAME_SPELLING]))
-
-    checked = links
-    for end in ("row_id", "matched_row_id"):
-        identifiers = rows.select(F.col("row_id").alias(end), F.struct(*_IDENTIFIERS).alias(f"of_{end}"))
-        checked = spread_join(checked, identifiers, [end])
-    agreements = [F.col("of_row_id")[name] == F.col("of_matched_row_id")[name] for name in _IDENTIFIERS]
-    return stage(checked.select(*links.columns, F.greatest(*agreements).alias("confirmed")))
+    entries = stage(_describe(contacts))
+    exact = stage(_links_under(entries, [SAME_SPELLING]))
+    # Looser rules see one entry per spelling, or exact repeats would make every rule look good.
+    spellings = entries.join(exact, "entry", "left_anti")
+    checked = exact.unionByName(_links_under(spellings, [rule for rule in MATCH_RULES if rule != SAME_SPELLING]))
+
+    facts = F.struct(*_IDENTIFIERS, "other_names", F.concat_ws(" ", *MATCH_RULES[SAME_SPELLING]).alias("text"))
+    for end, side in (("entry", "one"), ("matched_entry", "other")):
+        checked = spread_join(checked, entries.select(F.col("entry").alias(end), facts.alias(side)), [end])
+    one, other = F.col("one"), F.col("other")
+    return stage(
+        checked.select(
+            "entry.row_id",
+            F.col("matched_entry.row_id").alias("matched_row_id"),
+            "rule",
+            "commonness",
+            _likeness(one, other).alias("likeness"),
+            F.greatest(*[one[name] == other[name] for name in _IDENTIFIERS]).alias("confirmed"),
+        )
+    )
 
 
 def learn_rules(links: DataFrame) -> DataFrame:
-    """Per rule and commonness, the ``confidence`` that a link joins rows about the same person.
+    """Per rule, commonness and likeness, the ``confidence`` that a link joins rows about the same person.
 
     Even rows about one person share an identifier only part of the time. That rate is read off the rare
-    keys of equal spelling, and each rule's rate of confirmed links is measured against it.
+    keys of equal spelling, and each rule's rate of confirmed links is measured against it. No confidence reaches 1.
     """
-    evidence = links.groupBy("rule", "commonness").agg(
+    evidence = links.groupBy(*_KIND_OF_LINK).agg(
         F.count("*").alias("links"),
         F.count("confirmed").alias("checked_links"),
         F.count_if("confirmed").alias("confirmed_links"),
     )
-    is_exact = F.col("rule") == SAME_SPELLING
-    surest = links.where(is_exact & (F.col("commonness") == 1))
+    is_close = F.col("likeness") == "close"
+    surest = links.where(is_close & (F.col("rule") == SAME_SPELLING) & (F.col("commonness") == 1))
     usual_rate = surest.agg((F.count_if("confirmed") + 1) / (F.count("confirmed") + 1)).scalar()
-    true_links = F.col("confirmed_links") / usual_rate + F.when(is_exact, PRIOR_LINKS).otherwise(0)
-    return evidence.withColumn("confidence", F.least(true_links / (F.col("checked_links") + PRIOR_LINKS), F.lit(1.0)))
+    true_links = F.least(F.col("confirmed_links") / usual_rate, "checked_links")
+    prior = F.when(is_close, CLOSE_PRIOR).otherwise(OTHER_PRIOR)
+    return evidence.withColumn("confidence", (true_links + prior * PRIOR_LINKS) / (F.col("checked_links") + PRIOR_LINKS))
 
 
 def trusted_links(links: DataFrame, rules: DataFrame, min_confidence: float = 0.5) -> DataFrame:
     """Each pair of rows that some learnt rule links with enough ``confidence``, under its best such rule."""
-    trusted = rules.where(F.col("confidence") >= min_confidence).select("rule", "commonness", "confidence")
-    # At most 32 degrees of commonness per rule.
-    scored = links.join(F.broadcast(trusted), ["rule", "commonness"]).drop("commonness")
+    trusted = rules.where(F.col("confidence") >= min_confidence).select(*_KIND_OF_LINK, "confidence")
+    # At most 32 degrees of commonness and three of likeness per rule.
+    scored = links.join(F.broadcast(trusted), _KIND_OF_LINK).drop("commonness", "likeness")
     return latest_per_key(scored, ["row_id", "matched_row_id"], ["confidence"])
 
 

@@ -47,7 +47,7 @@ def retyped_contacts():
         return "".join(generator.choice("bdfgklmnprstvz") + generator.choice("aeiou") for _ in range(4)).title()
 
     entries = []
-    for person in range(300):
+    for person in range(480):
         given, surname, road, town, code = word(), word(), f"{person + 1} {word()} Lane", word(), f"Z{person}"
         name, address = f"{given} {surname}", f"{road}; {town};{code}"
         retyped = [
@@ -56,11 +56,14 @@ def retyped_contacts():
             [f"{given[0]}. {surname}", None, address],
             [f"{given} {surname[:2]}{surname[3:]}", address, "call first; not Mondays"],
             [name, f"{road}; {town}x;"],
-        ][person % 5]
+            [name.lower(), address.lower()],
+            ["Call Monday", name, address],
+            [f"{given[:3]}{given[4:]} {surname}", address.replace("Lane", "Lame")],
+        ][person % 8]
         entries += [(person, person, [name, address]), (person, None if person % 3 == 0 else person, retyped)]
         if person % 2 == 0:
             relative = 1000 + person
-            entries.append((relative, relative, [f"A{word().lower()} {surname}", address]))
+            entries.append((relative, relative, ["Call Monday", f"A{word().lower()} {surname}", address]))
     entries += [(2000 + number, 2000 + number, ["Walk In", "1 Front Desk; Here;Z"]) for number in range(400)]
     entries += [(3000, None, []), (3001, None, [None, "", ";;"]), (3002, None, ["Aa " * 5000 + "1", ";;"])]
     typed = [(row_id, account, cells) for row_id, (_, account, cells) in enumerate(entries)]
@@ -72,11 +75,40 @@ def test_matching_finds_retyped_people_but_not_relatives_or_placeholders(spark,
     found = set(rows(matching.hidden_matches(source_table(spark, "contacts", ROW, typed)), "matched_row_id", "row_id"))
     pairs = combinations(range(len(typed)), 2)
     hidden = {(a, b) for a, b in pairs if person_of[a] == person_of[b] and typed[b][1] is None}
-    assert len(hidden) == 100
+    assert len(hidden) == 160
     assert len(found & hidden) >= 0.95 * len(hidden)
     assert len(found & hidden) >= 0.95 * len(found)
 
 
+def test_a_shared_remark_is_no_match_and_no_match_is_certain(spark):
+    home, office = "1 Oak Lane; Ash;Z1", "9 Elm Road; Ash;Z9"
+    cells = [["Call Monday", "Ada Reed", home], ["Call Monday", "Bo Finch", home], ["Cy Moss", office], ["cy moss", office]]
+    matches = matching.hidden_matches(source_table(spark, "contacts", "row_id cells", enumerate(cells)))
+    assert rows(matches) == [(3, 2, matching.SAME_SPELLING, 0.75)]
+
+
+def test_rule_confidences_worked_out_by_hand(spark, tmp_path):
+    pairs = [
+        ("Ada Reed", "Ada Reed", 1, 1),
+        ("Bo Finch", "Bo Finch", 2, 2),
+        ("Cy Moss", "Cy Moss", 3, 4),
+        ("Di Lark", "Di Lark", 5, None),
+        ("Edmund Wren", "Flora Wren", 6, 6),
+        ("Gus Teal", "Hanna Teal", 7, 8),
+    ]
+    typed = [
+        (2 * house + side, pair[2 + side], [pair[side], f"{house} Oak Lane; Ash;Z{house}"])
+        for house, pair in enumerate(pairs)
+        for side in (0, 1)
+    ]
+    source_table(spark, "contacts", ROW, typed).write.parquet(f"{tmp_path}/contacts.parquet")
+    # Equal spellings share an account at the usual rate of (2 + 1) / (3 + 1).
+    assert sorted(rows(queries.contact_match_rules(spark, str(tmp_path)))) == [
+        ("name, street, town", 1, "close", 4, 3, 2, pytest.approx((2 / 0.75 + 2 * 0.75) / (3 + 2))),
+        ("surname, street, town", 1, "far", 2, 2, 1, pytest.approx((1 / 0.75 + 2 * 0.1) / (2 + 2))),
+    ]
+
+
 def test_links_grow_in_step_with_the_rows_that_agree(spark):
     same = [(number, None, ["Ada Reed", "1 Oak Lane; Ash;Z1"]) for number in range(500)]
     matches = matching.hidden_matches(source_table(spark, "contacts", ROW, same))
