@@ -32,6 +32,11 @@ def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return _tally(_melt(df, cols, "string").where(F.col("value").isNotNull()))
 
 
+def number_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """:func:`value_counts` of numeric columns, whose values stay numbers."""
+    return _tally(_melt(df, cols).where(F.col("value").isNotNull()))
+
+
 def most_frequent(counts: DataFrame) -> DataFrame:
     """The rows of :func:`value_counts` that are tied for the top of their column."""
     peaks = counts.groupBy("column_name").agg(F.max("n").alias("n"))
@@ -52,8 +57,7 @@ def column_means(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def column_quantiles(df: DataFrame, cols: Sequence[str], q: float = 0.5) -> DataFrame:
     """The exact, linearly interpolated ``quantile`` of each numeric column, null without values."""
-    counts = _tally(_melt(df, cols).where(F.col("value").isNotNull()))
-    return for_each_column(counted_quantiles(counts, ["column_name"], {"quantile": q}), cols)
+    return for_each_column(counted_quantiles(number_counts(df, cols), ["column_name"], {"quantile": q}), cols)
 
 
 def for_each_column(statistics: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -113,16 +117,16 @@ def column_profile(df: DataFrame) -> DataFrame:
     return for_each_column(profile, df.columns).fillna(0)
 
 
-def histogram(df: DataFrame, col: str, bins: int = 10, tolerance: float = 0.0) -> DataFrame:
+def histogram(df: DataFrame, col: str, bins: int = 10, tolerance: float = 0.0, times: str | None = None) -> DataFrame:
     """Counts ``n`` in equal-width bins from a column's minimum to its maximum, empty bins included.
 
     A ``bin``, numbered from 1, includes its ``lower_edge``; the last also includes its ``upper_edge``. A
     value within ``tolerance`` below an edge counts as on it. A constant column is widened by 0.5 each way,
-    and a column without values has no bins.
+    and a column without values has no bins. Each row counts as often as its ``times`` column says, or else once.
     """
     if bins < 1:
         raise ValueError(f"A histogram needs at least one bin, not {bins}")
-    values = df.select(F.col(col).cast("double").alias("value")).dropna()
+    values = df.select(F.col(col).cast("double").alias("value"), (F.col(times) if times else F.lit(1)).alias("n")).dropna()
     margin = F.when(F.min("value") == F.max("value"), 0.5).otherwise(0.0)
     extent = values.agg(F.struct((F.min("value") - margin).alias("low"), (F.max("value") + margin).alias("high")))
 
@@ -132,7 +136,7 @@ def histogram(df: DataFrame, col: str, bins: int = 10, tolerance: float = 0.0) -
     filled = values.withColumn("extent", extent.scalar()).groupBy("extent", F.least(place, F.lit(bins)).alias("bin"))
     by_bin = F.map_from_entries(F.collect_list(F.struct("bin", "count")))
     every_bin = (
-        filled.count()
+        filled.agg(F.sum("n").alias("count"))
         .groupBy("extent")
         .agg(by_bin.alias("counts"))
         .withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))

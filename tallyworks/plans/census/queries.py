@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyworks.operators import bayes, profiling
 from tallyworks.plans.census import classifier, study
 from tallyworks.plans.census.study import FEATURES, LABEL, RECORD_ID
-from tallyworks.scratch import new_folder
+from tallyworks.scratch import stage, store_or_scratch
 from tallyworks.sources.sinks import replace_folder
 from tallyworks.sources.tables import read_table
 
@@ -19,13 +19,14 @@ def _segmented(spark: SparkSession, folder: str) -> DataFrame:
 
 def census_profile(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Store the whole census study and return its profile: shape, counts, medians, modes and means."""
-    path = store or new_folder(spark, "census-study")
+    path = store_or_scratch(spark, store, "census-study")
     return study.publish_study(read_table(spark, folder, "census"), LABEL, FEATURES, path)
 
 
 def census_histograms(spark: SparkSession, folder: str) -> DataFrame:
     """Equal-width histograms of age and education level."""
-    return study.attribute_histograms(read_table(spark, folder, "census"))
+    counts = profiling.number_counts(read_table(spark, folder, "census"), list(study.HISTOGRAM_BINS))
+    return study.attribute_histograms(stage(counts))
 
 
 def approx_census_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +48,8 @@ def likelihood_histogram(spark: SparkSession, folder: str) -> DataFrame:
 def naive_bayes_scores(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Store the naive Bayes model, and score every record for every income class with the stored one."""
     records = _segmented(spark, folder)
-    model = replace_folder(bayes.learn_model(records, LABEL, FEATURES), store or new_folder(spark, "bayes-model"))
+    path = store_or_scratch(spark, store, "bayes-model")
+    model = replace_folder(bayes.learn_model(records, LABEL, FEATURES), path)
     scores = bayes.naive_bayes_score(records.select(RECORD_ID, *FEATURES), model, FEATURES)
     return scores.select(RECORD_ID, F.col("label").alias("scored_income"), "score")
 
@@ -65,7 +67,8 @@ def naive_bayes_unlabelled(spark: SparkSession, folder: str) -> DataFrame:
 
 def income_classifier(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Train, store and apply a model of high income that uses all attributes."""
-    return classifier.train_and_score(read_table(spark, folder, "census"), store or new_folder(spark, "income-model"))
+    path = store_or_scratch(spark, store, "income-model")
+    return classifier.train_and_score(read_table(spark, folder, "census"), path)
 
 
 def income_classifier_quality(spark: SparkSession, folder: str) -> DataFrame:

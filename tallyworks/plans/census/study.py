@@ -11,6 +11,7 @@ from tallyworks.operators import profiling
 from tallyworks.operators.bayes import learn_model
 from tallyworks.operators.cleaning import segment_by_threshold
 from tallyworks.operators.quantiles import counted_mean, counted_quantiles
+from tallyworks.operators.records import stack_blocks
 from tallyworks.scratch import stage
 from tallyworks.sources.delimited import export_csv, load_with_dictionary, read_dictionary
 from tallyworks.sources.sinks import replace_folder
@@ -53,33 +54,36 @@ def clean_export(
     return export_csv(clean_records(records), path)
 
 
-def profile_table(attributes: DataFrame, listed: Sequence[str] = LISTED_ATTRIBUTES) -> DataFrame:
+def profile_table(attributes: DataFrame, counts: DataFrame, listed: Sequence[str] = LISTED_ATTRIBUTES) -> DataFrame:
     """Shape, value counts, medians, modes and means, as ``section``, ``column_name``, ``item`` and ``value``.
 
-    The values of all columns are counted in one pass, and every statistic is derived from those counts.
+    Every statistic is derived from ``counts``, the staged value counts of all the attributes.
     """
-    counts = stage(profiling.value_counts(attributes, attributes.columns))
     numeric = numeric_attributes(attributes)
     numbers = counts.where(F.col("column_name").isin(numeric)).withColumn("value", F.col("value").try_cast("double"))
     centres = counted_quantiles(numbers, ["column_name"], {"median": 0.5}, [counted_mean().alias("mean")])
+    centres = profiling.for_each_column(centres, numeric).unpivot("column_name", ["median", "mean"], "section", "value")
+    shape = profiling.table_shape(attributes).unpivot([], ["rows", "columns"], "value", "n")
+    blank = F.lit(None).cast("string")
 
     def frequencies(section: str, rows: DataFrame) -> DataFrame:
-        return rows.select(F.lit(section), "column_name", "value", "n").toDF("section", "column_name", "item", "value")
+        return rows.select(F.lit(section), "column_name", "value", F.col("n").cast("double"))
 
-    shape = profiling.table_shape(attributes).unpivot([], ["rows", "columns"], "item", "value")
     sections = [
+        centres.select("section", "column_name", blank.alias("item"), "value"),
         frequencies("value_counts", counts.where(F.col("column_name").isin(list(listed)))),
         frequencies("mode", profiling.most_frequent(counts)),
-        profiling.for_each_column(centres, numeric).unpivot("column_name", ["median", "mean"], "section", "value"),
-        shape.withColumn("section", F.lit("shape")),
+        frequencies("shape", shape.withColumn("column_name", blank)),
     ]
-    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), sections)
+    return stack_blocks(sections).drop("block_no")
 
 
-def attribute_histograms(records: DataFrame, bins: Mapping[str, int] = HISTOGRAM_BINS) -> DataFrame:
-    """An equal-width histogram for each ``column_name`` in ``bins``."""
+def attribute_histograms(counts: DataFrame, bins: Mapping[str, int] = HISTOGRAM_BINS) -> DataFrame:
+    """An equal-width histogram for each ``column_name`` in ``bins``, from staged value counts."""
     histograms = [
-        profiling.histogram(records, name, count).select(F.lit(name).alias("column_name"), "*")
+        profiling.histogram(counts.where(F.col("column_name") == name), "value", count, times="n").select(
+            F.lit(name).alias("column_name"), "*"
+        )
         for name, count in bins.items()
     ]
     return reduce(DataFrame.union, histograms)
@@ -95,10 +99,12 @@ def profile_dataset(records: DataFrame, label: str = LABEL, features: Sequence[s
     """The tables of the study by name. The hours segment is a feature of the model, and is not profiled."""
     cleaned = clean_records(records)
     model = learn_model(with_hours_segment(cleaned), label, features)
+    attributes = cleaned.drop(RECORD_ID)
+    counts = stage(profiling.value_counts(attributes, attributes.columns))
     return {
-        "profile": profile_table(cleaned.drop(RECORD_ID)),
+        "profile": profile_table(attributes, counts),
         "model": model,
-        "histograms": attribute_histograms(cleaned),
+        "histograms": attribute_histograms(counts),
         "likelihood_histogram": likelihood_histogram(model, features[0]),
     }
 

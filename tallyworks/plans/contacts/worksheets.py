@@ -1,11 +1,10 @@
 """Turning rows of loosely typed cells into tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.cleaning import audit_measure_text, extract_fields, extract_last_token
 from tallyworks.operators.ordering import rank_rows
-from tallyworks.operators.records import stack_blocks
 
 # The text that gives each field away, wherever in a row it was typed.
 MARKERS = {"email": "@", "phone": "Tel", "address": ";"}
@@ -22,13 +21,15 @@ def realign(contacts: DataFrame) -> DataFrame:
 
 def channel_list(contacts: DataFrame) -> DataFrame:
     """One row per way of reaching a contact: the mail, phone and address blocks under one another."""
-    fields = realign(contacts)
 
-    def block(name: str, *more: str) -> DataFrame:
-        found = fields.where(F.col(name) != "")
-        return found.select("row_id", "account_id", F.lit(name).alias("channel"), F.col(name).alias("detail"), *more)
+    def block(number: int, name: str) -> Column:
+        postal_code = F.col("postal_code") if name == "address" else F.lit(None).cast("string")
+        own = {"channel": F.lit(name), "detail": F.col(name), "postal_code": postal_code}
+        fields = [column.alias(field) for field, column in own.items()]
+        return F.struct(F.lit(number).alias("block_no"), "row_id", "account_id", *fields)
 
-    return stack_blocks([block("email"), block("phone"), block("address", "postal_code")])
+    blocks = F.array(*[block(number, name) for number, name in enumerate(MARKERS, start=1)])
+    return realign(contacts).select(F.inline(blocks)).where(F.col("detail") != "")
 
 
 def stack_areas(contacts: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from tallyworks.scratch import shared_folder
+from tallyworks.session import session_settings
 from tallyworks.sources.tables import SCHEMAS
 
 _SPARK_TYPES = {
@@ -82,6 +83,21 @@ def executed_plan(df: DataFrame) -> str:
     return text.getvalue().rsplit("== Initial Plan ==", 1)[0]
 
 
+def plans_run_by(spark: SparkSession, action: Callable[[], object], mode: str = "simple") -> list[str]:
+    """The plans of all queries that ``action`` runs, also those that sample or stage a table on the way."""
+
+    def executions() -> dict[int, str]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return {run.executionId(): run.physicalPlanDescription() for run in map(listed.apply, range(listed.size()))}
+
+    earlier = executions()
+    with session_settings(spark, {"spark.sql.ui.explainMode": mode, "spark.sql.maxMetadataStringLength": "2000"}):
+        action()
+    plans = [plan for number, plan in executions().items() if number not in earlier]
+    return [plan.rsplit("== Initial Plan ==", 1)[0] for plan in plans] if mode == "simple" else plans
+
+
 def rows(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows of ``df``, or some of their columns, as plain tuples in result order."""
     return [tuple(row) for row in (df.select(*columns) if columns else df).collect()]
@@ -112,11 +128,11 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
 
 
 def database_over(folder: str | Path):
-    """A DuckDB connection with a view for each source table in ``folder``."""
+    """A DuckDB connection with a view for each table in ``folder``."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(folder, f"{name}.parquet")
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(folder).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
     return connection
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from tallyworks.cli import reports
 from tallyworks.session import session_settings
-from tests.support import assert_matches_sql, database_over, executed_plan, rows, sql_file
+from tests.support import assert_matches_sql, database_over, executed_plan, plans_run_by, rows, sql_file
 
 REPORTS = reports()
 STATED_IN_SQL = [name for name, report in REPORTS.items() if sql_file(report).exists()]
@@ -56,3 +56,34 @@ def test_filters_and_column_choices_reach_the_scan(spark, tiny, name, pushed, un
         plan = executed_plan(REPORTS[name](spark, tiny))
     assert pushed in plan
     assert unread not in plan
+
+
+def scans_of(table: str, plans: list[str]) -> list[str]:
+    return [line for plan in plans for line in plan.splitlines() if "FileScan" in line and f"/{table}.parquet" in line]
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "most"),
+    [
+        ("census_histograms", "census", 1),
+        ("census_profile", "census", 4),
+        ("contact_channel_list", "contacts", 1),
+        ("loan_typical_terms", "loans", 1),
+        ("ledger_extract", "journal_entries", 2),
+        ("ledger_extract", "people", 1),
+    ],
+)
+def test_a_table_is_scanned_no_more_often_than_needed(spark, tiny, name, table, most):
+    assert 0 < len(scans_of(table, plans_run_by(spark, lambda: REPORTS[name](spark, tiny).collect()))) <= most
+
+
+@pytest.mark.parametrize("name", ["ledger_extract", "receivables_by_cost_center"])
+def test_every_journal_scan_carries_the_scope(spark, tiny, name):
+    scans = scans_of("journal_entries", plans_run_by(spark, lambda: REPORTS[name](spark, tiny).collect()))
+    assert scans and all("In(gl_code" in scan and "GreaterThanOrEqual(invoice_from_date" in scan for scan in scans)
+
+
+def test_stacking_sheets_shuffles_their_cells_once(spark, tiny, many_tasks):
+    plans = plans_run_by(spark, lambda: REPORTS["stack_sheet_areas"](spark, tiny).collect(), "formatted")
+    # An adaptive plan lists each exchange twice: as planned and as run.
+    assert len([found for plan in plans for found in re.findall(r"\) Exchange\nInput .*cells#", plan)]) == 2
