@@ -5,7 +5,7 @@ import inspect
 import json
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import partial
 from importlib import import_module
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from tallyworks import operations, plans
 from tallyworks.plans.compliance.policy import Policy
 from tallyworks.plans.ledger.lines import LedgerScope
+from tallyworks.scratch import workspace
 from tallyworks.session import build_session
 
 Job = Callable[..., DataFrame]
@@ -42,10 +43,11 @@ _HELP = {
     "as_of": "the run date, like 2021-06-15",
     "policy": "a JSON file with the programs and document rules",
     "scope": "a JSON file with receivable_codes, revenue_codes and since",
+    "staff": "a Parquet table of staff_id and people_id, if events name people by staff number",
 }
 
 
-def _jobs_of(module: ModuleType) -> dict[str, Job]:
+def jobs_of(module: ModuleType) -> dict[str, Job]:
     return {
         name: job
         for name, job in vars(module).items()
@@ -57,7 +59,7 @@ def reports() -> dict[str, Job]:
     """Every report by name. Each takes a session and a folder of source tables."""
     found = {}
     for domain in pkgutil.iter_modules(plans.__path__):
-        found |= _jobs_of(import_module(f"{plans.__name__}.{domain.name}.queries"))
+        found |= jobs_of(import_module(f"{plans.__name__}.{domain.name}.queries"))
     return found
 
 
@@ -70,24 +72,32 @@ def _add_command(commands: argparse.Action, name: str, job: Job) -> None:
         if parameter.default is inspect.Parameter.empty:
             command.add_argument(parameter.name, **options)
         else:
-            command.add_argument("--" + parameter.name.replace("_", "-"), default=parameter.default, **options)
+            option = "--" + parameter.name.replace("_", "-")
+            command.add_argument(option, default=parameter.default, required=parameter.name == "store", **options)
     command.add_argument("--output", help="a new folder for the result as Parquet; without it, a preview is shown")
     command.set_defaults(job=job)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the command that ``argv`` names."""
-    parser = argparse.ArgumentParser(prog="tallyworks", description="Business reporting jobs for Spark.")
+def run_command(parser: argparse.ArgumentParser, jobs: Mapping[str, Job], argv: Sequence[str] | None) -> None:
+    """Offer each of the ``jobs`` as a command, and run the one that ``argv`` names."""
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, job in (reports() | _jobs_of(operations)).items():
+    for name, job in jobs.items():
         _add_command(commands, name, job)
 
     arguments = vars(parser.parse_args(argv))
     logging.basicConfig()
     logging.getLogger("tallyworks").setLevel(logging.INFO)
     job, output = arguments.pop("job"), arguments.pop("output")
-    result = job(build_session(), **arguments)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(truncate=40)
+    spark = build_session()
+    with workspace(spark):
+        result = job(spark, **arguments)
+        if output:
+            result.write.parquet(output)
+        else:
+            result.show(truncate=40)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run a report or an operation."""
+    parser = argparse.ArgumentParser(prog="tallyworks", description="Business reporting jobs for Spark.")
+    run_command(parser, reports() | jobs_of(operations), argv)

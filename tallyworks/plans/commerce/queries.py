@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.operators.cohorts import assign_cohort
 from tallyworks.plans.commerce import forecast, marts, orders, retention, sketches, spend
-from tallyworks.scratch import new_folder
+from tallyworks.scratch import store_or_scratch
 from tallyworks.sources.sinks import replace_folder
 from tallyworks.sources.tables import read_table, read_tables
 
@@ -28,7 +28,7 @@ def cohort_retention(spark: SparkSession, folder: str, vertical: int = 1) -> Dat
 
 def order_marts_build(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Rebuild the vertical marts and the unified one, and return the latter."""
-    return marts.build_marts(*_sources(spark, folder), store or new_folder(spark, "marts"))
+    return marts.build_marts(*_sources(spark, folder), store_or_scratch(spark, store, "marts"))
 
 
 def order_cohort_offsets(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,13 +70,13 @@ def approx_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
 def approx_trailing_active_users(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Store a buyer sketch per company and month, and estimate trailing-year buyers from those alone."""
     monthly = sketches.monthly_buyer_sketches(_unified_mart(spark, folder))
-    return sketches.trailing_buyers(replace_folder(monthly, store or new_folder(spark, "buyer-sketches")))
+    return sketches.trailing_buyers(replace_folder(monthly, store_or_scratch(spark, store, "buyer-sketches")))
 
 
 def orders_quarantine(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Store good orders and set bad ones aside; return the bad ones with their reasons."""
     companies, received = _sources(spark, folder)
-    _, quarantined = orders.quarantine_orders(received, companies, store or new_folder(spark, "checked-orders"))
+    _, quarantined = orders.quarantine_orders(received, companies, store_or_scratch(spark, store, "checked-orders"))
     return quarantined
 
 

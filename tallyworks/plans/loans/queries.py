@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.functions.dates import shift_months
 from tallyworks.plans.loans import portfolio, report, targets
-from tallyworks.scratch import new_folder
+from tallyworks.scratch import store_or_scratch
 from tallyworks.sources.tables import read_table, read_tables
 
 RUN_DATE = date(2021, 6, 15)
@@ -22,7 +22,7 @@ def _recent_quarters(as_of: date) -> list[str]:
 
 def loan_report(spark: SparkSession, folder: str, as_of: date = RUN_DATE, store: str | None = None) -> DataFrame:
     """Publish quarter volumes, the sector summary and the sales targets as one stamped report."""
-    path = store or new_folder(spark, "loan-report")
+    path = store_or_scratch(spark, store, "loan-report")
     return report.publish_loan_report(spark, folder, _recent_quarters(as_of), as_of, path)
 
 
@@ -61,5 +61,5 @@ def sales_targets_backfill(
 ) -> DataFrame:
     """Store the sales target list for the run date and the same day of the eleven months before."""
     run_dates = [shift_months(as_of, -back) for back in range(12)]
-    path = store or new_folder(spark, "sales-targets")
+    path = store_or_scratch(spark, store, "sales-targets")
     return targets.backfill_sales_targets(*_sources(spark, folder), run_dates, path)

@@ -6,10 +6,11 @@ import pytest
 
 from tallyworks import cli
 from tallyworks.plans.commerce.queries import cohort_retention
+from tallyworks.plans.compliance.changes import StatusStore
 from tallyworks.plans.compliance.policy import STANDARD_POLICY
 from tallyworks.plans.compliance.queries import money_management_status
 from tallyworks.sources.tables import read_table
-from tests.support import bag, column
+from tests.support import bag, column, scratch_files
 
 
 def test_help_lists_every_report(capsys):
@@ -42,11 +43,19 @@ def test_an_existing_output_folder_is_not_overwritten(spark, tiny, tmp_path):
         cli.main(["duplicate_account_ids", tiny, "--output", str(tmp_path)])
 
 
+def test_a_report_that_publishes_must_be_told_where(tiny, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["loan_report", tiny])
+    assert "--store" in capsys.readouterr().err
+
+
 def test_publishing_compliance(spark, tiny, tmp_path, capsys):
+    before = scratch_files(spark)
     cli.main(["publish_compliance", tiny, "2021-05-01", "published_matrix", str(tmp_path)])
+    assert scratch_files(spark) == before
     assert "insert" in capsys.readouterr().out
     assert len(spark.table("published_matrix").columns) == 77
-    assert set(column(spark.read.parquet(f"{tmp_path}/changes"), "run_date")) == {date(2021, 5, 1)}
+    assert set(column(StatusStore(spark, str(tmp_path)).changes(), "run_date")) == {date(2021, 5, 1)}
 
 
 @pytest.mark.parametrize("command", ["merge_orders", "merge_contacts", "deliver_ledger"])
