@@ -22,6 +22,8 @@ from tallyworks.scratch import store_or_scratch, workspace
 from tallyworks.session import build_session
 from tallyworks.sources import files
 
+_COMPLETE = "_COMPLETE"
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, co-trained from the folder's ``labels``, rejects. Without labels, none."""
@@ -67,13 +69,13 @@ def run(spark: SparkSession, sf_dir: str, store: str | None = None) -> DataFrame
     store = store_or_scratch(spark, store, "corpus")
     docs, resuming = read_corpus_table(spark, sf_dir, "documents"), True
     for name, stage in STAGES:
-        folder, done = f"{store}/{name}", f"{store}/{name}/_COMPLETE"
-        resuming = resuming and files.flag_is_set(spark, done)
+        folder = f"{store}/{name}"
+        resuming = resuming and _COMPLETE in files.entries(spark, folder)
         if not resuming:
             files.require_replaceable(spark, folder)
             with workspace(spark):
                 stage(spark, docs, sf_dir).write.mode("overwrite").parquet(folder)
-            files.set_flag(spark, done, True)
+            files.set_marker(spark, f"{folder}/{_COMPLETE}")
         docs = spark.read.parquet(folder)
     return docs
 

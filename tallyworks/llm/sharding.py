@@ -99,7 +99,8 @@ def assign_shards(df: DataFrame, tree: ShardTree, key_col: str = "doc_id") -> Da
     gives an empty result, and input columns called ``shard`` or ``slot`` are replaced.
     """
     placed = wrap(df, shard=tree.shard_of(key_col), key=F.col(key_col), arrival=F.monotonically_increasing_id())
-    return unwrap(rank_rows(placed, ["key", "arrival"], ["shard"]), shard=F.col("shard"), slot=F.col("rank") - 1)
+    ranked = rank_rows(placed, ["key", "arrival"], ["shard"], few_keys=True)
+    return unwrap(ranked, shard=F.col("shard"), slot=F.col("rank") - 1)
 
 
 def write_shards(df: DataFrame, tree: ShardTree, path: str, key_col: str = "doc_id") -> None:
