@@ -2,17 +2,19 @@
 
 Only documents longer than a sequence are cut (Ding et al., "Fewer truncations improve language modeling", 2024).
 The pieces are dealt in hashed order into pools of equal size, so each pool has the corpus's mix of sources however
-large one of them is. A pool is packed from its longest piece down. Its open bins are kept in order of the room they
-have left, each with a bitmap of the sources and duplicate clusters in it; a piece goes to the first bin with enough
-room whose bitmap does not meet its own.
+large one of them is. A pool is packed from its longest piece down, its commonest source first. Its open bins are kept
+in order of the room they have left, each with a bitmap of the sources and duplicate clusters in it; a piece goes to
+the first bin with enough room whose bitmap does not meet its own.
 """
 
 import math
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,7 +57,11 @@ def _conflict_bitmaps(pool: pa.Table) -> list[int]:
 
 
 def _pack_pool(pool: pa.Table, capacity: int, pool_size: int) -> pa.Table:
-    pool = pool.sort_by([("n_tokens", "descending"), ("rank", "ascending")])
+    # The pieces of the commonest source need a bin each in any case. Placed first, they leave the others to fill up.
+    sources = Counter(pool["source"].drop_null().to_pylist())
+    commonest = max(sorted(sources), key=sources.get, default="")
+    pool = pool.append_column("follows", pc.not_equal(pool["source"], commonest).fill_null(True))
+    pool = pool.sort_by([("follows", "ascending"), ("n_tokens", "descending"), ("rank", "ascending")])
     bins, offsets = np.array(best_fit(pool["n_tokens"].to_pylist(), _conflict_bitmaps(pool), capacity)).T
     first_bin = pool["pool"][0].as_py() * pool_size
     return pool.select(_PIECE).append_column("bin_id", [first_bin + bins]).append_column("bin_offset", [offsets])
