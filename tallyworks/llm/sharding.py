@@ -98,8 +98,9 @@ def assign_shards(df: DataFrame, tree: ShardTree, key_col: str = "doc_id") -> Da
     keys, or null ones, share a shard and get different slots; null comes first. Texts play no part, an empty table
     gives an empty result, and input columns called ``shard`` or ``slot`` are replaced.
     """
-    placed = wrap(df, shard=tree.shard_of(key_col), key=F.col(key_col), arrival=F.monotonically_increasing_id())
-    ranked = rank_rows(placed, ["key", "arrival"], ["shard"], few_keys=True)
+    placed = wrap(df, shard=tree.shard_of(key_col), key=F.col(key_col), origin=F.spark_partition_id())
+    # Ordering equal keys by their origin lets a hot key span slices.
+    ranked = rank_rows(placed, ["key", "origin"], ["shard"], few_keys=True)
     return unwrap(ranked, shard=F.col("shard"), slot=F.col("rank") - 1)
 
 
