@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.arrays import arrow_schema, flat_bytes, run_offsets, scramble, text_blocks
+from tallyworks.llm.arrays import arrow_schema, flat_bytes, ranges, run_offsets, scramble, text_blocks
 from tallyworks.llm.frames import merge_spans, unwrap, wrap
 from tallyworks.llm.suffix_sort import Shape, as_words, covered_spans, cut_suffixes, find_repeats, single_windows
 from tallyworks.operators.joins import spread_join
@@ -97,12 +97,20 @@ def _shipments(lots: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.concatenate(waiting)
 
 
+def _at_most_twice(suffixes: np.ndarray) -> np.ndarray:
+    """The places of the suffixes, without the third and later copies that a repeated row gives of each."""
+    fields = [suffixes[name] for name in ("last", "first", "offset", "mark", "key")]
+    order = np.lexsort(fields)
+    copies = run_offsets(*[field[order] for field in fields])
+    return order[ranges(copies[:-1], np.minimum(np.diff(copies), 2))]
+
+
 def _deal(lots: Iterable[np.ndarray], bucket_of: Callable[[np.ndarray], np.ndarray]) -> Iterator[pa.RecordBatch]:
     """Pack suffixes into one compressed parcel per bucket and shipment."""
     packer = zstandard.ZstdCompressor()
     for suffixes in _shipments(lots):
-        buckets = bucket_of(suffixes).astype(np.int64)
-        order = np.argsort(buckets, kind="stable")
+        buckets, needed = bucket_of(suffixes).astype(np.int64), _at_most_twice(suffixes)
+        order = needed[np.argsort(buckets[needed], kind="stable")]
         runs = run_offsets(buckets[order])
         parcels = [packer.compress(suffixes.take(rows).tobytes()) for rows in np.split(order, runs[1:-1])]
         yield pa.record_batch({"bucket": buckets[order[runs[:-1]]], "parcel": parcels})

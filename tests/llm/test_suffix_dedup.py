@@ -85,6 +85,7 @@ def test_odd_rows(spark):
         (1, None),
         (2, ""),
         *[(3, prose(3, 60))] * 2,
+        *[(30, prose(30, 60))] * 500,
         (4, prose("4a", 60)),
         (4, prose("4b", 60) + long[65_400:65_700]),
         (None, prose("nameless", 60)),
