@@ -2,9 +2,10 @@
 
 import inspect
 import math
+import threading
 from collections import Counter
-from collections.abc import Callable, Iterable, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from io import StringIO
@@ -98,6 +99,26 @@ def plans_run_by(spark: SparkSession, action: Callable[[], object], mode: str =
     return [plan.rsplit("== Initial Plan ==", 1)[0] for plan in plans] if mode == "simple" else plans
 
 
+@contextmanager
+def losing_shuffle_output(spark: SparkSession, every_seconds: float) -> Iterator[None]:
+    """Drop all shuffle output again and again, ever more rarely, as the loss of an executor would."""
+    tracker, done = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker(), threading.Event()
+
+    def lose():
+        pause = every_seconds
+        while not done.wait(pause):
+            tracker.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+            pause *= 1.15
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    try:
+        yield
+    finally:
+        done.set()
+        thread.join()
+
+
 def rows(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows of ``df``, or some of their columns, as plain tuples in result order."""
     return [tuple(row) for row in (df.select(*columns) if columns else df).collect()]
