@@ -52,12 +52,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def label_groups(members: DataFrame, id_col: str, edges: DataFrame) -> DataFrame:
+def label_groups(members: DataFrame, id_col: str, components: DataFrame) -> DataFrame:
     """Add ``group_id``, the smallest id of a member's group, and ``group_size``.
 
-    ``members`` has an ``id_col`` and a ``node`` column, which ``edges`` links into groups.
+    ``members`` has an ``id_col`` and a ``node`` column. ``components`` maps linked nodes to their group.
     """
-    placed = stage(_relabel(members, "node", connected_components(edges), hot_values(members, ["node"])))
+    placed = stage(_relabel(members, "node", components, hot_values(members, ["node"])))
     groups = placed.groupBy("node").agg(F.min(id_col).alias("group_id"), F.count("*").alias("group_size"))
     shared = groups.where(F.col("group_size") > 1)
     labelled = spread_join(placed, shared, ["node"], "left", hot_values(placed, ["node"]))
@@ -87,4 +87,4 @@ def link_by_keys(df: DataFrame, id_col: str, keys: Sequence[str]) -> DataFrame:
     # A row joins the group of its first anchor. Only rows that bridge several anchors make edges.
     anchored = stage(anchored.withColumn("node", F.least(id_col, *keys)))
     edges = anchored.select("node", F.explode(F.array(*keys)))
-    return label_groups(anchored.select(id_col, "node"), id_col, edges)
+    return label_groups(anchored.select(id_col, "node"), id_col, connected_components(edges))
