@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm import arrays
 from tallyworks.llm.frames import digest, tile_pairs, unwrap, valid_text, wrap
+from tallyworks.llm.linking import linked_components
 from tallyworks.llm.shingle_weights import tfidf_vectors
-from tallyworks.operators.components import connected_components, label_groups
+from tallyworks.operators.components import label_groups
 from tallyworks.operators.joins import hot_values, spread_join
 from tallyworks.scratch import stage, workspace
 
@@ -170,7 +171,7 @@ def _links(vectors: DataFrame, rule: Similarity) -> DataFrame:
         return links
 
     rest = spread_join(members.where(~leads), large, ["group"], hot=hot)
-    rest = rest.join(connected_components(links), "node", "left")
+    rest = rest.join(linked_components(links), "node", "left")
     rest = stage(rest.select("group", "node", "cost", F.coalesce("component", "node").alias("cluster")))
     clusters = rest.groupBy("group", "cluster").count()
     largest = clusters.groupBy("group").agg(F.max(F.struct("count", "cluster"))["cluster"].alias("largest"))
@@ -198,7 +199,7 @@ def find_near_duplicates(
 
         rows = stage(docs.select(F.col(id_col).cast("long").alias("doc_id"), digest(text_col).alias("node")))
         rank = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", F.col("node").alias("text_digest"))
-        clustered = label_groups(rows.select(rank.alias("rank"), "node"), "rank", links)
+        clustered = label_groups(rows.select(rank.alias("rank"), "node"), "rank", linked_components(links))
         return keep(
             clustered.select(
                 "rank.doc_id",
