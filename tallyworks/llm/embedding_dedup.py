@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm import arrays
-from tallyworks.llm.frames import tile_pairs
+from tallyworks.llm.frames import bounded_sample, tile_pairs
+from tallyworks.llm.linking import linked_components
 from tallyworks.operators.components import label_groups
 from tallyworks.operators.joins import hot_values, spread_join
 from tallyworks.scratch import stage, workspace
@@ -73,8 +74,8 @@ def _cell_members(vectors: DataFrame, index: CellIndex) -> DataFrame:
     """Each vector once per cell of its ``cells``. A ``group`` is the vectors of one length in one cell."""
     count, width = vectors.agg(F.count("*"), F.coalesce(F.mode(F.size("vector"), True), F.lit(1))).first()
     cells = min(index.most_cells, math.ceil(2 * math.sqrt(count)), count)
-    sample = vectors.orderBy("node").limit(cells * index.sample_per_cell).select(F.slice("vector", 1, width)).toArrow()
-    fitted = spherical_kmeans(_matrix(sample[0], width), cells, index.iterations if count else 0)
+    sample = bounded_sample(vectors, cells * index.sample_per_cell, "node").select(F.slice("vector", 1, width))
+    fitted = spherical_kmeans(_matrix(sample.toArrow()[0], width), cells, index.iterations if count else 0)
     centroids, probes = vectors.sparkSession.sparkContext.broadcast(fitted), min(index.probes, cells)
 
     def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,7 +148,7 @@ def find_similar_vectors(
         counts = found.select("node", "links").union(to_copies).groupBy("node").agg(F.sum("links").alias("n_links"))
         named = stage(rows.drop("vector"))
         counted = spread_join(named, counts, ["node"], hot=hot_values(named, ["node"]))
-        grouped = label_groups(stage(counted), "vec_id", found.select("node", "root"))
+        grouped = label_groups(stage(counted), "vec_id", linked_components(found.select("node", "root")))
         unusable = named.where("node IS NULL").select("vec_id", F.lit(0), "vec_id")
         result = grouped.select("vec_id", "n_links", F.col("group_id").alias("component_id")).union(unusable)
         return keep(result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))

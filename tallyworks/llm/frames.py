@@ -30,6 +30,15 @@ def unwrap(df: DataFrame, **results: Column) -> DataFrame:
     return df.select(*own, *[column.alias(name) for name, column in results.items()])
 
 
+def bounded_sample(df: DataFrame, size: int, *by: str) -> DataFrame:
+    """At most ``size`` rows, in order of the hash of some columns, whatever the partitioning.
+
+    Rows whose hash is clearly too high are filtered out first, so what tasks send does not grow with their number.
+    """
+    draw, share = F.xxhash64(*by), (1.1 * size + 100) / max(1, df.count())
+    return df.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(size)
+
+
 def merge_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join the spans of each document that overlap or touch. They run from ``start`` to before ``stop``.
 
@@ -63,4 +72,5 @@ def tile_pairs(members: DataFrame, limit: int) -> DataFrame:
     tile = F.when(probe, F.pmod(draw, probes)).otherwise(probes + F.pmod(draw, others))
     partners = F.sequence(F.lit(0), F.when(probe, probes + others).otherwise(probes) - 1)
     paired = sized.select(*members.columns, tile.alias("tile"), F.explode(partners).alias("partner"))
-    return paired.withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")}).drop("partner")
+    pair = {"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")}
+    return paired.withColumns(pair).drop("partner")
