@@ -2,7 +2,7 @@
 
 Texts are tokenised once and staged in blocks. Each block counts its own shingles, and sends each range of hashes
 one row with those counts. The range adds them up and answers only for shingles that other blocks have too. A
-shingle that is in every document thus costs one number per block, and no row is ever made per shingle.
+shingle that is in every document thus costs one number per block.
 """
 
 import math
@@ -66,16 +66,12 @@ def _occurrences(block: dict, width: int) -> _Occurrences:
 def _counted(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The shingles and counts of rows of counts laid end to end, and the offsets of the rows."""
     shingles, offsets = arrays.flat_bytes(table["shingles"])
-    unpacker = zstandard.ZstdDecompressor()
-    counts = b"".join(unpacker.decompress(packed) for packed in table["counts"].to_pylist())
-    return shingles.view(np.uint64), np.frombuffer(counts, np.int64), offsets // 8
+    return shingles.view(np.uint64), arrays.flat_bytes(table["counts"])[0].view(np.int64), offsets // 8
 
 
 def _count_rows(ranges, blocks, shingles: np.ndarray, counts: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
-    """The reverse of :func:`_counted`. Nearly all counts are 1, so they are compressed."""
-    packer = zstandard.ZstdCompressor(level=1)
-    packed = [packer.compress(counts[start:stop].tobytes()) for start, stop in zip(offsets, offsets[1:])]
-    columns = [ranges, blocks, arrays.binaries(shingles, offsets).cast(pa.binary()), pa.array(packed, pa.binary())]
+    """The reverse of :func:`_counted`, without the rows that would be empty."""
+    columns = [ranges, blocks, *[arrays.binaries(values, offsets).cast(pa.binary()) for values in (shingles, counts)]]
     return pa.record_batch(columns, ["range", "block", "shingles", "counts"]).filter(np.diff(offsets) > 0)
 
 
