@@ -50,11 +50,18 @@ def slices(costs: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def _block_slices(texts: pa.Array, limit: int) -> Iterator[slice]:
+    return slices(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
+
+
+def column_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[pa.Array]:
+    """Cut a column of texts into blocks of about ``limit`` bytes. No text is cut."""
+    return (texts[rows] for rows in _block_slices(texts, limit))
+
+
 def text_blocks(batches: Iterable[pa.RecordBatch], limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into blocks with about ``limit`` bytes in their ``text`` column. No text is cut."""
-    for batch in batches:
-        for rows in slices(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), limit):
-            yield batch[rows]
+    return (batch[rows] for batch in batches for rows in _block_slices(batch["text"], limit))
 
 
 def numbered(blocks: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:

@@ -53,7 +53,9 @@ def _grow(binned: np.ndarray, slope: np.ndarray, curve: np.ndarray, depth: int)
     return *np.concatenate(splits, axis=1), leaves
 
 
-def fit_trees(matrix: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 5, rate: float = 0.3) -> BoostedTrees:
+def fit_trees(
+    matrix: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 5, rate: float = 0.3
+) -> BoostedTrees:
     """Boost on the logistic loss over examples that fit in memory."""
     cuts = np.quantile(matrix, np.linspace(0, 1, _BINS), axis=1, method="lower").T
     binned = np.array([np.searchsorted(cut, values) for cut, values in zip(cuts, matrix)], np.uint8)

@@ -44,10 +44,18 @@ CUES = {
 _KIND_OF = {tag: number for number, tags in enumerate(KINDS.values()) for tag in tags.split()}
 _CUE_OF = {word: 1 << number for number, words in enumerate(CUES.values()) for word in words.split()}
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr html head body".split())
-_RAW_END = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.I) for tag in "script style title textarea noscript iframe".split()}
+# Elements whose content is no markup and no visible text.
+_RAW = ("script", "style", "title", "textarea", "noscript", "iframe")
+_RAW_END = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.I) for tag in _RAW}
 # The open elements that a start tag ends, innermost first. Any block ends a paragraph.
-_ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}
-_ENDS["tr"] = ("td", "th", "tr")
+_ENDS = {
+    "li": ("li",),
+    "dt": ("dt", "dd"),
+    "dd": ("dt", "dd"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>?|(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?)""", re.S
@@ -120,7 +128,7 @@ class _Builder:
             self._close()
 
     def _add_text(self, raw: str) -> None:
-        piece = unescape(_OVERLONG_REFERENCE.sub("�", raw)) if "&" in raw else raw
+        piece = unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", raw)) if "&" in raw else raw
         self.pieces.append(piece)
         if piece and not piece.isspace():
             cues = 0
@@ -179,6 +187,6 @@ def parse_pages(pages: Iterable[str]) -> Forest:
     space in a run of text becomes single spaces."""
     builder = _Builder()
     for html in pages:
-        builder.add_page(html.lstrip("﻿"))
+        builder.add_page(html.lstrip("\N{BYTE ORDER MARK}"))
     fields = np.array(builder.nodes, np.int64).T
     return Forest(*fields, builder.texts, np.flatnonzero(fields[2] == 0))

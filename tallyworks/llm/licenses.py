@@ -52,7 +52,7 @@ def _stretches(bigrams: Column, known: Column, gap: int) -> Column:
     """The slices of ``bigrams`` over which the places that are ``known`` have at most ``gap`` others between them."""
 
     def apart(side: int) -> Column:
-        return F.filter(known, lambda place, n: F.coalesce(F.abs(F.get(known, n + side) - place) > gap + 1, F.lit(True)))
+        return F.filter(known, lambda place, n: ~(F.abs(F.get(known, n + side) - place) <= gap + 1).eqNullSafe(True))
 
     return F.zip_with(apart(-1), apart(1), lambda first, last: F.slice(bigrams, first, last - first + 1))
 
@@ -104,11 +104,8 @@ def scan_licenses(
         raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}")
     words, bigrams = F.col("words"), F.col("bigrams")
     listed = literal_table(docs.sparkSession, templates, "license string, category string, text string")
-    prepared = (
-        listed.withColumns({"words": _normalised(_words("text")), "bigrams": F.array_distinct(_bigrams(_words("text")))})
-        .where(F.size(bigrams) > 0)
-        .collect()
-    )
+    split = {"words": _normalised(_words("text")), "bigrams": F.array_distinct(_bigrams(_words("text")))}
+    prepared = listed.withColumns(split).where(F.size(bigrams) > 0).collect()
     constants = [{name: template[name] for name in ("license", "category", "bigrams")} for template in prepared]
     table = F.from_json(F.lit(json.dumps(constants)), _TEMPLATES)
     known = ", ".join(["NULL", *sorted({f"{bigram}L" for template in prepared for bigram in template.bigrams})])

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.arrays import text_blocks
+from tallyworks.llm.arrays import column_blocks
 from tallyworks.llm.boosting import BoostedTrees, fit_trees
 from tallyworks.llm.dom import parse_pages
 from tallyworks.llm.dom_features import NodeFacts, node_features
@@ -52,8 +52,8 @@ def main_texts(pages: Sequence[str], model: BoostedTrees) -> list[str]:
 def _annotated_examples(pages: Sequence[tuple[str, str]]) -> tuple[np.ndarray, np.ndarray]:
     """The nodes of pages whose main text is known, labelled by whether they hold one of its blocks."""
     facts = NodeFacts(parse_pages(html for html, _ in pages))
-    wanted = {(root, block) for root, (_, text) in zip(facts.forest.roots, pages) for block in text.split("\n\n") if block}
-    is_main = np.array([pair in wanted for pair in zip(facts.root, facts.forest.texts)])
+    wanted = {root: set(text.split("\n\n")) - {""} for root, (_, text) in zip(facts.forest.roots, pages)}
+    is_main = np.array([text in wanted[root] for root, text in zip(facts.root, facts.forest.texts)])
     return node_features(facts), facts.below(is_main) > 0
 
 
@@ -97,7 +97,7 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees, html_col: str = "ht
     """
 
     def extract(column: pa.Array) -> pa.Array:
-        blocks = text_blocks([pa.record_batch({"text": column})], _HTML_AT_ONCE)
-        return pa.concat_arrays([pa.array(main_texts(block["text"].to_pylist(), model)) for block in blocks])
+        blocks = column_blocks(column, _HTML_AT_ONCE)
+        return pa.concat_arrays([pa.array(main_texts(block.to_pylist(), model)) for block in blocks])
 
     return unwrap(wrap(pages, html=valid_text(html_col)), text=F.arrow_udf(extract, "string")("html"))

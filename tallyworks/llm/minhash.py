@@ -98,7 +98,8 @@ def _band_keys(vectors: DataFrame, rule: Similarity) -> DataFrame:
                 vector = np.append(shingles[entries], stand_ins[row]), np.append(weights[entries], own[row])
                 keys[row] = arrays.scramble(sampler.sample(*vector) ^ salts).reshape(rule.bands, -1).sum(axis=1)
             buckets = arrays.lists(keys.ravel().view(np.int64), np.arange(len(batch) + 1) * rule.bands)
-            yield pa.record_batch({"node": batch["node"], "cost": batch["entries"], "own": own / total, "buckets": buckets})
+            columns = [batch["node"], batch["entries"], own / total, buckets]
+            yield pa.record_batch(columns, ["node", "cost", "own", "buckets"])
 
     named = vectors.withColumn("stand_in", F.xxhash64("node"))
     return named.mapInArrow(sketch, "node string, cost long, own double, buckets array<long>")
@@ -175,8 +176,8 @@ def _links(vectors: DataFrame, rule: Similarity) -> DataFrame:
     rest = stage(rest.select("group", "node", "cost", F.coalesce("component", "node").alias("cluster")))
     clusters = rest.groupBy("group", "cluster").count()
     largest = clusters.groupBy("group").agg(F.max(F.struct("count", "cluster"))["cluster"].alias("largest"))
-    outside = F.col("cluster") != F.col("largest")
-    return links.union(_verify(spread_join(rest, largest, ["group"], hot=hot).withColumn("probe", outside), vectors, rule))
+    rest = spread_join(rest, largest, ["group"], hot=hot).withColumn("probe", F.col("cluster") != F.col("largest"))
+    return links.union(_verify(rest, vectors, rule))
 
 
 def find_near_duplicates(
@@ -218,7 +219,7 @@ def drop_near_duplicates(
     kept = find_near_duplicates(docs, id_col, text_col, rule).where("kept")
     # As a struct the key also joins where the id is null.
     key = F.struct(F.col(id_col).cast("long").alias("doc_id"), digest(text_col).alias("text_digest"))
+    among_repeats = Window.partitionBy("key").orderBy(F.to_json(F.col("row").dropFields(text_col)))
     # Spark drops all but the first of repeated rows before it shuffles them, and the join reuses that shuffle.
-    place = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.to_json(F.col("row").dropFields(text_col)))))
-    rows = wrap(docs, key=key).withColumn("place", place).where("place = 1")
+    rows = wrap(docs, key=key).withColumn("place", F.row_number().over(among_repeats)).where("place = 1")
     return unwrap(rows.join(kept.select(F.struct("doc_id", "text_digest").alias("key")), "key", "left_semi"))

@@ -118,5 +118,7 @@ def packed_sequences(docs: DataFrame, plan: DataFrame, tokenizer: Tokenizer, tex
     encoded = texts.select(digest("text").alias("text_digest"), tokenizer.encode("text").alias("token_ids"))
     tokens = F.slice("token_ids", (F.col("token_start") + 1).cast("int"), F.col("n_tokens").cast("int"))
     pieces = spread_join(plan, encoded, ["text_digest"]).select("bin_id", "bin_offset", tokens.alias("token_ids"))
-    bins = pieces.groupBy("bin_id").agg(F.sort_array(F.collect_list(F.struct("bin_offset", "token_ids"))).alias("pieces"))
-    return bins.select("bin_id", F.flatten("pieces.token_ids").alias("token_ids"), F.col("pieces.bin_offset").alias("starts"))
+    in_order = F.sort_array(F.collect_list(F.struct("bin_offset", "token_ids")))
+    return pieces.groupBy("bin_id").agg(
+        F.flatten(in_order["token_ids"]).alias("token_ids"), in_order["bin_offset"].alias("starts")
+    )

@@ -62,7 +62,8 @@ class _Page:
         if choice == 0:
             return f"<ul>{self.several(2, 5, lambda: self.block('li', 1, 25))}</ul>"
         if choice == 1:
-            return f"<table>{self.several(2, 3, lambda: '<tr>' + self.several(2, 2, lambda: self.block('td', 1, 6)))}</table>"
+            rows = self.several(2, 3, lambda: "<tr>" + self.block("td", 1, 6) + self.block("td", 1, 6))
+            return f"<table>{rows}</table>"
         if choice == 2:
             return f"<blockquote>{self.block('p', 4, 60)}</blockquote>"
         if choice < 5:

@@ -128,7 +128,10 @@ class _SegmentSearch:
         candidates = self.sizes[self.term[self.by_rarity[self.slots[:-1]]]]
         for some in arrays.slices(candidates * (slop + 1), _CANDIDATES_AT_ONCE):
             phrase, start = self._intersect(np.arange(some.start, some.stop), slop)
-            yield self._in_order(phrase, start, slop) if slop else np.stack([phrase, start, start + self.length[phrase]])
+            if slop:
+                yield self._in_order(phrase, start, slop)
+            else:
+                yield np.stack([phrase, start, start + self.length[phrase]])
 
 
 def _search_segment(postings: pa.Table, phrases: pa.Table, slop: int, schema: pa.Schema) -> pa.Table:

@@ -114,7 +114,8 @@ class QualityModel:
             return np.column_stack([logistic.logits_of(opinions, self.combination), opinions])
 
         def scores(inputs: pa.Array) -> pa.Array:
-            logits = np.vstack([judge(block) for block in arrays.text_blocks([pa.RecordBatch.from_struct_array(inputs)])])
+            blocks = arrays.text_blocks([pa.RecordBatch.from_struct_array(inputs)])
+            logits = np.vstack([judge(block) for block in blocks])
             return pa.StructArray.from_arrays(list(logistic.sigmoid(logits).T), names)
 
         scorer = F.arrow_udf(scores, ", ".join(f"{name} double" for name in names))

@@ -55,7 +55,8 @@ def _leads(suffixes: np.ndarray, shape: Shape) -> np.ndarray:
 
 def _positions(suffixes: np.ndarray, shape: Shape) -> np.ndarray:
     """A number that orders suffixes by document, in hashed order, and then by offset."""
-    return scramble(suffixes["key"] + suffixes["mark"]) << np.uint64(32) | (suffixes["offset"] + shape.reach).astype("u8")
+    document, anchor = scramble(suffixes["key"] + suffixes["mark"]), suffixes["offset"] + shape.reach
+    return document << np.uint64(32) | anchor.astype(np.uint64)
 
 
 def _sort_keys(suffixes: np.ndarray, shape: Shape) -> np.ndarray:

@@ -65,8 +65,8 @@ class Tokenizer:
         def count_tokens(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoding, remembered = _encoding(self._ranks.value), {}
             for texts in columns:
-                blocks = arrays.text_blocks([pa.record_batch({"text": texts})])
-                yield pa.array(1 + np.concatenate([_count_block(part["text"], encoding, remembered) for part in blocks]))
+                counts = [_count_block(block, encoding, remembered) for block in arrays.column_blocks(texts)]
+                yield pa.array(1 + np.concatenate(counts))
 
         return F.arrow_udf(count_tokens, "long")(valid_text(text))
 

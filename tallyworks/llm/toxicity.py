@@ -75,8 +75,7 @@ class ToxicityModel:
     def _from_counts(self, text: Column, schema: str, convert: Callable[[np.ndarray], pa.Array]) -> Column:
         def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in columns:
-                blocks = arrays.text_blocks([pa.record_batch({"text": texts})])
-                yield convert(np.vstack([self.count_patterns(block["text"]) for block in blocks]))
+                yield convert(np.vstack([self.count_patterns(block) for block in arrays.column_blocks(texts)]))
 
         return F.arrow_udf(run, schema)(text)
 
@@ -137,8 +136,9 @@ def fit_toxicity_model(
         model = replace(model, lexicon=learn_insults(labelled, precision, most_words) | model.lexicon)
 
         by_profile = labelled.select(model.profiles(F.col("text")).alias("profile"), "toxic").groupBy("profile")
-        profiles, toxic, documents = by_profile.agg(F.count_if("toxic"), F.count("*")).toArrow().sort_by("profile").columns
+        counted = by_profile.agg(F.count_if("toxic"), F.count("*")).toArrow()
 
+    profiles, toxic, documents = counted.sort_by("profile").columns
     prior = np.array([model.background, *model.grammar.weights[1:]])
     counts = model.evidence(arrays.flat_bytes(profiles)[0].view(np.int32).reshape(-1, len(prior)))
     background, *weights = _fit_rates(counts, toxic.to_numpy(), documents.to_numpy(), prior).tolist()

@@ -12,7 +12,7 @@ STATEMENTS = [
     ("Released under the MIT Licence.", ["MIT"]),
     ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0"]),
     ("licensed under CC BY-NC 4.0", ["CC-BY-NC-4.0"]),
-    ("(c) 2020. ALL RIGHTS RESERVED. Licensed under the Apache License, Version 2.0", ["All-Rights-Reserved", "Apache-2.0"]),
+    ("(c) 2020. ALL RIGHTS RESERVED. Licensed under the Apache License, v2.0", ["All-Rights-Reserved", "Apache-2.0"]),
     (FULL_TEXTS["MIT"].replace("\n", "\n# "), ["MIT"]),
     (FULL_TEXTS["BSD-3-Clause"].replace("the copyright holder", "Example Works Ltd"), ["BSD-3-Clause"]),
     *[(text, [name]) for name, text in FULL_TEXTS.items()],
@@ -48,7 +48,8 @@ def test_pruning_loses_no_match(spark, threshold):
     for n in range(200):
         changed = [word if draw.random() > 0.1 else str(draw.randrange(60)) for word in templates[n % 8].text.split()]
         texts.append(prose(-n, n % 7, 60).replace("w", "") + draw.choice(" \n") + " ".join(changed[n % 3 :]))
-    found = dict(rows(scan_licenses(documents(spark, enumerate(texts)), "text", templates, threshold), "doc_id", "dice"))
+    scanned = scan_licenses(documents(spark, enumerate(texts)), "text", templates, threshold)
+    found = dict(rows(scanned, "doc_id", "dice"))
     assert found == {n: brute_force(text, templates, threshold) for n, text in enumerate(texts)}
 
 

@@ -19,7 +19,7 @@ TEXT = f"The title\n\n{FIRST}\n\nShort.\n\nMore\n\n{SECOND}"
 # These pages are made up for the test.
 PAGES = [
     f"<header><h1>Site</h1><nav>{MENU}</nav></header><main><article>{STORY}</article></main><footer>{CHATTER}</footer>",
-    f'<div id="cookieNotice"><p>{CHATTER}</p></div><div class="post-body">{STORY}</div><div id=sidebar><p>{CHATTER}</div>',
+    f'<div id="cookieNotice"><p>{CHATTER}</div><div class="post-body">{STORY}</div><div id=sidebar><p>{CHATTER}</div>',
     f'<article>{STORY}<section class="comments"><article><div class="content"><p>{CHATTER}</div></article></section>',
     f'<form><div class="page has-sidebar"><div class="story">{STORY}</div><aside>{CHATTER}</aside></div></form>',
     f'<article>{STORY}<div class="ad">{CHATTER}</div><span class="share">Share</span><p hidden>Gone</p></article>',
@@ -30,7 +30,8 @@ PAGES = [
 
 
 def pages(spark, htmls):
-    return with_clashing_columns(table(spark, "page_id long, html string, text int", [(None, html, 0) for html in htmls]))
+    records = [(None, html, 0) for html in htmls]
+    return with_clashing_columns(table(spark, "page_id long, html string, text int", records))
 
 
 @pytest.fixture(scope="module")
@@ -78,6 +79,7 @@ def test_annotated_pages_teach_another_convention(spark):
 
 def test_odd_pages(spark, model):
     long = [prose(n, 30) for n in range(20_000)]
-    htmls = [None, "", f"<nav>{MENU}</nav>", PAGES[0], PAGES[0], "<div>" * 50_000 + STORY, "<article><p>" + "<p>".join(long)]
-    assert column(extract_main_text(pages(spark, htmls), model), "text") == ["", "", "", TEXT, TEXT, TEXT, "\n\n".join(long)]
+    deep, wide = "<div>" * 50_000 + STORY, "<article><p>" + "<p>".join(long)
+    odd = pages(spark, [None, "", f"<nav>{MENU}</nav>", PAGES[0], PAGES[0], deep, wide])
+    assert column(extract_main_text(odd, model), "text") == ["", "", "", TEXT, TEXT, TEXT, "\n\n".join(long)]
     assert extract_main_text(pages(spark, []), model).collect() == []

@@ -8,10 +8,11 @@ from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet
+import pytest
 
 from tallyworks.llm import queries
 from tests.llm.test_suffix_dedup import brute_force
-from tests.support import assert_matches_sql, bag, rows, sql_file
+from tests.support import assert_matches_sql, bag, losing_shuffle_output, rows, sql_file
 
 
 def stored(folder: str, name: str, *columns: str) -> list[tuple]:
@@ -48,7 +49,8 @@ def test_shards_cover_the_documents_and_growth_fills_only_the_new_one(spark, sam
 def test_main_text_is_the_article_of_every_sample_page(spark, sample):
     def article(page: str) -> str:
         blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.S)[1])
-        return "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<br?>", "", block)).split()) for block in blocks)))
+        words = [html.unescape(re.sub("<br?>", "", block)).split() for block in blocks]
+        return "\n\n".join(" ".join(block) for block in words if block)
 
     expected = {page_id: article(page) for page_id, page in stored(sample, "pages", "page_id", "html")}
     assert dict(rows(queries.page_main_text(spark, sample), "page_id", "text")) == expected
@@ -73,3 +75,12 @@ def test_toxicity_on_held_out_documents(spark, sample):
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in result)
     outcomes = Counter((row.predicted, toxic[row.doc_id]) for row in result if row.held_out and row.doc_id in toxic)
     assert outcomes[0, 0] + outcomes[1, 1] >= 0.9 * outcomes.total() and outcomes[1, 1] > 4 * outcomes[1, 0]
+
+
+@pytest.mark.parametrize(
+    "name", ["near_duplicate_clusters", "repeated_passages", "benchmark_contamination", "packing_plan"]
+)
+def test_results_survive_lost_shuffle_output(spark, tiny, name):
+    expected = bag(getattr(queries, name)(spark, tiny))
+    with losing_shuffle_output(spark, every_seconds=0.2):
+        assert bag(getattr(queries, name)(spark, tiny)) == expected

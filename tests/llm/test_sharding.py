@@ -38,7 +38,8 @@ def test_each_added_shard_takes_its_share_only_into_itself(spark):
 
 
 def test_written_shards_hold_every_odd_row_in_gapless_slots(spark, many_tasks, tmp_path):
-    texts = [(n, prose(n, 3)) for n in range(200)] + [(7, "copy")] * 100 + [(None, None), (None, ""), (9, prose(9, 90_000))]
+    texts = [(n, prose(n, 3)) for n in range(200)] + [(7, "copy")] * 100
+    texts += [(None, None), (None, ""), (9, prose(9, 90_000))]
     write_shards(with_clashing_columns(documents(spark, texts)), TREE, str(tmp_path / "shards"))
     stored = spark.read.parquet(str(tmp_path / "shards"))
     assert bag(stored, "doc_id", "text") == Counter(texts)

@@ -27,7 +27,8 @@ def brute_force(rows: list[tuple], window: int) -> Counter:
     for (doc_id, _), text, removed in zip(rows, texts, removed_bytes(texts, window)):
         starts = sorted(at for at in removed if at - 1 not in removed)
         stops = sorted(at + 1 for at in removed if at + 1 not in removed)
-        expected[doc_id, tuple(zip(starts, stops)), bytes(byte for at, byte in enumerate(text) if at not in removed)] += 1
+        kept = bytes(byte for at, byte in enumerate(text) if at not in removed)
+        expected[doc_id, tuple(zip(starts, stops)), kept] += 1
     return expected
 
 
@@ -42,7 +43,9 @@ def test_multikey_quicksort_orders_like_bytes(strings):
 
 
 @settings(max_examples=300)
-@given(st.lists(st.text("ab\0", min_size=12, max_size=60), min_size=1, max_size=6), st.integers(1, 12), st.integers(1, 4))
+@given(
+    st.lists(st.text("ab\0", min_size=12, max_size=60), min_size=1, max_size=6), st.integers(1, 12), st.integers(1, 4)
+)
 def test_a_bucket_finds_exactly_the_repeated_windows(texts, window, lead):
     shape, texts = Shape(window, min(lead, window)), [text.encode() for text in texts]
     keys, data = np.arange(len(texts)), np.frombuffer(b"".join(texts), np.uint8)
@@ -75,7 +78,8 @@ def test_a_text_on_a_third_of_the_rows_leaves_the_buckets_even(spark):
     keyed = documents(spark, rows).select(F.col("doc_id").alias("key"), F.lit(0).alias("mark"), "text")
     splitters = suffix_dedup._choose_splitters(keyed, shape, bucket_size=128)
     bounds, keys = offsets_of([len(text) for text in texts]), np.arange(3000)
-    suffixes = np.concatenate(list(cut_suffixes(np.frombuffer(b"".join(texts), np.uint8), bounds, keys, 0 * keys, shape)))
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    suffixes = np.concatenate(list(cut_suffixes(data, bounds, keys, 0 * keys, shape)))
     assert np.bincount(np.searchsorted(splitters, suffix_dedup._sort_keys(suffixes, shape))).max() < 2 * 128
 
 
