@@ -126,7 +126,7 @@ def histogram(df: DataFrame, col: str, bins: int = 10, tolerance: float = 0.0, t
     """
     if bins < 1:
         raise ValueError(f"A histogram needs at least one bin, not {bins}")
-    values = df.select(F.col(col).cast("double").alias("value"), (F.col(times) if times else F.lit(1)).alias("n")).dropna()
+    values = df.select(F.col(col).cast("double"), times or F.lit(1)).toDF("value", "n").dropna()
     margin = F.when(F.min("value") == F.max("value"), 0.5).otherwise(0.0)
     extent = values.agg(F.struct((F.min("value") - margin).alias("low"), (F.max("value") + margin).alias("high")))
 

@@ -161,7 +161,8 @@ def learn_rules(links: DataFrame) -> DataFrame:
     usual_rate = surest.agg((F.count_if("confirmed") + 1) / (F.count("confirmed") + 1)).scalar()
     true_links = F.least(F.col("confirmed_links") / usual_rate, "checked_links")
     prior = F.when(is_close, CLOSE_PRIOR).otherwise(OTHER_PRIOR)
-    return evidence.withColumn("confidence", (true_links + prior * PRIOR_LINKS) / (F.col("checked_links") + PRIOR_LINKS))
+    confidence = (true_links + prior * PRIOR_LINKS) / (F.col("checked_links") + PRIOR_LINKS)
+    return evidence.withColumn("confidence", confidence)
 
 
 def trusted_links(links: DataFrame, rules: DataFrame, min_confidence: float = 0.5) -> DataFrame:

@@ -68,10 +68,11 @@ def _read_checked(
     spark: SparkSession, path: str, schema: StructType, sep: str, header: bool, record_end: str | None, **more: Column
 ) -> DataFrame:
     """The rows of :func:`load_csv`, with ``more`` columns from their files' metadata."""
-    reader = spark.read.schema(StructType([StructField(name, StringType()) for name in schema.names])).options(**_DIALECT)
+    as_text = StructType([StructField(name, StringType()) for name in schema.names])
+    reader = spark.read.schema(as_text).options(**_DIALECT, sep=sep, header=header, mode="FAILFAST", enforceSchema=True)
     if record_end:
         reader = reader.options(multiLine=True, lineSep=record_end)
-    rows = _typed(reader.csv(path, sep=sep, header=header, mode="FAILFAST", enforceSchema=True), schema).withColumns(more)
+    rows = _typed(reader.csv(path), schema).withColumns(more)
     if record_end:
         return rows
     return _refuse_broken_lines(spark.read.text(path), schema, sep).unionByName(rows, allowMissingColumns=True)
@@ -141,9 +142,9 @@ def dictionary_schema(dictionary: DataFrame, numeric_type: DataType = DoubleType
     return StructType(fields)
 
 
-def _with_padded_numbers(path: Column) -> Column:
-    """Text that sorts as ``path`` would if its runs of digits were compared as numbers."""
-    return F.regexp_replace(F.regexp_replace(path, "[0-9]+", "0" * 20 + "$0"), "0*([0-9]{20,})", "$1")
+def _file_order(split: Column) -> Column:
+    """Text that sorts as a split's path would if its runs of digits were compared as numbers."""
+    return F.regexp_replace(F.regexp_replace(split["file_path"], "[0-9]+", "0" * 20 + "$0"), "0*([0-9]{20,})", "$1")
 
 
 def load_with_dictionary(
@@ -161,5 +162,5 @@ def load_with_dictionary(
     """
     split = F.struct("_metadata.file_path", "_metadata.file_block_start")
     rows = _read_checked(spark, path, dictionary_schema(dictionary, numeric_type), ",", False, record_end, _split=split)
-    numbered = number_pieces(rows, F.col("_split"), name=ROW_INDEX, first_by=lambda at: _with_padded_numbers(at["file_path"]))
+    numbered = number_pieces(rows, F.col("_split"), name=ROW_INDEX, first_by=_file_order)
     return _index_first(numbered.drop("_split"))

@@ -56,7 +56,8 @@ def test_a_malformed_export_leaves_the_old_rows_of_both_loads(spark, tmp_path, l
     with pytest.raises(Exception, match="MALFORMED"):
         orders.reload_orders(spark, str(export), "kept_orders")
     assert column(read_table(spark, str(store), "companies"), "id") == [1]
-    assert column(read_table(spark, str(store), "company_orders").union(spark.table("kept_orders")), "orderid") == [7, 7]
+    assert column(read_table(spark, str(store), "company_orders"), "orderid") == [7]
+    assert column(spark.table("kept_orders"), "orderid") == [7]
 
 
 @pytest.mark.parametrize(("stop_at", "resume_at"), [("build_marts", "load"), ("retention_by_mart", "retention")])

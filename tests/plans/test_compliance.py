@@ -161,7 +161,8 @@ def test_stopping_a_repeated_merge_leaves_the_run_committed(spark, tmp_path, mon
 def tied_matrix(spark, ties: dict[str, tuple[int, ...]]):
     """The matrix of clients who have so many tied documents, with different expiries, in each of four kinds."""
     kinds = [DocumentRule(f"k{n}", Ladder.EXPIRY, (f"type-{n}",)) for n in range(4)]
-    roster = source_table(spark, "roster", "client_people_id program program_end", [(who, "Club", OPEN) for who in ties])
+    members = [(who, "Club", OPEN) for who in ties]
+    roster = source_table(spark, "roster", "client_people_id program program_end", members)
     tied = [
         (who, f"type-{n}", "2021-01-01", f"{2022 + tie}-01-01")
         for who, counts in ties.items()

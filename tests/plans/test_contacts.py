@@ -82,7 +82,8 @@ def test_matching_finds_retyped_people_but_not_relatives_or_placeholders(spark,
 
 def test_a_shared_remark_is_no_match_and_no_match_is_certain(spark):
     home, office = "1 Oak Lane; Ash;Z1", "9 Elm Road; Ash;Z9"
-    cells = [["Call Monday", "Ada Reed", home], ["Call Monday", "Bo Finch", home], ["Cy Moss", office], ["cy moss", office]]
+    cells = [["Call Monday", "Ada Reed", home], ["Call Monday", "Bo Finch", home]]
+    cells += [["Cy Moss", office], ["cy moss", office]]
     matches = matching.hidden_matches(source_table(spark, "contacts", "row_id cells", enumerate(cells)))
     assert rows(matches) == [(3, 2, matching.SAME_SPELLING, 0.75)]
 

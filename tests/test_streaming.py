@@ -121,7 +121,8 @@ def arrive(spark, folder, name, columns, *records):
 def test_latest_documents_worked_out_by_hand(spark, tmp_path):
     def newest_after(*events):
         fields = "event_log_id people_id event_definition_id actual_date expiration_date"
-        return bag(live_latest_documents(arrive(spark, tmp_path, "event_log", fields, *events), f"{tmp_path}/out").catch_up())
+        arriving = arrive(spark, tmp_path, "event_log", fields, *events)
+        return bag(live_latest_documents(arriving, f"{tmp_path}/out").catch_up())
 
     leap_day = ("ann", "life-1", "e1", date(2020, 2, 29), date(2021, 2, 28))
     assert newest_after(
