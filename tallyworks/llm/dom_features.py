@@ -21,6 +21,7 @@ class NodeFacts:
         # A wrapper of the whole story may well be a form, or be called "has-sidebar".
         holds_story = (self.below(self.landmark) > 0) | (self.share_of_page(self.prose) > 0.3)
         wrapper = (self.below(kind["main"]) > 0) | ((self.below(kind["headline"]) > 0) & holds_story)
+        wrapper |= (self.below(kind["article"]) > 0) & (self.share_of_page(self.prose) > 0.9) & ~self.has_cue["comments"]
         self.suspect = kind["margin"] | kind["header"] | kind["control"] | ((warned | kind["form"]) & ~wrapper)
         self.clear = self.above(self.suspect) == 0
 
@@ -52,6 +53,12 @@ def _neighbours(forest: Forest) -> tuple[np.ndarray, np.ndarray]:
     return preceding, following
 
 
+def _encloses(facts: NodeFacts, holders: np.ndarray) -> np.ndarray:
+    """Whether each node lies on the way to, or inside, the innermost of some nested ``holders``; -1 without any."""
+    innermost = holders & (facts.below(holders) == 1)
+    return np.where(facts.below(holders)[facts.root] > 0, facts.above(innermost) + facts.below(innermost) > 0, -1)
+
+
 def node_features(facts: NodeFacts) -> np.ndarray:
     """A matrix with a row per feature and a column per node. No feature depends on the language of the text."""
     forest, kind, parent = facts.forest, facts.is_kind, facts.forest.parent
@@ -80,8 +87,21 @@ def node_features(facts: NodeFacts) -> np.ndarray:
         facts.above(kind["division"] & (story_share < 0.5)),
         facts.above(kind["division"] & (facts.below(headline) == 0)),
         facts.above(~kind["paragraph"] & (link_share > 0.5) & (story_share < 0.5)),
-        (facts.below(articles)[facts.root] > 0) & (facts.above(articles) + facts.below(articles) == 0),
     ]
+    # Several guesses at the element that holds the story.
+    is_container = ~(kind["text"] | kind["paragraph"] | kind["headline"] | kind["heading"] | kind["list"])
+    titled = is_container & (facts.below(kind["headline"] & (link_share < 0.5)) > 0) & (story_share > 0.05) & (runs > 1)
+    own_prose = np.bincount(parent, np.where(is_container, 0, facts.below(clear_prose)), len(parent))
+    richest = own_prose == np.maximum.reduceat(own_prose, forest.roots)[np.searchsorted(forest.roots, facts.root)]
+    guesses = [
+        titled,
+        richest,
+        articles,
+        articles & (facts.before(articles) == 0),
+        clear_landmark & (story_share > 0.3),
+        is_container & (story_share > 0.6),
+    ]
+    ancestry += [_encloses(facts, holders) for holders in guesses]
     page = [
         facts.before(headline),
         facts.below(headline)[facts.root],

@@ -5,7 +5,7 @@ names, and with neither, where only the shape of the page shows its article.
 """
 
 import random
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from tallyworks.llm.dom import CUES
 
@@ -17,6 +17,7 @@ class _Page:
 
     def __init__(self, draw: random.Random, style: str):
         self.draw, self.style, self.article_blocks, self.serial = draw, style, [], 0
+        self.is_bare, self.has_story, self.has_headline = style == "bare", self.maybe(0.96), self.maybe(0.85)
 
     def maybe(self, chance: float) -> bool:
         return self.draw.random() < chance
@@ -26,88 +27,111 @@ class _Page:
         self.serial += 1
         return f"w{self.serial}" + " lorem" * (round(fewest * (most / fewest) ** self.draw.random()) - 1)
 
-    def several(self, fewest: int, most: int, make) -> str:
+    def several(self, fewest: int, most: int, make: Callable[[], str]) -> str:
         return "".join(make() for _ in range(self.draw.randint(fewest, most)))
 
+    def one_of(self, *templates: str, around: str) -> str:
+        return self.draw.choice(templates).format(around)
+
     def box(self, cue: str, inner: str, tag: str = "div") -> str:
-        name = f' class="{self.draw.choice(CUES[cue].split())}"'
+        """A page part, marked as far as the page's style marks anything."""
+        name = f' class="{self.draw.choice(CUES[cue].split())}{" content" * self.maybe(0.1)}"'
         if self.style == "semantic":
             return f"<{tag}{name * (tag == 'div' or self.maybe(0.3))}>{inner}</{tag}>"
         return f"<div{name * (self.style == 'named')}>{inner}</div>"
 
+    def margin(self, cue: str, inner: str, tag: str = "div") -> str:
+        """A part outside the story, which even a careful page may leave unmarked."""
+        return f"<div>{inner}</div>" if self.has_story and self.maybe(0.25) else self.box(cue, inner, tag)
+
     def links(self, most_words: int) -> str:
         if self.maybe(0.3):
             return self.several(2, 7, lambda: f"<a>{self.filler(1, most_words)}</a> | ")
         return f"<ul>{self.several(2, 8, lambda: f'<li><a>{self.filler(1, most_words)}</a></li>')}</ul>"
 
+    def blurb(self) -> str:
+        text = self.filler(2, 30 if self.is_bare else 100)
+        return self.one_of("{}", "<p>{}</p>", "<a>{}</a>", "<p>{}</p><button>OK</button>", around=text)
+
     def block(self, tag: str, fewest: int, most: int) -> str:
+        """A block of the article."""
         text = self.filler(fewest, most)
         self.article_blocks.append(text)
-        if len(text) > 40 and self.maybe(0.25):
-            text = text.replace("lorem lorem", "<a>lorem lorem</a>", 1)
+        if self.maybe(0.25):
+            linked = " lorem" * self.draw.randint(0, text.count(" ") // (2 if self.is_bare else 1))
+            text = text.replace(linked, f"<a>{linked}</a>", 1)
         return f"<{tag}>{text}</{tag}>"
 
     def interruption(self) -> str:
-        choice = self.draw.randrange(4)
-        if choice == 0:
+        """Something that sits among the paragraphs without belonging to them."""
+        if self.maybe(0.25):
             return f"<form><p>{self.filler(2, 20)}</p><input><button>{self.filler(1, 2)}</button></form>"
-        if choice == 1 or self.style == "bare":
+        if self.is_bare or self.maybe(0.3):
             return self.box("sidebar", f"<h3>{self.filler(1, 3)}</h3>" * self.maybe(0.6) + self.links(9), "aside")
-        text = self.filler(2, 80)
-        cue = self.draw.choice(["advert", "notice", "action", "hidden"])
-        return self.box(cue, self.draw.choice([text, f"<p>{text}</p>", f"<a>{text}</a>"]))
+        cue = self.draw.choice(["advert", "notice", "action", "hidden", "frame", "sidebar"])
+        if self.maybe(0.3):
+            tag = self.draw.choice(["p", "span"])
+            return f'<hr><{tag} class="{CUES[cue].split()[0]}">{self.filler(1, 60)}</{tag}>'
+        return self.box(cue, self.blurb(), self.draw.choice(["div", "div", "aside", "footer"]))
 
     def passage(self) -> str:
-        choice = self.draw.randrange(20)
-        if choice == 0:
-            return f"<ul>{self.several(2, 5, lambda: self.block('li', 1, 25))}</ul>"
-        if choice == 1:
-            rows = self.several(2, 3, lambda: "<tr>" + self.block("td", 1, 6) + self.block("td", 1, 6))
-            return f"<table>{rows}</table>"
-        if choice == 2:
-            return f"<blockquote>{self.block('p', 4, 60)}</blockquote>"
-        if choice < 5:
-            return self.block("h2", 1, 9) + self.block("p", 15, 200)
-        if choice < 7:
-            return self.interruption()
-        return self.block("div" if choice == 7 else "p", 1 if choice < 11 else 15, 300)
-
-    def comments(self) -> str:
+        passages = {
+            lambda: self.block("p", 15, 300): 9,
+            lambda: self.block("p", 1, 15): 3,
+            lambda: self.block("h2", 1, 9) + self.block("p", 15, 200): 2,
+            self.interruption: 2,
+            lambda: self.block("div", 5, 300): 1,
+            lambda: f"<section>{self.block('h2', 1, 9)}{self.block('p', 15, 200)}{self.passage()}</section>": 1,
+            lambda: f"<blockquote>{self.block('p', 2, 60)}</blockquote>": 1,
+            lambda: f"<ul>{self.several(2, 5, lambda: self.block('li', 1, 25))}</ul>": 1,
+            lambda: f"<table><tr>{self.several(2, 4, lambda: self.block('td', 1, 6))}</table>": 1,
+        }
+        return self.draw.choices(list(passages), list(passages.values()))[0]()
+
+    def comments(self, box: Callable[[str, str], str]) -> str:
+        tag = self.draw.choice(["div", "li", "article" if self.style == "semantic" else "div"])
+        author = self.draw.choice(["<div><a>{}</a></div>", "<b>{}</b>", "<h4>{}</h4>"])
+
         def comment() -> str:
-            parts = f"<div><a>{self.filler(1, 2)}</a></div><p>{self.filler(3, 150)}</p>"
-            return self.box("comments", parts) if self.maybe(0.5) else f"<div>{parts}</div>"
+            return f"<{tag}>{author.format(self.filler(1, 4))}<p>{self.filler(3, 120)}</p></{tag}>"
 
-        return self.box("comments", f"<h3>{self.filler(1, 3)}</h3>" * self.maybe(0.7) + self.several(1, 6, comment))
+        return box("comments", f"<h3>{self.filler(1, 3)}</h3>" * self.maybe(0.7) + self.several(1, 6, comment))
 
     def story(self) -> str:
-        headline = self.block("h1", 1, 14) if self.maybe(0.85) else ""
-        if headline and self.style != "bare" and self.maybe(0.2):
-            headline = f"<header>{headline}<p>{self.filler(2, 8)}</p></header>"
-        body = self.block("p", 25 if self.style == "bare" else 2, 300)
+        headline = self.block("h1", 1, 14) if self.has_headline else ""
+        if headline and not self.is_bare and self.maybe(0.25):
+            headline = self.box("frame", headline + f"<p>{self.filler(2, 8)}</p>" * self.maybe(0.7), "header")
+            before = ""
+        else:
+            before, headline = (headline, "") if not self.is_bare and self.maybe(0.1) else ("", headline)
+        body = self.block("p", 40 if self.is_bare else 1, 300)
         body += self.several(0, self.draw.choice([1, 6, 14]), self.passage)
-        body = self.box("content", body) if self.maybe(0.3) else body
-        comments = self.comments() if self.maybe(0.4) else ""
-        if self.style != "bare" and self.maybe(0.3):
-            return self.box("content", headline + body + comments, "article")
-        return self.box("content", headline + body, self.draw.choice(["article", "article", "main"])) + comments
+        body = headline + (self.box("content", body) if self.maybe(0.3) else body)
+        if not self.is_bare and self.maybe(0.15):
+            body += self.comments(self.box)
+        story = self.box("content", body, self.draw.choice(["article", "article", "main"]))
+        return before + story + (self.comments(self.margin) if self.maybe(0.35) else "")
 
     def html(self) -> str:
-        menu = self.box("menu", self.links(2), "nav")
-        title = self.draw.choice(["<h1><a>{}</a></h1>", "<div>{}</div>", "<a>{}</a>"]).format(self.filler(1, 5))
+        menu = self.margin("menu", self.links(2), "nav")
+        title = self.one_of("<h1><a>{}</a></h1>", "<div>{}</div>", "<a>{}</a>", around=self.filler(1, 5))
+        if not self.is_bare and self.maybe(0.3):
+            title = f"<h1>{self.filler(1, 5)}</h1>"
         top = [menu if self.maybe(0.5) else self.box("frame", title + menu, "header")] * self.maybe(0.9)
-        top.append(self.several(0, 2, self.interruption))
-        blurb = f"<p>{self.filler(5, 25 if self.style == 'bare' else 120)}</p>" * self.maybe(0.5)
-        middle = [self.story() if self.maybe(0.95) else ""]
-        middle += [self.box("sidebar", blurb + self.links(8), "aside")] * self.maybe(0.5)
+        top += [self.margin(cue, self.blurb()) for cue in ("notice", "advert") if self.has_story and self.maybe(0.4)]
+        middle = [self.story() if self.has_story else "", self.several(0, 1, self.interruption)]
+        if self.maybe(0.5):
+            middle.append(self.margin("sidebar", self.blurb() * self.maybe(0.6) + self.links(8), "aside"))
         for parts in (top, middle):
             self.draw.shuffle(parts)
-        footer = self.draw.choice(["{}", "<p>{}</p>"]).format(self.filler(3, 40)) + self.links(3) * self.maybe(0.5)
 
-        wrappers = ["{}", "{}", "<div>{}</div>", "<div><div>{}</div></div>"]
+        plain = ["{}", "{}", "<div>{}</div>", "<div><div>{}</div></div>"]
         marked = {"semantic": ["<main>{}</main>"], "named": ['<div id="main">{}</div>'], "bare": []}[self.style]
-        page = "".join(top) + self.draw.choice(wrappers + marked).format("".join(middle))
-        page += self.box("frame", footer, "footer") * self.maybe(0.9)
-        return self.draw.choice(wrappers).format(page)
+        page = "".join(top) + self.one_of(*plain, *marked, "<table><tr><td>{}</table>", around="".join(middle))
+        page += self.margin("frame", self.blurb() + self.links(3) * self.maybe(0.5), "footer") * self.maybe(0.9)
+        if self.has_story and self.has_headline and not self.is_bare and self.maybe(0.15):
+            return self.one_of("<form>{}</form>", '<div class="with-sidebar no-ads">{}</div>', around=page)
+        return self.one_of(*plain, around=page)
 
 
 def layout_examples(count: int, seed: int = 0) -> Iterator[tuple[str, str]]:
