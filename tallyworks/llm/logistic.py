@@ -6,6 +6,7 @@ A model is a vector of weights whose last element is the intercept.
 import numpy as np
 
 _ROWS_AT_ONCE = 8192
+_STEP_LENGTHS = np.append(0.5 ** np.arange(12), 0)
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -18,9 +19,13 @@ def logits_of(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return features @ weights[:-1] + weights[-1]
 
 
-def log_loss(logits: np.ndarray, labels: np.ndarray) -> float:
-    """The summed negative log likelihood."""
-    return float((np.logaddexp(0, logits) - labels * logits).sum())
+def losses(features: np.ndarray, labels: np.ndarray, models: np.ndarray) -> np.ndarray:
+    """The summed negative log likelihood of each column of ``models``."""
+    total = np.zeros(models.shape[1])
+    for start in range(0, len(features), _ROWS_AT_ONCE):
+        logits = logits_of(features[start : start + _ROWS_AT_ONCE], models)
+        total += np.logaddexp(0, logits).sum(axis=0) - labels[start : start + _ROWS_AT_ONCE] @ logits
+    return total
 
 
 def derivatives(features: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -34,22 +39,25 @@ def derivatives(features: np.ndarray, labels: np.ndarray, weights: np.ndarray) -
     return sums
 
 
-def newton_step(weights: np.ndarray, sums: np.ndarray, prior: np.ndarray | float, ridge: float) -> np.ndarray:
-    """Better weights, from the :func:`derivatives` at these ones and a pull of ``ridge`` towards ``prior``."""
-    return weights - np.linalg.solve(sums[:-1] + ridge * np.eye(len(weights)), sums[-1] + ridge * (weights - prior))
+def newton_trials(weights: np.ndarray, sums: np.ndarray, prior: np.ndarray | float, ridge: float) -> np.ndarray:
+    """Models along the Newton step, as columns, from the :func:`derivatives` and a ``ridge`` pull towards ``prior``.
+
+    The full step overshoots badly where a model is sure and wrong, so ever shorter ones are tried, down to none.
+    """
+    step = np.linalg.solve(sums[:-1] + ridge * np.eye(len(weights)), sums[-1] + ridge * (weights - prior))
+    return weights[:, None] - np.outer(step, _STEP_LENGTHS)
+
+
+def best_trial(trials: np.ndarray, their_losses: np.ndarray, prior: np.ndarray | float, ridge: float) -> np.ndarray:
+    """The trial with the least penalised loss."""
+    return trials[:, np.argmin(their_losses + ridge / 2 * ((trials.T - prior) ** 2).sum(axis=1))]
 
 
 def fit(features: np.ndarray, labels: np.ndarray, prior: np.ndarray, ridge: float) -> np.ndarray:
     """The best weights for rows in memory; without rows, ``prior``."""
-
-    def cost(weights: np.ndarray) -> float:
-        return log_loss(logits_of(features, weights), labels) + ridge / 2 * ((weights - prior) ** 2).sum()
-
-    weights, least = prior, cost(prior)
-    while True:
-        proposed = newton_step(weights, derivatives(features, labels, weights), prior, ridge)
-        while (reached := cost(proposed)) > least + 1e-6:
-            proposed = (proposed + weights) / 2
-        if reached > least - 1e-3:
-            return proposed
-        weights, least = proposed, reached
+    weights, moved = prior, np.inf
+    while moved > 1e-3:
+        trials = newton_trials(weights, derivatives(features, labels, weights), prior, ridge)
+        better = best_trial(trials, losses(features, labels, trials), prior, ridge)
+        weights, moved = better, np.abs(better - weights).max()
+    return weights

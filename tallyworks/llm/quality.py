@@ -7,7 +7,7 @@ each view is calibrated on held-out labels, and the calibrated views are combine
 """
 
 import logging
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +28,8 @@ VIEWS = ("content", "metadata")
 _RIDGE = 1.0
 # How strongly calibration is drawn towards changing nothing, which matters when few labels are held out.
 _CALIBRATION_RIDGE = 4.0
+# A view forgets a lesson that leaves its held-out loss per document this much above where it began.
+_TOLERATED_LOSS = 0.002
 _PARTIAL_SUMS = 16
 
 
@@ -41,7 +43,7 @@ class CoTraining:
     """The bound on the sample of labelled documents. A quarter of it is held out for calibration."""
     rounds: int = 3
     steps: int = 2
-    """Newton steps per round. Each is one pass over the features of the unlabelled documents."""
+    """Newton steps per round. Each takes two passes over the features of the unlabelled documents."""
     confidence: float = 0.9
     """A view labels a document for the other if it gives one class this calibrated probability."""
     pseudo_weight: float = 1.0
@@ -60,16 +62,18 @@ class CoTraining:
 
 @dataclass(frozen=True)
 class View:
-    """One view's model, and the slope and intercept that calibrate it."""
+    """One view's model, the slope and intercept that calibrate it, and its mean loss on the held-out labels."""
 
     weights: np.ndarray
     calibration: np.ndarray
+    held_out_loss: float
 
     @classmethod
     def calibrated(cls, weights: np.ndarray, features: np.ndarray, labels: np.ndarray) -> "View":
         """Platt scaling on held-out rows."""
         raw = logistic.logits_of(features, weights)[:, None]
-        return cls(weights, logistic.fit(raw, labels, np.array([1.0, 0.0]), _CALIBRATION_RIDGE))
+        calibration = logistic.fit(raw, labels, np.array([1.0, 0.0]), _CALIBRATION_RIDGE)
+        return cls(weights, calibration, logistic.losses(raw, labels, calibration[:, None])[0] / max(1, len(labels)))
 
     def logits(self, features: np.ndarray) -> np.ndarray:
         """The calibrated log odds of good quality."""
@@ -95,8 +99,6 @@ class QualityModel:
     training: CoTraining
     views: Sequence[View] = ()
     combination: np.ndarray | None = None
-    taught: Sequence[dict[str, int]] = ()
-    """For each round, how many pseudo-labels each view was given."""
 
     def score(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """Add ``score``, the probability of good quality, and the views' ``content_score`` and ``metadata_score``.
@@ -107,7 +109,7 @@ class QualityModel:
         """
         names = ["score", *[f"{view}_score" for view in VIEWS]]
 
-        def judge(block: pa.RecordBatch) -> np.ndarray:
+        def block_logits(block: pa.RecordBatch) -> np.ndarray:
             if not self.views:
                 return np.zeros((len(block), len(names)))
             opinions = _opinions(self.views, _features(block))
@@ -115,7 +117,7 @@ class QualityModel:
 
         def scores(inputs: pa.Array) -> pa.Array:
             blocks = arrays.text_blocks([pa.RecordBatch.from_struct_array(inputs)])
-            logits = np.vstack([judge(block) for block in blocks])
+            logits = np.vstack([block_logits(block) for block in blocks])
             return pa.StructArray.from_arrays(list(logistic.sigmoid(logits).T), names)
 
         scorer = F.arrow_udf(scores, ", ".join(f"{name} double" for name in names))
@@ -147,52 +149,71 @@ def _from_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
     return (np.frombuffer(row.as_buffer()) for batch in batches for row in batch["sums"])
 
 
-def _lessons(
-    pool: DataFrame, teachers: Sequence[View], weights: Sequence[np.ndarray], confidence: float
-) -> list[tuple[int, np.ndarray]]:
-    """For each view, how many rows the other labels confidently, and the derivatives of its loss on those."""
+def _sum_over(df: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:
+    """The sum of a vector over all batches of a table, added up per task, then in a few tasks, then here."""
+    partial = df.mapInArrow(lambda batches: _as_row(map(measure, batches)), "sums binary")
+    partial = partial.repartition(_PARTIAL_SUMS).mapInArrow(lambda batches: _as_row(_from_rows(batches)), "sums binary")
+    return sum(_from_rows(partial.toArrow().to_batches()), np.zeros(size))
 
-    def study(batch: pa.RecordBatch) -> np.ndarray:
-        features, parts = _stored_features(batch), []
-        chances = logistic.sigmoid(_opinions(teachers, features))
-        for seen, own, others in zip(features, weights, chances.T[::-1]):
-            sure = np.maximum(others, 1 - others) >= confidence
-            parts += [[sure.sum()], logistic.derivatives(seen[sure], others[sure].round(), own).ravel()]
-        return np.concatenate(parts)
 
-    partial = pool.mapInArrow(lambda batches: _as_row(map(study, batches)), "sums binary")
-    partial = partial.repartition(_PARTIAL_SUMS).mapInArrow(lambda batches: _as_row(_from_rows(batches)), "sums binary")
-    sizes = [1 + len(own) * (len(own) + 1) for own in weights]
-    total = sum(_from_rows(partial.toArrow().to_batches()), np.zeros(sum(sizes)))
-    return [(int(part[0]), part[1:].reshape(-1, len(own))) for part, own in zip(np.split(total, sizes[:1]), weights)]
+@dataclass(frozen=True)
+class _Examples:
+    """Labelled rows in memory, with the features of each view."""
+
+    features: Sequence[np.ndarray]
+    labels: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> "_Examples":
+        return _Examples([seen[chosen] for seen in self.features], self.labels[chosen])
+
+
+def _teach(teachers: Sequence[View], known: _Examples, pool: DataFrame, training: CoTraining) -> list[np.ndarray]:
+    """Refit each view on the true labels, and on those that the other view confidently gives to the ``pool``."""
+
+    def total(measure: Callable[..., np.ndarray], models: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
+        """For each view, ``measure(features, labels, model)`` summed over both kinds of labels, in one pass."""
+
+        def study(batch: pa.RecordBatch) -> np.ndarray:
+            features, parts = _stored_features(batch), []
+            chances = logistic.sigmoid(_opinions(teachers, features))
+            for seen, model, others in zip(features, models, chances.T[::-1]):
+                sure = np.maximum(others, 1 - others) >= training.confidence
+                parts += [[sure.sum()], measure(seen[sure], others[sure].round(), model).ravel()]
+            return np.concatenate(parts)
+
+        on_known = [measure(seen, known.labels, model) for seen, model in zip(known.features, models)]
+        sizes = [1 + sums.size for sums in on_known]
+        for sums, on_pool in zip(on_known, np.split(_sum_over(pool, study, sum(sizes)), sizes[:1])):
+            share = min(1, training.pseudo_weight * len(known.labels) / max(on_pool[0], 1))
+            yield sums + share * on_pool[1:].reshape(sums.shape)
+
+    weights = [teacher.weights for teacher in teachers]
+    for _ in range(training.steps):
+        slopes = total(logistic.derivatives, weights)
+        trials = [logistic.newton_trials(own, sums, 0, _RIDGE) for own, sums in zip(weights, slopes)]
+        weights = [logistic.best_trial(*tried, 0, _RIDGE) for tried in zip(trials, total(logistic.losses, trials))]
+    return weights
 
 
 def _co_train(labelled: pa.Table, pool: DataFrame, training: CoTraining) -> QualityModel:
     labels, held_out = labelled["label"].to_numpy(), np.arange(len(labelled)) % 4 == 3
-    known, known_labels = [seen[~held_out] for seen in _stored_features(labelled)], labels[~held_out]
-    unseen, unseen_labels = [seen[held_out] for seen in _stored_features(labelled)], labels[held_out]
-
-    def calibrated(weights: Sequence[np.ndarray]) -> list[View]:
-        return [View.calibrated(own, seen, unseen_labels) for own, seen in zip(weights, unseen)]
+    known, unseen = map(_Examples(_stored_features(labelled), labels).take, (~held_out, held_out))
 
-    weights = [logistic.fit(seen, known_labels, np.zeros(seen.shape[1] + 1), _RIDGE) for seen in known]
-    views, taught = calibrated(weights), []
+    seeds = [logistic.fit(seen, known.labels, np.zeros(seen.shape[1] + 1), _RIDGE) for seen in known.features]
+    views = [View.calibrated(seed, seen, unseen.labels) for seed, seen in zip(seeds, unseen.features)]
+    tolerated = [view.held_out_loss + _TOLERATED_LOSS for view in views]
     for _ in range(training.rounds):
-        for _ in range(training.steps):
-            lessons = _lessons(pool, views, weights, training.confidence)
-            for view, (count, sums) in enumerate(lessons):
-                share = min(1, training.pseudo_weight * len(known_labels) / max(count, 1))
-                sums = share * sums + logistic.derivatives(known[view], known_labels, weights[view])
-                weights[view] = logistic.newton_step(weights[view], sums, 0, _RIDGE)
-        views = calibrated(weights)
-        taught.append({view: count for view, (count, _) in zip(VIEWS, lessons)})
-        log.info("Pseudo-labels given to each view: %s", taught[-1])
+        for number, weights in enumerate(_teach(tuple(views), known, pool, training)):
+            pupil = View.calibrated(weights, unseen.features[number], unseen.labels)
+            log.info("The %s view has a held-out loss of %.4f after its lesson", VIEWS[number], pupil.held_out_loss)
+            if pupil.held_out_loss <= tolerated[number]:
+                views[number] = pupil
 
     # Independent views would add their evidence to the prior odds. Held-out labels correct that guess.
     prior_odds = np.log((labels.sum() + 1) / ((1 - labels).sum() + 1))
     independent = np.array([1.0, 1.0, -prior_odds])
-    combination = logistic.fit(_opinions(views, unseen), unseen_labels, independent, _CALIBRATION_RIDGE)
-    return QualityModel(training, views, combination, taught)
+    combination = logistic.fit(_opinions(views, unseen.features), unseen.labels, independent, _CALIBRATION_RIDGE)
+    return QualityModel(training, views, combination)
 
 
 def fit_quality_model(

@@ -38,6 +38,17 @@ def test_each_view_learns_from_the_other_what_no_label_shows(spark):
     assert min(mistakes(rounds=0)) > 0.45 and max(mistakes(rounds=3)) < 0.3
 
 
+def test_confidently_wrong_pseudo_labels_do_not_ruin_a_view(spark):
+    # Among labelled pages the source gives the quality away. Among the others it misleads on every tenth.
+    def page(n: int) -> tuple:
+        misleads = n >= 3000 and n % 20 < 2
+        return n, prose(n, 60, 12).replace("w", ["spam", "fine"][n % 2]), "en", "ab"[n % 2 ^ misleads], 300
+
+    docs = table(spark, SCHEMAS["documents"], map(page, range(9000)))
+    scored = fit_quality_model(docs, labels(spark, [(n, n % 2) for n in range(3000)])).score(docs)
+    assert all((score >= 0.5) == doc_id % 2 for doc_id, score in rows(scored, "doc_id", "content_score"))
+
+
 def test_odd_rows(spark):
     good = [(n, prose(n, 80), "en", "a", 400) for n in range(40)]
     bad = [(n, "BUY!!! " * n, "en", "a", 400) for n in range(40, 60)]
