@@ -18,10 +18,11 @@ class NodeFacts:
 
         kind, warned = self.is_kind, forest.cues >> 1 > 0
         self.landmark = kind["article"] | kind["main"] | (self.has_cue["content"] & ~warned)
+        prose_share = self.share_of_page(self.prose)
         # A wrapper of the whole story may well be a form, or be called "has-sidebar".
-        holds_story = (self.below(self.landmark) > 0) | (self.share_of_page(self.prose) > 0.3)
+        holds_story = (self.below(self.landmark) > 0) | (prose_share > 0.3)
         wrapper = (self.below(kind["main"]) > 0) | ((self.below(kind["headline"]) > 0) & holds_story)
-        wrapper |= (self.below(kind["article"]) > 0) & (self.share_of_page(self.prose) > 0.9) & ~self.has_cue["comments"]
+        wrapper |= (self.below(kind["article"]) > 0) & (prose_share > 0.9) & ~self.has_cue["comments"]
         self.suspect = kind["margin"] | kind["header"] | kind["control"] | ((warned | kind["form"]) & ~wrapper)
         self.clear = self.above(self.suspect) == 0
 

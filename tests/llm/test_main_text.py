@@ -31,7 +31,7 @@ PAGES = [
     f'<main><div class="entry-header">{STORY.replace("</h1>", "</h1><p>By Jo</div><div class=entry-content>")}</main>',
     f"<article>{STORY.replace('<h2>', '<section><h2>')}</article><div><h3>Replies</h3><article><b>Al</b><p>{CHATTER}",
     f"<div>We use cookies on this site. <a>More</a></div><div><div>{STORY}</div><div><b>Al</b><p>{CHATTER}</div></div>",
-    f'<div id="a"><div id="b">{MENU}</div><div role="main">{STORY}</div><div id="c"><h4>About</h4>{CHATTER}</div></div>',
+    f'<div id="a"><div id="b">{MENU}</div><div role="main">{STORY}</div><div id="c"><h4>About</h4>{CHATTER}',
 ]
 
 
