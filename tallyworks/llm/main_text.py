@@ -16,7 +16,7 @@ from tallyworks.llm.arrays import column_blocks
 from tallyworks.llm.boosting import BoostedTrees, fit_trees
 from tallyworks.llm.dom import parse_pages
 from tallyworks.llm.dom_features import NodeFacts, node_features
-from tallyworks.llm.frames import unwrap, valid_text, wrap
+from tallyworks.llm.frames import bounded_sample, unwrap, valid_text, wrap
 from tallyworks.llm.page_layouts import layout_examples
 
 LAYOUT_EXAMPLES = 600
@@ -69,7 +69,7 @@ def _self_labelled_examples(pages: Sequence[str]) -> tuple[np.ndarray, np.ndarra
 
 def _sample(pages: DataFrame, count: int) -> list[tuple[str, ...]]:
     usable = pages.where(F.octet_length("html") <= LARGEST_TRAINING_PAGE)
-    return [tuple(row) for row in usable.orderBy(F.xxhash64(*pages.columns)).take(count)]
+    return [tuple(row) for row in bounded_sample(usable, count, *pages.columns).collect()]
 
 
 def fit_extractor(
