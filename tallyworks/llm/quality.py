@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm import arrays, logistic
-from tallyworks.llm.frames import unwrap, wrap
+from tallyworks.llm.frames import bounded_sample, unwrap, wrap
 from tallyworks.llm.quality_features import content_view, metadata_view
 from tallyworks.operators.joins import spread_join
 from tallyworks.scratch import stage, workspace
@@ -235,8 +235,7 @@ def fit_quality_model(
     marks = labels.groupBy(doc_id).agg(F.avg((F.col(label_col).cast("int") > 0).cast("int")).alias("label"))
     with workspace(docs.sparkSession):
         rows = stage(spread_join(features, marks, ["doc_id"], "left"))
-        sample = rows.where("label IS NOT NULL").orderBy(F.xxhash64("doc_id"), *VIEWS).limit(training.most_labelled)
-        labelled = sample.toArrow()
+        labelled = bounded_sample(rows.where("label IS NOT NULL"), training.most_labelled, "doc_id").toArrow()
         if not len(labelled):
             return QualityModel(training)
         return _co_train(labelled, rows.where("label IS NULL").select(*VIEWS), training)
