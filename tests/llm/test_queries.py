@@ -7,11 +7,12 @@ import zlib
 from collections import Counter
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet
 import pytest
 
 from tallyworks.llm import queries
-from tests.llm.test_suffix_dedup import brute_force
+from tests.llm import test_embedding_dedup, test_suffix_dedup
 from tests.support import assert_matches_sql, bag, losing_shuffle_output, rows, sql_file
 
 
@@ -31,7 +32,7 @@ def test_repeated_passages_match_brute_force(spark, tiny):
     size = {doc_id: len(text.encode()) for doc_id, text in docs}
     assert bag(queries.repeated_passages(spark, tiny)) == Counter(
         (doc_id, size[doc_id], size[doc_id] - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, spans, kept in brute_force(docs, 200)
+        for doc_id, spans, kept in test_suffix_dedup.brute_force(docs, 200)
     )
 
 
@@ -70,6 +71,19 @@ def test_licences_are_those_that_the_sample_names(spark, sample):
     assert dict(rows(queries.document_licenses(spark, sample), "doc_id", "licenses")) == expected
 
 
+def test_every_document_gets_a_quality_verdict_that_follows_its_label(spark, tiny):
+    kept = dict(rows(queries.quality_scores(spark, tiny), "doc_id", "kept"))
+    labels = stored(tiny, "labels", "doc_id", "quality")
+    assert sorted(kept) == sorted(doc_id for (doc_id,) in stored(tiny, "documents", "doc_id"))
+    assert sum(kept[doc_id] == quality for doc_id, quality in labels) >= 0.95 * len(labels)
+
+
+def test_embedding_links_match_brute_force(spark, tiny):
+    ids, vectors = zip(*stored(tiny, "embeddings", "vec_id", "embedding"))
+    links, _ = test_embedding_dedup.brute_force(np.array(vectors))
+    assert dict(rows(queries.similar_embeddings(spark, tiny), "vec_id", "n_links")) == dict(zip(ids, links))
+
+
 def test_toxicity_on_held_out_documents(spark, sample):
     toxic, result = dict(stored(sample, "labels", "doc_id", "toxic")), queries.toxicity_scores(spark, sample).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in result)
