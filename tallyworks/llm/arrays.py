@@ -1,5 +1,7 @@
 """Moving between Arrow batches and flat NumPy arrays inside a task."""
 
+import ctypes
+import platform
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -50,8 +52,16 @@ def slices(costs: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system. A worker serves many tasks, and would hold on to the peak of each."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def _block_slices(texts: pa.Array, limit: int) -> Iterator[slice]:
-    return slices(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
+    yield from slices(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
+    _release_memory()
 
 
 def column_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[pa.Array]:

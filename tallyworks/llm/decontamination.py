@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.frames import merge_spans, unwrap, wrap
+from tallyworks.llm.frames import merge_spans, text_workspace, unwrap, wrap
 from tallyworks.llm.phrase_index import build_index, find_phrases, indexed_documents
 from tallyworks.llm.words import words_of
 from tallyworks.operators.joins import spread_join
-from tallyworks.scratch import stage, workspace
+from tallyworks.scratch import stage
 
 _DOCUMENT = ["segment", "ordinal"]
 
@@ -55,7 +55,7 @@ def find_contamination(
     own, also a repeated one or one without an id. Repeated items count once; an item without an id hits words but
     is not listed. An empty benchmark hits nothing, no documents give no rows, and other columns are ignored.
     """
-    with workspace(docs.sparkSession) as keep:
+    with text_workspace(docs.sparkSession) as keep:
         return keep(contamination_in_index(stage(build_index(docs, id_col, text_col)), benchmark, **rule))
 
 

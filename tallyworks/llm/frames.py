@@ -1,11 +1,23 @@
 """DataFrame steps that several corpus operators share."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyworks.llm.arrays import BLOCK_BYTES
 from tallyworks.operators.joins import hot_values, spread_join
+from tallyworks.scratch import workspace
+from tallyworks.session import session_settings
+
+
+@contextmanager
+def text_workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A :func:`tallyworks.scratch.workspace` in which Spark hands its tasks under two blocks of text at a time."""
+    batch_limit = {"spark.sql.execution.arrow.maxBytesPerBatch": str(int(1.9 * BLOCK_BYTES))}
+    with workspace(spark) as keep, session_settings(spark, batch_limit):
+        yield keep
 
 
 def valid_text(text: Column | str) -> Column:

@@ -20,12 +20,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.llm import arrays
-from tallyworks.llm.frames import digest, tile_pairs, unwrap, valid_text, wrap
+from tallyworks.llm.frames import digest, text_workspace, tile_pairs, unwrap, valid_text, wrap
 from tallyworks.llm.linking import linked_components
 from tallyworks.llm.shingle_weights import tfidf_vectors
 from tallyworks.operators.components import label_groups
 from tallyworks.operators.joins import hot_values, spread_join
-from tallyworks.scratch import stage, workspace
+from tallyworks.scratch import stage
 
 _TABLE_BITS = 20
 _ENTRIES_AT_ONCE = 1024
@@ -193,7 +193,7 @@ def find_near_duplicates(
     same id the lowest digest is kept, and repeated rows get the same answer. An empty table gives an empty result,
     and other columns are ignored.
     """
-    with workspace(docs.sparkSession) as keep:
+    with text_workspace(docs.sparkSession) as keep:
         distinct = docs.select(F.coalesce(text_col, F.lit("")).alias("text")).distinct()
         texts = distinct.select(digest("text").alias("node"), valid_text("text").alias("text"))
         links = _links(tfidf_vectors(texts, rule.shingle_words, rule.idf_floor, rule.threshold), rule)

@@ -18,11 +18,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.frames import digest
+from tallyworks.llm.frames import digest, text_workspace
 from tallyworks.llm.tokens import Tokenizer
 from tallyworks.operators.joins import spread_join
 from tallyworks.operators.ordering import rank_rows
-from tallyworks.scratch import stage, workspace
+from tallyworks.scratch import stage
 
 _PIECE = ["doc_id", "text_digest", "source", "cluster", "token_start", "n_tokens"]
 
@@ -102,7 +102,7 @@ def pack_documents(
     pieces = pieces.withColumn("n_tokens", F.least(F.col("length") - F.col("token_start"), F.lit(capacity)))
     schema = f"{pieces.select(*_PIECE).schema.toNullable().toDDL()}, bin_id long, bin_offset long"
 
-    with workspace(docs.sparkSession) as keep:
+    with text_workspace(docs.sparkSession) as keep:
         pieces = stage(pieces.select(*_PIECE, F.monotonically_increasing_id().alias("arrival")))
         pools = max(1, math.ceil(pieces.count() / pool_size))
         pooled = rank_rows(pieces, [F.xxhash64(*_PIECE), "arrival"]).withColumn("pool", F.col("rank") % pools)

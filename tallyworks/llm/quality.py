@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm import arrays, logistic
-from tallyworks.llm.frames import bounded_sample, unwrap, wrap
+from tallyworks.llm.frames import bounded_sample, text_workspace, unwrap, wrap
 from tallyworks.llm.quality_features import content_view, metadata_view
 from tallyworks.operators.joins import spread_join
-from tallyworks.scratch import stage, workspace
+from tallyworks.scratch import stage
 
 log = logging.getLogger(__name__)
 
@@ -233,7 +233,7 @@ def fit_quality_model(
     inputs = docs.select(doc_id, *[column.alias(name) for name, column in training.inputs(text_col).items()])
     features = inputs.mapInArrow(_featurise, "doc_id long, content binary, metadata binary")
     marks = labels.groupBy(doc_id).agg(F.avg((F.col(label_col).cast("int") > 0).cast("int")).alias("label"))
-    with workspace(docs.sparkSession):
+    with text_workspace(docs.sparkSession):
         rows = stage(spread_join(features, marks, ["doc_id"], "left"))
         labelled = bounded_sample(rows.where("label IS NOT NULL"), training.most_labelled, "doc_id").toArrow()
         if not len(labelled):

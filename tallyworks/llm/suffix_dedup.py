@@ -20,11 +20,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.arrays import arrow_schema, flat_bytes, ranges, run_offsets, scramble, text_blocks
-from tallyworks.llm.frames import merge_spans, unwrap, wrap
-from tallyworks.llm.suffix_sort import Shape, as_words, covered_spans, cut_suffixes, find_repeats, single_windows
+from tallyworks.llm.frames import merge_spans, text_workspace, unwrap, wrap
+from tallyworks.llm.suffix_sort import (
+    LARGEST_LOT,
+    Shape,
+    as_words,
+    covered_spans,
+    cut_suffixes,
+    find_repeats,
+    single_windows,
+)
 from tallyworks.operators.joins import spread_join
 from tallyworks.operators.ordering import rank_rows
-from tallyworks.scratch import stage, workspace
+from tallyworks.scratch import stage
 
 LEAD_BYTES = 32
 LONGEST_WINDOW = 16_000
@@ -36,7 +44,6 @@ _DOCUMENT = ["key", "mark"]
 _PARCELS = "bucket long, parcel binary"
 # A row is either a span or a parcel of windows that are still to be compared across a boundary.
 _FINDINGS = "key long, mark int, start long, stop long, parcel binary, windows long"
-_SUFFIXES_PER_SHIPMENT = 1 << 16
 
 
 def _identity(id_col: str, text_col: str) -> dict[str, Column]:
@@ -86,16 +93,18 @@ def _unpack(parcels: Iterable[pa.BinaryScalar], shape: Shape) -> Iterator[np.nda
 
 
 def _shipments(lots: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-    """Gather small lots of suffixes, so that each bucket's share of them compresses well."""
-    waiting, count = [], 0
+    """Gather small lots of suffixes, so that each bucket's share compresses well. Each overwrites the one before."""
+    hold, count = None, 0
     for lot in lots:
-        waiting.append(lot)
+        if hold is None:
+            hold = np.empty(LARGEST_LOT, lot.dtype)
+        if count + len(lot) > len(hold):
+            yield hold[:count]
+            count = 0
+        hold[count : count + len(lot)] = lot
         count += len(lot)
-        if count >= _SUFFIXES_PER_SHIPMENT:
-            yield np.concatenate(waiting)
-            waiting, count = [], 0
     if count:
-        yield np.concatenate(waiting)
+        yield hold[:count]
 
 
 def _at_most_twice(suffixes: np.ndarray) -> np.ndarray:
@@ -171,7 +180,7 @@ def _across_boundaries(rims: DataFrame, window: int, bucket_size: int) -> DataFr
 def _repeated_spans(texts: DataFrame, shape: Shape, bucket_size: int) -> DataFrame:
     """The list of ``spans`` of each document that has any."""
     spark = texts.sparkSession
-    with workspace(spark) as keep:
+    with text_workspace(spark) as keep:
         splitters = spark.sparkContext.broadcast(_choose_splitters(texts, shape, bucket_size))
         within = stage(_within_buckets(texts, shape, splitters))
         splitters.unpersist()

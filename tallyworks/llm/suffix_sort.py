@@ -14,8 +14,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from tallyworks.llm.arrays import ranges, run_offsets
 
-# Anchors are found for so many bytes at a time that a place among them fits 16 bits.
-_STRETCH = 1 << 16
+# Texts are cut so many bytes at a time, which makes at most as many suffixes. A place among them fits 16 bits.
+LARGEST_LOT = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -65,8 +65,8 @@ def cut_suffixes(
     """Suffix records that together hold each window of some texts, laid end to end, exactly once."""
     columns = np.arange(shape.reach + shape.window, dtype=np.int16)
     around = sliding_window_view(np.pad(data, (shape.reach, shape.window)), len(columns))
-    for base in range(0, len(data) - shape.window + 1, _STRETCH - shape.window + 1):
-        anchors = _anchors(data[base : base + _STRETCH], shape)
+    for base in range(0, len(data) - shape.window + 1, LARGEST_LOT - shape.window + 1):
+        anchors = _anchors(data[base : base + LARGEST_LOT], shape)
         runs = run_offsets(anchors)
         anchor = anchors[runs[:-1]].astype(np.int64) + base
         text = np.searchsorted(bounds, anchor, "right") - 1
@@ -170,7 +170,7 @@ def covered_spans(suffixes: np.ndarray, chosen: np.ndarray, shape: Shape) -> dic
 def single_windows(suffixes: np.ndarray, chosen: np.ndarray, shape: Shape) -> Iterator[np.ndarray]:
     """Each ``chosen`` window as a suffix of its own, whose lead is the whole window."""
     windows = sliding_window_view(suffixes["bytes"], shape.window, axis=1)
-    step = _STRETCH // chosen.shape[1]
+    step = LARGEST_LOT // chosen.shape[1]
     for base in range(0, len(suffixes), step):
         row, column = np.nonzero(chosen[base : base + step])
         row += base
