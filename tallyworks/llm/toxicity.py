@@ -16,11 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm import arrays
-from tallyworks.llm.frames import unwrap, valid_text, wrap
+from tallyworks.llm.frames import bounded_sample, text_workspace, unwrap, valid_text, wrap
 from tallyworks.llm.toxic_lexicon import SEED_WORDS, learn_insults
 from tallyworks.llm.transducers import ABUSE, WORD_CLASSES, Grammar, abuse_grammar
 from tallyworks.llm.words import fold, split_words
-from tallyworks.scratch import stage, workspace
+from tallyworks.scratch import stage
 
 # The grammar's weights count as so many observed clauses of each pattern.
 _PRIOR_CLAUSES = 2.0
@@ -130,8 +130,8 @@ def fit_toxicity_model(
     """
     doc_id, model = F.col(id_col).cast("long").alias("doc_id"), ToxicityModel.untrained()
     marks = labels.groupBy(doc_id).agg(F.max(F.col(label_col).cast("int") > 0).alias("toxic")).dropna()
-    with workspace(docs.sparkSession):
-        sample = F.broadcast(marks.orderBy(F.xxhash64("doc_id")).limit(most_labelled))
+    with text_workspace(docs.sparkSession):
+        sample = F.broadcast(bounded_sample(marks, most_labelled, "doc_id"))
         labelled = stage(docs.select(doc_id, valid_text(text_col).alias("text")).join(sample, "doc_id"))
         model = replace(model, lexicon=learn_insults(labelled, precision, most_words) | model.lexicon)
 
