@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.frames import merge_spans, text_workspace, unwrap, wrap
+from tallyworks.llm.frames import left_join_few, merge_spans, text_workspace, unwrap, wrap
 from tallyworks.llm.phrase_index import build_index, find_phrases, indexed_documents
 from tallyworks.llm.words import words_of
-from tallyworks.operators.joins import spread_join
 from tallyworks.scratch import stage
 
 _DOCUMENT = ["segment", "ordinal"]
@@ -66,5 +65,5 @@ def drop_contaminated(
     found = find_contamination(docs, benchmark, id_col, text_col, **rule).where("contaminated")
     # As a struct the key also joins where the id is null.
     key = F.struct(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("text_hash"))
-    tainted = found.select(F.struct("doc_id", "text_hash").alias("key")).distinct()
-    return unwrap(spread_join(wrap(docs, key=key), tainted, ["key"], "left_anti"))
+    tainted = found.select(F.struct("doc_id", "text_hash").alias("key"), "contaminated").distinct()
+    return unwrap(left_join_few(wrap(docs, key=key), stage(tainted), ["key"]).where("contaminated IS NULL"))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.arrays import arrow_schema, flat_bytes, ranges, run_offsets, scramble, text_blocks
-from tallyworks.llm.frames import merge_spans, text_workspace, unwrap, wrap
+from tallyworks.llm.frames import left_join_few, merge_spans, text_workspace, unwrap, wrap
 from tallyworks.llm.suffix_sort import (
     LARGEST_LOT,
     Shape,
@@ -30,7 +30,6 @@ from tallyworks.llm.suffix_sort import (
     find_repeats,
     single_windows,
 )
-from tallyworks.operators.joins import spread_join
 from tallyworks.operators.ordering import rank_rows
 from tallyworks.scratch import stage
 
@@ -211,7 +210,7 @@ def _with_spans(docs: DataFrame, id_col: str, text_col: str, window: int, bucket
         raise ValueError(f"A window has 1 to {LONGEST_WINDOW} bytes, not {window}")
     rows = wrap(docs, **_identity(id_col, text_col), text=F.coalesce(text_col, F.lit("")).cast("binary"))
     spans = _repeated_spans(rows.drop("row"), Shape(window, min(LEAD_BYTES, (window + 1) // 2)), bucket_size)
-    return spread_join(rows, spans, _DOCUMENT, "left").withColumn("spans", F.coalesce("spans", F.array()))
+    return left_join_few(rows, spans, _DOCUMENT).withColumn("spans", F.coalesce("spans", F.array()))
 
 
 def find_repeated_passages(
