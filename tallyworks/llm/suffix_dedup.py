@@ -202,7 +202,9 @@ def _cut(join: Callable[[list[bytes]], bytes]) -> Column:
         pairs = zip(texts.to_pylist(), spans.to_pylist())
         return pa.array([join(_without(text, listed)) if listed else None for text, listed in pairs], pa.binary())
 
-    return F.coalesce(F.arrow_udf(cut, "binary")(F.when(F.size("spans") > 0, F.col("text")), "spans"), "text")
+    # Unless it is marked like this, a later filter runs the function again, in a second worker.
+    cut_once = F.arrow_udf(cut, "binary").asNondeterministic()
+    return F.coalesce(cut_once(F.when(F.size("spans") > 0, F.col("text")), "spans"), "text")
 
 
 def _with_spans(docs: DataFrame, id_col: str, text_col: str, window: int, bucket_size: int) -> DataFrame:
