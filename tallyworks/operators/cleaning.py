@@ -86,15 +86,16 @@ def fill_blanks(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     )
 
 
+def or_sentinel(value: Column, kind: DataType, not_applicable: Column | None = None) -> Column:
+    """A date or text with a placeholder where it is missing, and another where ``not_applicable`` holds."""
+    missing, masked = (NO_DATE, NO_DATE) if isinstance(kind, DateType) else (NO_DATA, NOT_APPLICABLE)
+    filled = F.coalesce(value, F.lit(missing))
+    return filled if not_applicable is None else F.when(not_applicable, masked).otherwise(filled)
+
+
 def fill_sentinels(df: DataFrame, cols: Sequence[str], not_applicable: Column | None = None) -> DataFrame:
     """Print placeholders for missing dates and text, and mask the rows where ``not_applicable`` holds."""
-    filled = {}
-    for name in cols:
-        is_date = isinstance(df.schema[name].dataType, DateType)
-        filled[name] = F.coalesce(name, F.lit(NO_DATE if is_date else NO_DATA))
-        if not_applicable is not None:
-            filled[name] = F.when(not_applicable, NO_DATE if is_date else NOT_APPLICABLE).otherwise(filled[name])
-    return df.withColumns(filled)
+    return df.withColumns({name: or_sentinel(F.col(name), df.schema[name].dataType, not_applicable) for name in cols})
 
 
 def canonicalize_keys(df: DataFrame, col: str, mapping: Mapping[object, object]) -> DataFrame:

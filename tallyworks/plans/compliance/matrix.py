@@ -8,9 +8,10 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from tallyworks.functions.text import folded, is_one_of
-from tallyworks.operators.cleaning import NO_DATE, NOT_APPLICABLE, fill_sentinels
+from tallyworks.operators.cleaning import NO_DATE, NOT_APPLICABLE, or_sentinel
 from tallyworks.operators.periods import active_since
 from tallyworks.plans.compliance import ladders
 from tallyworks.plans.compliance.attachment import attach_documents
@@ -30,47 +31,53 @@ def recent_enrolments(roster: DataFrame, as_of: date, policy: Policy = STANDARD_
     return active_since(roster.where(is_one_of("program", policy.programs)), "program_end", as_of).distinct()
 
 
-def _judge_review_cycle(df: DataFrame, rule: DocumentRule, as_of: date) -> DataFrame:
-    prefix = f"{rule.kind}_"
-    annual, semi = (F.col(slot)["plan_date"] for slot in rule.slots)
-    return ladders.review_cycle_status(df, annual, semi, is_discharged(), as_of, prefix).withColumns(
-        {
-            f"{prefix}annual_date": annual,
-            f"{prefix}semi_date": semi,
-            # Without a half-year review, the annual one fills both slots.
-            f"{prefix}semi_plan_date": F.when(semi.isNull() | (semi == annual), NO_DATE).otherwise(semi),
-        }
-    )
+def _document(rule: DocumentRule) -> Column:
+    document = F.col(rule.slots[0])
+    # The newest plan was picked per client, so a newer one of another program leaves this one missing.
+    return F.when(document["made_by"] == folded("program"), document) if rule.program_specific else document
 
 
-def _judge(df: DataFrame, rule: DocumentRule, as_of: date, fields: Sequence[str]) -> DataFrame:
-    """Turn one rule's slots into its status and document fields, in columns that start with its kind."""
-    document, status = F.col(rule.slots[0]), f"{rule.kind}_status"
-    if rule.program_specific:
-        # The newest plan was picked per client, so a newer one of another program leaves this one missing.
-        document = F.when(document["made_by"] == folded("program"), document)
+def _review_dates(rule: DocumentRule) -> list[Column]:
+    return [F.col(slot)["plan_date"] for slot in rule.slots]
 
+
+def _with_status(df: DataFrame, rule: DocumentRule, as_of: date) -> DataFrame:
+    status = f"{rule.kind}_status"
     match rule.ladder:
         case Ladder.PRESENCE:
-            df = ladders.presence_status(df, document, status)
+            return ladders.presence_status(df, _document(rule), status)
         case Ladder.EXPIRY:
-            df = ladders.expiry_status(df, document, is_discharged(), as_of, status)
+            return ladders.expiry_status(df, _document(rule), is_discharged(), as_of, status)
         case Ladder.GRADED:
-            df = ladders.graded_status(df, document, rule, is_discharged(), as_of, status)
+            return ladders.graded_status(df, _document(rule), rule, is_discharged(), as_of, status)
         case Ladder.REVIEW_CYCLE:
-            df = _judge_review_cycle(df, rule, as_of)
+            return ladders.review_cycle_status(df, *_review_dates(rule), is_discharged(), as_of, f"{rule.kind}_")
+
+
+def _printed(rule: DocumentRule, fields: Sequence[StructField]) -> list[Column]:
+    """One rule's status and document fields, under names that start with its kind."""
+    shown = {"status": F.col(f"{rule.kind}_status")}
+    if rule.ladder is Ladder.REVIEW_CYCLE:
+        annual, semi = _review_dates(rule)
+        shown |= {name: F.col(f"{rule.kind}_{name}") for name in ("months_to_next", "semi_outstanding")}
+        shown |= {"annual_date": annual, "semi_date": semi}
+        # Without a half-year review, the annual one fills both slots.
+        shown["semi_plan_date"] = F.when(semi.isNull() | (semi == annual), NO_DATE).otherwise(semi)
 
-    shown = {f"{rule.kind}_{name}": document[name] for name in fields if rule.slots_showing(name)}
-    masked = None if rule.program_specific else ladders.is_exempt(rule)
-    return fill_sentinels(df.withColumns(shown), list(shown), masked).drop(*rule.slots)
+    document, masked = _document(rule), None if rule.program_specific else ladders.is_exempt(rule)
+    for field in fields:
+        if rule.slots_showing(field.name):
+            shown[field.name] = or_sentinel(document[field.name], field.dataType, masked)
+    return [value.alias(f"{rule.kind}_{name}") for name, value in shown.items()]
 
 
 def _judge_all(roster: DataFrame, picks: DataFrame, as_of: date, policy: Policy) -> DataFrame:
-    fields = [name for name in DOCUMENT_FIELDS if name in picks.columns]
+    fields = [picks.schema[name] for name in DOCUMENT_FIELDS if name in picks.columns]
     judged = attach_documents(recent_enrolments(roster, as_of, policy), picks, policy)
     for rule in policy.rules:
-        judged = _judge(judged, rule, as_of, fields)
-    return judged
+        judged = _with_status(judged, rule, as_of)
+    # Spark analyses every projection of this wide table as it is made, so all fields are printed in a single one.
+    return judged.select(*roster.columns, *[value for rule in policy.rules for value in _printed(rule, fields)])
 
 
 def compliance_matrix(
