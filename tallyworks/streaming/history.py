@@ -1,0 +1,59 @@
+"""Keeping the rows of all batches of a stream, so that later batches can look them up."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tallyworks.sources.sinks import replace_folder
+from tallyworks.sources.tables import literal_table
+
+
+@dataclass(frozen=True)
+class BatchHistory:
+    """The rows of batches 0, 1, 2 and so on in ``folder``, sorted by the column ``by`` so that filters on it skip most.
+
+    Every ``fan_in`` batches are merged into a *run*, every ``fan_in`` runs into a longer one, and so on. A reader
+    opens fewer than ``fan_in`` folders of each length, and a row is rewritten once per length. Which runs exist
+    follows from the batch number alone, so nothing is listed or committed, and a replayed batch writes the same
+    folders again. Nothing is deleted; the parts of a run are not read once the batch after them has finished.
+    """
+
+    spark: SparkSession
+    folder: str
+    schema: StructType
+    by: str
+    fan_in: int = 64
+
+    def __post_init__(self):
+        if self.fan_in < 2:
+            raise ValueError(f"A run is merged from two parts at least, not {self.fan_in}")
+
+    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store the rows of the next batch, or of the last one again, and return them read back."""
+        length = self.fan_in
+        while batch_id and batch_id % length == 0:
+            first, part = batch_id - length, length // self.fan_in
+            parts = self._read([self._path(start, part) for start in range(first, batch_id, part)])
+            # The other columns let the rows of a hot value span several ranges.
+            ranges = parts.repartitionByRange(self.by, *parts.drop(self.by).columns)
+            replace_folder(ranges.sortWithinPartitions(self.by), self._path(first, length))
+            length *= self.fan_in
+        return replace_folder(rows.select(*self.schema.names).sortWithinPartitions(self.by), self._path(batch_id, 1))
+
+    def before(self, batch_id: int) -> DataFrame:
+        """The rows of all batches before one that has been added."""
+        paths, length = [], 1
+        while batch_id:
+            if batch_id % (length * self.fan_in) == 0:
+                length *= self.fan_in
+            else:
+                batch_id -= length
+                paths.append(self._path(batch_id, length))
+        return self._read(paths) if paths else literal_table(self.spark, [], self.schema)
+
+    def _path(self, first: int, length: int) -> str:
+        return f"{self.folder}/batch={first}" if length == 1 else f"{self.folder}-runs/{first}-{first + length - 1}"
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*paths)

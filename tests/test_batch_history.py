@@ -1,0 +1,51 @@
+from pathlib import Path
+
+import pytest
+
+from tallyworks.sources.sinks import replace_folder
+from tallyworks.streaming.history import BatchHistory
+from tests.support import Stopped, executed_plan, rows, table
+
+SCHEMA = "key int, batch_no int"
+
+
+def records(batch_id):
+    """Batches of none to three rows, with a repeated row and a null key."""
+    return [(7, batch_id), (7, batch_id), (None, batch_id)][: (batch_id + 1) % 4]
+
+
+@pytest.fixture
+def history(spark, tmp_path):
+    return BatchHistory(spark, f"{tmp_path}/rows", table(spark, SCHEMA, []).schema, "key", fan_in=2)
+
+
+def add(history, batch_id):
+    return history.add(table(history.spark, SCHEMA, records(batch_id)), batch_id)
+
+
+def assert_complete(history, batch_id):
+    expected = [record for earlier in range(batch_id) for record in records(earlier)]
+    assert sorted(rows(history.before(batch_id)), key=repr) == sorted(expected, key=repr)
+
+
+def test_earlier_batches_are_read_whole_from_few_folders(history):
+    for batch_id in range(8):
+        assert add(history, batch_id).count() == len(records(batch_id))
+        assert_complete(history, batch_id)
+    assert {Path(file).parent.name for file in history.before(7).inputFiles()} == {"0-3", "4-5", "batch=6"}
+    assert "EqualTo(key,7)" in executed_plan(history.before(7).where("key = 7"))
+
+
+def test_a_batch_that_is_stopped_while_merging_can_be_replayed(history, monkeypatch):
+    def write_and_stop(df, path):
+        replace_folder(df.limit(1), path)
+        raise Stopped
+
+    for batch_id in range(4):
+        add(history, batch_id)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr("tallyworks.streaming.history.replace_folder", write_and_stop)
+        add(history, 4)
+    for batch_id in (4, 4, 5):
+        add(history, batch_id)
+        assert_complete(history, batch_id)
