@@ -4,6 +4,7 @@ Hot keys are split by adaptive execution, and salted as well where the caller as
 Spark broadcasts one when its size is under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles otherwise.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -29,7 +30,7 @@ def hot_values(df: DataFrame, cols: Sequence[str], fraction: float = 0.01) -> Ho
     only steers how a join is spread, never what it returns.
     """
     width = shuffle_width(df.sparkSession)
-    sample = df.select(*cols).sample(fraction, seed=0)
+    sample = df.select(*cols).sample(fraction=fraction, seed=0)
     counts = sample.groupingSets([[], *[[name] for name in cols]], *cols).agg(
         F.count("*").alias("_rows"), F.coalesce(*[F.when(F.grouping(name) == 0, name) for name in cols]).alias("_of")
     )
@@ -43,10 +44,8 @@ def hot_values(df: DataFrame, cols: Sequence[str], fraction: float = 0.01) -> Ho
     return hot
 
 
-def _salt(
-    dealt: DataFrame, copied: DataFrame, keys: Sequence[str], hot: HotValues, by: Column, name: str
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Deal one side's hot rows to salts, and copy their partners to each. Returns both sides and the new keys."""
+def _salt_count(keys: Sequence[str], hot: HotValues) -> Column | None:
+    """How many salts a row's keys are spread over, or None if none of them has a hot value."""
     counts = []
     for key in keys:
         salts = dict(hot.get(key, {}))
@@ -55,11 +54,32 @@ def _salt(
         if salts:
             lookup = F.create_map(*[F.lit(part) for entry in salts.items() for part in entry])
             counts.append(F.when(F.col(key).isin(list(salts)), lookup[F.col(key)]))
-    if not counts:
+    return F.greatest(F.lit(1), *counts) if counts else None
+
+
+def deal_rows(df: DataFrame, hands: Column, name: str) -> DataFrame:
+    """Add a number below ``hands`` that is drawn from each row's place, so that even exact copies get different ones.
+
+    A retried task may receive its rows in another order. If it then dealt them differently, the tasks that read
+    its first and its second output would lose some rows and repeat others. Each partition is therefore sorted by
+    content first, which leaves only copies free to change places.
+    """
+    columns = [(F.col(f"`{own.replace('`', '``')}`"), kind) for own, kind in df.dtypes]
+    content = [F.to_json(column) if re.search(r"map<|variant\b", kind) else column for column, kind in columns]
+    # The hash settles nearly every comparison without a look at the row.
+    ordered = df.withColumn(name, F.xxhash64(*content)).sortWithinPartitions(name, *content)
+    return ordered.withColumn(name, F.pmod(F.xxhash64(F.monotonically_increasing_id()), hands).cast("int"))
+
+
+def _salt(
+    dealt: DataFrame, copied: DataFrame, keys: Sequence[str], hot: HotValues, name: str, by: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Deal one side's hot rows to salts, and copy their partners to each. Returns both sides and the new keys."""
+    count = _salt_count(keys, hot)
+    if count is None:
         return dealt, copied, list(keys)
-    count = F.greatest(F.lit(1), *counts)
-    every_salt = F.explode(F.sequence(F.lit(0), count - 1))
-    return dealt.withColumn(name, F.pmod(by, count)), copied.withColumn(name, every_salt), [*keys, name]
+    dealt = dealt.withColumn(name, F.pmod(F.hash(*by), count)) if by else deal_rows(dealt, count, name)
+    return dealt, copied.withColumn(name, F.explode(F.sequence(F.lit(0), count - 1))), [*keys, name]
 
 
 def spread_join(
@@ -80,12 +100,12 @@ def spread_join(
     That split goes by compressed bytes, and so underrates a key whose rows are much alike. For unaggregated
     facts on the left, also pass their :func:`hot_values`. Rows with such a value are then salted, and their
     partners are copied to every salt. Name columns that tell the rows apart as ``salt_by`` if there are any.
-    Otherwise rows are salted to stay as spread out as they came, which later filters cannot be pushed past.
+    Otherwise :func:`deal_rows` salts them, so filter the left side and select its columns before the join.
     """
     if hot is not None:
         if how not in ("inner", "left"):
             raise ValueError(f"Only inner and left joins can be salted, not {how!r}")
-        left, right, keys = _salt(left, right, keys, hot, F.hash(*salt_by or [F.spark_partition_id()]), "_salt")
+        left, right, keys = _salt(left, right, keys, hot, "_salt", salt_by)
     # Equal values of different types hash differently, so both sides hash the type they have in common.
     common = left.select(*keys).union(right.select(*keys)).schema
     tag = F.hash(*[F.col(field.name).cast(field.dataType) for field in common])
@@ -95,10 +115,9 @@ def spread_join(
 
 def spread_both_sides(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner :func:`spread_join` of two tables of facts, either of which may have hot keys."""
-    place = F.spark_partition_id()
     hot_left, hot_right = hot_values(left, keys), hot_values(right, keys)
-    left, right, keys = _salt(left, right, keys, hot_left, F.hash(place, *left.columns), "_down")
-    right, left, keys = _salt(right, left, keys, hot_right, F.hash(place, *right.columns), "_across")
+    left, right, keys = _salt(left, right, keys, hot_left, "_down")
+    right, left, keys = _salt(right, left, keys, hot_right, "_across")
     return spread_join(left, right, keys).drop("_down", "_across")
 
 

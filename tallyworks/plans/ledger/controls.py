@@ -33,8 +33,9 @@ def fanout_audit(
     """
     batch = ["invoice_number"]
     vendors = batch_vendors(invoices).groupBy(*batch).agg(F.count("*").alias("vendors"))
+    named = claims.select("invoice_id", *batch).dropna(subset="invoice_id")
     multiplied = (
-        spread_join(claims.dropna(subset="invoice_id"), vendors, batch, "left", hot_values(claims, batch))
+        spread_join(named, vendors, batch, "left", hot_values(named, batch))
         .groupBy("invoice_id")
         .agg(F.count("*").alias("claim_rows"), F.sum(F.coalesce("vendors", F.lit(1))).alias("copies"))
         .where(F.col("copies") > 1)

@@ -1,9 +1,11 @@
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.operators import joins
 from tallyworks.session import session_settings
-from tests.support import bag, executed_plan, rows, table
+from tests.support import bag, column, executed_plan, losing_shuffle_output, rows, table
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "right", "full", "left_semi", "left_anti"])
@@ -40,14 +42,47 @@ def test_salting_does_not_change_the_result(spark, many_tasks, how):
     assert bag(salted) == bag(left.join(right, ["a", "b"], how))
 
 
-def test_salting_spreads_copies_and_nulls_that_are_too_small_for_an_adaptive_split(spark, many_tasks):
+def spread_of_copies_and_nulls(spark, partitions):
+    """The hot values of a table that is two thirds copies and nulls, and the rows that each task of its join gets."""
     key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id")).alias("key")
-    facts = spark.range(0, 90_000, numPartitions=32).select(key)
+    facts = spark.range(0, 90_000, numPartitions=partitions).select(key)
     hot = joins.hot_values(facts, ["key"])
     joined = joins.spread_join(facts, spark.range(10).select(F.col("id").alias("key"), "id"), ["key"], "left", hot)
-    per_task = bag(joined.select(F.spark_partition_id()))
+    return hot, dict(rows(joined.groupBy(F.spark_partition_id()).count()))
+
+
+@pytest.mark.parametrize("partitions", [1, 32])
+def test_salting_spreads_copies_and_nulls_that_are_too_small_for_an_adaptive_split(spark, many_tasks, partitions):
+    hot, per_task = spread_of_copies_and_nulls(spark, partitions)
     assert set(hot["key"]) == {7, None}
-    assert per_task.total() == 90_000 and max(per_task.values()) < 20_000
+    assert sum(per_task.values()) == 90_000 and max(per_task.values()) < 20_000
+
+
+@pytest.mark.parametrize("partitions", [1, 32])
+def test_hot_values_and_their_spread_are_the_same_twenty_times_running(spark, many_tasks, partitions):
+    first, *later = [spread_of_copies_and_nulls(spark, partitions) for _ in range(20)]
+    assert later == [first] * 19
+
+
+def test_rows_are_dealt_alike_in_whatever_order_they_reach_a_task(spark):
+    # Nulls do not enter a hash, so these rows all have the same one.
+    records = [("x", None, None), (None, "x", None), (None, None, ["x", None]), (None, None, [None, "x"])] * 25
+
+    def dealt(seed):
+        arrived = table(spark, "a string, b string, c array<string>", random.Random(seed).sample(records, 100))
+        noted = arrived.coalesce(1).withColumn("odd.name", F.create_map(F.lit(1), F.lit(2)))
+        return bag(joins.deal_rows(noted, F.lit(7), "hand").select("a", "b", F.to_json("c"), "hand"))
+
+    assert dealt(1) == dealt(2) == dealt(3)
+    assert {hand for *_, hand in dealt(1)} == set(range(7))
+
+
+def test_a_salted_join_of_shuffled_rows_survives_lost_shuffle_output(spark, many_tasks):
+    facts = spark.range(0, 60_000, numPartitions=8).select((F.col("id") % 2 * F.col("id")).alias("key"), "id")
+    names = spark.range(5).toDF("key")
+    with losing_shuffle_output(spark, every_seconds=0.05):
+        joined = joins.spread_join(facts.repartition(5, "id"), names, ["key"], "left", {"key": {0: 40}})
+        assert sorted(column(joined, "id")) == list(range(60_000))
 
 
 def test_the_busy_values_of_one_column_cannot_crowd_out_another(spark):
