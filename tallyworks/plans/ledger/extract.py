@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.text import full_name
 from tallyworks.operators.joins import HotValues, hot_values, inherit_from_sibling, spread_join
-from tallyworks.operators.records import duplicate_keys
+from tallyworks.operators.key_filter import KeyFilter
 from tallyworks.plans.ledger.lines import STANDARD_SCOPE, LedgerScope
 from tallyworks.scratch import stage
 
 # What a revenue line knows and a receivable line does not, in the order that ranks revenue lines.
 _REVENUE_DETAILS = ("rev_gl", "account_description", "cost_center", "dep", "program")
+_SIBLINGS = ("invoice_number", "agency_id_no")
 _SECOND_ACCOUNT = {"rev_gl": "rev_gl2", "account_description": "account_description2"}
 
 
@@ -20,21 +21,26 @@ def batch_vendors(invoices: DataFrame) -> DataFrame:
     return billed.select("invoice_number", "vendor_name", F.col("units").alias("vendor_units")).distinct()
 
 
-def _billing(claims: DataFrame, invoices: DataFrame, wanted: DataFrame) -> DataFrame:
-    """What lines get through the ``wanted`` invoice ids, so that the journal is joined to it only once."""
+def _billing(versions: DataFrame, invoices: DataFrame, wanted: KeyFilter) -> DataFrame:
+    """What lines get through the ``wanted`` invoice ids, so that the journal is joined to it only once.
+
+    Units are needed for the wanted invoices, but vendors for all invoices of the batches that they were claimed in.
+    Each has its own filter, on its own columns of ``invoices``.
+    """
     batch, invoice = ["invoice_number"], ["invoice_id"]
-    versions = claims.select(*invoice, *batch, "procedure_code", "plan_name").distinct()
-    relevant = spread_join(versions, wanted, invoice, "left_semi")
-    claimed = spread_join(relevant, batch_vendors(invoices), batch, "left", hot_values(claims, batch), salt_by=invoice)
+    vendors = batch_vendors(KeyFilter.of(versions, *batch).prune(invoices, *batch))
+    claimed = spread_join(versions, vendors, batch, "left", hot_values(versions, batch), salt_by=invoice)
     # However many claims an invoice has, only its distinct combinations of codes, plans and vendors go on.
-    return invoices.select(*invoice, "units").join(claimed.drop(*batch).distinct(), invoice, "full")
+    combinations = claimed.drop(*batch, "claim_rows").distinct()
+    return wanted.prune(invoices.select(*invoice, "units"), *invoice).join(combinations, invoice, "full")
 
 
-def _once_per_claim(revenue: DataFrame, claims: DataFrame, hot: HotValues) -> DataFrame:
+def _once_per_claim(revenue: DataFrame, versions: DataFrame, hot: HotValues) -> DataFrame:
     """Revenue lines as donors. A line counts once per claim, but only two places are ever looked at."""
-    flagged = spread_join(revenue, duplicate_keys(claims, "invoice_id"), ["invoice_id"], "left", hot)
-    places = F.when(F.col("occurrences").isNull(), 1).otherwise(2)
-    return flagged.withColumn("place", F.explode(F.sequence(F.lit(1), places)))
+    reclaimed = versions.groupBy("invoice_id").agg((F.sum("claim_rows") > 1).alias("reclaimed")).where("reclaimed")
+    donors = revenue.select("invoice_id", *_SIBLINGS, *_REVENUE_DETAILS)
+    flagged = spread_join(donors, reclaimed, ["invoice_id"], "left", hot)
+    return flagged.withColumn("place", F.explode(F.sequence(F.lit(1), F.when(F.col("reclaimed"), 2).otherwise(1))))
 
 
 def ledger_extract(
@@ -51,23 +57,32 @@ def ledger_extract(
 
     A line appears once for each claim of its invoice and each vendor of that claim's batch, so amounts in
     the extract must not be summed; ``controls.fanout_audit`` measures by how much they would be off.
+
+    Claims and invoices carry no date to filter them by. They are pruned at their scans by the invoice ids of the
+    lines in scope, so the shuffles of a month's extract do not grow with the years around it.
     """
     covered = scope.covered(journal)
     hot = hot_values(covered, ["people_id", "invoice_id", "invoice_number"])
     named = stage(spread_join(covered, people.withColumn("known_id", F.col("people_id")), ["people_id"], "left", hot))
     receivables, revenue = scope.receivables(named), scope.revenue(named).withColumn("rev_gl", F.col("gl_code"))
 
+    wanted = KeyFilter.of(named, "invoice_id")
+    versions = stage(
+        wanted.prune(claims.where(F.col("invoice_id").isNotNull()), "invoice_id")
+        .groupBy("invoice_id", "invoice_number", "procedure_code", "plan_name")
+        .agg(F.count("*").alias("claim_rows"))
+    )
+
     completed = inherit_from_sibling(
         receivables.drop(*_REVENUE_DETAILS),
-        _once_per_claim(revenue, claims, hot),
-        ["invoice_number", "agency_id_no"],
+        _once_per_claim(revenue, versions, hot),
+        _SIBLINGS,
         _REVENUE_DETAILS,
         _SECOND_ACCOUNT,
         hot,
     )
     lines = completed.unionByName(revenue, allowMissingColumns=True)
-    billing = _billing(claims, invoices, named.select("invoice_id").distinct())
-    billed = spread_join(lines, billing, ["invoice_id"], "left", hot)
+    billed = spread_join(lines, _billing(versions, invoices, wanted), ["invoice_id"], "left", hot)
     return billed.select(
         F.col("known_id").alias("people_id"),
         "medicaid_number",

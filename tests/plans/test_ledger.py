@@ -1,11 +1,14 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyworks.plans.ledger import periods
 from tallyworks.plans.ledger.extract import ledger_extract
 from tallyworks.plans.ledger.lines import LedgerScope
-from tests.support import data_files, rows, source_table
+from tallyworks.scratch import stage
+from tallyworks.sources.tables import read_tables
+from tests.support import bag, data_files, rows, rows_handled_by, source_table
 
 
 @pytest.fixture(scope="module")
@@ -73,6 +76,23 @@ def test_an_unknown_client_inherits_nothing(extract):
     assert [(line.people_id, line.child, line.rev_gl) for line in extract[7]] == [(None, ",", None)]
 
 
+def test_claims_and_invoices_out_of_scope_are_hardly_shuffled_and_change_nothing(spark, tiny, many_tasks):
+    journal, claims, invoices, people = read_tables(spark, tiny, "journal_entries", "claims", "invoices", "people")
+
+    def with_other_years(table):
+        years = table.withColumn("year", F.explode(F.sequence(F.lit(1), F.lit(200))))
+        others = years.withColumns({name: F.concat(name, "year") for name in ("invoice_id", "invoice_number")})
+        return stage(table.union(others.drop("year").withColumn("invoice_number", F.md5("invoice_number"))))
+
+    results, grown = [], [with_other_years(claims), with_other_years(invoices)]
+    before, after = (
+        rows_handled_by(spark, lambda: results.append(bag(ledger_extract(journal, *billing, people)))).shuffled
+        for billing in ([claims, invoices], grown)
+    )
+    assert results[0] == results[1]
+    assert after - before < 0.01 * sum(table.count() for table in grown) and after < 1.1 * before
+
+
 def test_a_delivery_replaces_its_own_periods_whole(spark, tmp_path):
     def deliver(*lines):
         delivery = source_table(spark, "journal_entries", "entry_year month_order debit_amount", lines)

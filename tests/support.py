@@ -9,7 +9,9 @@ from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from io import StringIO
+from itertools import takewhile
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow
@@ -99,6 +101,30 @@ def plans_run_by(spark: SparkSession, action: Callable[[], object], mode: str =
     return [plan.rsplit("== Initial Plan ==", 1)[0] for plan in plans] if mode == "simple" else plans
 
 
+class RowCounts(NamedTuple):
+    read: int
+    shuffled: int
+    written: int
+
+
+def rows_handled_by(spark: SparkSession, action: Callable[[], object]) -> RowCounts:
+    """The rows that all tasks of ``action`` read from files, shuffle, and write to files."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+
+    def newest_stages() -> Iterator:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(jvm.double, 0)
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, jvm.java.util.ArrayList())
+        return map(stages.apply, range(stages.size()))
+
+    spark.range(1).collect()
+    last = next(newest_stages()).stageId()
+    action()
+    stages = takewhile(lambda stage: stage.stageId() > last, newest_stages())
+    counts = [(stage.inputRecords(), stage.shuffleWriteRecords(), stage.outputRecords()) for stage in stages]
+    return RowCounts(*map(sum, zip(*counts)))
+
+
 @contextmanager
 def losing_shuffle_output(spark: SparkSession, every_seconds: float) -> Iterator[None]:
     """Drop all shuffle output again and again, ever more rarely, as the loss of an executor would."""
