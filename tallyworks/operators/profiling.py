@@ -3,7 +3,7 @@
 Nulls are skipped and values are compared exactly.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -117,34 +117,54 @@ def column_profile(df: DataFrame) -> DataFrame:
     return for_each_column(profile, df.columns).fillna(0)
 
 
-def histogram(df: DataFrame, col: str, bins: int = 10, tolerance: float = 0.0, times: str | None = None) -> DataFrame:
-    """Counts ``n`` in equal-width bins from a column's minimum to its maximum, empty bins included.
+def histograms(counts: DataFrame, bins: Mapping[str, int], tolerance: float = 0.0) -> DataFrame:
+    """Counts ``n`` in equal-width bins from each column's minimum to its maximum, empty bins included.
+
+    ``counts`` are :func:`number_counts` or :func:`value_counts`, and ``bins`` gives the number of bins for each
+    ``column_name`` that is wanted. However many there are, they share one plan, and one run of ``counts``.
 
     A ``bin``, numbered from 1, includes its ``lower_edge``; the last also includes its ``upper_edge``. A
     value within ``tolerance`` below an edge counts as on it. A constant column is widened by 0.5 each way,
-    and a column without values has no bins. Each row counts as often as its ``times`` column says, or else once.
+    and a column without values has no bins.
     """
-    if bins < 1:
-        raise ValueError(f"A histogram needs at least one bin, not {bins}")
-    values = df.select(F.col(col).cast("double"), times or F.lit(1)).toDF("value", "n").dropna()
+    if min(bins.values(), default=0) < 1:
+        raise ValueError(f"Every histogram needs at least one bin, unlike {dict(bins)}")
+    name = F.col("column_name")
+    size = F.create_map(*[F.lit(part) for entry in bins.items() for part in entry])[name]
+    values = counts.where(name.isin(list(bins))).withColumn("value", F.col("value").try_cast("double")).dropna()
+
     margin = F.when(F.min("value") == F.max("value"), 0.5).otherwise(0.0)
-    extent = values.agg(F.struct((F.min("value") - margin).alias("low"), (F.max("value") + margin).alias("high")))
+    limits = [(F.min("value") - margin).alias("low"), (F.max("value") + margin).alias("high")]
+    # Using the counts here too keeps both readers of them alike, so that they share one scan and shuffle.
+    extents = values.groupBy(name).agg(*limits, F.sum("n").alias("total")).where(F.col("total") > 0)
 
-    low, high = F.col("extent.low"), F.col("extent.high")
+    low, high, number = F.col("low"), F.col("high"), F.col("bin")
     # Multiplying before dividing places whole numbers on an edge exactly.
-    place = F.floor((F.col("value") - low + tolerance) * bins / (high - low)) + 1
-    filled = values.withColumn("extent", extent.scalar()).groupBy("extent", F.least(place, F.lit(bins)).alias("bin"))
-    by_bin = F.map_from_entries(F.collect_list(F.struct("bin", "count")))
+    place = F.floor((F.col("value") - low + tolerance) * size / (high - low)) + 1
+    # One row per column is broadcast, and one per bin is left for the last task.
     every_bin = (
-        filled.agg(F.sum("n").alias("count"))
-        .groupBy("extent")
-        .agg(by_bin.alias("counts"))
-        .withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
+        values.join(F.broadcast(extents), "column_name")
+        .groupBy(name, low, high, F.least(place, size).alias("bin"))
+        .agg(F.sum("n").alias("n"))
+        .coalesce(1)
+        .groupBy(name, low, high)
+        .agg(F.map_from_entries(F.collect_list(F.struct(number, "n"))).alias("counts"))
+        .withColumn("bin", F.explode(F.sequence(F.lit(1), size)))
     )
-    number = F.col("bin")
     return every_bin.select(
-        "bin",
-        (low + (high - low) * (number - 1) / bins).alias("lower_edge"),
-        F.when(number == bins, high).otherwise(low + (high - low) * number / bins).alias("upper_edge"),
+        name,
+        number,
+        (low + (high - low) * (number - 1) / size).alias("lower_edge"),
+        F.when(number == size, high).otherwise(low + (high - low) * number / size).alias("upper_edge"),
         F.coalesce(F.try_element_at("counts", number), F.lit(0)).alias("n"),
     )
+
+
+def histogram(df: DataFrame, col: str, bins: int = 10, tolerance: float = 0.0, times: str | None = None) -> DataFrame:
+    """One of :func:`histograms`, from two scans of a column and no shuffle of its values, however many they are.
+
+    Each row counts as often as its ``times`` column says, or else once.
+    """
+    # A plain constant would be folded away, and leave the join with the extent without a key.
+    cells = df.select(F.explode(F.lit([col])), col, times or F.lit(1)).toDF("column_name", "value", "n")
+    return histograms(cells, {col: bins}, tolerance).drop("column_name")

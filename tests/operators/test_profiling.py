@@ -7,7 +7,7 @@ import pandas
 import pytest
 
 from tallyworks.operators import profiling
-from tests.support import column, rows, table
+from tests.support import column, plans_run_by, rows, table
 
 SCHEMA = "whole int, real double, word string, nothing int"
 NUMERIC = ["whole", "real", "nothing"]
@@ -60,6 +60,23 @@ def test_histogram_equals_numpy(frames, name):
     assert column(bins, "upper_edge") == pytest.approx(edges[1:])
 
 
+def test_histograms_of_many_columns_share_one_query_and_one_scan(spark, tmp_path):
+    bins = {f"c{number}": 3 + number for number in range(12)}
+    columns = [f"hash(id, '{name}') % {count * 7} AS {name}" for name, count in bins.items()]
+    spark.range(500).selectExpr(*columns, "int(NULL) AS blank").write.parquet(f"{tmp_path}/wide")
+    wide, found = spark.read.parquet(f"{tmp_path}/wide"), []
+
+    def run():
+        found.extend(rows(profiling.histograms(profiling.number_counts(wide, wide.columns), {**bins, "blank": 2})))
+
+    (plan,) = plans_run_by(spark, run)
+    assert plan.count("FileScan") == 1 and "Subquery" not in plan
+    values = wide.toPandas()
+    assert [(name, n) for name, *_, n in sorted(found)] == [
+        (name, n) for name in sorted(bins) for n in numpy.histogram(values[name], bins[name])[0]
+    ]
+
+
 def test_histogram_edge_cases(spark):
     assert column(profiling.histogram(numbers(spark, 0, 1, 2, 10, None), "x", 5), "n") == [2, 1, 0, 0, 1]
     assert rows(profiling.histogram(numbers(spark, 3, 3), "x", 2)) == [(1, 2.5, 3.0, 0), (2, 3.0, 3.5, 2)]
