@@ -1,12 +1,12 @@
-"""Row numbers and running totals for groups of any size.
+"""Row numbers, running maxima and running totals for groups of any size.
 
 A window sends a whole group to one task. These operators instead cut the sorted table into slices of equal
 size, work within each slice, and add what the group has gathered in earlier slices. Slice bounds come from
 a sample, so they are fixed, as constants or by a checkpoint: every later step and every retry sees the same
-ones. Calling either operator therefore runs its input.
+ones. Calling any of them therefore runs its input.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -15,7 +15,9 @@ from pyspark.sql.types import ArrayType
 from tallyworks.scratch import materialize
 from tallyworks.session import shuffle_width
 
-SAMPLES_PER_SLICE = 20
+# Slices are hashed to partitions, so it takes several each to fill those evenly.
+SLICES_PER_PARTITION = 4
+SAMPLES_PER_SLICE = 10
 
 
 def _piece(keys: Sequence[str]) -> Column:
@@ -31,73 +33,84 @@ def _whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def number_pieces(
+def _reaches(place: Column, bound: Column, falling: Sequence[bool]) -> Column:
+    """Whether a place is at or after a bound. Both are structs of runs of columns that are sorted one way."""
+    *earlier, (mine, theirs) = [
+        (bound[f"run_{n}"], place[f"run_{n}"]) if falls else (place[f"run_{n}"], bound[f"run_{n}"])
+        for n, falls in enumerate(falling)
+    ]
+    return F.coalesce(*[F.when(high != low, high > low) for high, low in earlier], mine >= theirs)
+
+
+def _cut(
+    df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], descending: Collection[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """Add each row's ``_piece``, by binary search among constant, sampled bounds.
+
+    Returns all rows, and those whose group may have several pieces. Such a group holds a bound, so these groups
+    have two pieces per slice at most.
+    """
+    runs = [(False, [F.struct(*keys)])] if keys else []
+    for by in order_by:
+        falls = isinstance(by, str) and by in descending
+        if not runs or runs[-1][0] != falls:
+            runs.append((falls, []))
+        runs[-1][1].append(F.col(by) if isinstance(by, str) else by)
+    structs = [F.struct(*[column.alias(f"by_{n}") for n, column in enumerate(run)]) for _, run in runs]
+    place, falling = F.struct(*[run.alias(f"run_{n}") for n, run in enumerate(structs)]), [falls for falls, _ in runs]
+
+    def compare(one: Column, other: Column) -> Column:
+        return F.when(one == other, 0).when(_reaches(one, other, falling), 1).otherwise(-1)
+
+    slices, places = SLICES_PER_PARTITION * shuffle_width(df.sparkSession), df.select(place.alias("place"))
+    sample = places.sample(fraction=min(1.0, SAMPLES_PER_SLICE * slices / max(1, df.count())), seed=0)
+    chosen = F.filter(F.array_sort(F.collect_list("place"), compare), lambda _, n: n % SAMPLES_PER_SLICE == 0)
+    listed, count = sample.agg(chosen.alias("bounds")).select(F.to_json("bounds"), F.size("bounds")).first()
+    bounds = F.from_json(F.lit(listed), ArrayType(places.schema["place"].dataType))
+
+    def step(at: Column, stride: Column) -> Column:
+        return F.when(_reaches(place, F.get(bounds, at + stride), falling), at + stride).otherwise(at)
+
+    strides = F.lit([1 << bit for bit in reversed(range(max(1, count - 1).bit_length()))])
+    piece = F.struct(*keys, F.aggregate(strides, F.lit(0), step).alias("_slice"))
+    spanning = df
+    if keys:
+        bound_keys = df.sparkSession.range(1, numPartitions=1).select(F.explode(bounds["run_0"]["by_0"]).alias("_keys"))
+        spanning = df.join(F.broadcast(bound_keys), F.struct(*keys) == F.col("_keys"), "left_semi")
+    return df.withColumn("_piece", piece), spanning.withColumn("_piece", piece)
+
+
+def rank_rows(
     df: DataFrame,
-    piece: Column,
+    order_by: Sequence[Column | str],
     keys: Sequence[str] = (),
     name: str = "rank",
     maxima: Mapping[str, Column] | None = None,
-    first_by: Callable[[Column], Column] | None = None,
+    descending: Collection[str] = (),
 ) -> DataFrame:
-    """Number rows from 1 in the order in which they already lie, without sorting them.
+    """Number the rows of each key, or of the whole table, 1 to n, in one shuffle. Tied rows get different numbers.
 
-    ``piece`` is a struct that is equal over a run of adjacent rows in one partition and that puts the runs
-    in order, after ``first_by`` of it. Numbering restarts for each value of ``keys``, which are fields of that
-    struct and must have few values.
+    Null is the lowest value. The order is ascending but for the columns named in ``descending``. ``maxima`` names
+    expressions whose greatest value within the key is added too.
+
+    Nothing is stored: the offset of each slice comes from counts, for which only the key and order columns are
+    read. They are read several times, so stage an input that is dear or differs from run to run, or else use
+    :func:`sort_and_rank`.
     """
     maxima = maxima or {}
-    placed = materialize(df.withColumns({"_piece": piece, "_place": F.monotonically_increasing_id(), **maxima}))
-    pieces = placed.groupBy("_piece").agg(
-        F.count("*").alias("_rows"), *[F.max(column).alias(column) for column in ("_place", *maxima)]
-    )
-    group = _pieces_of_group(keys, first_by(F.col("_piece"))) if first_by else _pieces_of_group(keys)
-    shifts = pieces.select(
-        "_piece",
-        (F.sum("_rows").over(group) - F.col("_place")).alias("_shift"),
-        *[F.max(column).over(_whole(group)).alias(column) for column in maxima],
-    )
-    number = (F.col("_place") + F.col("_shift")).alias(name)
-    # One row per partition or file split, and one more per key.
-    return placed.drop(*maxima).join(F.broadcast(shifts), "_piece").select(*df.columns, number, *maxima)
-
-
-def _slice_of(df: DataFrame, order_by: Sequence[Column | str]) -> Column:
-    """The number of the slice that each row falls in, by binary search among constant, sampled bounds."""
-    width = shuffle_width(df.sparkSession)
-    place = F.struct(*[(F.col(by) if isinstance(by, str) else by).alias(f"by_{n}") for n, by in enumerate(order_by)])
-    places = df.select(place.alias("place"))
-    sample = places.sample(min(1.0, SAMPLES_PER_SLICE * width / max(1, df.count())), seed=0)
-    chosen = F.filter(F.sort_array(F.collect_list("place")), lambda _, n: n % SAMPLES_PER_SLICE == 0)
-    listed = sample.agg(F.to_json(chosen)).first()[0]
-    bounds = F.sort_array(F.from_json(F.lit(listed), ArrayType(places.schema["place"].dataType)))
-    strides = F.lit([1 << bit for bit in range(width.bit_length(), -1, -1)])
-    return F.aggregate(
-        strides, F.lit(0), lambda at, stride: F.when(F.get(bounds, at + stride) <= place, at + stride).otherwise(at)
-    )
-
-
-def _rank_within_keys(
-    df: DataFrame, order_by: Sequence[Column | str], keys: Sequence[str], name: str, maxima: Mapping[str, Column]
-) -> DataFrame:
-    piece = F.struct(*keys, _slice_of(df, [*keys, *order_by]).alias("_slice"))
-    sliced = df.withColumns({"_piece": piece, **maxima})
+    sliced, spanning = _cut(df.withColumns(maxima), keys, order_by, descending)
 
     group = _pieces_of_group(keys)
-    carries = (
-        sliced.groupBy("_piece")
-        .agg(F.count("*").alias("_rows"), *[F.max(column).alias(column) for column in maxima])
-        .select(
-            "_piece",
-            (F.sum("_rows").over(group) - F.col("_rows")).alias("_earlier"),
-            F.count("*").over(_whole(group)).alias("_pieces"),
-            *[F.max(column).over(_whole(group)).alias(f"_all_{column}") for column in maxima],
-        )
-        .where(F.col("_pieces") > 1)
+    pieces = spanning.groupBy("_piece").agg(F.count("*").alias("_rows"), *[F.max(own).alias(own) for own in maxima])
+    carries = pieces.select(
+        "_piece",
+        (F.sum("_rows").over(group) - F.col("_rows")).alias("_earlier"),
+        *[F.max(column).over(_whole(group)).alias(f"_all_{column}") for column in maxima],
     )
 
-    own = Window.partitionBy("_piece").orderBy(*order_by)
-    local = {name: F.row_number().over(own), **{column: F.max(column).over(_whole(own)) for column in maxima}}
-    # Only the first and last group of a slice can continue in another: two carries per slice at most.
+    order = [F.desc(by) if isinstance(by, str) and by in descending else by for by in order_by]
+    piece = Window.partitionBy("_piece").orderBy(*order)
+    local = {name: F.row_number().over(piece), **{column: F.max(column).over(_whole(piece)) for column in maxima}}
     return sliced.withColumns(local).join(F.broadcast(carries), "_piece", "left").select(
         *df.columns,
         (F.col(name) + F.coalesce("_earlier", F.lit(0))).alias(name),
@@ -105,25 +118,36 @@ def _rank_within_keys(
     )
 
 
-def rank_rows(
-    df: DataFrame,
-    order_by: Sequence[Column | str],
-    keys: Sequence[str] = (),
-    name: str = "rank",
-    maxima: Mapping[str, Column] | None = None,
-    few_keys: bool = False,
+def sort_and_rank(
+    df: DataFrame, order_by: Sequence[Column | str], keys: Sequence[str] = (), name: str = "rank"
 ) -> DataFrame:
-    """Number the rows of each key, or of the whole table, 1 to n, in one shuffle. Tied rows get different numbers.
-
-    ``maxima`` names expressions whose greatest value within the key is added too.
+    """:func:`rank_rows` for a narrow result that is dear to compute, which is sorted and checkpointed.
 
-    With ``keys``, the order is ascending, and the key and order columns are read beforehand, so stage an input that
-    is dear or differs from run to run. Neither applies if ``few_keys`` promises that a row per key can be broadcast.
+    ``order_by`` takes any sort order. There must be few enough keys for a row of each to be broadcast.
     """
-    if keys and not few_keys:
-        return _rank_within_keys(df, order_by, keys, name, maxima or {})
     ordered = df.repartitionByRange(*keys, *order_by).sortWithinPartitions(*keys, *order_by)
-    return number_pieces(ordered, _piece(keys), keys, name, maxima)
+    placed = materialize(ordered.withColumns({"_piece": _piece(keys), "_place": F.monotonically_increasing_id()}))
+    pieces = placed.groupBy("_piece").agg(F.count("*").alias("_rows"), F.max("_place").alias("_place"))
+    shifts = pieces.select("_piece", (F.sum("_rows").over(_pieces_of_group(keys)) - F.col("_place")).alias("_shift"))
+    number = (F.col("_place") + F.col("_shift")).alias(name)
+    # One row per partition, and one more per key.
+    return placed.join(F.broadcast(shifts), "_piece").select(*df.columns, number)
+
+
+def running_maxima(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """Replace each of ``cols`` by its greatest value so far within the key, taking rows in ascending order.
+
+    Nulls are skipped. The input is read several times, as by :func:`rank_rows`.
+    """
+    sliced, spanning = _cut(df, keys, order_by)
+    earlier = _pieces_of_group(keys).rowsBetween(Window.unboundedPreceding, -1)
+    pieces = spanning.groupBy("_piece").agg(*[F.max(name).alias(name) for name in cols])
+    carries = pieces.select("_piece", *[F.max(name).over(earlier).alias(f"_earlier_{name}") for name in cols])
+
+    piece = Window.partitionBy("_piece").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = sliced.withColumns({name: F.max(name).over(piece) for name in cols})
+    joined = local.join(F.broadcast(carries), "_piece", "left")
+    return joined.withColumns({name: F.greatest(name, f"_earlier_{name}") for name in cols}).select(*df.columns)
 
 
 def running_total(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], value: str) -> DataFrame:

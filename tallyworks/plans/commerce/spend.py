@@ -9,6 +9,7 @@ from tallyworks.operators.ordering import rank_rows
 from tallyworks.operators.periods import stale_before
 from tallyworks.operators.quantiles import counted_mean, counted_quantiles
 from tallyworks.plans.commerce.marts import BUYER, ORDER_TIME
+from tallyworks.scratch import stage
 
 
 def spend_quartiles(orders: DataFrame) -> DataFrame:
@@ -24,5 +25,6 @@ def lapsed_buyers(orders: DataFrame, as_of: date, months: int = 12) -> DataFrame
     buyers = orders.dropna(subset=[BUYER, ORDER_TIME]).groupBy(BUYER).agg(
         F.coalesce(F.sum("totalspend"), F.lit(0)).alias("spend"), F.max(ORDER_TIME).alias("last_order")
     )
-    lapsed = stale_before(buyers, "last_order", as_of, months)
-    return rank_rows(lapsed, [F.desc("spend"), BUYER], name="user_rank").select("user_rank", *lapsed.columns)
+    lapsed = stage(stale_before(buyers, "last_order", as_of, months))
+    ranked = rank_rows(lapsed, ["spend", BUYER], name="user_rank", descending=["spend"])
+    return ranked.select("user_rank", *lapsed.columns)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.amounts import MONEY_TOTAL
 from tallyworks.functions.dates import in_trailing_period, shift_months
 from tallyworks.operators.joins import spread_join
-from tallyworks.operators.ordering import rank_rows
+from tallyworks.operators.ordering import sort_and_rank
 from tallyworks.operators.periods import stale_before, within_trailing
 from tallyworks.plans.loans.portfolio import AMOUNT, ORIGINATED
 from tallyworks.sources.sinks import replace_folder, replace_segments
@@ -23,7 +23,7 @@ def _prospects(schools: DataFrame, as_of: date) -> DataFrame:
 def _ranked(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     totals = pairs.groupBy(*by, "school_id", "last_sales_cycle").agg(F.sum("volume").cast(MONEY_TOTAL).alias("volume"))
     order = [F.desc_nulls_last("volume"), "school_id", "last_sales_cycle"]
-    ranked = rank_rows(totals, order, by, "target_rank", few_keys=True)
+    ranked = sort_and_rank(totals, order, by, "target_rank")
     return ranked.select(*by, "target_rank", "school_id", "volume", "last_sales_cycle")
 
 
