@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.frames import unwrap, wrap
-from tallyworks.operators.ordering import rank_rows
+from tallyworks.operators.ordering import sort_and_rank
 
 _CHILDREN = "array<array<struct<node: int, salt: long, weight: double>>>"
 
@@ -100,7 +100,7 @@ def assign_shards(df: DataFrame, tree: ShardTree, key_col: str = "doc_id") -> Da
     """
     placed = wrap(df, shard=tree.shard_of(key_col), key=F.col(key_col), origin=F.spark_partition_id())
     # Ordering equal keys by their origin lets a hot key span slices.
-    ranked = rank_rows(placed, ["key", "origin"], ["shard"], few_keys=True)
+    ranked = sort_and_rank(placed, ["key", "origin"], ["shard"])
     return unwrap(ranked, shard=F.col("shard"), slot=F.col("rank") - 1)
 
 
