@@ -3,20 +3,28 @@
 Fields are quoted as in RFC 4180, an empty field is null, and spaces are never stripped.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StringType, StructField, StructType
 
-from tallyworks.operators.ordering import number_pieces, rank_rows
+from tallyworks.operators.ordering import rank_rows
 from tallyworks.sources.files import require_replaceable
+from tallyworks.sources.records import ROW_INDEX, line_records, numbered_records, refusal, with_fields
 
-ROW_INDEX = "row_index"
 RECORD_END = "\n"
 
 # How a data dictionary describes a numeric attribute.
 NUMERIC_DESCRIPTION = "continuous"
 
-_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "escape": '"',
+    "lineSep": RECORD_END,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
 
 # How a value of each type must be written. A cast alone would take "2021" for a time and "yes" for true.
 _NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
@@ -32,50 +40,33 @@ _SHAPES = {
     "timestamp": _TIME + "(Z|[+-][0-9]{2}:[0-9]{2})?",
 }
 
-# A file whose fields may hold line breaks is read by a single task, so written files are kept small.
+# Most tools cannot split a file whose fields may hold line breaks, so written files are kept small.
 _ROWS_PER_FILE = 2_000_000
 
 
-def _refusal(what: str, text: Column) -> Column:
-    """Fails the job, with the name that Spark gives its own parsing errors."""
-    place = F.col("_metadata.file_path")
-    return F.raise_error(F.concat(F.lit(f"[MALFORMED_RECORD_IN_PARSING] {what} in "), place, F.lit(": "), text))
-
-
-def _typed(fields: DataFrame, schema: StructType) -> DataFrame:
-    """Cast text fields, behind a filter that checks them all even if only some are selected later."""
-    faults, values = [], []
+def _typed(
+    records: DataFrame, schema: StructType | str, sep: str, rest: str | None = None, kept: Sequence[str] = ()
+) -> DataFrame:
+    """Cast the fields of records, behind a filter that checks them all even if only some are selected later."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    fields, width = F.col("fields"), len(schema)
+    misfit = F.size(fields) < width if rest else F.size(fields) != width
+    faults, values = [F.when(misfit, refusal("Wrong number of fields", F.col("text")))], []
     for position, field in enumerate(schema):
-        text = fields[position]
+        text = F.nullif(F.get(fields, position), F.lit(""))
         value, shape = text.try_cast(field.dataType), _SHAPES.get(field.dataType.typeName(), "(?s).*")
-        is_readable = text.rlike(rf"\A(?:{shape})\z") & value.isNotNull()
-        faults.append(F.when(text.isNotNull() & ~is_readable, _refusal(f"Unreadable {field.name}", text)))
+        if field.dataType != StringType():
+            is_readable = text.rlike(rf"\A(?:{shape})\z") & value.isNotNull()
+            faults.append(F.when(text.isNotNull() & ~is_readable, refusal(f"Unreadable {field.name}", text)))
         values.append(value.alias(field.name))
-    return fields.where(F.coalesce(*faults).isNull()).select(*values)
+    if rest:
+        further = F.slice(fields, width + 1, F.size(fields))
+        values.append(F.transform(further, lambda text: F.when(text != "", text)).alias(rest))
+    return with_fields(records, sep).where(F.coalesce(*faults).isNull()).select(*kept, *values)
 
 
-def _refuse_broken_lines(lines: DataFrame, schema: StructType, sep: str) -> DataFrame:
-    """No rows, but a failure on the lines that Spark's parser forgives: blank ones, and stray or unclosed quotes."""
-    field = rf'(?:"(?:[^"]++|"")*+"|(?:(?!\Q{sep}\E)[^"])*+)'
-    line = F.col("value")
-    is_blank = line.rlike(r"\A[\x00-\x20]*\z")
-    is_misquoted = line.contains('"') & ~line.rlike(rf"\A{field}(?:\Q{sep}\E{field})*+\z")
-    fault = F.when(is_blank | is_misquoted, _refusal("Blank or misquoted line", line))
-    return lines.where(fault.isNotNull()).select(*[fault.cast(column.dataType).alias(column.name) for column in schema])
-
-
-def _read_checked(
-    spark: SparkSession, path: str, schema: StructType, sep: str, header: bool, record_end: str | None, **more: Column
-) -> DataFrame:
-    """The rows of :func:`load_csv`, with ``more`` columns from their files' metadata."""
-    as_text = StructType([StructField(name, StringType()) for name in schema.names])
-    reader = spark.read.schema(as_text).options(**_DIALECT, sep=sep, header=header, mode="FAILFAST", enforceSchema=True)
-    if record_end:
-        reader = reader.options(multiLine=True, lineSep=record_end)
-    rows = _typed(reader.csv(path), schema).withColumns(more)
-    if record_end:
-        return rows
-    return _refuse_broken_lines(spark.read.text(path), schema, sep).unionByName(rows, allowMissingColumns=True)
+def _records(spark: SparkSession, path: str, sep: str, header: bool, record_end: str | None) -> DataFrame:
+    return numbered_records(spark, path, sep, header, record_end) if record_end else line_records(spark, path, header)
 
 
 def load_csv(
@@ -86,41 +77,48 @@ def load_csv(
     header: bool = True,
     record_end: str | None = None,
 ) -> DataFrame:
-    """Read typed rows, binding fields to the schema by position and skipping each file's header.
+    """Read typed rows in one scan, binding fields to the schema by position and skipping each file's header.
 
-    The job that reads them fails on a line that is blank, is misquoted or has the wrong number of fields, and on a
+    The job that reads them fails on a record that is blank, is misquoted or has the wrong number of fields, and on a
     value that is not plainly of its type, whichever columns it selects.
 
-    If quoted fields can hold line breaks, name the one that ends a record as ``record_end``. Each file is then read
-    by a single task, and since lines no longer are records, only fields and values are checked.
+    If quoted fields can hold line breaks, name the one that ends a record as ``record_end``. A large file is still
+    read by many tasks, but at once, and staged.
     """
-    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return _read_checked(spark, path, columns, sep, header, record_end)
+    return _typed(_records(spark, path, sep, header, record_end), schema, sep)
+
+
+def load_ragged(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    rest: str,
+    sep: str = ",",
+    header: bool = False,
+    record_end: str | None = None,
+) -> DataFrame:
+    """:func:`load_csv` for records of different widths. Fields beyond the schema's form the text array ``rest``."""
+    return _typed(_records(spark, path, sep, header, record_end), schema, sep, rest)
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", header: bool = True) -> None:
     """Replace ``path`` by delimited files that :func:`load_csv` reads back to the microsecond."""
     require_replaceable(df.sparkSession, path)
-    writer = df.write.mode("overwrite").options(
-        **_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS", maxRecordsPerFile=_ROWS_PER_FILE
-    )
-    writer.csv(path, sep=sep, header=header, lineSep=RECORD_END)
-
-
-def _index_first(numbered: DataFrame) -> DataFrame:
-    others = [name for name in numbered.columns if name != ROW_INDEX]
-    return numbered.select((F.col(ROW_INDEX) - 1).alias(ROW_INDEX), *others)
+    df.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(path, sep=sep, header=header)
 
 
 def export_csv(df: DataFrame, path: str, index_by: str | None = None) -> DataFrame:
-    """Replace ``path`` by comma-separated files with headers, and return them read back.
+    """Replace ``path`` by comma-separated files with headers, and return them, to be read back if need be.
 
-    The ``index_by`` column gives way to a leading ``row_index`` that numbers the rows from 0 in its order.
+    The ``index_by`` column gives way to a leading ``row_index`` that numbers the rows from 0 in its order. That
+    column is read beforehand; the whole rows are shuffled once and written once.
     """
     if index_by:
-        df = _index_first(rank_rows(df, [index_by], name=ROW_INDEX).drop(index_by))
+        numbered = rank_rows(df, [index_by], name=ROW_INDEX)
+        df = numbered.select((F.col(ROW_INDEX) - 1).alias(ROW_INDEX), *df.drop(index_by).columns)
     write_csv(df, path)
-    return load_csv(df.sparkSession, path, df.schema, record_end=RECORD_END)
+    # These files are small and well formed, so they need neither splitting nor checking.
+    return df.sparkSession.read.schema(df.schema).options(**_DIALECT).csv(path, header=True, multiLine=True)
 
 
 def read_dictionary(spark: SparkSession, path: str) -> DataFrame:
@@ -142,11 +140,6 @@ def dictionary_schema(dictionary: DataFrame, numeric_type: DataType = DoubleType
     return StructType(fields)
 
 
-def _file_order(split: Column) -> Column:
-    """Text that sorts as a split's path would if its runs of digits were compared as numbers."""
-    return F.regexp_replace(F.regexp_replace(split["file_path"], "[0-9]+", "0" * 20 + "$0"), "0*([0-9]{20,})", "$1")
-
-
 def load_with_dictionary(
     spark: SparkSession,
     path: str,
@@ -157,10 +150,8 @@ def load_with_dictionary(
     """Load headerless files with the names and types of a :func:`read_dictionary` table.
 
     A leading ``row_index`` gives each row's position from 0. Files are taken in order of their names, in which
-    ``part-9`` comes before ``part-10``. The index comes from the row counts of the file splits, so the data is
-    neither sorted nor shuffled.
+    ``part-9`` comes before ``part-10``. The index comes from the record counts of the file splits, so the data is
+    neither sorted nor shuffled, and it does not depend on where a file is split.
     """
-    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
-    rows = _read_checked(spark, path, dictionary_schema(dictionary, numeric_type), ",", False, record_end, _split=split)
-    numbered = number_pieces(rows, F.col("_split"), name=ROW_INDEX, first_by=_file_order)
-    return _index_first(numbered.drop("_split"))
+    records = numbered_records(spark, path, ",", False, record_end)
+    return _typed(records, dictionary_schema(dictionary, numeric_type), ",", kept=[ROW_INDEX])

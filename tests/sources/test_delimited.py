@@ -1,12 +1,15 @@
+import csv
+import random
 from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from tallyworks.session import session_settings
 from tallyworks.sources import delimited
-from tests.support import bag, rows, table
+from tests.support import bag, losing_shuffle_output, plans_run_by, rows, rows_handled_by, scratch_files, table
 
 SCHEMA = "id bigint, amount decimal(19,4), at timestamp_ntz"
 
@@ -35,6 +38,34 @@ def test_a_malformed_line_fails_the_read_whatever_is_selected(spark, tmp_path, l
             read()
 
 
+@pytest.mark.parametrize("line", ["1,2", "", '1,2,"2021-01-01', '1,"2"3,', '1,2"3,\n4",5,', "one,2,"])
+def test_a_malformed_record_also_fails_where_records_may_span_lines(spark, tmp_path, line):
+    (tmp_path / "a.csv").write_text(f"header\n{line}\n1,2,2021-01-01\n")
+    with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING"):
+        delimited.load_csv(spark, str(tmp_path), SCHEMA, record_end="\n").count()
+
+
+@pytest.mark.parametrize("record_end", [None, "\n"])
+def test_split_and_packed_files_are_read_once_and_lose_only_their_headers(spark, tmp_path, record_end):
+    for name, count in {"a": 2, "b": 0, "c": 3, "d": 400}.items():
+        (tmp_path / f"{name}.csv").write_text("7|x\n" * (1 + count))
+    found = []
+
+    def load():
+        found.extend(rows(delimited.load_csv(spark, str(tmp_path), "n int, t string", "|", record_end=record_end)))
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "1"}):
+        plans = "".join(plans_run_by(spark, load))
+    assert found == [(7, "x")] * 405
+    assert plans.count("FileScan text") == 1 and "FileScan csv" not in plans
+
+
+def test_ragged_records_keep_their_further_fields_in_order(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('"head\ner"\n1\n2,,""\n3, a ,"b,""c""\n\nd"\n')
+    loaded = delimited.load_ragged(spark, str(tmp_path), "id int", "rest", header=True, record_end="\n")
+    assert sorted(rows(loaded)) == [(1, []), (2, [None, None]), (3, [" a ", 'b,"c"\n\nd'])]
+
+
 def test_odd_values_survive_a_round_trip_between_time_zones(spark, tmp_path):
     texts = ["\r", "a\r\nb\n", " padded ", 'a "quote", a comma', "back\\slash\\", "#", "null", "ß😀", "x" * 50_000]
     records = [(text, "-999999999999999.9999", "2021-03-14 02:30:00.123456") for text in texts] + [(None,) * 3] * 2
@@ -51,6 +82,17 @@ def test_export_is_indexed_from_zero_and_replaces_the_earlier_one(spark, tmp_pat
     assert {file.read_text().splitlines()[0] for file in tmp_path.glob("part-*")} == {"row_index,name"}
 
 
+def test_the_indexed_export_writes_its_rows_once_and_survives_lost_shuffle_output(spark, tmp_path, many_tasks):
+    records = spark.range(0, 30_000, numPartitions=5).select((F.col("id") * 7919 % 30_000).alias("serial"))
+    records, before = records.withColumn("id", F.col("serial") * 3), scratch_files(spark)
+    handled = rows_handled_by(spark, lambda: delimited.export_csv(records, str(tmp_path), index_by="id"))
+    assert handled.written == 30_000 and handled.shuffled < 30_100 and scratch_files(spark) == before
+
+    with losing_shuffle_output(spark, every_seconds=0.05):
+        exported = delimited.export_csv(records, str(tmp_path), index_by="id")
+    assert sorted(rows(exported)) == [(serial, serial) for serial in range(30_000)]
+
+
 @pytest.fixture
 def dictionary(spark, tmp_path):
     path = tmp_path / "dictionary.txt"
@@ -73,6 +115,24 @@ def test_row_index_is_the_position_across_files_and_splits(spark, tmp_path, dict
     assert sorted(rows(loaded)) == [(serial, serial, " ?") for serial in range(2900)]
 
 
+@pytest.mark.parametrize(("split_bytes", "least_tasks"), [(9000, 20), (1 << 27, 1)])
+def test_one_file_with_line_breaks_in_its_fields_is_read_by_many_tasks(
+    spark, tmp_path, dictionary, split_bytes, least_tasks
+):
+    draw, pieces = random.Random(1), ['"', "\n", "\n\n", ",", "\r", "1,ß"]
+    texts = ["x" + "".join(draw.choices(pieces, k=draw.randrange(5))) for _ in range(12_000)]
+    # This field is longer than several splits, and its lines look like records.
+    texts[500] = "7,seven\n" * 9000
+    with open(tmp_path / "data.csv", "w", newline="", encoding="utf-8") as file:
+        csv.writer(file, lineterminator="\n").writerows(enumerate(texts))
+
+    before = scratch_files(spark)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        loaded = delimited.load_with_dictionary(spark, f"{tmp_path}/data.csv", dictionary, IntegerType(), "\n")
+    assert len(scratch_files(spark) - before) >= least_tasks
+    assert sorted(rows(loaded)) == [(serial, serial, text) for serial, text in enumerate(texts)]
+
+
 def test_numbers_in_file_names_are_compared_as_numbers(spark, tmp_path, dictionary):
     (tmp_path / "data").mkdir()
     for serial, name in enumerate(["part-99998", "part-99999", "part-100000"]):
