@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from tallyworks.functions.amounts import ratio
 from tallyworks.operators.ordering import running_total
 from tallyworks.plans.census.study import LABEL, RECORD_ID, numeric_attributes
-from tallyworks.sources.files import require_replaceable
 from tallyworks.sources.sinks import replace_folder
+from tallyworks.sources.versions import Versions
 from tallyworks.sources.tables import literal_table
 
 HIGH_INCOME = "High"
@@ -88,14 +88,13 @@ def holdout_quality(scores: DataFrame) -> DataFrame:
 
 
 def train_and_score(records: DataFrame, folder: str) -> DataFrame:
-    """Replace the ``model``, all records' ``scores`` and the held-out ``quality`` in ``folder``.
+    """Publish the ``model``, all records' ``scores`` and the held-out ``quality`` as one version in ``folder``.
 
     Returns the scores, which come from the model as read back.
     """
-    model_path = f"{folder}/model"
-    require_replaceable(records.sparkSession, model_path, expected=["metadata", "stages"])
-    train(records).write().overwrite().save(model_path)
-    scores = replace_folder(score(records, PipelineModel.load(model_path)), f"{folder}/scores")
-    quality = replace_folder(holdout_quality(scores), f"{folder}/quality")
+    with Versions(records.sparkSession, folder).new() as version:
+        train(records).save(f"{version}/model")
+        scores = replace_folder(score(records, PipelineModel.load(f"{version}/model")), f"{version}/scores")
+        quality = replace_folder(holdout_quality(scores), f"{version}/quality")
     logging.getLogger(__name__).info("Held-out quality of the income model: %s", quality.first().asDict())
     return scores.drop("is_high")

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tallyworks.operators import bayes, profiling
 from tallyworks.plans.census import classifier, study
 from tallyworks.plans.census.study import FEATURES, LABEL, RECORD_ID
-from tallyworks.scratch import stage, store_or_scratch
-from tallyworks.sources.sinks import replace_folder
+from tallyworks.scratch import store_or_scratch
+from tallyworks.sources.sinks import publish
 from tallyworks.sources.tables import read_table
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
@@ -26,7 +26,7 @@ def census_profile(spark: SparkSession, folder: str, store: str | None = None) -
 def census_histograms(spark: SparkSession, folder: str) -> DataFrame:
     """Equal-width histograms of age and education level."""
     counts = profiling.number_counts(read_table(spark, folder, "census"), list(study.HISTOGRAM_BINS))
-    return study.attribute_histograms(stage(counts))
+    return profiling.histograms(counts, study.HISTOGRAM_BINS)
 
 
 def approx_census_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,7 +49,7 @@ def naive_bayes_scores(spark: SparkSession, folder: str, store: str | None = Non
     """Store the naive Bayes model, and score every record for every income class with the stored one."""
     records = _segmented(spark, folder)
     path = store_or_scratch(spark, store, "bayes-model")
-    model = replace_folder(bayes.learn_model(records, LABEL, FEATURES), path)
+    model = publish(bayes.learn_model(records, LABEL, FEATURES), path)
     scores = bayes.naive_bayes_score(records.select(RECORD_ID, *FEATURES), model, FEATURES)
     return scores.select(RECORD_ID, F.col("label").alias("scored_income"), "score")
 

@@ -1,7 +1,6 @@
 """A first study of census records: a cleaned export, a profile, probability tables and histograms."""
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +11,10 @@ from tallyworks.operators.bayes import learn_model
 from tallyworks.operators.cleaning import segment_by_threshold
 from tallyworks.operators.quantiles import counted_mean, counted_quantiles
 from tallyworks.operators.records import stack_blocks
-from tallyworks.scratch import stage
+from tallyworks.scratch import stage, workspace
 from tallyworks.sources.delimited import export_csv, load_with_dictionary, read_dictionary
 from tallyworks.sources.sinks import replace_folder
+from tallyworks.sources.versions import Versions
 
 RECORD_ID = "record_id"
 LABEL = "income"
@@ -45,13 +45,14 @@ def numeric_attributes(records: DataFrame) -> list[str]:
 def clean_export(
     spark: SparkSession, dictionary_path: str, data_path: str, path: str, record_end: str | None = None
 ) -> DataFrame:
-    """Load headerless files by their dictionary, clean them, replace the indexed export and return it.
+    """Load headerless files by their dictionary, clean them, publish the indexed export and return it.
 
     Hyphens in the dictionary's names become underscores. Give ``record_end`` if fields can hold line breaks.
     """
     dictionary = read_dictionary(spark, dictionary_path).withColumn("column", F.translate("column", "-", "_"))
-    records = load_with_dictionary(spark, data_path, dictionary, IntegerType(), record_end)
-    return export_csv(clean_records(records), path)
+    with workspace(spark), Versions(spark, path).new() as folder:
+        records = load_with_dictionary(spark, data_path, dictionary, IntegerType(), record_end)
+        return export_csv(clean_records(records), folder)
 
 
 def profile_table(attributes: DataFrame, counts: DataFrame, listed: Sequence[str] = LISTED_ATTRIBUTES) -> DataFrame:
@@ -78,17 +79,6 @@ def profile_table(attributes: DataFrame, counts: DataFrame, listed: Sequence[str
     return stack_blocks(sections).drop("block_no")
 
 
-def attribute_histograms(counts: DataFrame, bins: Mapping[str, int] = HISTOGRAM_BINS) -> DataFrame:
-    """An equal-width histogram for each ``column_name`` in ``bins``, from staged value counts."""
-    histograms = [
-        profiling.histogram(counts.where(F.col("column_name") == name), "value", count, times="n").select(
-            F.lit(name).alias("column_name"), "*"
-        )
-        for name, count in bins.items()
-    ]
-    return reduce(DataFrame.union, histograms)
-
-
 def likelihood_histogram(model: DataFrame, feature: str = "age") -> DataFrame:
     """A histogram of one feature's likelihoods themselves, showing how thinly probability is spread."""
     # Likelihoods are quotients, and rounding can leave one a hair below the edge that it lies on.
@@ -104,14 +94,15 @@ def profile_dataset(records: DataFrame, label: str = LABEL, features: Sequence[s
     return {
         "profile": profile_table(attributes, counts),
         "model": model,
-        "histograms": attribute_histograms(counts),
+        "histograms": profiling.histograms(counts, HISTOGRAM_BINS),
         "likelihood_histogram": likelihood_histogram(model, features[0]),
     }
 
 
 def publish_study(records: DataFrame, label: str, features: Sequence[str], folder: str) -> DataFrame:
-    """Replace the CSV ``export`` and the tables of :func:`profile_dataset` in ``folder``; return the profile."""
-    export_csv(clean_records(records), f"{folder}/export", index_by=RECORD_ID)
-    tables = profile_dataset(records, label, features)
-    stored = {name: replace_folder(table, f"{folder}/{name}") for name, table in tables.items()}
+    """Publish the CSV ``export`` and the tables of :func:`profile_dataset` as one version; return the profile."""
+    with Versions(records.sparkSession, folder).new() as version:
+        export_csv(clean_records(records), f"{version}/export", index_by=RECORD_ID)
+        tables = profile_dataset(records, label, features)
+        stored = {name: replace_folder(table, f"{version}/{name}") for name, table in tables.items()}
     return stored["profile"].orderBy("section", "column_name", F.desc("value"), "item")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import spread_join
 from tallyworks.sources.sinks import write_segments
+from tallyworks.sources.versions import readable_folder
 
 BUYER = "userid"
 ORDER_TIME = "date_completed_localtime"
@@ -34,7 +35,7 @@ def vertical_name() -> Column:
 
 
 def build_marts(companies: DataFrame, orders: DataFrame, path: str) -> DataFrame:
-    """Replace all stored marts and return the unified one.
+    """Replace all stored marts at once, when they are complete, and return the unified one.
 
     Each order is joined and stored once: a vertical's mart is a subfolder, and the unified mart the whole.
     """
@@ -44,7 +45,9 @@ def build_marts(companies: DataFrame, orders: DataFrame, path: str) -> DataFrame
 
 def read_mart(spark: SparkSession, path: str, business_type: int | None = None) -> DataFrame:
     """The stored unified mart, or one vertical's, which touches no other vertical's files."""
-    stored = spark.read.schema(f"{MART_SCHEMA}, vertical string").parquet(path)
+    if not (folder := readable_folder(spark, path)):
+        raise FileNotFoundError(f"No marts have been built at {path}")
+    stored = spark.read.schema(f"{MART_SCHEMA}, vertical string").parquet(folder)
     if business_type is not None:
         if business_type not in VERTICALS:
             raise ValueError(f"Only business types {VERTICALS} have a mart, not {business_type}")

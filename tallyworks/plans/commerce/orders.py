@@ -10,8 +10,9 @@ from tallyworks.operators.records import latest_per_key, repeat_rows
 from tallyworks.plans.commerce.marts import BUYER, ORDER_TIME
 from tallyworks.sources.delimited import load_csv
 from tallyworks.sources.keyed import KeyedTable
-from tallyworks.sources.sinks import reload_table, write_segments
+from tallyworks.sources.sinks import reload_table, replace_folder
 from tallyworks.sources.tables import SCHEMAS
+from tallyworks.sources.versions import Versions
 
 ORDER_COLUMNS = ("company_id", "orderid", "totalspend", ORDER_TIME, BUYER)
 
@@ -51,13 +52,14 @@ def grade_orders(orders: DataFrame, companies: DataFrame) -> DataFrame:
 def quarantine_orders(orders: DataFrame, companies: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     """Replace the accepted orders and the quarantine, two segments of ``path``, and return both.
 
-    Raises if the stored rows do not add up to the input.
+    Raises, and publishes nothing, if the stored rows do not add up to the input.
     """
     verdict = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
-    stored = write_segments(grade_orders(orders, companies).withColumn("verdict", verdict), ["verdict"], path)
-    received, kept = orders.count(), stored.count()
-    if received != kept:
-        raise RuntimeError(f"{received} orders were received, but {kept} are accepted or quarantined")
+    with Versions(orders.sparkSession, path).new() as folder:
+        stored = replace_folder(grade_orders(orders, companies).withColumn("verdict", verdict), folder, ["verdict"])
+        received, kept = orders.count(), stored.count()
+        if received != kept:
+            raise RuntimeError(f"{received} orders were received, but {kept} are accepted or quarantined")
     accepted = stored.where(F.col("verdict") == "accepted").select(*ORDER_COLUMNS)
     return accepted, stored.where(F.col("verdict") == "quarantined").drop("verdict")
 

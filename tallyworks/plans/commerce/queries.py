@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyworks.operators.cohorts import assign_cohort
 from tallyworks.plans.commerce import forecast, marts, orders, retention, sketches, spend
 from tallyworks.scratch import store_or_scratch
-from tallyworks.sources.sinks import replace_folder
+from tallyworks.sources.sinks import publish
 from tallyworks.sources.tables import read_table, read_tables
 
 RUN_DATE = date(2021, 10, 1)
@@ -70,7 +70,7 @@ def approx_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
 def approx_trailing_active_users(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Store a buyer sketch per company and month, and estimate trailing-year buyers from those alone."""
     monthly = sketches.monthly_buyer_sketches(_unified_mart(spark, folder))
-    return sketches.trailing_buyers(replace_folder(monthly, store_or_scratch(spark, store, "buyer-sketches")))
+    return sketches.trailing_buyers(publish(monthly, store_or_scratch(spark, store, "buyer-sketches")))
 
 
 def orders_quarantine(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:

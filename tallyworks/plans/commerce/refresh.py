@@ -1,25 +1,29 @@
 """The commerce job from end to end: CSV exports to stored tables, marts and retention."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyworks.plans.commerce.marts import build_marts, read_mart
 from tallyworks.plans.commerce.retention import retention_by_mart
-from tallyworks.scratch import stage, workspace
 from tallyworks.sources.delimited import load_csv
-from tallyworks.sources.sinks import replace_folder, replace_segments
+from tallyworks.sources.sinks import publish, replace_folder
 from tallyworks.sources.tables import SCHEMAS, read_tables
+from tallyworks.sources.versions import Versions
 
 STEPS = ("load", "marts", "retention")
 _SOURCES = ("companies", "company_orders")
 
 
+def loaded_tables(spark: SparkSession, folder: str) -> list[DataFrame]:
+    """The companies and the orders of the last load into ``folder`` that succeeded."""
+    return read_tables(spark, Versions(spark, f"{folder}/tables").current(), *_SOURCES)
+
+
 def refresh_commerce(
     spark: SparkSession, companies_csv: str, orders_csv: str, folder: str, start_at: str = "load"
 ) -> DataFrame:
-    """Replace the two source tables, the ``marts`` and the ``retention`` in ``folder``; return the last.
+    """Replace the two source ``tables``, the ``marts`` and the ``retention`` in ``folder``; return the last.
 
-    Each step replaces its output whole and reads only what the step before has stored. A stopped run can
+    Each step publishes its output whole and reads only what the step before has stored. A stopped run can
     therefore be started again from the top, or at the step that was interrupted with ``start_at``.
     """
     if start_at not in STEPS:
@@ -27,13 +31,10 @@ def refresh_commerce(
     steps = STEPS[STEPS.index(start_at) :]
 
     if "load" in steps:
-        with workspace(spark):
-            # A malformed line changes neither table: the companies are parsed before the orders are touched, and
-            # a segment is replaced only once all of its new rows are written.
-            companies = stage(load_csv(spark, companies_csv, SCHEMAS["companies"]))
-            orders = load_csv(spark, orders_csv, SCHEMAS["company_orders"]).withColumn("export", F.lit("latest"))
-            replace_segments(orders, ["export"], f"{folder}/company_orders.parquet")
-            replace_folder(companies, f"{folder}/companies.parquet")
+        # Both tables are one version, so a malformed line in either export changes neither.
+        with Versions(spark, f"{folder}/tables").new() as tables:
+            for name, export in zip(_SOURCES, (companies_csv, orders_csv)):
+                replace_folder(load_csv(spark, export, SCHEMAS[name]), f"{tables}/{name}.parquet")
     if "marts" in steps:
-        build_marts(*read_tables(spark, folder, *_SOURCES), f"{folder}/marts")
-    return replace_folder(retention_by_mart(read_mart(spark, f"{folder}/marts")), f"{folder}/retention")
+        build_marts(*loaded_tables(spark, folder), f"{folder}/marts")
+    return publish(retention_by_mart(read_mart(spark, f"{folder}/marts")), f"{folder}/retention")

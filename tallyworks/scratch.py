@@ -92,5 +92,4 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
     finally:
         _made.reset(token)
         for path in made:
-            system, location = files.locate(spark, path)
-            system.delete(location, True)
+            files.remove(spark, path)

@@ -47,3 +47,9 @@ def set_marker(spark: SparkSession, path: str) -> None:
     """Make an empty file, whose presence says that something written before it is complete."""
     system, location = locate(spark, path)
     system.create(location, True).close()
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that the caller made earlier in this run, under a name that it drew itself."""
+    system, location = locate(spark, path)
+    system.delete(location, True)

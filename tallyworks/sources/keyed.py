@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyworks.sources import files
-from tallyworks.sources.sinks import replace_folder, write_segments
+from tallyworks.sources.sinks import replace_folder
 from tallyworks.sources.tables import literal_table
 
 _COMMIT = "_commit-"
@@ -57,7 +57,7 @@ class KeyedTable:
         generation = self._committed()[0] + 1
         rows = self.read()
         if not rows.isEmpty():
-            write_segments(rows.withColumn("part", F.lit(0)), ["part"], self._home(generation))
+            replace_folder(rows.withColumn("part", F.lit(0)), self._home(generation), ["part"])
             self._commit(generation, 1)
 
     def _home(self, generation: int) -> str:

@@ -1,7 +1,8 @@
 """Writers that replace what was stored before, so that a stopped job can simply be run again.
 
-Writers to a path store Parquet and return the stored rows read back. None of them replaces a folder that holds
-anything but earlier output.
+They store Parquet and return the stored rows read back. Whole outputs are published as :mod:`versions`, so the
+earlier one stays readable until the new one is complete; read them with ``tables.read_stored``. None of these
+writers takes over a folder that holds anything but earlier output.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,37 +12,44 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.scratch import stage, workspace
-from tallyworks.session import session_settings
+from tallyworks.sources import catalog
 from tallyworks.sources.files import require_replaceable
+from tallyworks.sources.versions import Versions
 
 
 def _read_back(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def replace_folder(df: DataFrame, path: str) -> DataFrame:
-    """Replace the schema and rows stored at ``path``."""
+def replace_folder(df: DataFrame, path: str, by: Sequence[str] = ()) -> DataFrame:
+    """Write over ``path`` in place, with one folder per value of ``by``.
+
+    This is for a folder that nobody reads until its writer commits it, such as a table inside a new version.
+    """
     require_replaceable(df.sparkSession, path)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*by).parquet(path)
     return _read_back(df, path)
 
 
 def write_segments(df: DataFrame, by: Sequence[str], path: str) -> DataFrame:
-    """Replace everything at ``path`` by one folder per value of ``by``; a filter then reads only its own."""
-    require_replaceable(df.sparkSession, path)
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*by).parquet(path)
-    return _read_back(df, path)
+    """Publish a new version at ``path``, with one folder per value of ``by``; a filter then reads only its own."""
+    with Versions(df.sparkSession, path).new() as folder:
+        return replace_folder(df, folder, by)
+
+
+def publish(df: DataFrame, path: str) -> DataFrame:
+    """Publish a new version of the schema and rows at ``path``."""
+    return write_segments(df, [], path)
 
 
 def replace_segments(df: DataFrame, by: Sequence[str], path: str) -> DataFrame:
-    """Replace the segments that have rows in ``df`` and leave all others at ``path`` untouched."""
+    """Replace the segments that have rows in ``df``, once all are written, and leave the others untouched."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
     return _read_back(df, path)
 
 
 def write_report(sections: Mapping[str, DataFrame], path: str, as_of: date, source: str) -> DataFrame:
-    """Replace a report whole, with a segment per ``section`` stamped with ``run_date`` and ``source_name``.
+    """Publish a report whole, with a segment per ``section`` stamped with ``run_date`` and ``source_name``.
 
     Columns that a section lacks are null.
     """
@@ -52,22 +60,21 @@ def write_report(sections: Mapping[str, DataFrame], path: str, as_of: date, sour
 
 
 def replace_table(df: DataFrame, table: str, path: str | None = None) -> DataFrame:
-    """Create a catalog table from ``df``, or replace its schema and rows; ``path`` makes it external."""
-    writer = df.write.format("parquet").mode("overwrite")
-    if path:
-        require_replaceable(df.sparkSession, path)
-        writer = writer.option("path", path)
-    writer.saveAsTable(table)
+    """Create a catalog table from ``df``, or replace its schema and rows once the new ones are stored.
+
+    Its versions are kept at ``path``, by default beside its present files or in the warehouse.
+    """
+    with catalog.successor_of(df.sparkSession, table, path) as (successor, folder):
+        df.write.format("parquet").option("path", folder).saveAsTable(successor)
     return df.sparkSession.table(table)
 
 
 def reload_table(df: DataFrame, table: str) -> DataFrame:
     """Replace all rows of an existing catalog table by position, keeping its definition.
 
-    An overwrite empties the table before it reads its input. The input is therefore staged first,
-    and one that cannot be read leaves the table as it was.
+    The rows are written once, to a new version. An input that fails halfway leaves the table as it was.
     """
-    spark = df.sparkSession
-    with workspace(spark), session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
-        stage(df).write.insertInto(table, overwrite=True)
-    return spark.table(table)
+    with catalog.successor_of(df.sparkSession, table) as (successor, folder):
+        catalog.copy_definition(df.sparkSession, table, successor, folder)
+        df.write.insertInto(successor)
+    return df.sparkSession.table(table)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tallyworks.sources import files
+from tallyworks.sources.versions import readable_folder
 
 SCHEMAS = {
     "companies": "id bigint, business_type int, is_active boolean",
@@ -68,10 +68,9 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 
 
 def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """The Parquet table that a job keeps at ``path``; it has no rows until the job first writes it."""
-    if not files.is_folder(spark, path):
-        return literal_table(spark, [], schema)
-    return spark.read.schema(schema).parquet(path)
+    """The Parquet table that a job keeps at ``path``, in its current version; no rows until the job has written it."""
+    folder = readable_folder(spark, path)
+    return spark.read.schema(schema).parquet(folder) if folder else literal_table(spark, [], schema)
 
 
 def literal_table(spark: SparkSession, rows: Sequence[Sequence[object]], schema: StructType | str) -> DataFrame:

@@ -6,21 +6,13 @@ from pyspark.sql import DataFrame
 
 from tallyworks.operators.bayes import class_counts, model_of_counts
 from tallyworks.plans.census.study import FEATURES, LABEL, with_hours_segment
-from tallyworks.sources.sinks import replace_folder
-from tallyworks.sources.tables import read_stored
-from tallyworks.streaming.runner import StreamJob, for_each_batch
+from tallyworks.streaming.runner import StreamJob, publishing_job
 
 
 def live_bayes_model(
     records: DataFrame, folder: str, label: str = LABEL, features: Sequence[str] = FEATURES
 ) -> StreamJob:
     """Publish priors and likelihoods to ``<folder>/rows`` after every batch. The state is just the counts."""
-    spark, path = records.sparkSession, f"{folder}/rows"
-
-    def publish(counts: DataFrame, _: int) -> None:
-        replace_folder(model_of_counts(counts), path)
-
     counts = class_counts(with_hours_segment(records), label, features)
     schema = f"{counts.schema.toDDL()}, probability double"
-    writer = for_each_batch(counts, publish).outputMode("complete")
-    return StreamJob(spark, writer, folder, lambda: read_stored(spark, path, schema))
+    return publishing_job(counts, "complete", lambda current, _: model_of_counts(current), schema, folder)

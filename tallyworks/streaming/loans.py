@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tallyworks.plans.loans.portfolio import quarterly_sector_sums, volume_and_rate
-from tallyworks.sources.sinks import replace_folder
-from tallyworks.sources.tables import read_stored
-from tallyworks.streaming.runner import StreamJob, add_to_totals, for_each_batch
+from tallyworks.streaming.runner import StreamJob, add_to_totals, publishing_job
 
 _SCHEMA = "sector string, quarter_start date, volume decimal(29,4), weighted_rate double"
 
@@ -16,10 +14,9 @@ def live_sector_totals(loans: DataFrame, schools: DataFrame, folder: str) -> Str
     Each batch is totalled per school before the join, which a streaming aggregate would not allow, so a
     school with most of the loans does not hold the batch up.
     """
-    spark, path = loans.sparkSession, f"{folder}/rows"
 
-    def publish(booked: DataFrame, batch_id: int) -> None:
+    def totals(booked: DataFrame, batch_id: int) -> DataFrame:
         sums = add_to_totals(quarterly_sector_sums(booked, schools), ["sector", "quarter_start"], batch_id, folder)
-        replace_folder(volume_and_rate(sums), path)
+        return volume_and_rate(sums)
 
-    return StreamJob(spark, for_each_batch(loans, publish), folder, lambda: read_stored(spark, path, _SCHEMA))
+    return publishing_job(loans, "append", totals, _SCHEMA, folder)

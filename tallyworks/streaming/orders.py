@@ -11,9 +11,7 @@ from tallyworks.operators.records import duplicate_keys, latest_per_key
 from tallyworks.plans.commerce.marts import BUYER, ORDER_TIME, order_mart, vertical_name
 from tallyworks.plans.commerce.retention import with_month_label
 from tallyworks.sources.keyed import KeyedTable
-from tallyworks.sources.sinks import replace_folder
-from tallyworks.sources.tables import read_stored
-from tallyworks.streaming.runner import StreamJob, add_to_totals, appending_job, for_each_batch, upserting_job
+from tallyworks.streaming.runner import StreamJob, add_to_totals, appending_job, publishing_job, upserting_job
 
 # How many tasks may share one buyer's orders of one month.
 BUYER_SALTS = 64
@@ -69,12 +67,10 @@ def live_retention(orders: DataFrame, companies: DataFrame, folder: str, busines
 
     A late order can move its buyer to an earlier cohort. A batch costs work for its own buyers only.
     """
-    spark, path = orders.sparkSession, f"{folder}/rows"
 
-    def publish(increments: DataFrame, batch_id: int) -> None:
+    def retention(increments: DataFrame, batch_id: int) -> DataFrame:
         cells = add_to_totals(increments, ["cohort_month", "retention_month"], batch_id, folder)
-        replace_folder(with_month_label(with_retention_pct(cells.where(F.col("users") > 0))), path)
+        return with_month_label(with_retention_pct(cells.where(F.col("users") > 0)))
 
     increments = _retention_increments(order_mart(companies, orders, business_type))
-    writer = for_each_batch(increments, publish).outputMode("update")
-    return StreamJob(spark, writer, folder, lambda: read_stored(spark, path, _RETENTION_SCHEMA))
+    return publishing_job(increments, "update", retention, _RETENTION_SCHEMA, folder)

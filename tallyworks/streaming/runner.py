@@ -1,7 +1,7 @@
 """What all streaming jobs share: the file source, starting and resuming, and running totals."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from tallyworks.sources.files import is_folder
 from tallyworks.sources.keyed import KeyedTable
 from tallyworks.sources.sinks import replace_folder
 from tallyworks.sources.tables import SCHEMAS, read_stored
+from tallyworks.sources.versions import Versions
 
 # State without a watermark outgrows the heap. Counting its rows would cost a lookup per write, and only its
 # changes need to be uploaded after a batch.
@@ -43,11 +44,12 @@ class StreamJob:
     writer: DataStreamWriter
     folder: str
     read: Callable[[], DataFrame]
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for new files every ``interval``, like ``5 minutes``; without one, stop after those present."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with session_settings(self.spark, _STATE_ON_DISK):
+        with session_settings(self.spark, {**_STATE_ON_DISK, **self.settings}):
             return self.writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self) -> DataFrame:
@@ -83,6 +85,24 @@ def upserting_job(updates: DataFrame, table: KeyedTable) -> StreamJob:
     return StreamJob(updates.sparkSession, writer, table.folder, table.read)
 
 
+def publishing_job(
+    stream: DataFrame, mode: str, result: Callable[[DataFrame, int], DataFrame], schema: str, folder: str
+) -> StreamJob:
+    """A job that publishes the ``result`` of each batch as a new version of ``<folder>/rows``.
+
+    The table can thus be read at any moment. ``mode`` is the stream's output mode.
+    """
+    spark = stream.sparkSession
+    versions = Versions(spark, f"{folder}/rows")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        with versions.new() as version:
+            replace_folder(result(batch, batch_id), version)
+
+    writer = for_each_batch(stream, publish).outputMode(mode)
+    return StreamJob(spark, writer, folder, lambda: read_stored(spark, versions.path, schema))
+
+
 def add_to_totals(increments: DataFrame, keys: Sequence[str], batch_id: int, folder: str) -> DataFrame:
     """Add a batch's increments to the totals of all earlier batches; store and return the new totals.
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.plans.census import classifier, queries, study
 from tallyworks.sources.tables import read_table
+from tallyworks.sources.versions import Versions
 from tests.support import assert_matches_sql, column, database_over, rows, source_table, sql_file
 
 
@@ -24,17 +25,18 @@ def test_the_study_replaces_all_of_its_outputs(spark, sample, tiny, tmp_path):
     frequencies = [value for section, name, _, value in profile if (section, name) == ("value_counts", "occupation")]
     assert frequencies and frequencies == sorted(frequencies, reverse=True)
 
+    version = Versions(spark, str(tmp_path)).current()
     stored = {
         "model": queries.naive_bayes_tables,
         "histograms": queries.census_histograms,
         "likelihood_histogram": queries.likelihood_histogram,
     }
     for name, alone in stored.items():
-        result = spark.read.parquet(f"{tmp_path}/{name}").withColumnRenamed("label", "income")
+        result = spark.read.parquet(f"{version}/{name}").withColumnRenamed("label", "income")
         assert_matches_sql(result, sql_file(alone).read_text(), tiny)
 
     records = read_table(spark, tiny, "census").orderBy("record_id")
-    export = spark.read.csv(f"{tmp_path}/export", header=True, inferSchema=True)
+    export = spark.read.csv(f"{version}/export", header=True, inferSchema=True)
     assert export.columns == ["row_index", *records.columns[1:]]
     assert sorted(rows(export, "row_index", "fnlwgt")) == list(enumerate(column(records, "fnlwgt")))
 
@@ -52,7 +54,8 @@ def test_approximate_percentiles_are_within_a_thousandth_of_their_rank(spark, ro
 @pytest.fixture(scope="module")
 def trained(spark, sample, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("income"))
-    return folder, queries.income_classifier(spark, sample, folder).collect()
+    scores = queries.income_classifier(spark, sample, folder).collect()
+    return Versions(spark, folder).current(), scores
 
 
 def test_held_out_quality_is_good_and_reported_exactly(spark, sample, trained):

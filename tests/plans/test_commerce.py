@@ -5,7 +5,7 @@ import pytest
 from tallyworks.functions.dates import shift_months
 from tallyworks.plans.commerce import forecast, marts, orders, queries, refresh, sketches
 from tallyworks.sources.sinks import replace_table
-from tallyworks.sources.tables import read_table, read_tables
+from tallyworks.sources.tables import read_tables
 from tests.support import Stopped, assert_same_rows, bag, column, database_over, executed_plan, rows, source_table
 
 ORDER = "company_id orderid totalspend date_completed_localtime userid"
@@ -47,7 +47,7 @@ def test_a_malformed_export_leaves_the_old_rows_of_both_loads(spark, tmp_path, l
     companies.write_text("id,type,active\n1,1,true\n")
     export.write_text("a,b,c,d,e\n1,7,,,\n")
     refresh.refresh_commerce(spark, str(companies), str(export), str(store))
-    replace_table(read_table(spark, str(store), "company_orders"), "kept_orders", str(tmp_path / "table"))
+    replace_table(refresh.loaded_tables(spark, str(store))[1], "kept_orders", str(tmp_path / "table"))
 
     companies.write_text("id,type,active\n2,1,true\n")
     export.write_text(f"a,b,c,d,e\n1,8,,,\n{line}\n")
@@ -55,8 +55,8 @@ def test_a_malformed_export_leaves_the_old_rows_of_both_loads(spark, tmp_path, l
         refresh.refresh_commerce(spark, str(companies), str(export), str(store))
     with pytest.raises(Exception, match="MALFORMED"):
         orders.reload_orders(spark, str(export), "kept_orders")
-    assert column(read_table(spark, str(store), "companies"), "id") == [1]
-    assert column(read_table(spark, str(store), "company_orders"), "orderid") == [7]
+    assert column(refresh.loaded_tables(spark, str(store))[0], "id") == [1]
+    assert column(refresh.loaded_tables(spark, str(store))[1], "orderid") == [7]
     assert column(spark.table("kept_orders"), "orderid") == [7]
 
 
@@ -75,7 +75,7 @@ def test_a_stopped_refresh_can_be_started_again(spark, tmp_path, monkeypatch, st
         ("vert1", "01-2021", 0, 1, 100),
         ("vert2", "02-2021", 0, 1, 100),
     ]
-    assert read_table(spark, paths[2], "company_orders").count() == 3
+    assert refresh.loaded_tables(spark, paths[2])[1].count() == 3
 
 
 @pytest.mark.parametrize("sequence", [(0, 1, 2), (2, 1, 1, 0)])

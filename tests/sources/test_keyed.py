@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.records import latest_per_key
 from tallyworks.sources.keyed import KeyedTable
-from tallyworks.sources.sinks import write_segments
+from tallyworks.sources.sinks import replace_folder
 from tests.support import Stopped, bag, data_files, rows, table
 
 SCHEMA = "id long, version int"
@@ -54,15 +54,17 @@ def test_a_stop_before_the_commit_leaves_the_table_as_it_was(store, monkeypatch)
 
 @pytest.mark.parametrize("rows_written", [1, 3])
 def test_a_stop_during_compaction_loses_nothing(store, monkeypatch, rows_written):
-    def write_and_stop(df, *arguments):
-        write_segments(df.limit(rows_written), *arguments)
+    def write_and_stop(df, path, by=()):
+        if not by:
+            return replace_folder(df, path)
+        replace_folder(df.limit(rows_written), path, by)
         raise Stopped
 
     deliver(store, (1, 5), (2, 5))
     store.compact()
     deliver(store, (11, 5))
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr("tallyworks.sources.keyed.write_segments", write_and_stop)
+        patch.setattr("tallyworks.sources.keyed.replace_folder", write_and_stop)
         deliver(store, (1, 6))
     assert sorted(rows(store.read())) == [(1, 6), (2, 5), (11, 5)]
     deliver(store, (1, 6))

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tallyworks.session import session_settings
 from tallyworks.sources import sinks
 from tallyworks.sources.delimited import write_csv
-from tests.support import data_files, rows, table
+from tallyworks.sources.tables import read_stored
+from tallyworks.sources.versions import Versions
+from tests.support import data_files, rows, rows_handled_by, table
 
 SCHEMA = "part int, note string"
 DYNAMIC = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
@@ -16,6 +18,7 @@ DYNAMIC = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
     "write",
     [
         sinks.replace_folder,
+        sinks.publish,
         write_csv,
         lambda df, path: sinks.write_segments(df, ["part"], path),
         lambda df, path: sinks.replace_table(df, "misplaced", path),
@@ -55,7 +58,8 @@ def test_replacing_segments_leaves_other_files_untouched(spark, tmp_path):
 def test_report_sections_are_stamped_and_readable_alone(spark, tmp_path):
     sections = {"a": table(spark, "x int", [(1,)]), "b": table(spark, "y string", [("two",)])}
     sinks.write_report(sections, str(tmp_path), date(2021, 6, 15), "books")
-    assert rows(spark.read.parquet(f"{tmp_path}/section=b")) == [(None, "two", date(2021, 6, 15), "books")]
+    current = Versions(spark, str(tmp_path)).current()
+    assert rows(spark.read.parquet(f"{current}/section=b")) == [(None, "two", date(2021, 6, 15), "books")]
 
 
 def test_replacing_a_table_changes_its_schema(spark, tmp_path):
@@ -75,3 +79,53 @@ def test_reloading_a_table_keeps_its_definition_and_survives_a_failing_input(spa
     assert rows(stored) == [("new", 2)]
     assert stored.dtypes == [("note", "string"), ("part", "bigint")]
     assert stored.schema["note"].metadata["comment"] == "kept"
+
+
+def failing_halfway(spark):
+    """Rows of which the first tasks write theirs, while the last one fails."""
+    note = F.when(F.col("id") < 63_999, "new").otherwise(F.raise_error("halfway"))
+    return spark.range(0, 64_000, numPartitions=16).select(F.expr("int(id % 2)"), note).toDF("part", "note")
+
+
+@pytest.mark.parametrize(
+    "write",
+    [
+        sinks.publish,
+        lambda df, path: sinks.write_segments(df, ["part"], path),
+        lambda df, path: sinks.write_report({"only": df}, path, date(2021, 6, 15), "books"),
+    ],
+)
+def test_a_write_that_fails_halfway_leaves_the_earlier_output_readable(spark, tmp_path, write):
+    earlier = write(table(spark, SCHEMA, [(1, "old")]), str(tmp_path))
+    with pytest.raises(Exception, match="halfway"):
+        write(failing_halfway(spark), str(tmp_path))
+    assert rows(read_stored(spark, str(tmp_path), SCHEMA), "part", "note") == [(1, "old")]
+
+    write(table(spark, SCHEMA, [(2, "new")]), str(tmp_path))
+    assert rows(read_stored(spark, str(tmp_path), SCHEMA), "part", "note") == [(2, "new")]
+    assert rows(earlier, "part", "note") == [(1, "old")]
+
+
+@pytest.mark.parametrize("write", [sinks.replace_table, sinks.reload_table])
+def test_a_table_is_switched_only_once_its_new_rows_are_stored(spark, write):
+    name = f"switched_by_{write.__name__}"
+    earlier = sinks.replace_table(table(spark, SCHEMA, [(1, "old")]), name)
+    with pytest.raises(Exception, match="halfway"):
+        write(failing_halfway(spark), name)
+    assert rows(spark.table(name)) == [(1, "old")]
+
+    derived = earlier.withColumn("part", F.col("part") + 1)
+    assert rows_handled_by(spark, lambda: write(derived, name)).written == 1
+    assert rows(spark.table(name)) == [(2, "old")]
+    assert [found.name for found in spark.catalog.listTables(pattern=f"{name}*")] == [name]
+
+
+@pytest.mark.parametrize("layout", ["", "PARTITIONED BY (part)"])
+def test_reloading_keeps_format_comment_and_properties(spark, layout):
+    name = f"described_{len(layout)}"
+    clauses = f"USING orc {layout} COMMENT 'kept' TBLPROPERTIES ('a' = 'b')"
+    spark.sql(f"CREATE TABLE {name} (note string, part int) {clauses}")
+    for note in ("first", "second"):
+        assert rows(sinks.reload_table(table(spark, "x string, y int", [(note, 2)]), name)) == [(note, 2)]
+    described = dict(rows(spark.sql(f"DESCRIBE TABLE EXTENDED {name}"), "col_name", "data_type"))
+    assert (described["Provider"], described["Comment"], described["Table Properties"]) == ("orc", "kept", "[a=b]")
