@@ -1,26 +1,10 @@
 """Matching revenue lines with claims while both arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyworks.operators.joins import spread_both_sides
 from tallyworks.plans.ledger.lines import STANDARD_SCOPE, LedgerScope
-from tallyworks.sources.sinks import replace_folder
-from tallyworks.sources.tables import read_stored
-from tallyworks.streaming.history import BatchHistory
-from tallyworks.streaming.runner import StreamJob, for_each_batch
-
-# Stored rows are sorted by a hash of their invoice into this many buckets, so Parquet can skip the others.
-BUCKETS = 4096
-
-_CLAIM = ("invoice_id", "procedure_code", "plan_name")
-_LINE = ("invoice_id", "je_num_short", "line_number", "gl_code", "gl_amount")
-
-
-def _match(new: DataFrame, stored: DataFrame) -> DataFrame:
-    """Pair a batch's rows with the stored ones of the other side, reading only the buckets that it touches."""
-    touched = ", ".join(["NULL", *[str(row.bucket) for row in new.select("bucket").distinct().collect()]])
-    return spread_both_sides(stored.where(f"bucket IN ({touched})").drop("bucket"), new, ["invoice_id"])
+from tallyworks.streaming.keyed_join import joining_job
+from tallyworks.streaming.runner import StreamJob
 
 
 def live_claim_matches(
@@ -28,25 +12,8 @@ def live_claim_matches(
 ) -> StreamJob:
     """Append each pair of a revenue line and a claim of its invoice, once the later of the two has arrived.
 
-    A stateful join could not split a hot invoice. Each row is therefore added to the history of its side, in
-    ``<folder>/lines`` or ``<folder>/claims``, and every batch is matched by a salted batch join. A batch writes only
-    to folders of its own and reads no later batch's, so replaying it gives the same pairs again in their place.
+    A batch looks up its own invoices and no others, and an invoice with a large share of the lines or claims is
+    matched by many tasks; :mod:`keyed_join` says how.
     """
-    spark = journal.sparkSession
-    sides = {"lines": scope.revenue(journal).select(*_LINE), "claims": claims.select(*_CLAIM)}
-    schema = sides["lines"].join(sides["claims"], "invoice_id").schema
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        new, earlier = {}, {}
-        for side, rows in sides.items():
-            arrived = batch.where(F.col("side") == side).select(*rows.columns, "bucket")
-            history = BatchHistory(batch.sparkSession, f"{folder}/{side}", arrived.schema, "bucket")
-            new[side], earlier[side] = history.add(arrived, batch_id), history.before(batch_id)
-        of_new_lines = _match(new["lines"], earlier["claims"].unionByName(new["claims"]))
-        of_new_claims = _match(new["claims"], earlier["lines"])
-        replace_folder(of_new_lines.unionByName(of_new_claims).select(*schema.names), f"{folder}/rows/batch={batch_id}")
-
-    lines, claimed = (rows.withColumn("side", F.lit(side)) for side, rows in sides.items())
-    both = lines.unionByName(claimed, allowMissingColumns=True).dropna(subset="invoice_id")
-    writer = for_each_batch(both.withColumn("bucket", F.pmod(F.hash("invoice_id"), F.lit(BUCKETS))), publish)
-    return StreamJob(spark, writer, folder, lambda: read_stored(spark, f"{folder}/rows", schema).drop("batch"))
+    lines = scope.revenue(journal).select("invoice_id", "je_num_short", "line_number", "gl_code", "gl_amount")
+    return joining_job(lines, claims.select("invoice_id", "procedure_code", "plan_name"), "invoice_id", folder)

@@ -148,7 +148,8 @@ def test_claims_and_lines_are_stored_once_and_paired_in_any_order(spark, tmp_pat
     assert matches_after([("a", 1), (None, 2)], []) == {}
     assert matches_after([("a", 3)], [("a", "x"), ("b", "y"), ("b", "y"), (None, "z")]) == {(1, "x"): 1, (3, "x"): 1}
     assert matches_after([("b", 4)], []) == {(1, "x"): 1, (3, "x"): 1, (4, "y"): 2}
-    assert [spark.read.parquet(f"{tmp_path}/out/{side}").count() for side in ("lines", "claims")] == [3, 3]
+    state = spark.read.format("statestore").option("path", f"{tmp_path}/out/checkpoint")
+    assert [state.load(joinSide=side).count() for side in ("left", "right")] == [3, 3]
 
 
 def test_scratch_does_not_grow_over_ten_batches(spark, tmp_path):
