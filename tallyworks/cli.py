@@ -41,6 +41,7 @@ _HELP = {
     "folder": "the folder of source tables, each at NAME.parquet",
     "store": "the folder that the job keeps its stored output in",
     "as_of": "the run date, like 2021-06-15",
+    "closing": "the last day of the month that is closed, like 2021-05-31",
     "policy": "a JSON file with the programs and document rules",
     "scope": "a JSON file with receivable_codes, revenue_codes and since",
     "staff": "a Parquet table of staff_id and people_id, if events name people by staff number",

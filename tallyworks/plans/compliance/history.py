@@ -12,11 +12,13 @@ from tallyworks.plans.compliance.ladders import COMPLIANT, MISSING, OVERDUE
 from tallyworks.plans.compliance.policy import STANDARD_POLICY, Policy
 
 
-def _dated_enrolments(roster: DataFrame) -> DataFrame:
+def dated_enrolments(roster: DataFrame) -> DataFrame:
+    """``people_id``, ``program_start`` and ``program_end`` of the enrolments that have all three."""
     return roster.select(F.col("client_people_id").alias("people_id"), "program_start", "program_end").dropna()
 
 
-def _dated_documents(events: DataFrame, policy: Policy, kind: str) -> DataFrame:
+def dated_documents(events: DataFrame, policy: Policy, kind: str) -> DataFrame:
+    """The documents of one kind that have a client and a date."""
     of_kind = events.where(F.col("event_definition_id").isin(*policy.rule(kind).types))
     return documents_in(of_kind.dropna(subset=["people_id", "actual_date"]), policy)
 
@@ -25,12 +27,12 @@ def coverage_gaps(
     roster: DataFrame, events: DataFrame, as_of: date, policy: Policy = STANDARD_POLICY, kind: str = "care"
 ) -> DataFrame:
     """Every unbroken run of days up to ``as_of`` on which an enrolled client had no valid document."""
-    enrolled = _dated_enrolments(roster).select(
+    enrolled = dated_enrolments(roster).select(
         "people_id",
         F.col("program_start").alias("start"),
         F.date_add(F.least("program_end", F.lit(as_of)), 1).alias("stop"),
     )
-    covered = _dated_documents(events, policy, kind).withColumnsRenamed({"plan_date": "start", "expiry": "stop"})
+    covered = dated_documents(events, policy, kind).withColumnsRenamed({"plan_date": "start", "expiry": "stop"})
     return subtract_spans(enrolled, covered, ["people_id"]).select(
         "people_id",
         F.col("start").alias("gap_start"),
@@ -57,10 +59,10 @@ def month_end_history(
 
     since = F.greatest(month_number("program_start"), first)
     until = F.least(month_number(F.date_add("program_end", 1)) - 1, last)
-    enrolled = _dated_enrolments(roster).where(since <= until).select(
+    enrolled = dated_enrolments(roster).where(since <= until).select(
         "people_id", F.explode(F.sequence(since, until)).alias("month"), F.lit(True).alias("enrolled")
     )
-    filed = _dated_documents(events, policy, kind).where(F.col("actual_date") < as_of.replace(day=1)).select(
+    filed = dated_documents(events, policy, kind).where(F.col("actual_date") < as_of.replace(day=1)).select(
         "people_id",
         F.greatest(month_number("actual_date"), first).alias("month"),
         F.struct("actual_date", "event_log_id", "expiry").alias("document"),

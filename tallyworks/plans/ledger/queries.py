@@ -1,11 +1,19 @@
-"""The ledger reports over a folder that holds ``journal_entries``, ``claims``, ``invoices`` and ``people``."""
+"""The ledger reports over a folder that holds ``journal_entries``, ``claims``, ``invoices`` and ``people``.
+
+The compliance audit also reads ``roster`` and ``event_log``.
+"""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.plans.ledger import controls, extract, receivables, revenue
+from tallyworks.plans.compliance.policy import STANDARD_POLICY, Policy
+from tallyworks.plans.ledger import billing, controls, extract, receivables, revenue
 from tallyworks.plans.ledger.lines import STANDARD_SCOPE, LedgerScope
 from tallyworks.sources.tables import read_table, read_tables
 
+CLOSING_DATE = date(2021, 5, 31)
+
 
 def ledger_extract(spark: SparkSession, folder: str, scope: LedgerScope = STANDARD_SCOPE) -> DataFrame:
     """Receivable and revenue lines with client, claim, vendor, cost centre and fiscal years."""
@@ -45,3 +53,28 @@ def unbalanced_journal_entries(spark: SparkSession, folder: str) -> DataFrame:
 def ledger_fanout_audit(spark: SparkSession, folder: str, scope: LedgerScope = STANDARD_SCOPE) -> DataFrame:
     """Invoices whose revenue the extract multiplies through several claims or vendors."""
     return controls.fanout_audit(*read_tables(spark, folder, "journal_entries", "claims", "invoices"), scope)
+
+
+def receivables_aging(
+    spark: SparkSession, folder: str, closing: date = CLOSING_DATE, scope: LedgerScope = STANDARD_SCOPE
+) -> DataFrame:
+    """What is still owed on each invoice at a month's close, by which vendor, and for how long."""
+    return receivables.aged_receivables(*read_tables(spark, folder, "journal_entries", "invoices"), closing, scope)
+
+
+def billing_compliance_audit(
+    spark: SparkSession, folder: str, scope: LedgerScope = STANDARD_SCOPE, policy: Policy = STANDARD_POLICY
+) -> DataFrame:
+    """Revenue billed for days on which the client was not enrolled or had no valid level-of-care document."""
+    tables = read_tables(spark, folder, "journal_entries", "roster", "event_log")
+    return billing.uncovered_charges(*tables, scope, policy)
+
+
+def billing_reconciliation(spark: SparkSession, folder: str, scope: LedgerScope = STANDARD_SCOPE) -> DataFrame:
+    """Invoices, claims and revenue side by side, to find what was never invoiced, claimed or posted."""
+    return billing.reconcile(*read_tables(spark, folder, "invoices", "claims", "journal_entries"), scope)
+
+
+def duplicate_billing_audit(spark: SparkSession, folder: str, scope: LedgerScope = STANDARD_SCOPE) -> DataFrame:
+    """Invoices for the same client, day and procedure, also where the client is registered several times."""
+    return billing.repeated_services(*read_tables(spark, folder, "journal_entries", "claims", "people"), scope)

@@ -71,6 +71,9 @@ def scans_of(table: str, plans: list[str]) -> list[str]:
         ("loan_typical_terms", "loans", 1),
         ("ledger_extract", "journal_entries", 2),
         ("ledger_extract", "people", 1),
+        ("ledger_extract", "claims", 1),
+        ("billing_compliance_audit", "journal_entries", 1),
+        ("billing_compliance_audit", "event_log", 1),
     ],
 )
 def test_a_table_is_scanned_no_more_often_than_needed(spark, tiny, name, table, most):
