@@ -11,12 +11,15 @@ from tallyworks.plans.compliance.changes import StatusStore
 from tallyworks.plans.compliance.policy import STANDARD_POLICY, Policy
 from tallyworks.plans.compliance.queries import action_plan_status, compliance_matrix
 from tallyworks.plans.contacts.master import ContactMaster
+from tallyworks.plans.contacts.refresh import refresh_contact_lists
+from tallyworks.plans.contacts.worksheets import AREA_UNITS, MARKERS
 from tallyworks.plans.ledger.periods import deliver_periods
 from tallyworks.plans.ledger.receivables import totals_with_remote_people
 from tallyworks.plans.loans.portfolio import REMOTE_QUARTER_TOTALS, remote_quarter_totals
 from tallyworks.sources.database import Database
 from tallyworks.sources.sinks import replace_table
-from tallyworks.sources.tables import read_table
+from tallyworks.sources.tables import literal_table, read_table
+from tallyworks.sources.versions import Versions
 from tallyworks.streaming.census import live_bayes_model
 from tallyworks.streaming.claims import live_claim_matches
 from tallyworks.streaming.documents import live_latest_documents
@@ -65,6 +68,20 @@ def merge_contacts(spark: SparkSession, folder: str, store: str) -> DataFrame:
     return master.read()
 
 
+def refresh_contacts(
+    spark: SparkSession,
+    exports: str,
+    store: str,
+    email: str = MARKERS["email"],
+    phone: str = MARKERS["phone"],
+    address: str = MARKERS["address"],
+    units: str = ",".join(AREA_UNITS),
+) -> DataFrame:
+    """Clean worksheet exports by the given markers and units, and publish the contact list with its fix list."""
+    markers = {"email": email, "phone": phone, "address": address}
+    return refresh_contact_lists(spark, exports, store, markers, units.split(","))
+
+
 def deliver_ledger(spark: SparkSession, folder: str, store: str) -> DataFrame:
     """Replace the stored ledger's posting periods that occur in the folder's journal_entries."""
     return deliver_periods(read_table(spark, folder, "journal_entries"), store)
@@ -85,6 +102,21 @@ def export_census(spark: SparkSession, dictionary: str, data_csv: str, store: st
     return clean_export(spark, dictionary, data_csv, store)
 
 
+def list_versions(spark: SparkSession, store: str) -> DataFrame:
+    """List the versions of a published output as current, earlier or superseded; the last kind can be cleared."""
+    versions = Versions(spark, store)
+    states = dict.fromkeys(versions.superseded(), "superseded")
+    states |= dict.fromkeys(versions.history()[-versions.kept :], "earlier") | {versions.current(): "current"}
+    listed = [(folder.rpartition("/")[2], state) for folder, state in states.items()]
+    return literal_table(spark, listed[::-1], "version string, state string")
+
+
+def restore_version(spark: SparkSession, store: str, version: str) -> DataFrame:
+    """Make an earlier version of a published output the current one again."""
+    Versions(spark, store).restore(f"{store}/{version}")
+    return list_versions(spark, store)
+
+
 def remote_loan_totals(spark: SparkSession, url: str, user: str | None = None, query: str | None = None) -> DataFrame:
     """Have the database at a JDBC address total its loans by quarter."""
     database = Database(url, user, os.environ.get(PASSWORD_VARIABLE))

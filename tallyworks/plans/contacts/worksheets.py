@@ -1,5 +1,7 @@
 """Turning rows of loosely typed cells into tables."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,10 +15,10 @@ MARKERS = {"email": "@", "phone": "Tel", "address": ";"}
 AREA_UNITS = ("sf", "sm", "acres", "hectares")
 
 
-def realign(contacts: DataFrame) -> DataFrame:
+def realign(contacts: DataFrame, markers: Mapping[str, str] = MARKERS) -> DataFrame:
     """Add ``email``, ``phone``, ``address`` and the ``postal_code`` that ends the address; '' if absent."""
-    fields = extract_fields(contacts, ["cells"], MARKERS)
-    return extract_last_token(fields, "address", MARKERS["address"], "postal_code")
+    fields = extract_fields(contacts, ["cells"], markers)
+    return extract_last_token(fields, "address", markers["address"], "postal_code")
 
 
 def channel_list(contacts: DataFrame) -> DataFrame:
@@ -40,9 +42,9 @@ def stack_areas(contacts: DataFrame) -> DataFrame:
     return stacked.select("row_id", "sheet_id", "area_no", "stacked_row", F.concat("cells", padding).alias("cells"))
 
 
-def audit_sizes(contacts: DataFrame) -> DataFrame:
+def audit_sizes(contacts: DataFrame, units: Sequence[str] = AREA_UNITS) -> DataFrame:
     """Add the ``offending_text`` of each site size: whatever is no number, separator or unit of area."""
-    return audit_measure_text(contacts, "scope_field", AREA_UNITS)
+    return audit_measure_text(contacts, "scope_field", units)
 
 
 def size_offenders(contacts: DataFrame) -> DataFrame:
