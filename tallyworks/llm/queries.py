@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.llm.conversation_repair import repair_conversations, repaired_turns
 from tallyworks.llm.decontamination import find_contamination
 from tallyworks.llm.embedding_dedup import find_similar_vectors
+from tallyworks.llm.fingerprints import fingerprint_documents
 from tallyworks.llm.licenses import scan_licenses
 from tallyworks.llm.main_text import extract_main_text, fit_extractor
 from tallyworks.llm.minhash import find_near_duplicates
 from tallyworks.llm.packing import pack_documents
+from tallyworks.llm.prefix_trie import build_prefix_trie
 from tallyworks.llm.quality import fit_quality_model
 from tallyworks.llm.sharding import Shard, ShardTree, assign_shards
 from tallyworks.llm.suffix_dedup import find_repeated_passages
@@ -98,3 +101,18 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint: an eighth of its shingles, from which overlap with any other can be estimated."""
+    return fingerprint_documents(read_corpus_table(spark, folder, "documents")).select("doc_id", "fingerprint")
+
+
+def repaired_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """All turns, after the cheapest edits that make user and assistant alternate in every conversation."""
+    return repaired_turns(repair_conversations(read_corpus_table(spark, folder, "conversations")))
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct opening of the conversations, with how many share it and the characters that sharing saves."""
+    return build_prefix_trie(read_corpus_table(spark, folder, "conversations")).nodes
