@@ -1,13 +1,12 @@
 """Near-duplicate vectors, found within the cells of a spherical k-means index.
 
 Equal vectors are collapsed first. Every other one is put into its few nearest cells, and each cell is compared with
-itself by matrix products over tiles of bounded size, so a crowded cell becomes many tasks. A task returns a link
-count and a local group per vector, never pairs. A pair that shares several cells counts only in the lowest.
+itself by a matrix product. A mass of near copies, whose cell cannot be divided, is cut into tiles for many tasks. A
+task returns a link count and a local group per vector, never pairs. A pair counts only in the lowest cell it shares.
 """
 
 import math
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,83 +14,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm import arrays
-from tallyworks.llm.frames import bounded_sample, tile_pairs
+from tallyworks.llm.frames import tile_pairs
 from tallyworks.llm.linking import linked_components
+from tallyworks.llm.vector_cells import CellIndex, assign_cells, scaled_matrix
 from tallyworks.operators.components import label_groups
 from tallyworks.operators.joins import hot_values, spread_join
 from tallyworks.scratch import stage, workspace
 
-_SCORES_AT_ONCE = 1 << 22
 
-
-@dataclass(frozen=True)
-class CellIndex:
-    """How vectors are divided into cells. These settings trade work for recall, and never make a false link."""
-
-    probes: int = 4
-    """The number of nearest cells that each vector is put into."""
-    most_cells: int = 16_384
-    """There are twice the square root of the number of vectors, up to this bound on the broadcast centroids."""
-    sample_per_cell: int = 16
-    """The centroids are fitted on a sample of so many vectors per cell. All vectors are then assigned."""
-    iterations: int = 8
-    tile_size: int = 1024
-    """A task multiplies two tiles of about so many vectors."""
-
-
-def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """Vectors cut or padded to ``width``, each scaled by a power of two so that no product can overflow."""
-    values, offsets = arrays.flat_lists(vectors)
-    sizes = np.minimum(np.diff(offsets), width)
-    matrix = np.zeros((len(sizes), width))
-    matrix[np.arange(width) < sizes[:, None]] = values[arrays.ranges(offsets[:-1], sizes)]
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-
-
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True).clip(1e-30)).astype(np.float32)
-
-
-def nearest_cells(points: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
-    """For each point, the ``count`` centroids at the smallest angles, in no particular order."""
-    parts = np.array_split(points.astype(np.float32), 1 + len(points) * len(centroids) // _SCORES_AT_ONCE)
-    return np.vstack([np.argpartition(part @ centroids.T, -count, axis=1)[:, -count:].copy() for part in parts])
-
-
-def spherical_kmeans(sample: np.ndarray, cells: int, iterations: int) -> np.ndarray:
-    """Unit centroids for a sample in random order, starting from its first rows."""
-    points = _unit(sample)
-    centroids = points[:cells]
-    for _ in range(iterations):
-        # The trace of the old centroid keeps a cell in place if it attracts no point.
-        sums = 1e-6 * centroids
-        np.add.at(sums, nearest_cells(points, centroids, 1)[:, 0], points)
-        centroids = _unit(sums)
-    return centroids
-
-
-def _cell_members(vectors: DataFrame, index: CellIndex) -> DataFrame:
-    """Each vector once per cell of its ``cells``. A ``group`` is the vectors of one length in one cell."""
-    count, width = vectors.agg(F.count("*"), F.coalesce(F.mode(F.size("vector"), True), F.lit(1))).first()
-    cells = min(index.most_cells, math.ceil(2 * math.sqrt(count)), count)
-    sample = bounded_sample(vectors, cells * index.sample_per_cell, "node").select(F.slice("vector", 1, width))
-    fitted = spherical_kmeans(_matrix(sample.toArrow()[0], width), cells, index.iterations if count else 0)
-    centroids, probes = vectors.sparkSession.sparkContext.broadcast(fitted), min(index.probes, cells)
-
-    def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            nearest = nearest_cells(_matrix(batch["vector"], width), centroids.value, probes)
-            yield batch.append_column("cells", arrays.lists(nearest.ravel(), np.arange(len(batch) + 1) * probes))
-
-    assigned = vectors.mapInArrow(assign, f"{vectors.schema.toDDL()}, cells array<long>")
-    return assigned.withColumn("cell", F.explode("cells")).withColumns(
-        {"group": F.size("vector").cast("long") * cells + F.col("cell"), "cost": F.lit(1), "probe": F.lit(True)}
-    )
+def plan_visits(vectors: DataFrame, threshold: float, index: CellIndex) -> DataFrame:
+    """For each ``node`` its ``cells``, and its ``visits``: the pairs of tiles that a copy of its vector is sent to."""
+    members = assign_cells(vectors, threshold, index).withColumnRenamed("cell", "group")
+    paired = tile_pairs(members.withColumns({"cost": F.lit(1), "probe": F.lit(True)}), index.tile_size)
+    visit = F.struct(F.col("group").alias("cell"), "tile", "low", "high")
+    return paired.groupBy("node").agg(F.collect_set("group").alias("cells"), F.collect_list(visit).alias("visits"))
 
 
 def _compare_tiles(members: pa.Table, threshold: float) -> pa.Table:
     """For each vector with a link here: to how many rows, and a ``root`` that its links here lead to."""
-    vectors = _matrix(members["vector"], len(members["vector"][0]))
+    vectors = scaled_matrix(members["vector"])
     norms, copies, tile = np.linalg.norm(vectors, axis=1), members["copies"].to_numpy(), members["tile"].to_numpy()
     low, high, cell = (members[name][0].as_py() for name in ("low", "high", "cell"))
     left, right = np.flatnonzero(tile == low), np.flatnonzero(tile == high)
@@ -100,10 +41,12 @@ def _compare_tiles(members: pa.Table, threshold: float) -> pa.Table:
     if low == high:
         linked = np.triu(linked, 1)
     left, linked = left[linked.any(axis=1)], linked[linked.any(axis=1)]
-    cells = arrays.flat_lists(members["cells"])[0].reshape(len(members), -1)
-    for ours in np.where(cells < cell, cells, -1)[left].T:
+    listed, offsets = arrays.flat_lists(members["cells"])
+    # A vector with fewer cells than others repeats its last.
+    cells = listed[np.minimum(offsets[:-1, None] + np.arange(np.diff(offsets).max()), offsets[1:, None] - 1)]
+    for ours in cells[left].T:
         for theirs in cells[right].T:
-            linked &= ours[:, None] != theirs
+            linked[ours < cell] &= ours[ours < cell, None] != theirs
 
     links, root = np.zeros(len(members), np.int64), np.arange(len(members))
     links[left] += linked @ copies[right]
@@ -115,6 +58,24 @@ def _compare_tiles(members: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"node": members["node"], "root": members["node"].take(root), "links": links}).filter(links > 0)
 
 
+def _links(rows: DataFrame, threshold: float, index: CellIndex) -> tuple[DataFrame, DataFrame]:
+    """What :func:`_compare_tiles` finds in all cells, and the ``copies`` of each distinct vector."""
+    with workspace(rows.sparkSession) as keep:
+        distinct = rows.groupBy("node").agg(F.first("vector").alias("vector"), F.count("*").alias("copies"))
+        distinct = stage(distinct.where("node IS NOT NULL"))
+        waves = index.probes_for(count) if (count := distinct.count()) > index.tile_size else 1
+        visitors = keep(distinct.join(plan_visits(distinct, threshold, index), "node"))
+        copies = keep(distinct.drop("vector"))
+
+    # The cells take turns, so that about one copy of each vector is in a shuffle at any time.
+    visits, found = visitors.select("*", F.inline("visits")).drop("visits"), []
+    for wave in range(waves):
+        tasks = visits.where(F.pmod("cell", F.lit(waves)) == wave).groupBy("cell", "low", "high")
+        schema = "node string, root string, links long"
+        found.append(stage(tasks.applyInArrow(lambda members: _compare_tiles(members, threshold), schema)))
+    return reduce(DataFrame.union, found), copies
+
+
 def find_similar_vectors(
     df: DataFrame,
     id_col: str = "vec_id",
@@ -138,13 +99,8 @@ def find_similar_vectors(
     rows = rows.withColumn("node", F.when(finite & F.exists(vector, lambda value: value != 0), name))
 
     with workspace(df.sparkSession) as keep:
-        distinct = rows.groupBy("node").agg(F.first("vector").alias("vector"), F.count("*").alias("copies"))
-        distinct = stage(distinct.where("node IS NOT NULL"))
-        tasks = tile_pairs(stage(_cell_members(distinct, index)), index.tile_size).groupBy("group", "low", "high")
-        schema = "node string, root string, links long"
-        found = stage(tasks.applyInArrow(lambda members: _compare_tiles(members, threshold), schema))
-
-        to_copies = distinct.select("node", (F.col("copies") - 1).alias("links"))
+        found, copies = _links(rows, threshold, index)
+        to_copies = copies.select("node", (F.col("copies") - 1).alias("links"))
         counts = found.select("node", "links").union(to_copies).groupBy("node").agg(F.sum("links").alias("n_links"))
         named = stage(rows.drop("vector"))
         counted = spread_join(named, counts, ["node"], hot=hot_values(named, ["node"]))

@@ -2,8 +2,12 @@ import math
 from collections import Counter
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
-from tallyworks.llm.embedding_dedup import CellIndex, find_similar_vectors
+from tallyworks.llm.embedding_dedup import find_similar_vectors, plan_visits
+from tallyworks.llm.vector_cells import CellIndex
+from tallyworks.scratch import stage
 from tests.llm.corpus import with_clashing_columns
 from tests.support import bag, table
 
@@ -24,17 +28,34 @@ def brute_force(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return linked.sum(axis=1) - 1, component
 
 
-def test_recall_of_pairs_just_above_the_threshold_and_no_link_below_it(spark):
-    draw = np.random.default_rng(0)
-    base, noise = unit(draw.normal(size=(3000, 64))), draw.normal(size=(3000, 64))
-    across = unit(noise - base * (noise * base).sum(axis=1, keepdims=True))
-    cosine = np.where(np.arange(3000) < 2500, 0.951, 0.949)[:, None]
-    vectors = np.vstack([base, 3 * (cosine * base + np.sqrt(1 - cosine**2) * across)]).astype(np.float32)
-    expected, _ = brute_force(vectors)
+def pairs_around_the_threshold(count: int, length: int, varying: int) -> np.ndarray:
+    """Pairs at a cosine of 0.951, and a sixth at 0.949, that differ in their first ``varying`` components alone."""
+    draw, is_varying = np.random.default_rng(length), np.arange(length) < varying
+    base, noise = unit(draw.normal(size=(count, length))), draw.normal(size=(count, length)) * is_varying
+    head = unit(base * is_varying)
+    across = unit(noise - head * (noise * head).sum(axis=1, keepdims=True))
+    cosine = np.where(np.arange(count) % 6 > 0, 0.951, 0.949)[:, None]
+    return np.vstack([base, 3 * (cosine * base + np.sqrt(1 - cosine**2) * across)]).astype(np.float32)
 
-    result = find_similar_vectors(embeddings(spark, enumerate(vectors.tolist()))).toArrow().sort_by("vec_id")
-    found = result["n_links"].to_numpy()
-    assert (found <= expected).all() and found.sum() >= 0.97 * expected.sum() > 0
+
+@pytest.mark.parametrize("index", [CellIndex(), CellIndex(tile_size=64, fan_out=48)])
+def test_recall_for_each_length_on_one_and_two_levels_and_no_link_below_the_threshold(spark, index):
+    kinds = [pairs_around_the_threshold(3000, 64, 64), pairs_around_the_threshold(700, 512, 16)]
+    vectors = embeddings(spark, enumerate(vector for kind in kinds for vector in kind.tolist()))
+    result = find_similar_vectors(vectors, index=index).toArrow().sort_by("vec_id")
+    for kind, found in zip(kinds, np.split(result["n_links"].to_numpy(), [len(kinds[0])])):
+        expected, _ = brute_force(kind)
+        assert (found <= expected).all() and found.sum() >= 0.97 * expected.sum() > 0
+
+
+def test_a_hundred_times_the_vectors_need_no_more_copies_of_each(spark):
+    def copies(count: int) -> float:
+        vector = F.array(*[F.randn(100 * seed) for seed in range(24)]).alias("vector")
+        vectors = stage(spark.range(0, count, numPartitions=4).select(F.hex(F.xxhash64("id")).alias("node"), vector))
+        visits = plan_visits(vectors, 0.95, CellIndex(tile_size=128, fan_out=128))
+        return visits.agg(F.sum(F.size("visits"))).first()[0] / count
+
+    assert [copies(800), copies(80_000)] == pytest.approx([6, 6], abs=0.05)
 
 
 def test_a_crowded_cell_in_many_tiles_matches_brute_force(spark, many_tasks):
@@ -42,12 +63,23 @@ def test_a_crowded_cell_in_many_tiles_matches_brute_force(spark, many_tasks):
     crowd = draw.normal(size=16) + 0.2 * draw.normal(size=(120, 16))
     vectors = np.vstack([draw.normal(size=(60, 16)), crowd, crowd[:30], crowd[:5]]).astype(np.float32)
     links, components = brute_force(vectors)
-    # With more than half of the cells each, any two vectors meet, and most of them many times.
-    index = CellIndex(probes=4, most_cells=7, tile_size=25)
+    # With nearly half of the cells each, most linked vectors meet many times.
+    index = CellIndex(fan_out=13, tile_size=25)
     result = find_similar_vectors(embeddings(spark, enumerate(vectors.tolist())), index=index)
     assert bag(result) == Counter((n, links[n], components[n], components[n] == n) for n in range(len(vectors)))
 
 
+def test_near_copies_on_a_third_of_the_rows_are_not_cut_apart(spark):
+    draw = np.random.default_rng(2)
+    crowd = unit(draw.normal(size=(1, 64))) + 0.2 * unit(draw.normal(size=(1500, 64)))
+    vectors = np.vstack([crowd, draw.normal(size=(3000, 64))]).astype(np.float32)
+    links, components = brute_force(vectors)
+    result = find_similar_vectors(embeddings(spark, enumerate(vectors.tolist())), index=CellIndex(tile_size=256))
+    result = result.toArrow().sort_by("vec_id")
+    assert result["component_id"].to_pylist() == list(components)
+    assert 0.99 * links.sum() <= result["n_links"].to_numpy().sum() <= links.sum()
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     rows = [(n, vector) for n, vector in enumerate(unusable * 2, 100)]

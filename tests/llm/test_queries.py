@@ -78,10 +78,19 @@ def test_every_document_gets_a_quality_verdict_that_follows_its_label(spark, tin
     assert sum(kept[doc_id] == quality for doc_id, quality in labels) >= 0.95 * len(labels)
 
 
-def test_embedding_links_match_brute_force(spark, tiny):
-    ids, vectors = zip(*stored(tiny, "embeddings", "vec_id", "embedding"))
-    links, _ = test_embedding_dedup.brute_force(np.array(vectors))
-    assert dict(rows(queries.similar_embeddings(spark, tiny), "vec_id", "n_links")) == dict(zip(ids, links))
+def test_embedding_links_match_brute_force(spark, sample, tmp_path):
+    # The sample has no similar vectors, so copies that drift further and further are made up for the test.
+    vectors = np.array([vector for (vector,) in stored(sample, "embeddings", "embedding")])
+    drift = np.random.default_rng(0).normal(0, 0.25 * vectors.std(), (8, 150, vectors.shape[1])).cumsum(axis=0)
+    vectors = np.vstack([vectors, *(vectors[:150] + drift)]).astype(np.float32)
+    planted = test_embedding_dedup.embeddings(spark, enumerate(vectors.tolist())).select("vec_id", "embedding")
+    planted.write.parquet(f"{tmp_path}/embeddings.parquet")
+
+    links, components = test_embedding_dedup.brute_force(vectors)
+    assert links.sum() > 2000
+    assert sorted(rows(queries.similar_embeddings(spark, str(tmp_path)))) == [
+        (n, links[n], components[n], components[n] == n) for n in range(len(vectors))
+    ]
 
 
 def test_toxicity_on_held_out_documents(spark, sample):
