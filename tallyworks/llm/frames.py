@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm.arrays import BLOCK_BYTES
 from tallyworks.operators.joins import hot_values, spread_join
+from tallyworks.operators.key_filter import KeyFilter
 from tallyworks.scratch import workspace
 from tallyworks.session import session_settings
 
-_BITMAP_WORDS = 1 << 20
-
 
 @contextmanager
 def text_workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
@@ -53,21 +52,22 @@ def bounded_sample(df: DataFrame, size: int, *by: str) -> DataFrame:
     return df.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(size)
 
 
-def left_join_few(rows: DataFrame, few: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left join of texts to a staged table that most of them have no partner in, without shuffling those.
+def split_by_keys(rows: DataFrame, few: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have the ``keys`` of a row of a staged table, and the others, which need no shuffle for it.
 
-    The keys of ``few`` set bits in a broadcast bitmap of fixed size, and only rows whose bit is set go through the
-    join. With too many keys for the bitmap to rule much out, all rows do.
+    Where a :class:`KeyFilter` has too many keys to rule any out, all rows are of the first kind.
     """
-    if few.count() > _BITMAP_WORDS * 32:
-        return spread_join(rows, few, keys, "left")
-    word = F.pmod(F.xxhash64(*keys), F.lit(_BITMAP_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(*keys), F.lit(64)))
-    bitmap = few.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    marked = rows.withColumn("word", word).join(F.broadcast(bitmap), "word", "left")
-    is_set = F.coalesce("bits", F.lit(0)).bitwiseAND(bit) != 0
-    joined = spread_join(marked.where(is_set).select(*rows.columns), few, keys, "left")
-    return joined.unionByName(marked.where(~is_set).select(*rows.columns), allowMissingColumns=True)
+    known = KeyFilter.of(few, *keys)
+    if known.words is None:
+        return rows, rows.limit(0)
+    marked = known.mark(rows, *keys, name="known")
+    return marked.where("known").drop("known"), marked.where("NOT known").drop("known")
+
+
+def left_join_few(rows: DataFrame, few: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join of texts to a staged table that most of them have no partner in, without shuffling those."""
+    likely, others = split_by_keys(rows, few, keys)
+    return spread_join(likely, few, keys, "left").unionByName(others, allowMissingColumns=True)
 
 
 def merge_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -16,15 +16,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.llm import arrays
-from tallyworks.llm.frames import digest, text_workspace, tile_pairs, unwrap, valid_text, wrap
+from tallyworks.llm.frames import digest, split_by_keys, text_workspace, tile_pairs, unwrap, valid_text, wrap
 from tallyworks.llm.linking import linked_components
 from tallyworks.llm.shingle_weights import tfidf_vectors
 from tallyworks.operators.components import label_groups
 from tallyworks.operators.joins import hot_values, spread_join
+from tallyworks.operators.records import duplicate_keys
 from tallyworks.scratch import stage
 
 _TABLE_BITS = 20
@@ -46,6 +47,8 @@ class Similarity:
     """A pair of similarity ``s`` is missed with chance ``(1 - s ** band_size) ** bands``: 1 in 20,000 at 0.8."""
     tile_entries: int = 200_000
     """A task holds the vectors of about twice this many shingles."""
+    tile_texts: int = 256
+    """Nor does it hold more than about twice this many texts, however short, as its work grows with their square."""
 
 
 class WeightedSampler:
@@ -98,10 +101,11 @@ def _band_keys(vectors: DataFrame, rule: Similarity) -> DataFrame:
                 vector = np.append(shingles[entries], stand_ins[row]), np.append(weights[entries], own[row])
                 keys[row] = arrays.scramble(sampler.sample(*vector) ^ salts).reshape(rule.bands, -1).sum(axis=1)
             buckets = arrays.lists(keys.ravel().view(np.int64), np.arange(len(batch) + 1) * rule.bands)
-            columns = [batch["node"], batch["entries"], own / total, buckets]
+            columns = [batch["node"], batch["cost"], own / total, buckets]
             yield pa.record_batch(columns, ["node", "cost", "own", "buckets"])
 
-    named = vectors.withColumn("stand_in", F.xxhash64("node"))
+    cost = F.greatest("entries", F.lit(rule.tile_entries // rule.tile_texts))
+    named = vectors.withColumns({"stand_in": F.xxhash64("node"), "cost": cost})
     return named.mapInArrow(sketch, "node string, cost long, own double, buckets array<long>")
 
 
@@ -180,6 +184,18 @@ def _links(vectors: DataFrame, rule: Similarity) -> DataFrame:
     return links.union(_verify(rest, vectors, rule))
 
 
+def _text_hash(text_col: str) -> Column:
+    return F.xxhash64(F.coalesce(text_col, F.lit("")))
+
+
+def _distinct_texts(docs: DataFrame, text_col: str, repeated: DataFrame) -> DataFrame:
+    """Each ``text`` once, with its digest as its ``node``. Only those whose ``hash`` is ``repeated`` are shuffled."""
+    hashed = docs.select(_text_hash(text_col), F.coalesce(text_col, F.lit(""))).toDF("hash", "text")
+    copies, singles = split_by_keys(hashed, repeated, ["hash"])
+    distinct = singles.select("text").union(copies.select("text").distinct())
+    return distinct.select(digest("text").alias("node"), valid_text("text").alias("text"))
+
+
 def find_near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rule: Similarity = Similarity()
 ) -> DataFrame:
@@ -194,11 +210,11 @@ def find_near_duplicates(
     and other columns are ignored.
     """
     with text_workspace(docs.sparkSession) as keep:
-        distinct = docs.select(F.coalesce(text_col, F.lit("")).alias("text")).distinct()
-        texts = distinct.select(digest("text").alias("node"), valid_text("text").alias("text"))
+        named = [F.col(id_col).cast("long"), digest(text_col), _text_hash(text_col)]
+        rows = stage(docs.select(*named).toDF("doc_id", "node", "hash"))
+        texts = _distinct_texts(docs, text_col, stage(duplicate_keys(rows, "hash")))
         links = _links(tfidf_vectors(texts, rule.shingle_words, rule.idf_floor, rule.threshold), rule)
 
-        rows = stage(docs.select(F.col(id_col).cast("long").alias("doc_id"), digest(text_col).alias("node")))
         rank = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", F.col("node").alias("text_digest"))
         clustered = label_groups(rows.select(rank.alias("rank"), "node"), "rank", linked_components(links))
         return keep(
@@ -215,11 +231,17 @@ def find_near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rule: Similarity = Similarity()
 ) -> DataFrame:
-    """Exactly one row of ``docs``, unchanged, for each cluster of :func:`find_near_duplicates`."""
-    kept = find_near_duplicates(docs, id_col, text_col, rule).where("kept")
+    """Exactly one row of ``docs``, unchanged, for each cluster of :func:`find_near_duplicates`.
+
+    Rows that are alone in their cluster are not shuffled.
+    """
     # As a struct the key also joins where the id is null.
-    key = F.struct(F.col(id_col).cast("long").alias("doc_id"), digest(text_col).alias("text_digest"))
+    found = find_near_duplicates(docs, id_col, text_col, rule).withColumn("key", F.struct("doc_id", "text_digest"))
+    rows = wrap(docs, doc_id=F.col(id_col).cast("long"))
+    doubtful, alone = split_by_keys(rows, found.where("cluster_size > 1"), ["doc_id"])
+
+    keyed = doubtful.withColumn("key", F.struct("doc_id", digest(F.col("row")[text_col]).alias("text_digest")))
     among_repeats = Window.partitionBy("key").orderBy(F.to_json(F.col("row").dropFields(text_col)))
     # Spark drops all but the first of repeated rows before it shuffles them, and the join reuses that shuffle.
-    rows = wrap(docs, key=key).withColumn("place", F.row_number().over(among_repeats)).where("place = 1")
-    return unwrap(rows.join(kept.select(F.struct("doc_id", "text_digest").alias("key")), "key", "left_semi"))
+    firsts = keyed.withColumn("place", F.row_number().over(among_repeats)).where("place = 1")
+    return unwrap(firsts.join(found.where("kept"), "key", "left_semi").select("row").union(alone.select("row")))

@@ -1,15 +1,18 @@
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.llm import frames
+from tallyworks.operators.key_filter import KeyFilter
 from tests.support import bag, column
 
 
-@pytest.mark.parametrize("bitmap_words", [1, 4, 1 << 20])
-def test_joining_few_equals_a_left_join_however_full_the_bitmap(spark, monkeypatch, bitmap_words):
-    monkeypatch.setattr(frames, "_BITMAP_WORDS", bitmap_words)
+@pytest.mark.parametrize("filter_bytes", [64, 128, 1 << 20])
+def test_joining_few_equals_a_left_join_however_full_the_filter(spark, monkeypatch, filter_bytes):
+    monkeypatch.setattr(KeyFilter, "of", partial(KeyFilter.of, most_bytes=filter_bytes))
     rows = spark.range(2000).select(F.nullif(F.col("id") % 1000, F.lit(5)).alias("key"), "id")
-    few = spark.range(0, 1000, 10).select(F.col("id").alias("key"), (-F.col("id")).alias("found"))
+    few = spark.range(0, 1000, 5).select(F.col("id").alias("key"), (-F.col("id")).alias("found"))
     assert bag(frames.left_join_few(rows, few, ["key"])) == bag(rows.join(few, "key", "left"))
 
 

@@ -77,6 +77,20 @@ def test_clusters_match_brute_force(spark, many_tasks, rule):
     ]
 
 
+def test_no_task_holds_much_of_ten_thousand_short_near_copies(spark, monkeypatch):
+    largest = []
+
+    def measured(members, limit):
+        paired = tile_pairs(members, limit)
+        largest.append(paired.groupBy("group", "low", "high").count().agg(F.max("count")).first()[0] or 0)
+        return paired
+
+    monkeypatch.setattr("tallyworks.llm.minhash.tile_pairs", measured)
+    page = prose("page", 20)
+    result = find_near_duplicates(documents(spark, [(number, f"{page} v{number}") for number in range(10_000)]))
+    assert bag(result, "cluster_id") == {(0,): 10_000} and 0 < max(largest) < 1000
+
+
 def test_one_row_of_each_cluster_stays_among_odd_rows(spark):
     long = prose("long", 60_000)
     staying = [(1, None), (3, "?!"), (4, "Über alles"), (6, prose(6, 50)), (6, prose("other", 50)), (8, long)]
