@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm.frames import digest, text_workspace
 from tallyworks.llm.tokens import Tokenizer
-from tallyworks.operators.joins import spread_join
+from tallyworks.operators.joins import hot_values, spread_join
 from tallyworks.operators.ordering import rank_rows
 from tallyworks.scratch import stage
 
@@ -67,6 +67,15 @@ def _pack_pool(pool: pa.Table, capacity: int, pool_size: int) -> pa.Table:
     return pool.select(_PIECE).append_column("bin_id", [first_bin + bins]).append_column("bin_offset", [offsets])
 
 
+def _with_clusters(pieces: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Clusters in which no document has an id have no name to tell them apart, and count as one."""
+    name = F.coalesce(F.col("cluster_id").cast("string"), F.lit("nameless")).alias("near")
+    shared = clusters.where("cluster_size > 1").select("text_digest", name).distinct()
+    hot = hot_values(pieces, ["text_digest"])
+    joined = spread_join(pieces, shared, ["text_digest"], "left", hot, salt_by=["arrival"])
+    return joined.withColumn("cluster", F.coalesce("near", "cluster")).drop("near")
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer: Tokenizer,
@@ -76,14 +85,20 @@ def pack_documents(
     source_col: str | None = "source",
     cluster_col: str | None = None,
     pool_size: int = 8192,
+    clusters: DataFrame | None = None,
 ) -> DataFrame:
     """Plan bins of ``capacity`` tokens in which no two pieces share a source or a duplicate cluster.
 
-    ``cluster_col`` holds the clusters, for instance those of :mod:`tallyworks.llm.minhash`; without it, exact copies
-    are one. Returns a row per piece: its ``doc_id``, ``text_digest``, ``source`` and ``cluster``, its ``token_start``
+    The clusters are in ``cluster_col``, or in a table of ``clusters`` from :func:`minhash.find_near_duplicates`, which
+    is joined after the texts have been counted. Without either, exact copies are a cluster.
+
+    Returns a row per piece: its ``doc_id``, ``text_digest``, ``source`` and ``cluster``, its ``token_start``
     and ``n_tokens`` in the document, and its ``bin_id`` and ``bin_offset``. Bin ids have gaps. A source with more
     pieces than the tokens need bins forces emptier bins; ``source_col=None`` lifts that constraint.
 
+    A piece goes to the tightest bin of its own pool of ``pool_size`` pieces, not of the whole corpus. That is what
+    lets pools be packed in parallel, and it leaves the last few bins of each pool less full.
+
     Every token of every row is placed once. A null or empty text is its end-of-text token, and a long one fills
     whole bins before its last piece. A null source or cluster conflicts with nothing. Repeated rows are copies like
     any other, ids may be null, and ties are broken by a hash. An empty table gives an empty plan, and other columns
@@ -105,6 +120,8 @@ def pack_documents(
     with text_workspace(docs.sparkSession) as keep:
         pieces = stage(pieces.select(*_PIECE, F.monotonically_increasing_id().alias("arrival")))
         pools = max(1, math.ceil(pieces.count() / pool_size))
+        if clusters is not None:
+            pieces = stage(_with_clusters(pieces, clusters))
         pooled = rank_rows(pieces, [F.xxhash64(*_PIECE), "arrival"]).withColumn("pool", F.col("rank") % pools)
         return keep(pooled.groupBy("pool").applyInArrow(lambda pool: _pack_pool(pool, capacity, pool_size), schema))
 

@@ -87,8 +87,9 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packing_plan(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each piece of each document goes among 2,048-token sequences that mix sources and keep copies apart."""
-    return pack_documents(read_corpus_table(spark, folder, "documents"), Tokenizer(spark))
+    """Where each piece of each document goes among 2,048-token sequences that keep sources and near copies apart."""
+    docs = read_corpus_table(spark, folder, "documents")
+    return pack_documents(docs, Tokenizer(spark), clusters=find_near_duplicates(docs))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
