@@ -4,6 +4,7 @@
    :mod:`tallyworks.llm.suffix_sort`.
 2. A sample of the suffixes gives splitters, which range-partition all of them by their leading bytes into buckets
    of equal size. Suffixes with equal leads are ordered by position, so even the commonest passage is split.
+   Where there are too many splitters to broadcast, the buckets are sorted in *waves*, each from a scan of its own.
 3. Each bucket is sorted by multikey quicksort, and the common prefixes of neighbours show its repeats.
 4. Only suffixes that begin like a splitter can have an equal in another bucket. One of each kind is sent on from
    either side of each boundary, and these are compared in a second, far smaller sort.
@@ -11,6 +12,7 @@
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,12 +34,14 @@ from tallyworks.llm.suffix_sort import (
 )
 from tallyworks.operators.ordering import rank_rows
 from tallyworks.scratch import stage
+from tallyworks.session import shuffle_width
 
 LEAD_BYTES = 32
 LONGEST_WINDOW = 16_000
 SAMPLES_PER_BUCKET = 32
-# Bounds the broadcast splitters to 40 MB. Beyond that many, buckets grow instead.
-MOST_BUCKETS = 1_000_000
+SUFFIXES_PER_TASK = 1_000_000
+# Bounds the broadcast splitters to 40 MB. With buckets of the default size, a wave sorts about 8 TB of text.
+BUCKETS_PER_WAVE = 1_000_000
 
 _DOCUMENT = ["key", "mark"]
 _PARCELS = "bucket long, parcel binary"
@@ -70,8 +74,11 @@ def _sort_keys(suffixes: np.ndarray, shape: Shape) -> np.ndarray:
     return np.hstack([_leads(suffixes, shape), positions]).view(f"S{shape.lead + 8}").ravel()
 
 
-def _choose_splitters(texts: DataFrame, shape: Shape, bucket_size: int) -> np.ndarray:
-    """Sort keys at equal steps through a sample of all suffixes. The sample is sorted on the cluster."""
+def _choose_splitters(texts: DataFrame, shape: Shape, bucket_size: int) -> Iterator[tuple[np.ndarray, range]]:
+    """For each wave its splitters, and which of the buckets around them are its own.
+
+    Splitters are sort keys at equal steps through a sample of all suffixes. The sample is sorted on the cluster.
+    """
     one_in = max(1, bucket_size // SAMPLES_PER_BUCKET)
 
     def draw(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,9 +88,13 @@ def _choose_splitters(texts: DataFrame, shape: Shape, bucket_size: int) -> np.nd
         yield pa.record_batch({"sort_key": pa.array(keys, pa.binary())})
 
     sample = stage(texts.mapInArrow(draw, "sort_key binary"))
-    step = max(bucket_size // one_in, math.ceil(sample.count() / MOST_BUCKETS))
-    splitters = rank_rows(sample, ["sort_key"]).where(F.col("rank") % step == 0).select("sort_key").toArrow()
-    return np.unique(np.array(splitters["sort_key"].to_pylist(), f"S{shape.lead + 8}"))
+    step = bucket_size // one_in
+    waves = max(1, math.ceil(sample.count() // step / BUCKETS_PER_WAVE))
+    chosen = stage(rank_rows(sample, ["sort_key"]).where(F.col("rank") % step == 0))
+    for wave in range(waves):
+        own = chosen.where(F.col("rank").between(*[n * BUCKETS_PER_WAVE * step for n in (wave, wave + 1)]))
+        splitters = np.unique(np.array(own.toArrow()["sort_key"].to_pylist(), f"S{shape.lead + 8}"))
+        yield splitters, range(wave > 0, len(splitters) + (wave == waves - 1))
 
 
 def _unpack(parcels: Iterable[pa.BinaryScalar], shape: Shape) -> Iterator[np.ndarray]:
@@ -125,6 +136,12 @@ def _deal(lots: Iterable[np.ndarray], bucket_of: Callable[[np.ndarray], np.ndarr
         yield pa.record_batch({"bucket": buckets[order[runs[:-1]]], "parcel": parcels})
 
 
+def _spread(parcels: DataFrame, suffixes: int) -> DataFrame:
+    """Shuffle parcels to as many tasks as so many suffixes need, if the session's own width is too small."""
+    tasks = suffixes // SUFFIXES_PER_TASK
+    return parcels.repartition(tasks, "bucket") if tasks > shuffle_width(parcels.sparkSession) else parcels
+
+
 def _sort_buckets(parcels: DataFrame, shape: Shape, splitters: Broadcast | None = None) -> DataFrame:
     """The repeated spans within each bucket and, given the splitters, the windows at its two boundaries."""
     schema = arrow_schema(_FINDINGS)
@@ -151,12 +168,24 @@ def _sort_buckets(parcels: DataFrame, shape: Shape, splitters: Broadcast | None
     return parcels.groupBy("bucket").applyInArrow(sort_bucket, _FINDINGS)
 
 
-def _within_buckets(texts: DataFrame, shape: Shape, splitters: Broadcast) -> DataFrame:
+def _within_buckets(texts: DataFrame, shape: Shape, bucket_size: int, bounds: np.ndarray, own: range) -> DataFrame:
+    """What the buckets of one wave find, staged."""
+    spark = texts.sparkSession
+    splitters, has_all = spark.sparkContext.broadcast(bounds), len(own) > len(bounds)
+
     def bucket_of(suffixes: np.ndarray) -> np.ndarray:
         return np.searchsorted(splitters.value, _sort_keys(suffixes, shape))
 
-    parcels = texts.mapInArrow(lambda batches: _deal(_suffixes(batches, shape), bucket_of), _PARCELS)
-    return _sort_buckets(parcels, shape, splitters)
+    def in_wave(suffixes: np.ndarray) -> np.ndarray:
+        if has_all:
+            return suffixes
+        buckets = bucket_of(suffixes)
+        return suffixes[(own.start <= buckets) & (buckets < own.stop)]
+
+    parcels = texts.mapInArrow(lambda batches: _deal(map(in_wave, _suffixes(batches, shape)), bucket_of), _PARCELS)
+    found = stage(_sort_buckets(_spread(parcels, len(own) * bucket_size), shape, splitters))
+    splitters.unpersist()
+    return found
 
 
 def _across_boundaries(rims: DataFrame, window: int, bucket_size: int) -> DataFrame:
@@ -173,16 +202,14 @@ def _across_boundaries(rims: DataFrame, window: int, bucket_size: int) -> DataFr
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _deal(_unpack((parcel for batch in batches for parcel in batch["parcel"]), shape), bucket_of)
 
-    return _sort_buckets(rims.select("parcel").mapInArrow(deal, _PARCELS), shape)
+    return _sort_buckets(_spread(rims.select("parcel").mapInArrow(deal, _PARCELS), buckets * bucket_size), shape)
 
 
 def _repeated_spans(texts: DataFrame, shape: Shape, bucket_size: int) -> DataFrame:
     """The list of ``spans`` of each document that has any."""
-    spark = texts.sparkSession
-    with text_workspace(spark) as keep:
-        splitters = spark.sparkContext.broadcast(_choose_splitters(texts, shape, bucket_size))
-        within = stage(_within_buckets(texts, shape, splitters))
-        splitters.unpersist()
+    with text_workspace(texts.sparkSession) as keep:
+        waves = _choose_splitters(texts, shape, bucket_size)
+        within = reduce(DataFrame.union, [_within_buckets(texts, shape, bucket_size, *wave) for wave in waves])
         across = _across_boundaries(within.where("windows > 0"), shape.window, bucket_size)
         spans = within.where("start IS NOT NULL").unionByName(across).select(*_DOCUMENT, "start", "stop")
         listed = F.sort_array(F.collect_list(F.struct("start", "stop")))

@@ -56,8 +56,10 @@ def test_a_bucket_finds_exactly_the_repeated_windows(texts, window, lead):
     assert covered == removed_bytes(texts, window)
 
 
-@pytest.mark.parametrize("bucket_size", [8, 100_000])
-def test_shared_passages_match_brute_force_whatever_the_buckets(spark, bucket_size):
+@pytest.mark.parametrize(("bucket_size", "per_wave"), [(8, 1000), (8, 15), (100_000, 1000)])
+def test_shared_passages_match_brute_force_whatever_the_buckets_and_waves(spark, monkeypatch, bucket_size, per_wave):
+    monkeypatch.setattr(suffix_dedup, "BUCKETS_PER_WAVE", per_wave)
+    monkeypatch.setattr(suffix_dedup, "SUFFIXES_PER_TASK", bucket_size)
     draw, passage = random.Random(1), prose("shared", 120)
     rows = []
     for doc_id in range(80):
@@ -76,7 +78,7 @@ def test_a_text_on_a_third_of_the_rows_leaves_the_buckets_even(spark):
     rows = [(doc_id, prose(doc_id if doc_id % 3 else "hot", 40)) for doc_id in range(3000)]
     shape, texts = Shape(200, 32), [text.encode() for _, text in rows]
     keyed = documents(spark, rows).select(F.col("doc_id").alias("key"), F.lit(0).alias("mark"), "text")
-    splitters = suffix_dedup._choose_splitters(keyed, shape, bucket_size=128)
+    ((splitters, _),) = suffix_dedup._choose_splitters(keyed, shape, bucket_size=128)
     bounds, keys = offsets_of([len(text) for text in texts]), np.arange(3000)
     data = np.frombuffer(b"".join(texts), np.uint8)
     suffixes = np.concatenate(list(cut_suffixes(data, bounds, keys, 0 * keys, shape)))
