@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.frames import left_join_few, merge_spans, text_workspace, unwrap, wrap
-from tallyworks.llm.phrase_index import build_index, find_phrases, indexed_documents
+from tallyworks.llm.phrase_index import build_index, indexed_documents, phrase_coverage
 from tallyworks.llm.words import words_of
 from tallyworks.scratch import stage
 
@@ -22,12 +22,12 @@ def contamination_in_index(
     index: DataFrame, benchmark: DataFrame, width: int = 13, slop: int = 0, one_word_in: int = 20
 ) -> DataFrame:
     """:func:`find_contamination` on a stored index, so that one index can serve every new benchmark."""
-    matches = stage(find_phrases(index, benchmark_windows(benchmark, width), slop))
-    spans = merge_spans(matches, _DOCUMENT).groupBy(*_DOCUMENT).agg(
+    covered, labels = phrase_coverage(index, benchmark_windows(benchmark, width), slop)
+    spans = merge_spans(covered, _DOCUMENT).groupBy(*_DOCUMENT).agg(
         F.sum(F.col("stop") - F.col("start")).alias("n_hit"),
         F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"),
     )
-    items = matches.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set("label")).alias("item_ids"))
+    items = labels.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set("label")).alias("item_ids"))
     n_hit = F.coalesce("n_hit", F.lit(0))
     return indexed_documents(index).join(spans.join(items, _DOCUMENT), _DOCUMENT, "left").select(
         "doc_id",

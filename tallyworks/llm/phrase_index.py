@@ -2,11 +2,13 @@
 
 The index is a table partitioned by document: each *segment*, a few megabytes of whole documents, has one row per
 term with the positions of that term. Building it therefore shuffles nothing, and the commonest word is spread over
-all segments. A phrase is sent only to the segments that hold its rarest term. There its posting lists, each shifted
-by the term's offset in the phrase, are intersected from the shortest to the longest.
+all segments. Distinct phrases are broadcast in blocks of bounded size. A segment takes those of which it has every
+term, and intersects their posting lists, each shifted by the term's offset in the phrase, from the rarest term on.
 """
 
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,17 +18,21 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm import arrays
 from tallyworks.llm.words import split_words
-from tallyworks.operators.joins import spread_join
+from tallyworks.operators.joins import hot_values, spread_join
 from tallyworks.scratch import stage
+from tallyworks.sources.tables import literal_table
 
 # Each segment has one row under this term, which is no word. Its positions are where the documents begin.
 DIRECTORY = ""
+BLOCK_WORDS = 4_000_000
 
 _POSTINGS = (
     "segment long, term string, occurrences long, gaps binary, "
     "documents array<struct<doc_id: long, text_hash: long, n_words: long>>"
 )
-_MATCHES = "segment long, ordinal long, doc_id long, label string, start long, stop long"
+_DOCUMENT = "segment long, ordinal long, doc_id long"
+_MATCHES = f"{_DOCUMENT}, label_set long, start long, stop long"
+_COVERAGE = f"{_DOCUMENT}, label_sets array<long>, spans array<struct<start: long, stop: long>>"
 _CANDIDATES_AT_ONCE = 1 << 20
 
 
@@ -70,14 +76,29 @@ def indexed_documents(index: DataFrame) -> DataFrame:
     return listed.select("segment", F.col("ordinal").cast("long"), "document.*")
 
 
+class _Phrases(NamedTuple):
+    """A block of phrases, as places in a list of ``terms``. Phrases with the same labels have one ``label_set``."""
+
+    terms: pa.Array
+    codes: np.ndarray
+    offsets: np.ndarray
+    label_set: np.ndarray
+
+    @classmethod
+    def of(cls, block: pa.Table) -> "_Phrases":
+        encoded = pc.list_flatten(block["terms"]).combine_chunks().dictionary_encode()
+        offsets = arrays.offsets_of(pc.list_value_length(block["terms"]).to_numpy())
+        return cls(encoded.dictionary, encoded.indices.to_numpy(), offsets, block["label_set"].to_numpy())
+
+
 class _SegmentSearch:
-    """The posting lists of one segment, and the phrases to look for in it.
+    """The posting lists of one segment, and the phrases of which it has every term.
 
     A *slot* is one word of one phrase. Lists are laid end to end as ``term << 32 | position``, which is sorted,
     so a single binary search finds a term's next position for any number of candidates.
     """
 
-    def __init__(self, postings: pa.Table, phrases: pa.ChunkedArray):
+    def __init__(self, postings: pa.Table, phrases: _Phrases):
         # An empty list at the end stands for every term that the segment lacks.
         self.sizes = np.append(postings["occurrences"].to_numpy(), 0)
         self.lists = arrays.offsets_of(self.sizes)
@@ -86,11 +107,17 @@ class _SegmentSearch:
         self.keys = np.append(totals[1:] + np.repeat(bases, self.sizes), np.iinfo(np.int64).max)
 
         terms = postings["term"].combine_chunks()
-        self.term = pc.index_in(pc.list_flatten(phrases), terms).fill_null(len(terms)).to_numpy().astype(np.int64)
-        self.length = pc.list_value_length(phrases).to_numpy()
+        term = pc.index_in(phrases.terms, terms).fill_null(len(terms)).to_numpy().astype(np.int64)[phrases.codes]
+        possible = np.maximum.reduceat(term, phrases.offsets[:-1]) < len(terms)
+        self.label_set, self.length = phrases.label_set[possible], np.diff(phrases.offsets)[possible]
+        self.term = term[np.repeat(possible, np.diff(phrases.offsets))]
         self.slots = arrays.offsets_of(self.length)
         self.by_rarity = np.lexsort((self.sizes[self.term], arrays.owners(self.slots)))
 
+        directory = pc.index(terms, DIRECTORY).as_py()
+        self.segment, self.firsts = postings["segment"][0].as_py(), self.positions(np.array([directory]))
+        self.doc_ids = postings["documents"][directory].values.field("doc_id")
+
     def positions(self, terms: np.ndarray) -> np.ndarray:
         """The posting lists of some terms, laid end to end."""
         return self.keys[arrays.ranges(self.lists[terms], self.sizes[terms])] & 0xFFFFFFFF
@@ -123,38 +150,74 @@ class _SegmentSearch:
         fits = (self._next(self.slots[phrase], start) == start) & (stop - start <= self.length[phrase] + slop)
         return np.stack([phrase, start, stop])[:, fits]
 
-    def matches(self, slop: int) -> Iterator[np.ndarray]:
-        """Arrays of the phrase, start and stop of each match, with positions counted through the segment."""
+    def _matches(self, slop: int) -> Iterator[np.ndarray]:
+        """Arrays of the document, phrase, start and stop of each match, with positions counted through the segment."""
         candidates = self.sizes[self.term[self.by_rarity[self.slots[:-1]]]]
         for some in arrays.slices(candidates * (slop + 1), _CANDIDATES_AT_ONCE):
             phrase, start = self._intersect(np.arange(some.start, some.stop), slop)
-            if slop:
-                yield self._in_order(phrase, start, slop)
-            else:
-                yield np.stack([phrase, start, start + self.length[phrase]])
-
-
-def _search_segment(postings: pa.Table, phrases: pa.Table, slop: int, schema: pa.Schema) -> pa.Table:
-    if not len(phrases):
-        return schema.empty_table()
-    search = _SegmentSearch(postings, phrases["terms"])
-    phrase, start, stop = np.hstack(list(search.matches(slop)))
-
-    directory = pc.index(postings["term"], DIRECTORY).as_py()
-    firsts = search.positions(np.array([directory]))
-    ordinal = np.searchsorted(firsts, start, "right") - 1
-    columns = [
-        np.full(len(phrase), postings["segment"][0].as_py()),
-        ordinal,
-        postings["documents"][directory].values.field("doc_id").take(ordinal),
-        phrases["label"].take(phrase),
-        start - firsts[ordinal],
-        stop - firsts[ordinal],
-    ]
-    return pa.table(columns, schema=schema).filter(np.searchsorted(firsts, stop - 1, "right") - 1 == ordinal)
-
-
-def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0, block_words: int = 2_000_000) -> DataFrame:
+            found = self._in_order(phrase, start, slop) if slop else [phrase, start, start + self.length[phrase]]
+            ordinal, last = (np.searchsorted(self.firsts, word, "right") - 1 for word in (found[1], found[2] - 1))
+            yield np.stack([ordinal, *found])[:, ordinal == last]
+
+    def _documents(self, ordinal: np.ndarray) -> list:
+        return [np.full(len(ordinal), self.segment), ordinal, self.doc_ids.take(ordinal)]
+
+    def occurrences(self, slop: int) -> Iterator[list]:
+        """The columns of a row per match, a bounded number at a time."""
+        for ordinal, phrase, *span in self._matches(slop):
+            yield [*self._documents(ordinal), self.label_set[phrase], *(span - self.firsts[ordinal])]
+
+    def coverage(self, slop: int) -> Iterator[list]:
+        """The columns of a row per document with a match. No match is kept beyond the step that finds it."""
+        label_sets, set_of = np.unique(self.label_set, return_inverse=True)
+        # A position is shifted by its document's ordinal, so that spans of neighbouring documents cannot touch.
+        firsts, pairs = self.firsts + np.arange(len(self.firsts)), np.empty(0, np.int64)
+        steps = np.zeros((self.keys[:-1] & 0xFFFFFFFF).max() + len(firsts) + 1, np.int32)
+        for ordinal, phrase, start, stop in self._matches(slop):
+            np.add.at(steps, start + ordinal, 1)
+            np.add.at(steps, stop + ordinal, -1)
+            pairs = np.union1d(pairs, ordinal << 32 | set_of[phrase])
+
+        start, stop = np.flatnonzero(np.diff(np.cumsum(steps) > 0, prepend=False)).reshape(-1, 2).T
+        owner = np.searchsorted(firsts, start, "right") - 1
+        spans = pa.StructArray.from_arrays([start - firsts[owner], stop - firsts[owner]], ["start", "stop"])
+        sets = arrays.lists(label_sets[pairs & 0xFFFFFFFF], arrays.run_offsets(pairs >> 32))
+        yield [*self._documents(np.unique(owner)), sets, arrays.lists(spans, arrays.run_offsets(owner))]
+
+
+def _search_block(index: DataFrame, block: DataFrame, report: Callable, result: str) -> DataFrame:
+    phrases = index.sparkSession.sparkContext.broadcast(_Phrases.of(block.toArrow()))
+    schema = arrays.arrow_schema(result)
+
+    def search(postings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in report(_SegmentSearch(pa.Table.from_batches(postings), phrases.value)):
+            yield pa.record_batch(columns, schema=schema)
+
+    needed = block.select(F.explode(F.array_append("terms", DIRECTORY)).alias("term")).distinct()
+    # The size of the block bounds its terms.
+    found = stage(index.join(F.broadcast(needed), "term", "left_semi").groupBy("segment").applyInArrow(search, result))
+    phrases.destroy()
+    return found
+
+
+def _search(
+    index: DataFrame, phrases: DataFrame, block_words: int, report: Callable, result: str
+) -> tuple[DataFrame, DataFrame]:
+    """What each segment has to ``report`` on each block of distinct phrases, and the labels of each ``label_set``."""
+    # In a struct, a null label is collected too.
+    labels = F.sort_array(F.collect_set(F.struct(F.col("label").cast("string").alias("label"))))
+    wanted = phrases.where(F.size("terms") > 0).groupBy("terms").agg(labels.alias("labels"))
+    wanted = stage(wanted.withColumn("label_set", F.xxhash64(F.to_json("labels"))))
+
+    blocks = math.ceil((wanted.agg(F.sum(F.size("terms"))).first()[0] or 0) / block_words)
+    found = literal_table(index.sparkSession, [], result)
+    for number in range(blocks):
+        block = wanted.where(F.pmod(F.xxhash64("terms"), F.lit(blocks)) == number).drop("labels")
+        found = found.union(_search_block(index, block, report, result))
+    return found, wanted.select("label_set", F.explode("labels.label").alias("label")).distinct()
+
+
+def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0, block_words: int = BLOCK_WORDS) -> DataFrame:
     """Every occurrence of each phrase within one document of a stored :func:`build_index`.
 
     ``phrases`` has a ``label``, which is returned as text, and the array of its ``terms``; a phrase without terms
@@ -162,22 +225,22 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0, block_word
     the document's ``segment``, ``ordinal`` and ``doc_id``, and runs from word ``start`` to before word ``stop``; of
     matches with the same start only the shortest is returned.
 
-    A task holds one segment and about ``block_words`` words of phrases at most, however many there are.
+    About ``block_words`` words of phrases are broadcast at a time, however many there are, and each such block takes
+    one pass over the index.
+    """
+    matches, labels = _search(index, phrases, block_words, lambda search: search.occurrences(slop), _MATCHES)
+    return spread_join(matches, labels, ["label_set"], hot=hot_values(matches, ["label_set"])).drop("label_set")
+
+
+def phrase_coverage(
+    index: DataFrame, phrases: DataFrame, slop: int = 0, block_words: int = BLOCK_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """What the matches of :func:`find_phrases` add up to in each document, without a row for each of them.
+
+    Returns the spans that they cover and the labels that occur, both by ``segment`` and ``ordinal``. Spans of
+    different blocks of phrases may overlap, and a label may come more than once.
     """
-    wanted = stage(phrases.where(F.size("terms") > 0).select(F.col("label").cast("string"), "terms").distinct())
-    blocks = 1 + (wanted.agg(F.sum(F.size("terms"))).first()[0] or 0) // block_words
-    wanted = wanted.withColumn("block", F.pmod(F.xxhash64("terms"), F.lit(blocks)))
-    needed = stage(wanted.select("block", F.explode(F.array_append("terms", DIRECTORY)).alias("term")).distinct())
-
-    places = stage(spread_join(index.select("term", "segment", "occurrences"), needed, ["term"], "left_semi"))
-    frequencies = places.groupBy("term").agg(F.sum("occurrences").alias("frequency"))
-    rarest = (
-        spread_join(wanted.withColumn("term", F.explode(F.array_distinct("terms"))), frequencies, ["term"], "left")
-        .groupBy("block", "label", "terms")
-        .agg(F.min(F.struct(F.coalesce("frequency", F.lit(0)), "term"))["term"].alias("term"))
-    )
-    routed = spread_join(rarest, places, ["term"]).select("segment", "block", "label", "terms")
-    postings = spread_join(index, needed, ["term"])
-    tasks = postings.groupBy("segment", "block").cogroup(stage(routed).groupBy("segment", "block"))
-    schema = arrays.arrow_schema(_MATCHES)
-    return tasks.applyInArrow(lambda lists, asked: _search_segment(lists, asked, slop, schema), _MATCHES)
+    found, labels = _search(index, phrases, block_words, lambda search: search.coverage(slop), _COVERAGE)
+    sets = found.select("segment", "ordinal", F.explode("label_sets").alias("label_set"))
+    named = spread_join(sets, labels, ["label_set"], "inner", hot_values(sets, ["label_set"]), ["segment", "ordinal"])
+    return found.select("segment", "ordinal", F.inline("spans")), named.drop("label_set")

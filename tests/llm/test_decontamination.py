@@ -5,12 +5,12 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tallyworks.llm.decontamination import drop_contaminated, find_contamination
-from tallyworks.llm.phrase_index import build_index, find_phrases
+from tallyworks.llm.decontamination import contamination_in_index, drop_contaminated, find_contamination
+from tallyworks.llm.phrase_index import build_index, find_phrases, indexed_documents, phrase_coverage
 from tallyworks.llm.words import split_words
 from tallyworks.scratch import stage
 from tests.llm.corpus import documents, prose, with_clashing_columns, words
-from tests.support import bag, table
+from tests.support import bag, rows_handled_by, table
 
 
 def occurrences(text: list[str], phrase: list[str], slop: int) -> list[tuple[int, int]]:
@@ -59,13 +59,35 @@ def test_search_matches_brute_force_over_many_segments_and_blocks(spark, many_ta
     rows = [(doc_id, prose(doc_id, doc_id % 40, vocabulary=5)) for doc_id in range(60)]
     phrases = [(str(n), words(prose(f"phrase {n}", 1 + n % 5, vocabulary=6))) for n in range(25)]
     index = stage(build_index(documents(spark, rows), segment_bytes=400))
-    matches = find_phrases(index, table(spark, "label string, terms array<string>", phrases), slop, block_words=30)
-    assert bag(matches, "doc_id", "label", "start", "stop") == Counter(
+    asked = table(spark, "label string, terms array<string>", phrases)
+    expected = Counter(
         (doc_id, label, *span)
         for doc_id, text in rows
         for label, phrase in phrases
         for span in occurrences(words(text), phrase, slop)
     )
+    assert bag(find_phrases(index, asked, slop, block_words=30), "doc_id", "label", "start", "stop") == expected
+
+    coverage = phrase_coverage(index, asked, slop, block_words=30)
+    spans, labels = (part.join(indexed_documents(index), ["segment", "ordinal"]) for part in coverage)
+    assert set(bag(labels, "doc_id", "label")) == {match[:2] for match in expected}
+    assert {(doc_id, word) for doc_id, *span in bag(spans, "doc_id", "start", "stop") for word in range(*span)} == {
+        (doc_id, word) for doc_id, _, *span in expected for word in range(*span)
+    }
+
+
+def test_neither_windows_times_segments_nor_occurrences_times_items_become_rows(spark):
+    # Every segment has every word of every window, and one text has a window of all items 50,000 times.
+    items = [(n, "0 " * 13 + prose(f"item {n}", 20, vocabulary=9)) for n in range(100)]
+    texts = [(0, "0 " * 50_000), *[(n, "0 " + prose(n, 200, vocabulary=9)) for n in range(1, 100)]]
+    index, result = stage(build_index(documents(spark, texts), segment_bytes=500)), []
+
+    def search():
+        result.extend(contamination_in_index(index, benchmark(spark, items)).where("n_hit > 0").collect())
+
+    handled, windows = rows_handled_by(spark, search), 1 + 100 * 20
+    assert [(row.doc_id, row.n_hit, len(row.item_ids)) for row in result] == [(0, 50_000, 100)]
+    assert handled.written <= windows + 1 and handled.shuffled < 3 * windows
 
 
 def test_contamination_matches_brute_force_on_odd_rows(spark):
