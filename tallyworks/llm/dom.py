@@ -1,6 +1,7 @@
 """Reading HTML, however broken, into flat arrays of block elements and the runs of text between them.
 
-Inline markup makes no node. Parsing takes one pass and no recursion, so neither size nor depth can defeat it.
+Inline markup makes a node only where its attributes set it apart from the run around it. Parsing takes one pass and no
+recursion, so neither size nor depth can defeat it.
 """
 
 import re
@@ -8,12 +9,14 @@ from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
 from html import unescape
+from itertools import groupby
 
 import numpy as np
 
-# The block elements of HTML by their role. A run of text is a node of the kind "text".
+# The block elements of HTML by their role. A run of text is a node of the kind "text", and may have "inline" parts.
 KINDS = {
     "text": "",
+    "inline": "",
     "paragraph": "p blockquote pre address figure figcaption caption summary",
     "headline": "h1",
     "heading": "h2 h3 h4 h5 h6 hgroup",
@@ -39,7 +42,15 @@ CUES = {
     "comments": "comment comments reply replies discussion responses",
     "action": "share sharing social newsletter subscribe signup login search",
     "hidden": "hidden",
+    "control": "button btn icon",
 }
+# Cue words that are also everyday subjects, so that an id which was made from a heading may have them.
+TOPICAL_WORDS = (
+    "navigation foot copyright legal meta side rail complementary related recommended popular consent notice alert "
+    "advertising discussion responses share sharing social search hidden"
+).split()
+# The bit of a node whose only warning is a topical word in its id.
+TOPICAL_ID = 1 << len(CUES)
 
 _KIND_OF = {tag: number for number, tags in enumerate(KINDS.values()) for tag in tags.split()}
 _CUE_OF = {word: 1 << number for number, words in enumerate(CUES.values()) for word in words.split()}
@@ -62,6 +73,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_NEXT_TAG = re.compile(r"\s*</?[a-zA-Z]")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
@@ -80,18 +92,33 @@ class Forest:
     link_chars: np.ndarray
     texts: list[str]
     roots: np.ndarray
+    pieces: dict[int, list[tuple[int, str]]]
+    """For each run that has inline parts, its raw pieces with the node that each belongs to."""
+
+    def text_of(self, run: int, kept: np.ndarray) -> str:
+        """The text of a run without those of its inline parts that are not ``kept``."""
+        if run not in self.pieces:
+            return self.texts[run]
+        return _tidy(piece for node, piece in self.pieces[run] if kept[node])
+
+
+def _tidy(pieces: Iterable[str]) -> str:
+    return " ".join("".join(pieces).split())
 
 
 def _cues(attributes: str) -> int:
-    cues = 0
+    cues = topical = 0
     for name, value in _ATTRIBUTE.findall(attributes):
         name, setting = name.lower(), value.lower().replace(" ", "")
         if name in ("class", "id", "role", "itemprop"):
-            for word in _NAME_PART.findall(value):
-                cues |= _CUE_OF.get(word.lower(), 0)
+            for word in map(str.lower, _NAME_PART.findall(value)):
+                if name == "id" and word in TOPICAL_WORDS:
+                    topical |= _CUE_OF[word]
+                else:
+                    cues |= _CUE_OF.get(word, 0)
         elif name == "hidden" or (name == "aria-hidden" and "true" in setting) or "display:none" in setting:
             cues |= _CUE_OF["hidden"]
-    return cues
+    return cues | topical | (TOPICAL_ID if topical and cues <= _CUE_OF["content"] else 0)
 
 
 class _Builder:
@@ -102,9 +129,12 @@ class _Builder:
         self.texts: list[str] = []
         self.blocks: list[tuple[str, int]] = []
         self.open_blocks: Counter[str] = Counter()
-        # The cues of the open inline elements by tag, and the pieces of the current run of text.
-        self.inline: dict[str, int] = {}
-        self.pieces: list[str] = []
+        # The open inline elements, each with its cues and those around it, and the same for the current run's pieces.
+        self.inline: list[tuple[str, int]] = []
+        self.open_inline: Counter[str] = Counter()
+        self.run: list[tuple[str, int]] = []
+        self.pieces: dict[int, list[tuple[int, str]]] = {}
+        # The cues that all visible pieces of the run have; -1 while there is none.
         self.link_chars, self.run_cues = 0, -1
 
     def add_page(self, html: str) -> None:
@@ -118,8 +148,10 @@ class _Builder:
             tag = tag.lower()
             if closing:
                 self._end_tag(tag)
-            elif tag in _RAW_END and not attributes.endswith("/"):
-                position = _RAW_END[tag].search(html, position).end()
+            elif tag in _RAW_END:
+                # A closing slash is believed only if no content follows.
+                if not (attributes.endswith("/") and _NEXT_TAG.match(html, position)):
+                    position = _RAW_END[tag].search(html, position).end()
             elif tag:
                 self._start_tag(tag, attributes)
         self._add_text(html[position:])
@@ -129,40 +161,60 @@ class _Builder:
 
     def _add_text(self, raw: str) -> None:
         piece = unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", raw)) if "&" in raw else raw
-        self.pieces.append(piece)
+        cues = self.inline[-1][1] if self.inline else 0
+        self.run.append((piece, cues))
         if piece and not piece.isspace():
-            cues = 0
-            for own in self.inline.values():
-                cues |= own
             self.run_cues &= cues
-            self.link_chars += len(piece) * ("a" in self.inline)
+            self.link_chars += len(piece) * (self.open_inline.get("a", 0) > 0)
 
     def _end_run(self) -> None:
-        if text := " ".join("".join(self.pieces).split()):
-            place = [self.blocks[-1][1], len(self.nodes) + 1, len(self.blocks)]
+        if self.run_cues >= 0:
+            run, text = len(self.nodes), _tidy(piece for piece, _ in self.run)
+            place = [self.blocks[-1][1], run + 1, len(self.blocks)]
             self.nodes.append([*place, 0, self.run_cues, len(text), min(self.link_chars, len(text))])
             self.texts.append(text)
-        self.pieces, self.link_chars, self.run_cues = [], 0, -1
+            if any((cues & ~self.run_cues) >> 1 for _, cues in self.run):
+                self._add_inline_parts(run)
+        self.run, self.link_chars, self.run_cues = [], 0, -1
+
+    def _add_inline_parts(self, run: int) -> None:
+        self.pieces[run] = []
+        for cues, alike in groupby(self.run, lambda piece: piece[1] & ~self.run_cues):
+            raw, node = "".join(piece for piece, _ in alike), run
+            if cues >> 1 and (text := _tidy([raw])):
+                node = len(self.nodes)
+                self.nodes.append([run, node + 1, len(self.blocks) + 1, 1, cues, 0, 0])
+                self.texts.append(text)
+            self.pieces[run].append((node, raw))
+        self.nodes[run][1] = len(self.nodes)
 
     def _start_tag(self, tag: str, attributes: str) -> None:
-        if tag in _KIND_OF:
+        is_control = _KIND_OF.get(tag) == _KIND_OF["button"]
+        if tag == "svg" and attributes.endswith("/"):
+            return
+        # An icon or a button in the middle of a sentence does not end it.
+        if tag in _KIND_OF and not (is_control and self.run_cues >= 0):
             self._end_run()
-            for ended in ("p", *_ENDS.get(tag, ())):
+            for ended in () if is_control else ("p", *_ENDS.get(tag, ())):
                 if self.blocks[-1][0] == ended:
                     self._close()
-            if not (tag == "svg" and attributes.endswith("/")):
-                self._open(tag, _KIND_OF[tag], _cues(attributes) if attributes else 0)
+            self._open(tag, _KIND_OF[tag], _cues(attributes) if attributes else 0)
         elif tag == "br":
-            self.pieces.append(" ")
+            self.run.append((" ", 0))
         elif tag == "hr":
             self._end_run()
-        elif tag not in _VOID and ((cues := _cues(attributes)) or tag == "a"):
-            self.inline[tag] = cues
+        elif tag not in _VOID:
+            cues = (_cues(attributes) if attributes else 0) | is_control * _CUE_OF["button"]
+            self.inline.append((tag, cues | (self.inline[-1][1] if self.inline else 0)))
+            self.open_inline[tag] += 1
 
     def _end_tag(self, tag: str) -> None:
-        if tag not in _KIND_OF:
-            self.inline.pop(tag, None)
-        elif self.open_blocks[tag]:
+        if self.open_inline.get(tag):
+            closed = None
+            while closed != tag:
+                closed, _ = self.inline.pop()
+                self.open_inline[closed] -= 1
+        elif self.open_blocks.get(tag):
             self._end_run()
             while self._close() != tag:
                 pass
@@ -179,6 +231,7 @@ class _Builder:
         self.nodes[number][1] = len(self.nodes)
         self.open_blocks[tag] -= 1
         self.inline.clear()
+        self.open_inline.clear()
         return tag
 
 
@@ -189,4 +242,4 @@ def parse_pages(pages: Iterable[str]) -> Forest:
     for html in pages:
         builder.add_page(html.lstrip("\N{BYTE ORDER MARK}"))
     fields = np.array(builder.nodes, np.int64).T
-    return Forest(*fields, builder.texts, np.flatnonzero(fields[2] == 0))
+    return Forest(*fields, builder.texts, np.flatnonzero(fields[2] == 0), builder.pieces)

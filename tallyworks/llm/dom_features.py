@@ -3,7 +3,7 @@
 import numpy as np
 
 from tallyworks.llm.arrays import offsets_of, owners
-from tallyworks.llm.dom import CUES, KINDS, Forest
+from tallyworks.llm.dom import CUES, KINDS, TOPICAL_ID, Forest
 
 
 class NodeFacts:
@@ -16,7 +16,10 @@ class NodeFacts:
         self.has_cue = {name: forest.cues >> number & 1 > 0 for number, name in enumerate(CUES)}
         self.prose = forest.chars - forest.link_chars
 
-        kind, warned = self.is_kind, forest.cues >> 1 > 0
+        kind = self.is_kind
+        # A heading, or a part that opens with one, whose id may just repeat it.
+        self.anchor = (forest.cues >= TOPICAL_ID) & (kind["heading"] | np.roll(kind["heading"], -1))
+        warned = (forest.cues >> 1 > 0) & ~self.anchor
         self.landmark = kind["article"] | kind["main"] | (self.has_cue["content"] & ~warned)
         prose_share = self.share_of_page(self.prose)
         # A wrapper of the whole story may well be a form, or be called "has-sidebar".
@@ -69,7 +72,7 @@ def node_features(facts: NodeFacts) -> np.ndarray:
     story_share, headline = facts.share_of_page(clear_prose), kind["headline"] & facts.clear
     articles = kind["article"] & facts.clear
 
-    markup = [*kind.values(), *facts.has_cue.values(), facts.suspect, facts.landmark]
+    markup = [*kind.values(), *facts.has_cue.values(), facts.suspect, facts.landmark, facts.anchor]
     subtree = [
         chars,
         runs,
@@ -103,6 +106,11 @@ def node_features(facts: NodeFacts) -> np.ndarray:
         is_container & (story_share > 0.6),
     ]
     ancestry += [_encloses(facts, holders) for holders in guesses]
+    # Under an anchor, a section holds its prose itself, whereas comments and teasers have boxes or are links.
+    is_plain = own_prose > 0.5 * chars
+    ancestry += [facts.above(facts.anchor & is_plain), facts.above(facts.anchor & ~is_plain)]
+    # Lists that stand among the story's own paragraphs, and not in a box of their own.
+    ancestry.append(facts.above(kind["list"] & (richest | clear_landmark)[parent]))
     page = [
         facts.before(headline),
         facts.below(headline)[facts.root],

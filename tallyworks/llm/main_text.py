@@ -5,7 +5,7 @@ the highest total in which no node is kept below a dropped one: a fine paragraph
 it, and a doubtful wrapper stays for the sake of the article in it. Extraction is one pass without a shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +20,6 @@ from tallyworks.llm.frames import bounded_sample, unwrap, valid_text, wrap
 from tallyworks.llm.page_layouts import layout_examples
 
 LAYOUT_EXAMPLES = 600
-# With the number of sampled pages, this bounds what training holds in memory.
-LARGEST_TRAINING_PAGE = 200_000
 
 _HTML_AT_ONCE = 1 << 20
 
@@ -44,48 +42,65 @@ def decode(parent: np.ndarray, logits: np.ndarray) -> np.ndarray:
 def main_texts(pages: Sequence[str], model: BoostedTrees) -> list[str]:
     """The kept runs of text of each page, joined by blank lines."""
     forest = parse_pages(pages)
-    kept = np.flatnonzero(decode(forest.parent, model.logits(node_features(NodeFacts(forest)))) & (forest.chars > 0))
-    by_page = np.split(kept, np.searchsorted(kept, forest.roots[1:]))
-    return ["\n\n".join(forest.texts[node] for node in nodes) for nodes in by_page]
-
-
-def _annotated_examples(pages: Sequence[tuple[str, str]]) -> tuple[np.ndarray, np.ndarray]:
-    """The nodes of pages whose main text is known, labelled by whether they hold one of its blocks."""
-    facts = NodeFacts(parse_pages(html for html, _ in pages))
-    wanted = {root: set(text.split("\n\n")) - {""} for root, (_, text) in zip(facts.forest.roots, pages)}
-    is_main = np.array([text in wanted[root] for root, text in zip(facts.root, facts.forest.texts)])
-    return node_features(facts), facts.below(is_main) > 0
-
-
-def _self_labelled_examples(pages: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The nodes that their page's markup labels beyond doubt, on pages with a single ``article`` element."""
-    facts = NodeFacts(parse_pages(["", *pages]))
+    kept = decode(forest.parent, model.logits(node_features(NodeFacts(forest))))
+    runs = np.flatnonzero(kept & (forest.chars > 0))
+    by_page = np.split(runs, np.searchsorted(runs, forest.roots[1:]))
+    return ["\n\n".join(filter(None, (forest.text_of(run, kept) for run in own))) for own in by_page]
+
+
+def _annotated_examples(pages: Sequence[tuple[str, str]]) -> np.ndarray:
+    """The features of pages whose main text is known, and as a last row whether each node holds some of that text."""
+    facts = NodeFacts(forest := parse_pages(html for html, _ in pages))
+    wanted = {root: set(text.split("\n\n")) - {""} for root, (_, text) in zip(forest.roots, pages)}
+    is_main = facts.is_kind["text"] & [text in wanted[root] for root, text in zip(facts.root, forest.texts)]
+    for run in forest.pieces:
+        is_main[run + 1 : forest.end[run]] = is_main[run]
+        is_main[run] |= forest.text_of(run, facts.is_kind["text"]) in wanted[facts.root[run]]
+    return np.vstack([node_features(facts), facts.below(is_main) > 0])
+
+
+def _self_labelled_examples(html: str) -> np.ndarray:
+    """The same for the nodes that a page's markup labels beyond doubt, if it has a single ``article`` element."""
+    facts = NodeFacts(parse_pages([html]))
     articles = facts.is_kind["article"] & facts.clear
     inside = facts.above(articles) > 0
-    holds_prose = facts.below(inside & facts.clear & (facts.prose > facts.forest.link_chars)) > 0
-    certain = (facts.below(articles)[facts.root] == 1) & (holds_prose | ~inside)
-    return node_features(facts)[:, certain], holds_prose[certain]
+    is_prose = facts.clear & (facts.above(facts.anchor) == 0) & (facts.prose > facts.forest.link_chars)
+    holds_prose = facts.below(inside & is_prose) > 0
+    return np.vstack([node_features(facts), holds_prose])[:, (articles.sum() == 1) & (holds_prose | ~inside)]
+
+
+def _sampled_examples(pages: DataFrame, sample_pages: int, page_nodes: int) -> list[np.ndarray]:
+    """Examples from a sample of pages, each flattened. Tasks parse the pages, so these may be of any size."""
 
+    def examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for page in (page for batch in batches for page in batch.to_pylist()):
+            html, text = page["html"], page.get("text")
+            nodes = (_self_labelled_examples(html) if text is None else _annotated_examples([(html, text)])).T
+            yield pa.record_batch({"nodes": [np.random.default_rng(0).permutation(nodes)[:page_nodes].tobytes()]})
 
-def _sample(pages: DataFrame, count: int) -> list[tuple[str, ...]]:
-    usable = pages.where(F.octet_length("html") <= LARGEST_TRAINING_PAGE)
-    return [tuple(row) for row in bounded_sample(usable, count, *pages.columns).collect()]
+    sample = bounded_sample(pages, sample_pages, *pages.columns).mapInArrow(examples, "nodes binary")
+    return [np.frombuffer(nodes, np.float32) for (nodes,) in sample.collect()]
 
 
 def fit_extractor(
-    pages: DataFrame, html_col: str = "html", annotated: DataFrame | None = None, sample_pages: int = 200
+    pages: DataFrame,
+    html_col: str = "html",
+    annotated: DataFrame | None = None,
+    sample_pages: int = 200,
+    page_nodes: int = 500,
 ) -> BoostedTrees:
     """Learn from the built-in layouts, from ``pages`` that mark their own article, and from ``annotated`` ones.
 
-    ``annotated`` has the ``html`` and the wanted ``text`` of pages. ``sample_pages`` bounds the sample that is drawn
-    from each of the two tables, and either may be empty.
+    ``annotated`` has the ``html`` and the wanted ``text`` of pages. The labelled sample is bounded: ``sample_pages``
+    from each of the two tables, either of which may be empty, and ``page_nodes`` from anywhere in each page.
     """
-    marked = pages.select(valid_text(html_col).alias("html")).where(F.col("html").contains("<article"))
-    known = list(layout_examples(LAYOUT_EXAMPLES))
+    tables = [pages.select(valid_text(html_col).alias("html")).where(F.col("html").rlike("<(?i)article"))]
     if annotated is not None:
-        known += _sample(annotated.select(*[valid_text(name).alias(name) for name in ("html", "text")]), sample_pages)
-    examples = _annotated_examples(known), _self_labelled_examples([html for (html,) in _sample(marked, sample_pages)])
-    return fit_trees(*[np.ascontiguousarray(np.hstack(parts)) for parts in zip(*examples)])
+        tables.append(annotated.select(*[valid_text(name).alias(name) for name in ("html", "text")]))
+    built_in = _annotated_examples(list(layout_examples(LAYOUT_EXAMPLES)))
+    sampled = [nodes for table in tables for nodes in _sampled_examples(table, sample_pages, page_nodes)]
+    examples = np.ascontiguousarray(np.hstack([built_in, *[nodes.reshape(-1, len(built_in)).T for nodes in sampled]]))
+    return fit_trees(examples[:-1], examples[-1])
 
 
 def extract_main_text(pages: DataFrame, model: BoostedTrees, html_col: str = "html") -> DataFrame:
@@ -93,7 +108,8 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees, html_col: str = "ht
 
     Blocks come in page order, joined by a blank line, with their white space reduced to single spaces. Every row is
     read on its own and in full, so ids, repeats and other columns make no difference; an input column called
-    ``text`` is replaced. A null or empty page, or one without an article, gives an empty text.
+    ``text`` is replaced. A null or empty page, or one without an article, gives an empty text. A node whose odds
+    are exactly even is dropped, and an empty table stays empty.
     """
 
     def extract(column: pa.Array) -> pa.Array:

@@ -7,7 +7,7 @@ names, and with neither, where only the shape of the page shows its article.
 import random
 from collections.abc import Callable, Iterator
 
-from tallyworks.llm.dom import CUES
+from tallyworks.llm.dom import CUES, TOPICAL_WORDS
 
 STYLES = ("semantic", "named", "bare")
 
@@ -33,9 +33,12 @@ class _Page:
     def one_of(self, *templates: str, around: str) -> str:
         return self.draw.choice(templates).format(around)
 
+    def word_of(self, *cues: str) -> str:
+        return self.draw.choice(CUES[self.draw.choice(cues)].split())
+
     def box(self, cue: str, inner: str, tag: str = "div") -> str:
         """A page part, marked as far as the page's style marks anything."""
-        name = f' class="{self.draw.choice(CUES[cue].split())}{" content" * self.maybe(0.1)}"'
+        name = f' {"id" if self.maybe(0.25) else "class"}="{self.word_of(cue)}{"-content" * self.maybe(0.1)}"'
         if self.style == "semantic":
             return f"<{tag}{name * (tag == 'div' or self.maybe(0.3))}>{inner}</{tag}>"
         return f"<div{name * (self.style == 'named')}>{inner}</div>"
@@ -53,14 +56,43 @@ class _Page:
         text = self.filler(2, 30 if self.is_bare else 100)
         return self.one_of("{}", "<p>{}</p>", "<a>{}</a>", "<p>{}</p><button>OK</button>", around=text)
 
-    def block(self, tag: str, fewest: int, most: int) -> str:
+    def block(self, tag: str, fewest: int, most: int, attributes: str = "") -> str:
         """A block of the article."""
         text = self.filler(fewest, most)
         self.article_blocks.append(text)
         if self.maybe(0.25):
             linked = " lorem" * self.draw.randint(0, text.count(" ") // (2 if self.is_bare else 1))
             text = text.replace(linked, f"<a>{linked}</a>", 1)
-        return f"<{tag}>{text}</{tag}>"
+        if not self.is_bare and self.maybe(0.15):
+            text = text.replace(" lorem", self.inline_part(), 1)
+        return f"<{tag}{attributes}>{text}</{tag}>"
+
+    def inline_part(self) -> str:
+        """A word of the article that is styled, as in highlighted code, or one followed by something foreign."""
+        if self.maybe(0.4):
+            return f'<span class="{self.word_of("menu", "frame", "sidebar", "comments")}"> lorem</span>'
+        marked = f'<span class="{self.word_of("advert", "notice", "action", "control")}">{{}}</span>'
+        foreign = [marked] * 4 + ["<span hidden>{}</span>", "<button>{}</button>", "<svg><text>{}</text></svg>"]
+        return " lorem" + self.one_of(*foreign, around=self.filler(1, 12))
+
+    def slug(self) -> str:
+        """An id as it is made from a heading."""
+        word = self.draw.choice(TOPICAL_WORDS) if self.maybe(0.7) else "lorem"
+        return f' id="{self.one_of("{}", "{}-lorem", "lorem-{}", around=word)}"'
+
+    def section(self) -> str:
+        inner = self.block("h2", 1, 9) + self.block("p", 10, 200) + self.several(0, 2, self.passage)
+        return f"<section{self.slug() * self.maybe(0.7)}>{inner}</section>"
+
+    def references(self) -> str:
+        """A list of cited links. Without any markup to go by, it could not be told from a menu."""
+
+        def item() -> str:
+            self.article_blocks.append(self.filler(1, 14))
+            return f"<li><a>{self.article_blocks[-1]}</a></li>"
+
+        heading = self.block("h2", 1, 3) if self.maybe(0.7) else ""
+        return heading + self.one_of("<ul>{}</ul>", "<ol>{}</ol>", around=self.several(1, 6, item))
 
     def interruption(self) -> str:
         """Something that sits among the paragraphs without belonging to them."""
@@ -78,10 +110,11 @@ class _Page:
         passages = {
             lambda: self.block("p", 15, 300): 9,
             lambda: self.block("p", 1, 15): 3,
-            lambda: self.block("h2", 1, 9) + self.block("p", 15, 200): 2,
+            lambda: self.block("h2", 1, 9, self.slug() * self.maybe(0.5)) + self.block("p", 15, 200): 2,
             self.interruption: 2,
             lambda: self.block("div", 5, 300): 1,
-            lambda: f"<section>{self.block('h2', 1, 9)}{self.block('p', 15, 200)}{self.passage()}</section>": 1,
+            self.section: 2,
+            self.references: 0 if self.is_bare else 1,
             lambda: f"<blockquote>{self.block('p', 2, 60)}</blockquote>": 1,
             lambda: f"<ul>{self.several(2, 5, lambda: self.block('li', 1, 25))}</ul>": 1,
             lambda: f"<table><tr>{self.several(2, 4, lambda: self.block('td', 1, 6))}</table>": 1,
@@ -105,7 +138,7 @@ class _Page:
         else:
             before, headline = (headline, "") if not self.is_bare and self.maybe(0.1) else ("", headline)
         body = self.block("p", 40 if self.is_bare else 1, 300)
-        body += self.several(0, self.draw.choice([1, 6, 14]), self.passage)
+        body += self.several(0, self.draw.choice([1, 6, 14]), self.section if self.maybe(0.1) else self.passage)
         body = headline + (self.box("content", body) if self.maybe(0.3) else body)
         if not self.is_bare and self.maybe(0.15):
             body += self.comments(self.box)

@@ -1,17 +1,20 @@
 import itertools
+from dataclasses import astuple
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tallyworks.llm.boosting import fit_trees
 from tallyworks.llm.dom import parse_pages
+from tallyworks.llm.dom_features import NodeFacts, node_features
 from tallyworks.llm.main_text import decode, extract_main_text, fit_extractor, main_texts
 from tallyworks.llm.page_layouts import layout_examples
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import column, table
 
-FIRST, SECOND, CHATTER = prose(1, 60), prose(2, 40), prose(3, 90)
+FIRST, SECOND, THIRD, CHATTER = prose(1, 60), prose(2, 40), prose(4, 50), prose(3, 90)
 MENU = "<ul>" + '<li><a href="/a?b>c">Section</a>' * 5 + "</ul>"
 STORY = f"<h1>The title</h1><p>{FIRST}<p>Short.<h2>More</h2><p>{SECOND}</p>"
 TEXT = f"The title\n\n{FIRST}\n\nShort.\n\nMore\n\n{SECOND}"
@@ -34,6 +37,22 @@ PAGES = [
     f'<div id="a"><div id="b">{MENU}</div><div role="main">{STORY}</div><div id="c"><h4>About</h4>{CHATTER}',
 ]
 
+# Further parts of an article, with the text that each adds.
+PARTS = [
+    *[
+        (f'<section id="{name}"><h2>On {name}</h2><p>{THIRD}</p></section>', f"On {name}\n\n{THIRD}")
+        for name in ("results", "discussion", "related-work", "social-impact")
+    ],
+    (f'<h2 id="side-effects">Side effects</h2><p>{THIRD}</p>', f"Side effects\n\n{THIRD}"),
+    ("<h2>Cited</h2><ul><li><a href=a>A study</a><li><a href=b>Another</a></ul>", "Cited\n\nA study\n\nAnother"),
+    (f'<p>{THIRD} <span class="advert">BUY <span>IT</span> NOW</span> and so on.</p>', f"{THIRD} and so on."),
+    (f"<p>{THIRD}<span hidden> unseen</span>, and so on.</p>", f"{THIRD}, and so on."),
+    (f"<script src=/js/app/>var leak = 1;</script><p>{THIRD}</p>", THIRD),
+    (f'<script src="app.js"/><p>{THIRD}</p>', THIRD),
+    (f'<p>{THIRD} <svg><path d="M0 0"/><text>i</text></svg> and so on.</p>', f"{THIRD} and so on."),
+    (f'<pre>{THIRD} <span class="comment"># why</span></pre>', f"{THIRD} # why"),
+]
+
 
 def pages(spark, htmls):
     records = [(None, html, 0) for html in htmls]
@@ -68,6 +87,39 @@ def test_handwritten_layouts(model, number):
     assert main_texts([PAGES[number]], model) == [TEXT]
 
 
+@pytest.mark.parametrize(("markup", "text"), PARTS)
+def test_all_of_the_article_stays_and_nothing_foreign_within_it(model, markup, text):
+    replies = f"<h2>Replies</h2><div><b>Al</b><p>{CHATTER}</div><div><b>Bo</b><p>{CHATTER}</div>"
+    margins = f'<section id="discussion">{replies}</section><div id="related"><h3>More</h3>{MENU}</div>'
+    inner = f'{STORY}{markup}<section id="comments">{replies}</section>'
+    htmls = [f"<article>{STORY}{markup}</article>", f"<nav>{MENU}</nav><article>{inner}</article>{margins}"]
+    assert main_texts(htmls, model) == [f"{TEXT}\n\n{text}"] * 2
+
+
+def test_the_trees_score_as_a_plain_descent_does(model):
+    def descend(node, feature, threshold, leaves):
+        at = 0
+        while at < len(feature):
+            at = 2 * at + (2 if node[feature[at]] > threshold[at] else 1)
+        return leaves[at - len(feature)]
+
+    matrix, trees = node_features(NodeFacts(parse_pages(PAGES))), list(zip(*astuple(model)))
+    assert model.logits(matrix) == pytest.approx([sum(descend(node, *tree) for tree in trees) for node in matrix.T])
+
+
+def test_a_stump_takes_the_best_of_all_splits():
+    draw = np.random.default_rng(0)
+    matrix = draw.integers(0, 6, (5, 4000)).astype(np.float32)
+    labels = draw.random(4000) < 0.15 + 0.5 * (matrix[3] > 1) + 0.2 * (matrix[0] > 3)
+
+    def error(split):
+        right = matrix[split[0]] > split[1]
+        return sum(side.sum() * labels[side].var() for side in (right, ~right))
+
+    stump = fit_trees(matrix, labels, trees=1, depth=1)
+    assert (stump.features[0, 0], stump.thresholds[0, 0]) == min(itertools.product(range(5), range(5)), key=error)
+
+
 def test_held_out_layouts(model):
     htmls, wanted = zip(*layout_examples(600, seed=1))
     assert sum(got == text for got, text in zip(main_texts(htmls, model), wanted)) >= 0.95 * len(wanted)
@@ -83,6 +135,14 @@ def test_annotated_pages_teach_another_convention(spark):
     assert main_texts([html], fit_extractor(pages(spark, []), annotated=annotated)) == [text]
 
 
+def test_an_annotated_page_of_300_kb_changes_the_model(spark, model):
+    blocks = [(prose(seed, 50), prose(-seed, 30)) for seed in range(1, 700)]
+    html = "<article>" + "".join(f"<p>{story}</p><dialog><pre>{box}</pre></dialog>" for story, box in blocks)
+    text = "\n\n".join(itertools.chain(*blocks))
+    taught = fit_extractor(pages(spark, []), annotated=table(spark, "html string, text string", [(html, text)]))
+    assert len(html) > 300_000 and main_texts([html], taught) == [text] != main_texts([html], model)
+
+
 def test_odd_pages(spark, model):
     long = [prose(n, 30) for n in range(20_000)]
     deep, wide = "<div>" * 50_000 + STORY, "<article><p>" + "<p>".join(long)
