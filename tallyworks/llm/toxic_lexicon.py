@@ -23,6 +23,8 @@ SEED_WORDS = {
     "target": "you your yours yourself yourselves dich dir euch tu toi vous tú usted ustedes",
     "negator": "not no never nor nobody t nicht kein keine nie pas jamais nunca ni",
     "reporter": "said says called calls wrote told claimed quoted reported sagte nannte schrieb dit écrit dijo llamó",
+    "speaker": "i we ich wir je j nous yo nosotros",
+    "turn": "but however aber sondern mais pero sino",
 }
 
 # A learnt word is an insult if its next document is this likely to be toxic, and otherwise a slight.
@@ -57,6 +59,8 @@ def _distinct_estimate(bitmap: str) -> Column:
 def learn_insults(labelled: DataFrame, precision: float, most_words: int) -> dict[str, str]:
     """The class of each word whose documents are toxic in a share of ``precision``, and too often for chance.
 
+    None is left out: more than ``most_words`` of them are an error.
+
     ``labelled`` has a ``text`` and whether it is ``toxic``; all of it is counted. A word gets no more credit than
     it has different neighbours, so that many copies of one toxic document do not taint its other words.
     """
@@ -74,4 +78,7 @@ def learn_insults(labelled: DataFrame, precision: float, most_words: int) -> dic
     surprise = credit * F.log(share / chance) + F.coalesce(clean * F.log((1 - share) / (1 - chance)), F.lit(0))
     telling = usage.where((share >= max(precision, chance)) & (surprise >= math.log(vocabulary)))
     kind = F.when((credit + 1) / (credit + clean + 2) >= INSULT_PRECISION, "insult").otherwise("slight")
-    return dict(telling.orderBy(surprise.desc(), "word").select("word", kind).take(most_words))
+    learnt = telling.select("word", kind).take(most_words + 1)
+    if len(learnt) > most_words:
+        raise ValueError(f"Over {most_words} words mark toxic documents; raise most_words or the precision")
+    return dict(sorted(learnt))

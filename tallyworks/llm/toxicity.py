@@ -26,6 +26,7 @@ from tallyworks.scratch import stage
 _PRIOR_CLAUSES = 2.0
 # Slights turn up innocently in a long text. In one of so many words they count half.
 _DILUTING_WORDS = 500
+_PAUSE = WORD_CLASSES.index("pause")
 _ENDS_CLAUSE = bytes(byte in b".!?;\n" for byte in range(256))
 
 
@@ -56,11 +57,14 @@ class ToxicityModel:
         chosen = np.unique(np.searchsorted(clauses, abusive, "right"))
         owners = np.searchsorted(words.offsets, clauses[chosen - 1], "right") - 1
 
+        paused = np.zeros(len(classes) + 1, np.uint8)
+        paused[np.searchsorted(words.starts, np.flatnonzero(data == ord(",")))] = 1
+
         counts, moves = np.zeros((len(texts), len(self.grammar.patterns)), np.int32), self.grammar.moves
         for text, start, stop in zip(owners, clauses[chosen - 1], clauses[chosen]):
             state = 0
-            for word_class in classes[start:stop].tobytes():
-                state = moves[state][word_class]
+            for word_class, after_comma in zip(classes[start:stop].tobytes(), paused[start:stop].tobytes()):
+                state = moves[moves[state][_PAUSE] if after_comma else state][word_class]
             counts[text, self.grammar.outcomes[state]] += 1
         counts[:, 0] = np.frexp(np.diff(words.offsets))[1]
         return counts
@@ -86,8 +90,9 @@ class ToxicityModel:
     def score(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """Add ``score``, the probability that a text is toxic, and the ``patterns`` that its clauses match.
 
-        Every row is scored on its own and from its whole text alone, so ids, repeats and other columns make no
-        difference. Null and empty texts get the background score.
+        Every row is scored on its own and from its whole text alone, so ids and repeats make no difference. Null
+        and empty texts get the background score, and an empty table stays empty. Other columns pass through, except
+        that the two results replace columns of their names.
         """
         rates, names = np.array([self.background, *self.grammar.weights[1:]]), pa.array(self.grammar.patterns)
 
@@ -117,13 +122,14 @@ def fit_toxicity_model(
     text_col: str = "text",
     label_col: str = "toxic",
     most_labelled: int = 1_000_000,
-    most_words: int = 20_000,
+    most_words: int = 200_000,
     precision: float = 0.75,
 ) -> ToxicityModel:
     """Learn from the ``docs`` that ``labels`` marks by id as toxic (1) or not (0).
 
-    ``most_labelled`` bounds the sample of labels, which is broadcast so that no text is shuffled. At most
-    ``most_words`` insults are learnt, each with documents that are toxic in a share of ``precision``.
+    ``most_labelled`` bounds the sample of labels, which is broadcast so that no text is shuffled. Every word whose
+    documents are toxic in a share of ``precision`` is learnt. Tasks carry the lexicon, so one of over ``most_words``
+    is an error.
 
     Null ids, null labels and labels of unknown documents are ignored. Of conflicting labels, toxic wins. Without
     any label the model is the untrained one.

@@ -9,12 +9,15 @@ from collections.abc import Callable, Hashable
 from dataclasses import dataclass
 from functools import reduce
 
-WORD_CLASSES = ("other", "insult", "slight", "violence", "intent", "target", "negator", "reporter")
+# A speaker is "I" or "we", a turn is a word like "but", and a pause is a comma.
+WORD_CLASSES = tuple("other insult slight violence intent target negator reporter speaker turn pause".split())
 END: frozenset[str] = frozenset()
 ALPHABET = (*WORD_CLASSES, END)
 
 # A negator reaches over so many words: "not such a big idiot".
 NEGATION_SCOPE = 4
+# A speaker is the subject of a verb within so many words: "I have already said".
+SUBJECT_SCOPE = 3
 
 # A slight is a word that is often, but not always, meant as an insult.
 ABUSE = ("insult", "slight", "violence")
@@ -73,42 +76,68 @@ def threat() -> Transducer:
     def conclude(state: str, found: frozenset) -> tuple[str, float] | None:
         if found:
             return ("threat", 2.0) if state == "threat" else None
-        return {"violence": ("violence", 0.1), "threat": ("threat", 0.5)}.get(state)
+        return {"violence": ("violence", 0.1), "threat": ("threat", 0.3)}.get(state)
 
     return _clause_rule("calm", lambda state, word: moves.get((state, word), state), conclude)
 
 
 def target() -> Transducer:
-    """Abuse weighs more in a clause that addresses someone."""
-    return _clause_rule(
-        False,
-        lambda addressed, word: addressed or word == "target",
-        lambda addressed, found: ("aimed", 4.0) if addressed and found else None,
-    )
+    """Abuse weighs more if it is aimed at someone: an insult anywhere in its clause, violence as the verb's object."""
+    # The object follows the verb, as in "hurt you", or stands between the word of intent and the verb.
+    moves = {("verb", "target"): "object", ("intent", "target"): "fronted", ("fronted", "violence"): "object"}
 
+    def read(state: tuple[bool, str], word: str) -> tuple[bool, str]:
+        addressed, phase = state
+        afresh = {"violence": "verb", "intent": "intent"}.get(word, "")
+        return addressed or word == "target", phase if phase == "object" else moves.get((phase, word), afresh)
 
-def _excuse(finding: str, weight: float, opener: str, scope: int | None) -> Transducer:
-    """Discounts a clause whose abusive words all follow an ``opener``, within ``scope`` words if one is given."""
+    def conclude(state: tuple[bool, str], found: frozenset) -> tuple[str, float] | None:
+        addressed, phase = state
+        return ("aimed", 4.0) if phase == "object" or (addressed and found - {"violence", "threat"}) else None
 
-    def read(state: tuple[int, bool], word: str) -> tuple[int, bool]:
-        left, unexcused = state
-        if unexcused or (word in ABUSE and not left):
-            return 0, True
-        if word == opener or word in ABUSE:
-            return scope or 1, False
-        return max(0, left - 1) if scope else left, False
+    return _clause_rule((False, ""), read, conclude)
 
-    return _clause_rule((0, False), read, lambda state, found: (finding, weight) if found and not state[1] else None)
+
+def _excuse(finding: str, weight: float, read: Callable) -> Transducer:
+    """Discounts a clause unless ``read``, which starts in state 0, gives None for some abusive word."""
+    return _clause_rule(
+        0,
+        lambda state, word: None if state is None else read(state, word),
+        lambda state, found: (finding, weight) if found and state is not None else None,
+    )
 
 
 def negation() -> Transducer:
-    """Denied abuse weighs little, as in "you are not stupid" and the like."""
-    return _excuse("negated", 0.02, "negator", NEGATION_SCOPE)
+    """Denied abuse weighs little, as in "you are not stupid". A new subject, a turn or a comma ends the denial."""
+
+    def read(state: int | str, word: str) -> int | str | None:
+        """The state is the number of words that a negator still reaches, or says that it has just denied one."""
+        if word in ABUSE:
+            return "denied" if state else None
+        if word == "negator":
+            return NEGATION_SCOPE
+        if word in ("speaker", "turn", "pause"):
+            # A list goes on across its commas: "not stupid, pathetic or worthless".
+            return int(state == "denied" and word == "pause")
+        return 2 if state == "denied" else max(0, state - 1)
+
+    return _excuse("negated", 0.02, read)
 
 
 def reported_speech() -> Transducer:
-    """Abuse that follows a verb like "said" is someone else's, and weighs little."""
-    return _excuse("reported", 0.05, "reporter", None)
+    """Abuse that follows a verb like "said" is someone else's, and weighs little, unless the speaker said it."""
+
+    def read(state: int | str, word: str) -> int | str | None:
+        """The state is the number of words over which the speaker is still the subject, or says that another talks."""
+        if state == "quoting":
+            return 0 if word == "turn" else state
+        if word in ABUSE:
+            return None
+        if word == "reporter":
+            return 0 if state else "quoting"
+        return SUBJECT_SCOPE if word == "speaker" else max(0, state - 1)
+
+    return _excuse("reported", 0.05, read)
 
 
 @dataclass(frozen=True)

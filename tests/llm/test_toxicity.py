@@ -1,10 +1,16 @@
+import math
+import random
+import re
+from dataclasses import replace
+from itertools import pairwise
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tallyworks.llm import transducers
 from tallyworks.llm.toxicity import ToxicityModel, fit_toxicity_model
-from tests.llm.corpus import documents, prose, with_clashing_columns
+from tests.llm.corpus import documents, prose, with_clashing_columns, words
 from tests.support import rows, table
 
 GRAMMAR = transducers.abuse_grammar()
@@ -21,6 +27,16 @@ CLAUSES = {
     "I will never hurt you": (False, ["aimed negated threat"]),
     "They said you were an “idiot”.": (False, ["aimed insult reported"]),
     "Kill the process. You will see why.": (False, ["violence"]),
+    "If you do not pay I will kill you.": (True, ["aimed threat"]),
+    "I told you I will kill you.": (True, ["aimed threat"]),
+    "She said stop but I will hurt you": (True, ["aimed threat"]),
+    "Ich werde dich töten": (True, ["aimed threat"]),
+    "No, you idiot.": (True, ["aimed insult"]),
+    "Nobody likes you, idiot.": (True, ["aimed insult"]),
+    "You are not stupid, you are worthless": (True, ["aimed insults"]),
+    "You are not stupid, pathetic or worthless": (False, ["aimed insults negated"]),
+    "He said, “I will kill you”": (False, ["aimed reported threat"]),
+    "I will kill the process for you.": (False, ["threat"]),
     "An idiotproof design": (False, []),
 }
 
@@ -29,8 +45,8 @@ def labels(spark, records):
     return with_clashing_columns(table(spark, "doc_id long, toxic int", records))
 
 
-@given(st.lists(st.sampled_from(transducers.WORD_CLASSES), max_size=12))
-def test_the_composition_equals_running_the_transducers_in_turn(clause):
+def run_in_turn(clause):
+    """The findings and the weight of a clause, from one transducer after another."""
     symbols, weight = [*clause, transducers.END], 1.0
     for name in ("insult", "threat", "target", "negation", "reported_speech"):
         machine = getattr(transducers, name)()
@@ -38,12 +54,35 @@ def test_the_composition_equals_running_the_transducers_in_turn(clause):
         for place, symbol in enumerate(symbols):
             state, symbols[place], factor = machine.arc(state, symbol)
             weight *= factor
+    return symbols[-1], weight if symbols[-1] else 0
 
-    state = 0
+
+@given(st.lists(st.sampled_from(transducers.WORD_CLASSES), max_size=12))
+def test_the_composition_equals_running_the_transducers_in_turn(clause):
+    (found, weight), state = run_in_turn(clause), 0
     for word in clause:
         state = GRAMMAR.moves[state][transducers.ALPHABET.index(word)]
-    assert set(GRAMMAR.patterns[GRAMMAR.outcomes[state]].split()) == symbols[-1]
-    assert GRAMMAR.weights[GRAMMAR.outcomes[state]] == pytest.approx(weight if symbols[-1] else 0)
+    assert set(GRAMMAR.patterns[GRAMMAR.outcomes[state]].split()) == found
+    assert GRAMMAR.weights[GRAMMAR.outcomes[state]] == pytest.approx(weight)
+
+
+def test_scores_of_whole_texts_equal_a_plain_reading(spark):
+    model, draw = ToxicityModel.untrained(), random.Random(3)
+    model = replace(model, lexicon={**model.lexicon, "clod": "slight"})
+    tokens = "I you not said but will kill IDIOT clod the of , , . ! ; ? \n".split(" ")
+    texts = [" ".join(draw.choices(tokens, k=draw.randrange(60))) for _ in range(300)]
+
+    def plain_score(text):
+        total, dilution = model.background, 1 + 2 ** len(words(text)).bit_length() / 500
+        for clause in re.split(r"[.!?;\n]", text.lower()):
+            symbols = [{**model.lexicon, ",": "pause"}.get(token, "other") for token in re.findall(r"\w+|,", clause)]
+            # Commas in a row are one pause.
+            found, weight = run_in_turn([new for old, new in pairwise(["", *symbols]) if not old == new == "pause"])
+            total += weight / (dilution if found & {"slight", "slights"} else 1)
+        return 1 - math.exp(-total)
+
+    scored = dict(rows(model.score(documents(spark, enumerate(texts))), "doc_id", "score"))
+    assert scored == pytest.approx(dict(enumerate(map(plain_score, texts))))
 
 
 def test_clauses_are_scored_rather_than_words(spark):
@@ -58,6 +97,8 @@ def test_insults_are_learnt_but_not_from_copies_of_one_document(spark):
     model = fit_toxicity_model(documents(spark, enumerate(texts)), marks)
     assert model.lexicon.items() - ToxicityModel.untrained().lexicon.items() == {("zorp", "insult")}
     assert model.background < 0.001
+    with pytest.raises(ValueError, match="most_words"):
+        fit_toxicity_model(documents(spark, enumerate(texts)), marks, most_words=0)
 
 
 def test_an_ambiguous_word_condemns_a_short_text_but_not_a_long_one(spark):
