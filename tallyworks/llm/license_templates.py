@@ -1,5 +1,6 @@
-"""The wordings that the licence scan knows: one-line notices, standard headers, and short licences in full."""
+"""The wordings that the licence scan knows: one-line notices, SPDX tags, standard headers, and short licences in full."""
 
+import re
 from typing import NamedTuple
 
 
@@ -9,37 +10,64 @@ class Template(NamedTuple):
     license: str
     category: str
     text: str
+    marks: str = ""
+    """The words, in their order, that tell this licence from its relatives."""
 
 
-# Words that notices use interchangeably, with the form that stands for them.
+# The category, and the end of the name, of a licence whose family is known but whose variant is not.
+UNKNOWN = "unknown"
+
+# Words that notices use interchangeably, with the words that stand for them.
 EQUIVALENT_WORDS = {
     "licence": "license",
     "licenced": "licensed",
     "released": "licensed",
     "distributed": "licensed",
+    "a": "the",
     "v": "version",
+    "gplv": "gpl version",
+    "lgplv": "lgpl version",
+    "agplv": "agpl version",
+    "sharealike": "share alike",
+    "noncommercial": "non commercial",
+    "noderivatives": "no derivative works",
+    "noderivs": "no derivative works",
+    "derivatives": "derivative works",
     "https": "http",
 }
 
+_GNU_KINDS = {"GPL": "General", "LGPL": "Lesser General", "AGPL": "Affero General"}
+_GNU_VERSIONS = {"GPL": ("2", "3"), "LGPL": ("2", "2.1", "3"), "AGPL": ("3",)}
+_CC_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+_CC_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+_CC_CATEGORIES = {"BY": "permissive", "BY-SA": "copyleft"}
+_CC_CATEGORIES |= dict.fromkeys(["BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"], "restricted")
+
+
+def _gnu_names(key: str, version: str = "") -> tuple[str, ...]:
+    names = f"GNU {_GNU_KINDS[key]} Public License", f"GNU {key}", key if version else f"{key} License"
+    return "copyleft", *[f"the {name}{version}" for name in names]
+
+
+def _cc_names(terms: str, version: str) -> tuple[str, ...]:
+    spelt_out = "-".join(_CC_TERMS[term] for term in terms.split("-"))
+    return _CC_CATEGORIES[terms], f"CC {terms} {version}", f"the Creative Commons {spelt_out} {version}"
+
+
 # Each licence's category, and the names that follow "Licensed under" in a notice.
 _NAMES = {
     "MIT": ("permissive", "the MIT License"),
     "ISC": ("permissive", "the ISC License"),
     "BSD-2-Clause": ("permissive", "the BSD 2-Clause License"),
     "BSD-3-Clause": ("permissive", "the BSD 3-Clause License"),
-    "Apache-2.0": ("permissive", "the Apache License, Version 2.0", "the Apache 2.0 License"),
+    "Apache-1.1": ("permissive", "the Apache License, Version 1.1", "the Apache Software License, Version 1.1"),
+    "Apache-2.0": ("permissive", "the Apache License, Version 2.0", "the Apache License 2.0", "the Apache 2.0 License"),
+    "MPL-1.1": ("copyleft", "the Mozilla Public License, version 1.1"),
     "MPL-2.0": ("copyleft", "the Mozilla Public License, version 2.0"),
-    "GPL": ("copyleft", "the GNU General Public License", "the GNU GPL"),
-    "GPL-2.0": ("copyleft", "the GNU General Public License, version 2", "the GNU GPL v2"),
-    "GPL-3.0": ("copyleft", "the GNU General Public License, version 3", "the GNU GPL v3"),
-    "LGPL-3.0": ("copyleft", "the GNU Lesser General Public License, version 3"),
-    "AGPL-3.0": ("copyleft", "the GNU Affero General Public License, version 3"),
     "CC0-1.0": ("public domain", "CC0 1.0"),
-    "CC-BY-4.0": ("permissive", "CC BY 4.0", "a Creative Commons Attribution 4.0"),
-    "CC-BY-SA-4.0": ("copyleft", "CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0"),
-    "CC-BY-ND-4.0": ("restricted", "CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0"),
-    "CC-BY-NC-4.0": ("restricted", "CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0"),
-    "CC-BY-NC-SA-4.0": ("restricted", "CC BY-NC-SA 4.0", "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0"),
+    **{key: _gnu_names(key) for key in _GNU_KINDS},
+    **{f"{key}-{float(n)}": _gnu_names(key, f" version {n}") for key, known in _GNU_VERSIONS.items() for n in known},
+    **{f"CC-{terms}-{version}": _cc_names(terms, version) for terms in _CC_CATEGORIES for version in _CC_VERSIONS},
 }
 
 # The published texts and headers of the licences.
@@ -119,14 +147,33 @@ FULL_TEXTS = {
     "BSD-3-Clause": _BSD.format(third_clause=_BSD_THIRD_CLAUSE),
     "Apache-2.0": _APACHE,
     "MPL-2.0": _MOZILLA,
-    "GPL-2.0": _GNU.format(kind="General", version=2),
-    "GPL-3.0": _GNU.format(kind="General", version=3),
-    "LGPL-3.0": _GNU.format(kind="Lesser General", version=3),
-    "AGPL-3.0": _GNU.format(kind="Affero General", version=3),
+    **{
+        f"{key}-{float(version)}": _GNU.format(kind=_GNU_KINDS[key], version=version)
+        for key, versions in _GNU_VERSIONS.items()
+        for version in versions
+    },
 }
 
+
+def _marks_in(key: str, name: str) -> str:
+    return name.removesuffix(" License") if key in _GNU_KINDS else name.removeprefix("the ")
+
+
+def _version_in(text: str) -> str:
+    found = re.search(r"\w+,? (version|v\.) [\d.]+( of)?", text, re.I)
+    return found[0] if found else ""
+
+
+_TAG = "SPDX-License-Identifier:"
+
 STANDARD_TEMPLATES = (
-    *[Template(key, kind, f"Licensed under {name}") for key, (kind, *names) in _NAMES.items() for name in names],
-    *[Template(key, _NAMES[key][0], text) for key, text in FULL_TEXTS.items()],
+    *[
+        Template(key, kind, f"Licensed under {name}", _marks_in(key, name))
+        for key, (kind, *names) in _NAMES.items()
+        for name in names
+    ],
+    *[Template(key, kind, f"{_TAG} {key}", f"{_TAG} {key}") for key, (kind, *_) in _NAMES.items()],
+    Template(f"SPDX-{UNKNOWN}", UNKNOWN, _TAG),
+    *[Template(key, _NAMES[key][0], text, _version_in(text)) for key, text in FULL_TEXTS.items()],
     Template("All-Rights-Reserved", "restricted", "All rights reserved"),
 )

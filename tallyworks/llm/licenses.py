@@ -3,6 +3,9 @@
 A notice is a small part of its document, so *passages* are compared with the templates: the whole text, each line
 or sentence, and each stretch of bigrams that some template has. Sets of sizes ``a <= b`` have a coefficient of at
 most ``2a / (a + b)``, so a passage is only intersected with the templates of about its own size.
+
+Related licences differ in a word or two, which hardly moves the coefficient. So a passage must also have all of a
+template's *marks*. One that is near some templates, but has the marks of none, states an unknown variant.
 """
 
 import json
@@ -12,15 +15,22 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyworks.llm.frames import unwrap, wrap
-from tallyworks.llm.license_templates import EQUIVALENT_WORDS, STANDARD_TEMPLATES, Template
-from tallyworks.sources.tables import literal_table
+from tallyworks.llm.license_templates import EQUIVALENT_WORDS, STANDARD_TEMPLATES, UNKNOWN, Template
 
 # Stretches are taken both unbroken, which parts a notice from the words around it, and across gaps as wide as a
 # name filled into a licence.
 STRETCH_GAPS = (0, 8)
 
 _SENTENCE_BREAK = r"[\r\n]+|(?<=[.!?])\s+"
-_TEMPLATES = "array<struct<license: string, category: string, bigrams: array<long>>>"
+_TEMPLATES = "array<struct<license: string, category: string, bigrams: array<long>, marks: array<long>>>"
+# "Is not licensed under", up to the end of its clause.
+_DENIAL = (
+    r"(?i)(?:\bnot|n['’]t|\bnever|\bno longer)\s+(?:(?:licen[cs]ed|released|distributed|available)\s+)?under\b"
+    r"(?:(?!\bbut\b)[^.;!?\r\n]|\.(?=\s?\d))*+"
+)
+# An SPDX tag gets a word that ends it, so that no identifier is taken for a shorter one.
+_SPDX_TAG = r"(?i)(SPDX-License-Identifier:[ \t(]*+[\w.-]*?\w)(?:-only|-or-later)?(?![.-]*+\w)"
+_EVERYDAY_WORDS = frozenset("the of and or in to is by no any this that with".split())
 _SLACK = 1e-9
 
 
@@ -34,8 +44,14 @@ def _words(text: Column | str) -> Column:
 
 
 def _normalised(words: Column) -> Column:
-    equivalents = F.create_map(*[F.lit(word) for pair in EQUIVALENT_WORDS.items() for word in pair])
-    return F.transform(words, lambda word: F.coalesce(F.try_element_at(equivalents, word), word))
+    listed = json.dumps({word: form.split() for word, form in EQUIVALENT_WORDS.items()})
+    equivalents = F.from_json(F.lit(listed), "map<string, array<string>>")
+    return F.flatten(F.transform(words, lambda word: F.coalesce(F.try_element_at(equivalents, word), F.array(word))))
+
+
+def _statements(text: Column | str) -> Column:
+    """A text without the licences that it denies, and with the end of each SPDX tag spelt out."""
+    return F.regexp_replace(F.regexp_replace(text, _DENIAL, "denied "), _SPDX_TAG, "$1 endoftag")
 
 
 def _bigrams(words: Column) -> Column:
@@ -63,15 +79,15 @@ def _telltale_words(templates: Sequence[Row], threshold: float) -> list[str]:
     for template in templates:
         left = set(zip(template.words, template.words[1:]))
         needed = (threshold / (2 - threshold) - _SLACK) * len(left)
-        for word in sorted(set(template.words), key=lambda word: (-len(word), word)):
+        for word in sorted(set(template.words), key=lambda word: (word in _EVERYDAY_WORDS, -len(word), word)):
             if len(left) >= needed:
                 chosen.add(word)
                 left = {pair for pair in left if word not in pair}
-    return sorted(chosen | {word for word, form in EQUIVALENT_WORDS.items() if form in chosen})
+    return sorted(chosen | {word for word, form in EQUIVALENT_WORDS.items() if chosen & set(form.split())})
 
 
 def _best_match(passage: Column, templates: Column, threshold: float) -> Column:
-    """The template nearest to a set of bigrams, or null. Of equally near ones the longest wins."""
+    """The template nearest to a set of bigrams, or null. Those whose marks it has come first; of equals, the longest."""
 
     def dice(common: Column, template: Column) -> Column:
         return 2 * common / (F.size(passage) + F.size(template["bigrams"]))
@@ -79,7 +95,8 @@ def _best_match(passage: Column, templates: Column, threshold: float) -> Column:
     def compare(template: Column) -> Column:
         common = F.size(F.array_intersect(passage, template["bigrams"]))
         facts = [F.size(template["bigrams"]).alias("size"), *[template[n].alias(n) for n in ("license", "category")]]
-        return F.struct(dice(common, template).alias("dice"), *facts)
+        is_marked = F.size(F.array_except(template["marks"], passage)) == 0
+        return F.struct(is_marked.alias("marked"), dice(common, template).alias("dice"), *facts)
 
     def size_allows(template: Column) -> Column:
         return dice(F.least(F.size(passage), F.size(template["bigrams"])), template) >= threshold
@@ -88,6 +105,20 @@ def _best_match(passage: Column, templates: Column, threshold: float) -> Column:
     return F.array_max(F.filter(compared, lambda match: match["dice"] >= threshold))
 
 
+def _findings(matches: Column) -> Column:
+    """The matches that have their marks, and an unknown variant for each other one whose family has none that do."""
+
+    def family(match: Column) -> Column:
+        return F.substring_index(match["license"], "-", 1)
+
+    def finding(match: Column) -> Column:
+        is_settled = F.exists(matches, lambda other: other["marked"] & (family(other) == family(match)))
+        renamed = match.withField("license", F.concat(family(match), F.lit(f"-{UNKNOWN}")))
+        return F.when(match["marked"], match).when(~is_settled, renamed.withField("category", F.lit(UNKNOWN)))
+
+    return F.array_compact(F.transform(matches, finding))
+
+
 def scan_licenses(
     docs: DataFrame, text_col: str = "text", templates: Sequence[Template] = STANDARD_TEMPLATES, threshold: float = 0.8
 ) -> DataFrame:
@@ -95,37 +126,44 @@ def scan_licenses(
 
     A passage states the licence of its nearest template, if their coefficient reaches ``threshold``. Ties go to the
     longer template, then to the later name. Case, punctuation, comment signs and line wrapping are ignored.
-    Templates of fewer than two words match nothing.
+    Templates of fewer than two words match nothing. A variant that no template has is named like ``CC-unknown``, in
+    the category ``unknown``. A licence that a text says it is not under is not reported.
 
-    Every row is scanned on its own and in full, so ids, repeats and other columns make no difference. A text
-    without a licence, also a null or empty one, gets an empty list and nulls.
+    Every row is scanned on its own and in full, so ids and repeats make no difference. A text without a licence,
+    also a null or empty one, gets an empty list and nulls, and an empty table stays empty. Other columns pass through,
+    except that the four results replace columns of their names.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}")
-    words, bigrams = F.col("words"), F.col("bigrams")
-    listed = literal_table(docs.sparkSession, templates, "license string, category string, text string")
-    split = {"words": _normalised(_words("text")), "bigrams": F.array_distinct(_bigrams(_words("text")))}
+    bigrams = F.col("bigrams")
+    given = json.dumps([template._asdict() for template in templates])
+    records = F.from_json(F.lit(given), "array<struct<license: string, category: string, text: string, marks: string>>")
+    own, marks = (_words(_statements(name)) for name in ("text", "marks"))
+    split = {"words": _normalised(own), "bigrams": F.array_distinct(_bigrams(own)), "marks": _bigrams(marks)}
+    listed = docs.sparkSession.range(1, numPartitions=1).select(F.inline(records))
     prepared = listed.withColumns(split).where(F.size(bigrams) > 0).collect()
-    constants = [{name: template[name] for name in ("license", "category", "bigrams")} for template in prepared]
+    constants = [{name: row[name] for name in ("license", "category", "bigrams", "marks")} for row in prepared]
     table = F.from_json(F.lit(json.dumps(constants)), _TEMPLATES)
     known = ", ".join(["NULL", *sorted({f"{bigram}L" for template in prepared for bigram in template.bigrams})])
     telltale = F.from_json(F.lit(json.dumps(_telltale_words(prepared, threshold))), "array<string>")
 
-    # Texts without a telltale word get null bigrams, which makes all later steps null at no cost.
+    # Texts without a telltale word become null, which makes all later steps null at no cost.
+    stated = F.when(F.arrays_overlap(_words(text_col), telltale), _statements(text_col))
     scanned = (
-        wrap(docs, text=F.col(text_col), words=_words(text_col))
-        .withColumn("bigrams", F.when(F.arrays_overlap(words, telltale), _bigrams(words)))
+        wrap(docs, text=stated)
+        .withColumn("bigrams", _bigrams(_words("text")))
         .withColumn("known", F.expr(f"array_compact(transform(bigrams, (b, n) -> IF(b IN ({known}), n + 1, NULL)))"))
     )
-    sentences = F.split(F.when(bigrams.isNotNull(), F.col("text")), _SENTENCE_BREAK)
     passages = F.concat(
         F.array(bigrams),
-        F.transform(sentences, lambda sentence: _bigrams(_words(sentence))),
+        F.transform(F.split("text", _SENTENCE_BREAK), lambda sentence: _bigrams(_words(sentence))),
         *[_stretches(bigrams, F.col("known"), gap) for gap in STRETCH_GAPS],
     )
-    sets = F.transform(passages, lambda passage: F.array_distinct(passage))
-    matched = scanned.withColumn(
-        "matches", F.array_compact(F.transform(sets, lambda passage: _best_match(passage, table, threshold)))
-    )
+    # The size bound also holds for the part of a passage that any template has.
+    least_known = threshold / (2 - threshold) - _SLACK
+    hopeful = F.expr(f"filter(sets, s -> size(filter(s, b -> b IN ({known}))) > {least_known}D * size(s))")
+    nearest = F.array_compact(F.transform(hopeful, lambda passage: _best_match(passage, table, threshold)))
+    sets = scanned.withColumn("sets", F.transform(passages, lambda passage: F.array_distinct(passage)))
+    matched = sets.withColumn("matches", _let(F.array_distinct(nearest), _findings))
     best = {name: F.array_max("matches")[name] for name in ("license", "category", "dice")}
     return unwrap(matched, **best, licenses=F.coalesce(F.sort_array(F.array_distinct("matches.license")), F.array()))

@@ -18,6 +18,21 @@ STATEMENTS = [
     *[(text, [name]) for name, text in FULL_TEXTS.items()],
     ("The bar is licensed under the rules of the town, and all tables are reserved.", []),
     ("Licensed under the Example License.", []),
+    ("Licensed under a Creative Commons Attribution-NoDerivs 3.0 License", ["CC-BY-ND-3.0"]),
+    ("Licensed under a Creative Commons Attribution-Share Alike 3.0 License", ["CC-BY-SA-3.0"]),
+    ("Licensed under a Creative Commons Attribution-Noncommercial-No Derivative Works 2.5", ["CC-BY-NC-ND-2.5"]),
+    ("Licensed under CC BY-NC-ND 4.0", ["CC-BY-NC-ND-4.0"]),
+    ("This is not licensed under the MIT License.", []),
+    ("It isn't released under the GNU GPL v2 but licensed under the MIT License", ["MIT"]),
+    ("Licensed under the GNU Lesser General Public License, version 2.1", ["LGPL-2.1"]),
+    ("Licensed under the Apache License, Version 1.1", ["Apache-1.1"]),
+    ("SPDX-License-Identifier: GPL-3.0-only", ["GPL-3.0"]),
+    ("Licensed under the GPLv3", ["GPL-3.0"]),
+    ("Licensed under a Creative Commons Attribution-NoResale 4.0 License", ["CC-unknown"]),
+    ("Licensed under the Apache License, Version 7.3", ["Apache-unknown"]),
+    (FULL_TEXTS["GPL-3.0"].replace("version 3", "version 9"), ["GPL-unknown"]),
+    ("SPDX-License-Identifier: BSD-3-Clause-No-Nuclear-Warranty", ["BSD-unknown"]),
+    ("SPDX-License-Identifier: Elastic-2.0", ["SPDX-unknown"]),
 ]
 
 
@@ -36,8 +51,10 @@ def brute_force(text: str, templates: list[Template], threshold: float) -> float
 
 def test_notices_and_whole_licences_are_found_inside_other_text(spark):
     texts = [(n, f"{prose(n, 300)} {text} {prose(-n, 300)}") for n, (text, _) in enumerate(STATEMENTS)]
-    found = dict(rows(scan_licenses(documents(spark, texts)), "doc_id", "licenses"))
-    assert found == {n: expected for n, (_, expected) in enumerate(STATEMENTS)}
+    found = scan_licenses(documents(spark, texts)).collect()
+    assert {row.doc_id: row.licenses for row in found} == {n: expected for n, (_, expected) in enumerate(STATEMENTS)}
+    permissive = {row.license for row in found if row.category == "permissive"}
+    assert permissive == {"MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-1.1", "Apache-2.0"}
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
