@@ -103,9 +103,9 @@ class QualityModel:
     def score(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """Add ``score``, the probability of good quality, and the views' ``content_score`` and ``metadata_score``.
 
-        Every row is scored on its own and from its whole text, so ids, repeats and other columns make no
-        difference. A null text is an empty one, a null category is a category, and a null number is 0. A model
-        that saw no label gives 0.5 throughout.
+        Every row is scored on its own and from its whole text, so ids and repeats make no difference. A null text
+        is an empty one, a null category is a category, and a null number is 0. A model that saw no label gives 0.5
+        throughout. Other columns pass through, except that the three results replace columns of their names.
         """
         names = ["score", *[f"{view}_score" for view in VIEWS]]
 

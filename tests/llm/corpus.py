@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from tallyworks.llm.words import WORD_PATTERN
 from tests.support import table
 
-# Names that the operators use for their own working columns.
-WORKING_NAMES = "row key mark node group rank count cost tile place label spans start score kept shard slot _spread"
+# Names that the operators use for their results and their own working columns.
+WORKING_NAMES = (
+    "row key mark node group rank count cost tile place label spans start score kept shard slot _spread "
+    "license category dice patterns known hash"
+)
 
 
 def prose(seed: object, words: int, vocabulary: int = 5000) -> str:

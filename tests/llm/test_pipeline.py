@@ -10,7 +10,7 @@ from tests.support import Stopped, bag, column, data_files, scratch_files, table
 PASSAGE, ITEM = prose("passage", 60), prose("item", 30)
 
 # These documents are made up for the test.
-CLEAN = {n: prose(n, 100 + n) for n in range(60)} | {None: prose("nameless", 100), 60: prose(60, 3000, 10**6)}
+CLEAN = {n: prose(n, 100 + n) for n in range(60)} | {None: prose("nameless", 100), 60: prose(60, 300_000, 10**9)}
 JUNK = {n: "WIN!!! $$$ " * n for n in range(100, 130)}
 COPIES = {200: CLEAN[0], 201: CLEAN[1] + " again"}
 SHARING = {300: f"{prose(300, 100)}.{PASSAGE}", 301: f"{prose(301, 100)},{PASSAGE}"}

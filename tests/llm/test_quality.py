@@ -1,8 +1,11 @@
 from collections import Counter
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyworks.llm.quality import CoTraining, fit_quality_model
+from tallyworks.llm.quality_features import content_view, metadata_view
 from tallyworks.llm.tables import SCHEMAS, read_corpus_table
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import bag, column, rows, table
@@ -38,6 +41,45 @@ def test_each_view_learns_from_the_other_what_no_label_shows(spark):
     assert min(mistakes(rounds=0)) > 0.45 and max(mistakes(rounds=3)) < 0.3
 
 
+def plain_fit(features, targets, weights, prior, ridge):
+    """Weighted ridge logistic regression in memory, by damped Newton steps. The last feature is the intercept's."""
+    model = np.zeros(features.shape[1]) + prior
+    for _ in range(40):
+        chance = 1 / (1 + np.exp(-features @ model))
+        curvature = (features.T * weights * chance * (1 - chance)) @ features + ridge * np.eye(len(model))
+        model -= 0.5 * np.linalg.solve(curvature, features.T @ (weights * (chance - targets)) + ridge * (model - prior))
+    return model
+
+
+def test_one_exchange_of_labels_equals_co_training_in_memory(spark):
+    def page(n: int) -> tuple:
+        return n, prose(n, 30 + n % 7, 12).replace("w", ["spam", "fine"][n % 2]), "en", "abcd"[n % 4], 300
+
+    docs, training = table(spark, SCHEMAS["documents"], map(page, range(400))), CoTraining(rounds=1, steps=4)
+    model = fit_quality_model(docs, labels(spark, [(n, n % 2) for n in range(120)]), training=training)
+
+    inputs = docs.withColumns(training.inputs("text")).orderBy(F.col("doc_id") >= 120, F.xxhash64("doc_id")).toArrow()
+    text, categories, numbers = (inputs[name].combine_chunks() for name in ("text", "categories", "numbers"))
+    views = [np.c_[seen, np.ones(400)] for seen in (content_view(text), metadata_view(text, categories, numbers))]
+    truth, place = inputs["doc_id"].to_numpy() % 2, np.arange(400)
+    known, held_out, pool = (place < 120) & (place % 4 < 3), (place < 120) & (place % 4 == 3), place >= 120
+
+    def opinion(seen, targets, weights):
+        raw = np.c_[seen @ plain_fit(seen, targets, weights, 0, 1), np.ones(400)]
+        return raw @ plain_fit(raw, truth, held_out, np.array([1, 0]), 4)
+
+    taught = []
+    for seen, teacher in zip(views, [opinion(other, truth, known) for other in reversed(views)]):
+        sure = pool & (np.abs(teacher) >= np.log(9))
+        assert sure.any()
+        taught.append(opinion(seen, np.where(pool, teacher > 0, truth), known + sure * min(1, 90 / sure.sum())))
+    both = np.column_stack([*taught, np.ones(400)])
+    expected = 1 / (1 + np.exp(-both @ plain_fit(both, truth, held_out, np.array([1, 1, 0]), 4)))
+    scored = model.score(docs).orderBy(F.col("doc_id") >= 120, F.xxhash64("doc_id")).toArrow()
+    assert scored["score"].to_numpy() == pytest.approx(expected, abs=1e-4)
+    assert scored["content_score"].to_numpy() == pytest.approx(1 / (1 + np.exp(-taught[0])), abs=1e-4)
+
+
 def test_confidently_wrong_pseudo_labels_do_not_ruin_a_view(spark):
     # Among labelled pages the source gives the quality away. Among the others it misleads on every tenth.
     def page(n: int) -> tuple:

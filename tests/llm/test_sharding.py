@@ -1,6 +1,11 @@
+import json
+import math
+import struct
 from collections import Counter
+from functools import partial
 
 import pytest
+import xxhash
 
 from tallyworks.llm.sharding import Shard, ShardTree, assign_shards, write_shards
 from tests.llm.corpus import documents, prose, with_clashing_columns
@@ -14,6 +19,25 @@ def moves(spark, before: ShardTree, after: ShardTree) -> dict[tuple[int, int], i
     return {(old, new): count for old, new, count in pairs.groupBy("old", "new").count().collect()}
 
 
+def test_every_key_lands_where_a_plain_descent_takes_it(spark):
+    tree = TREE.reweighted({0: 4, 5: 0.5, 7: 0}).grown(Shard(12, "region-1", "rack-0"))
+    leaves = {((shard.region, shard.generation), shard.rack, shard.number): shard.weight for shard in tree.shards}
+
+    def wait(key: int, path: tuple) -> float:
+        salt = xxhash.xxh3_64_intdigest(json.dumps(path).encode()) >> 1
+        drawn = xxhash.xxh64_intdigest(struct.pack("<q", salt), xxhash.xxh64_intdigest(struct.pack("<q", key), 42))
+        weight = sum(weight for leaf, weight in leaves.items() if leaf[: len(path)] == path)
+        return -math.log(((drawn >> 12) + 0.5) / 2**52) / weight if weight else math.inf
+
+    def descend(key: int) -> int:
+        path = ()
+        for depth in range(3):
+            path = min({leaf[: depth + 1] for leaf in leaves if leaf[:depth] == path}, key=partial(wait, key))
+        return path[-1]
+
+    assert rows(spark.range(-500, 500).select(tree.shard_of("id"))) == [(descend(key),) for key in range(-500, 500)]
+
+
 def test_shards_fill_in_proportion_to_their_weights_however_they_are_listed(spark):
     tree = TREE.reweighted({0: 4, 5: 0.5, 7: 0})
     total = sum(shard.weight for shard in tree.shards)
