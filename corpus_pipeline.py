@@ -2,6 +2,7 @@
 
 Each stage takes what the one before it kept. All but the last return the columns of ``documents``. A null text
 counts as an empty one, ids may be null or repeated, extra columns pass through, and an empty table stays empty.
+Every stage reads each text whole, however long it is.
 
     spark-submit --conf spark.checkpoint.dir=SCRATCH corpus_pipeline.py TABLES OUTPUT
 """
@@ -26,27 +27,42 @@ _COMPLETE = "_COMPLETE"
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, co-trained from the folder's ``labels``, rejects. Without labels, none."""
+    """Drop the documents that a classifier, co-trained from the folder's ``labels``, rejects. Without labels, none.
+
+    A long text is scored whole, a score of exactly one half stays, and repeated rows share their fate.
+    """
     return fit_quality_model(docs, read_corpus_table(spark, sf_dir, "labels")).keep_good(docs)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group of exact and near copies."""
+    """Keep one row, with the smallest id, of each group of exact and near copies.
+
+    A long text is shingled whole. Among equal ids the lowest text digest wins, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 200 bytes that occurs twice, drop what that empties, and recount ``n_chars``."""
+    """Cut out every passage of 200 bytes that occurs twice, drop what that empties, and recount ``n_chars``.
+
+    A long text is searched whole. No occurrence is preferred to another: all of them go, also those of repeated rows.
+    """
     return remove_repeated_passages(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents in which a twentieth of the words come from the folder's ``benchmark``."""
+    """Drop the documents in which a twentieth of the words come from the folder's ``benchmark``.
+
+    A long text is indexed whole, exactly a twentieth is enough, and repeated rows share their fate.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token in a sequence of 2,048, with no two pieces of one source or text in a sequence."""
+    """Place every token in a sequence of 2,048, with no two pieces of one source or text in a sequence.
+
+    Near copies are gone by now. A long text fills several sequences, and pieces of equal size go in hashed order.
+    """
     return pack_documents(docs, Tokenizer(spark))
 
 
