@@ -7,8 +7,9 @@ join itself then drops.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -20,52 +21,57 @@ KEYS_PER_BLOCK = 32
 MOST_KEYS_PER_BLOCK = 128
 
 
-def _block(keys: tuple[str, ...], blocks: int) -> Column:
-    return F.pmod(F.hash(*keys), F.lit(blocks))
-
-
-def _bits(keys: tuple[str, ...]) -> dict[str, Column]:
+def _bits(keys: Sequence[str]) -> dict[str, Column]:
     """The bit that a key has in each word of its block."""
     distances = [F.shiftright(F.xxhash64(*keys), 6 * word).bitwiseAND(63) for word in range(WORDS_PER_BLOCK)]
     one = F.lit(1).cast("long")
     return {f"_word_{n}": F.call_function("shiftleft", one, by.cast("int")) for n, by in enumerate(distances)}
 
 
+def _types(df: DataFrame, keys: Sequence[str]) -> list[str]:
+    return [kind for _, kind in df.select(*keys).dtypes]
+
+
+def _is_small(df: DataFrame) -> bool:
+    """Whether Spark, going by the size of its files, would broadcast a table whole."""
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 @dataclass(frozen=True)
 class KeyFilter:
-    """Tells which rows may have one of a table's keys. Make one with :meth:`of`."""
+    """Tells which rows may have the ``keys`` of a row of ``known``, a table that is cheap to read.
 
-    types: tuple[str, ...]
-    blocks: int
-    words: DataFrame | None
-    """A row for each block in use, or None if the keys are too many and every row passes."""
+    Its keys are counted on first use. The filter takes two bytes for each, and never more than ``most_bytes``. That
+    default serves 268 million keys; for more, nothing is broadcast and nothing is ruled out.
+    """
 
-    @classmethod
-    def of(cls, df: DataFrame, *keys: str, most_bytes: int = 128 << 20) -> "KeyFilter":
-        """A filter for the ``keys`` of a table that is cheap to read: they are counted now, and read again later.
+    known: DataFrame
+    keys: Sequence[str]
+    most_bytes: int = 128 << 20
 
-        The filter takes two bytes per key, and never more than ``most_bytes``. That default serves 268 million keys;
-        for more, nothing is broadcast and nothing is ruled out.
-        """
-        types = tuple(kind for _, kind in df.select(*keys).dtypes)
-        count = df.agg(F.approx_count_distinct(F.xxhash64(*keys), 0.1)).first()[0]
-        blocks = max(1, min(math.ceil(count / KEYS_PER_BLOCK), most_bytes // (8 * WORDS_PER_BLOCK)))
-        if count > blocks * MOST_KEYS_PER_BLOCK:
-            return cls(types, 0, None)
-        words = [F.bit_or(bit).alias(name) for name, bit in _bits(keys).items()]
-        return cls(types, blocks, df.groupBy(_block(keys, blocks).alias("_block")).agg(*words))
-
-    def mark(self, df: DataFrame, *keys: str, name: str) -> DataFrame:
-        """Add a column that is false only where the filter lacks a row's ``keys``. Null is a key like any other."""
-        if (types := tuple(kind for _, kind in df.select(*keys).dtypes)) != self.types:
-            raise TypeError(f"Keys of types {types} hash differently from the filter's, which are {self.types}")
-        if self.words is None:
+    @cached_property
+    def blocks(self) -> int:
+        """The size of the filter, or 0 if the keys are too many for one."""
+        count = self.known.agg(F.approx_count_distinct(F.xxhash64(*self.keys), 0.1)).first()[0]
+        blocks = max(1, min(math.ceil(count / KEYS_PER_BLOCK), self.most_bytes // (8 * WORDS_PER_BLOCK)))
+        return blocks if count <= blocks * MOST_KEYS_PER_BLOCK else 0
+
+    def mark(self, df: DataFrame, name: str) -> DataFrame:
+        """Add a column that is false only where ``known`` lacks a row's keys. Null is a key like any other."""
+        if (types := _types(df, self.keys)) != (own := _types(self.known, self.keys)):
+            raise TypeError(f"Keys of types {types} hash differently from the filter's, which are {own}")
+        if not self.blocks:
             return df.withColumn(name, F.lit(True))
-        bits = _bits(keys)
-        found = df.withColumn("_block", _block(keys, self.blocks)).join(F.broadcast(self.words), "_block", "left")
+        block, bits = F.pmod(F.hash(*self.keys), F.lit(self.blocks)), _bits(self.keys)
+        words = self.known.groupBy(block.alias("_block")).agg(*[F.bit_or(bit).alias(own) for own, bit in bits.items()])
+        found = df.withColumn("_block", block).join(F.broadcast(words), "_block", "left")
         all_set = reduce(and_, [F.col(word).bitwiseAND(bit) != 0 for word, bit in bits.items()])
         return found.withColumn(name, F.coalesce(all_set, F.lit(False))).drop("_block", *bits)
 
-    def prune(self, df: DataFrame, *keys: str) -> DataFrame:
-        """All rows of ``df`` whose ``keys`` the filter has, and few others."""
-        return self.mark(df, *keys, name="_passes").where("_passes").drop("_passes")
+    def prune(self, df: DataFrame) -> DataFrame:
+        """All rows of ``df`` whose keys are known, and few others.
+
+        A table under the broadcast threshold is left whole, as shuffling it costs less than building the filter.
+        """
+        return df if _is_small(df) else self.mark(df, "_passes").where("_passes").drop("_passes")

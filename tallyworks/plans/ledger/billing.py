@@ -135,7 +135,7 @@ def repeated_services(
     )
     suspects = stage(_shared(stage(charges), ["client_id", "service_date"]).drop("invoice_count"))
 
-    their_claims = KeyFilter.of(suspects, "invoice_id").prune(claims, "invoice_id")
+    their_claims = KeyFilter(suspects, ["invoice_id"]).prune(claims)
     procedures = their_claims.select("invoice_id", "procedure_code").dropna().distinct()
     service = ["client_id", "service_date", "procedure_code"]
     repeated = _shared(stage(spread_join(suspects, procedures, ["invoice_id"])), service)

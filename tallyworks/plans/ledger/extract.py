@@ -28,11 +28,11 @@ def _billing(versions: DataFrame, invoices: DataFrame, wanted: KeyFilter) -> Dat
     Each has its own filter, on its own columns of ``invoices``.
     """
     batch, invoice = ["invoice_number"], ["invoice_id"]
-    vendors = batch_vendors(KeyFilter.of(versions, *batch).prune(invoices, *batch))
+    vendors = batch_vendors(KeyFilter(versions, batch).prune(invoices))
     claimed = spread_join(versions, vendors, batch, "left", hot_values(versions, batch), salt_by=invoice)
     # However many claims an invoice has, only its distinct combinations of codes, plans and vendors go on.
     combinations = claimed.drop(*batch, "claim_rows").distinct()
-    return wanted.prune(invoices.select(*invoice, "units"), *invoice).join(combinations, invoice, "full")
+    return wanted.prune(invoices.select(*invoice, "units")).join(combinations, invoice, "full")
 
 
 def _once_per_claim(revenue: DataFrame, versions: DataFrame, hot: HotValues) -> DataFrame:
@@ -66,9 +66,9 @@ def ledger_extract(
     named = stage(spread_join(covered, people.withColumn("known_id", F.col("people_id")), ["people_id"], "left", hot))
     receivables, revenue = scope.receivables(named), scope.revenue(named).withColumn("rev_gl", F.col("gl_code"))
 
-    wanted = KeyFilter.of(named, "invoice_id")
+    wanted = KeyFilter(named, ["invoice_id"])
     versions = stage(
-        wanted.prune(claims.where(F.col("invoice_id").isNotNull()), "invoice_id")
+        wanted.prune(claims.where(F.col("invoice_id").isNotNull()))
         .groupBy("invoice_id", "invoice_number", "procedure_code", "plan_name")
         .agg(F.count("*").alias("claim_rows"))
     )

@@ -71,7 +71,7 @@ def _redeem(pairs: DataFrame, key: str, side: str, payload: Sequence[str], path:
         return pairs
     reader = pairs.sparkSession.read.schema(pairs.select(key, side, *payload).schema)
     crowds = reader.parquet(*[f"{path}/batch={batch_id}/kind={side}" for (batch_id,) in batches])
-    redeemed = spread_both_sides(KeyFilter.of(holders, key, side).prune(crowds, key, side), holders, [key, side])
+    redeemed = spread_both_sides(KeyFilter(holders, [key, side]).prune(crowds), holders, [key, side])
     return stage(pairs.where(F.col(side).isNull()).unionByName(redeemed))
 
 

@@ -2,38 +2,46 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.operators.key_filter import KeyFilter
+from tallyworks.session import session_settings
 from tests.support import bag, column, executed_plan, table
 
+pytestmark = pytest.mark.usefixtures("many_tasks")
+
 
 def ids(spark, start, stop):
     return spark.range(start, stop).select(F.md5(F.col("id").cast("string")).alias("key"), "id")
 
 
 def test_every_present_key_passes_and_hardly_any_other(spark):
-    passed = set(column(KeyFilter.of(ids(spark, 0, 20_000), "key").prune(ids(spark, 0, 220_000), "key"), "id"))
+    passed = set(column(KeyFilter(ids(spark, 0, 20_000), ["key"]).prune(ids(spark, 0, 220_000)), "id"))
     assert passed >= set(range(20_000)) and len(passed) < 20_000 + 200_000 * 0.005
 
 
-def test_the_pruned_rows_are_not_shuffled(spark, many_tasks):
-    pruned = KeyFilter.of(ids(spark, 0, 10).drop("id"), "key").prune(ids(spark, 0, 1000), "key")
-    shuffles = [line for line in executed_plan(pruned).splitlines() if "Exchange hashpartitioning" in line]
-    assert len(shuffles) == 1 and "BroadcastHashJoin" in executed_plan(pruned)
+def test_the_pruned_rows_are_not_shuffled(spark):
+    plan = executed_plan(KeyFilter(ids(spark, 0, 10), ["key"]).prune(ids(spark, 0, 1000)))
+    assert plan.count("Exchange hashpartitioning") == plan.count("Exchange hashpartitioning(_grouping") == 1
+
+
+def test_a_table_that_could_be_broadcast_is_left_whole_and_a_larger_one_is_not(spark):
+    known, small, large = KeyFilter(ids(spark, 0, 10), ["key"]), ids(spark, 0, 100), ids(spark, 0, 100_000)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        assert known.prune(small) is small and known.prune(large).count() < 100
 
 
 def test_keys_of_several_columns_with_nulls_and_repeats(spark):
     known = table(spark, "a int, b string", [(1, "x"), (1, "x"), (None, "y")])
-    probes = table(spark, "first int, second string", [(1, "x"), (1, "x"), (1, "y"), (None, "y"), (2, "x")])
-    assert bag(KeyFilter.of(known, "a", "b").prune(probes, "first", "second")) == {(1, "x"): 2, (None, "y"): 1}
-    assert KeyFilter.of(known.limit(0), "a", "b").prune(probes, "first", "second").isEmpty()
+    probes = table(spark, "a int, b string", [(1, "x"), (1, "x"), (1, "y"), (None, "y"), (2, "x")])
+    assert bag(KeyFilter(known, ["a", "b"]).prune(probes)) == {(1, "x"): 2, (None, "y"): 1}
+    assert KeyFilter(known.limit(0), ["a", "b"]).prune(probes).isEmpty()
 
 
 def test_the_broadcast_is_bounded_and_no_key_is_lost_beyond_the_bound(spark):
-    tight, overfull = (KeyFilter.of(ids(spark, 0, 5000), "key", most_bytes=size) for size in (4096, 1024))
-    assert tight.words.count() == 4096 // 64 and overfull.words is None
+    tight, overfull = (KeyFilter(ids(spark, 0, 5000), ["key"], most_bytes=size) for size in (4096, 1024))
+    assert (tight.blocks, overfull.blocks) == (4096 // 64, 0)
     for keys in (tight, overfull):
-        assert keys.prune(ids(spark, 0, 5000), "key").count() == 5000
+        assert keys.prune(ids(spark, 0, 5000)).count() == 5000
 
 
 def test_keys_of_another_type_are_refused_rather_than_missed(spark):
     with pytest.raises(TypeError):
-        KeyFilter.of(spark.range(3), "id").prune(table(spark, "id int", [(1,)]), "id")
+        KeyFilter(spark.range(3), ["id"]).prune(table(spark, "id int", [(1,)]))
