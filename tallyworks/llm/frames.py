@@ -57,10 +57,10 @@ def split_by_keys(rows: DataFrame, few: DataFrame, keys: Sequence[str]) -> tuple
 
     Where a :class:`KeyFilter` has too many keys to rule any out, all rows are of the first kind.
     """
-    known = KeyFilter.of(few, *keys)
-    if known.words is None:
+    known = KeyFilter(few, keys)
+    if not known.blocks:
         return rows, rows.limit(0)
-    marked = known.mark(rows, *keys, name="known")
+    marked = known.mark(rows, "known")
     return marked.where("known").drop("known"), marked.where("NOT known").drop("known")
 
 

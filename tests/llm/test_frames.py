@@ -10,7 +10,7 @@ from tests.support import bag, column
 
 @pytest.mark.parametrize("filter_bytes", [64, 128, 1 << 20])
 def test_joining_few_equals_a_left_join_however_full_the_filter(spark, monkeypatch, filter_bytes):
-    monkeypatch.setattr(KeyFilter, "of", partial(KeyFilter.of, most_bytes=filter_bytes))
+    monkeypatch.setattr(frames, "KeyFilter", partial(KeyFilter, most_bytes=filter_bytes))
     rows = spark.range(2000).select(F.nullif(F.col("id") % 1000, F.lit(5)).alias("key"), "id")
     few = spark.range(0, 1000, 5).select(F.col("id").alias("key"), (-F.col("id")).alias("found"))
     assert bag(frames.left_join_few(rows, few, ["key"])) == bag(rows.join(few, "key", "left"))
