@@ -44,11 +44,11 @@ def _reaches(place: Column, bound: Column, falling: Sequence[bool]) -> Column:
 
 def _cut(
     df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], descending: Collection[str] = ()
-) -> tuple[DataFrame, DataFrame]:
-    """Add each row's ``_piece``, by binary search among constant, sampled bounds.
+) -> tuple[Column, DataFrame]:
+    """The piece of a row, by binary search among constant, sampled bounds.
 
-    Returns all rows, and those whose group may have several pieces. Such a group holds a bound, so these groups
-    have two pieces per slice at most.
+    Also returns, with their ``_piece``, the rows whose group may have several. Such a group holds a bound, so these
+    groups have two pieces per slice at most.
     """
     runs = [(False, [F.struct(*keys)])] if keys else []
     for by in order_by:
@@ -77,7 +77,7 @@ def _cut(
     if keys:
         bound_keys = df.sparkSession.range(1, numPartitions=1).select(F.explode(bounds["run_0"]["by_0"]).alias("_keys"))
         spanning = df.join(F.broadcast(bound_keys), F.struct(*keys) == F.col("_keys"), "left_semi")
-    return df.withColumn("_piece", piece), spanning.withColumn("_piece", piece)
+    return piece, spanning.withColumn("_piece", piece)
 
 
 def rank_rows(
@@ -87,6 +87,7 @@ def rank_rows(
     name: str = "rank",
     maxima: Mapping[str, Column] | None = None,
     descending: Collection[str] = (),
+    outline: DataFrame | None = None,
 ) -> DataFrame:
     """Number the rows of each key, or of the whole table, 1 to n, in one shuffle. Tied rows get different numbers.
 
@@ -94,11 +95,12 @@ def rank_rows(
     expressions whose greatest value within the key is added too.
 
     Nothing is stored: the offset of each slice comes from counts, for which only the key and order columns are
-    read. They are read several times, so stage an input that is dear or differs from run to run, or else use
-    :func:`sort_and_rank`.
+    read. They are read three times. If that is dear, stage just those columns as an ``outline``, or use
+    :func:`sort_and_rank`. An input that differs from run to run must be staged whole.
     """
     maxima = maxima or {}
-    sliced, spanning = _cut(df.withColumns(maxima), keys, order_by, descending)
+    own_piece, spanning = _cut((df if outline is None else outline).withColumns(maxima), keys, order_by, descending)
+    sliced = df.withColumns({**maxima, "_piece": own_piece})
 
     group = _pieces_of_group(keys)
     pieces = spanning.groupBy("_piece").agg(F.count("*").alias("_rows"), *[F.max(own).alias(own) for own in maxima])
@@ -139,13 +141,13 @@ def running_maxima(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
 
     Nulls are skipped. The input is read several times, as by :func:`rank_rows`.
     """
-    sliced, spanning = _cut(df, keys, order_by)
+    own_piece, spanning = _cut(df, keys, order_by)
     earlier = _pieces_of_group(keys).rowsBetween(Window.unboundedPreceding, -1)
     pieces = spanning.groupBy("_piece").agg(*[F.max(name).alias(name) for name in cols])
     carries = pieces.select("_piece", *[F.max(name).over(earlier).alias(f"_earlier_{name}") for name in cols])
 
     piece = Window.partitionBy("_piece").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = sliced.withColumns({name: F.max(name).over(piece) for name in cols})
+    local = df.withColumn("_piece", own_piece).withColumns({name: F.max(name).over(piece) for name in cols})
     joined = local.join(F.broadcast(carries), "_piece", "left")
     return joined.withColumns({name: F.greatest(name, f"_earlier_{name}") for name in cols}).select(*df.columns)
 

@@ -55,16 +55,20 @@ def clean_export(
         return export_csv(clean_records(records), folder)
 
 
-def profile_table(attributes: DataFrame, counts: DataFrame, listed: Sequence[str] = LISTED_ATTRIBUTES) -> DataFrame:
+def profile_table(
+    attributes: DataFrame, counts: DataFrame, ids: DataFrame, listed: Sequence[str] = LISTED_ATTRIBUTES
+) -> DataFrame:
     """Shape, value counts, medians, modes and means, as ``section``, ``column_name``, ``item`` and ``value``.
 
-    Every statistic is derived from ``counts``, the staged value counts of all the attributes.
+    Every statistic is derived from ``counts``, the staged value counts of all the attributes. The rows are counted
+    from their ``ids``.
     """
     numeric = numeric_attributes(attributes)
     numbers = counts.where(F.col("column_name").isin(numeric)).withColumn("value", F.col("value").try_cast("double"))
     centres = counted_quantiles(numbers, ["column_name"], {"median": 0.5}, [counted_mean().alias("mean")])
     centres = profiling.for_each_column(centres, numeric).unpivot("column_name", ["median", "mean"], "section", "value")
-    shape = profiling.table_shape(attributes).unpivot([], ["rows", "columns"], "value", "n")
+    shape = profiling.table_shape(ids).withColumn("columns", F.lit(len(attributes.columns)))
+    shape = shape.unpivot([], ["rows", "columns"], "value", "n")
     blank = F.lit(None).cast("string")
 
     def frequencies(section: str, rows: DataFrame) -> DataFrame:
@@ -85,14 +89,19 @@ def likelihood_histogram(model: DataFrame, feature: str = "age") -> DataFrame:
     return profiling.histogram(model.where(F.col("feature") == feature), "probability", tolerance=1e-12)
 
 
-def profile_dataset(records: DataFrame, label: str = LABEL, features: Sequence[str] = FEATURES) -> dict[str, DataFrame]:
-    """The tables of the study by name. The hours segment is a feature of the model, and is not profiled."""
+def profile_dataset(
+    records: DataFrame, label: str = LABEL, features: Sequence[str] = FEATURES, ids: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """The tables of the study by name. The hours segment is a feature of the model, and is not profiled.
+
+    Staged ``ids`` of the records spare them one scan.
+    """
     cleaned = clean_records(records)
     model = learn_model(with_hours_segment(cleaned), label, features)
     attributes = cleaned.drop(RECORD_ID)
     counts = stage(profiling.value_counts(attributes, attributes.columns))
     return {
-        "profile": profile_table(attributes, counts),
+        "profile": profile_table(attributes, counts, records if ids is None else ids),
         "model": model,
         "histograms": profiling.histograms(counts, HISTOGRAM_BINS),
         "likelihood_histogram": likelihood_histogram(model, features[0]),
@@ -101,8 +110,9 @@ def profile_dataset(records: DataFrame, label: str = LABEL, features: Sequence[s
 
 def publish_study(records: DataFrame, label: str, features: Sequence[str], folder: str) -> DataFrame:
     """Publish the CSV ``export`` and the tables of :func:`profile_dataset` as one version; return the profile."""
-    with Versions(records.sparkSession, folder).new() as version:
-        export_csv(clean_records(records), f"{version}/export", index_by=RECORD_ID)
-        tables = profile_dataset(records, label, features)
+    with workspace(records.sparkSession), Versions(records.sparkSession, folder).new() as version:
+        ids = stage(records.select(RECORD_ID))
+        export_csv(clean_records(records), f"{version}/export", index_by=RECORD_ID, outline=ids)
+        tables = profile_dataset(records, label, features, ids)
         stored = {name: replace_folder(table, f"{version}/{name}") for name, table in tables.items()}
     return stored["profile"].orderBy("section", "column_name", F.desc("value"), "item")

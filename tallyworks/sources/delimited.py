@@ -107,14 +107,14 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", header: bool = True) ->
     df.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(path, sep=sep, header=header)
 
 
-def export_csv(df: DataFrame, path: str, index_by: str | None = None) -> DataFrame:
+def export_csv(df: DataFrame, path: str, index_by: str | None = None, outline: DataFrame | None = None) -> DataFrame:
     """Replace ``path`` by comma-separated files with headers, and return them, to be read back if need be.
 
     The ``index_by`` column gives way to a leading ``row_index`` that numbers the rows from 0 in its order. That
-    column is read beforehand; the whole rows are shuffled once and written once.
+    column is read beforehand, from a staged ``outline`` if one is given. Whole rows are shuffled and written once.
     """
     if index_by:
-        numbered = rank_rows(df, [index_by], name=ROW_INDEX)
+        numbered = rank_rows(df, [index_by], name=ROW_INDEX, outline=outline)
         df = numbered.select((F.col(ROW_INDEX) - 1).alias(ROW_INDEX), *df.drop(index_by).columns)
     write_csv(df, path)
     # These files are small and well formed, so they need neither splitting nor checking.

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
+from tallyworks.operators.ordering import SLICES_PER_PARTITION
 from tallyworks.session import session_settings
 from tallyworks.sources import delimited
 from tests.support import bag, losing_shuffle_output, plans_run_by, rows, rows_handled_by, scratch_files, table
@@ -86,7 +87,9 @@ def test_the_indexed_export_writes_its_rows_once_and_survives_lost_shuffle_outpu
     records = spark.range(0, 30_000, numPartitions=5).select((F.col("id") * 7919 % 30_000).alias("serial"))
     records, before = records.withColumn("id", F.col("serial") * 3), scratch_files(spark)
     handled = rows_handled_by(spark, lambda: delimited.export_csv(records, str(tmp_path), index_by="id"))
-    assert handled.written == 30_000 and handled.shuffled < 30_100 and scratch_files(spark) == before
+    assert handled.written == 30_000 and scratch_files(spark) == before
+    # Beside the rows, each task shuffles one count per slice.
+    assert handled.shuffled < 30_000 + 100 * SLICES_PER_PARTITION
 
     with losing_shuffle_output(spark, every_seconds=0.05):
         exported = delimited.export_csv(records, str(tmp_path), index_by="id")
