@@ -1,4 +1,4 @@
-"""The wordings that the licence scan knows: one-line notices, SPDX tags, standard headers, and short licences in full."""
+"""The wordings that the licence scan knows: notices, SPDX tags, standard headers, and short licences in full."""
 
 import re
 from typing import NamedTuple

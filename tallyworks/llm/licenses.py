@@ -87,7 +87,7 @@ def _telltale_words(templates: Sequence[Row], threshold: float) -> list[str]:
 
 
 def _best_match(passage: Column, templates: Column, threshold: float) -> Column:
-    """The template nearest to a set of bigrams, or null. Those whose marks it has come first; of equals, the longest."""
+    """The template nearest to a set of bigrams, or null. Having its marks counts first, and length breaks ties."""
 
     def dice(common: Column, template: Column) -> Column:
         return 2 * common / (F.size(passage) + F.size(template["bigrams"]))
