@@ -4,7 +4,6 @@ import dataclasses
 import shutil
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyworks.session import session_settings
 from tallyworks.streaming.keyed_join import joining_job
