@@ -12,7 +12,7 @@ from tallyworks.operators.joins import spread_join
 from tallyworks.operators.ordering import sort_and_rank
 from tallyworks.operators.periods import stale_before, within_trailing
 from tallyworks.plans.loans.portfolio import AMOUNT, ORIGINATED
-from tallyworks.sources.sinks import replace_folder, replace_segments
+from tallyworks.sources.sinks import replace_segments
 
 
 def _prospects(schools: DataFrame, as_of: date) -> DataFrame:
@@ -58,8 +58,5 @@ def sales_targets_by_date(loans: DataFrame, schools: DataFrame, run_dates: Seque
 def backfill_sales_targets(loans: DataFrame, schools: DataFrame, run_dates: Sequence[date], path: str) -> DataFrame:
     """Replace the stored lists of ``run_dates``, keep those of other dates, and return all stored lists."""
     lists = sales_targets_by_date(loans, schools, run_dates)
-    filled = {row.run_date for row in lists.select("run_date").distinct().collect()}
     # A date that has no targets any more must lose its old list too.
-    for day in set(run_dates) - filled:
-        replace_folder(lists.drop("run_date").limit(0), f"{path}/run_date={day.isoformat()}")
-    return replace_segments(lists, ["run_date"], path)
+    return replace_segments(lists, ["run_date"], path, withdrawn={f"run_date={day.isoformat()}" for day in run_dates})

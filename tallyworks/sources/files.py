@@ -1,6 +1,7 @@
 """Looking at files on any file system that Spark can read."""
 
 from collections.abc import Collection
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -49,6 +50,22 @@ def set_marker(spark: SparkSession, path: str) -> None:
     system.create(location, True).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small text file. Raises if there is one already."""
+    system, location = locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small text file; None if it does not exist."""
+    system, location = locate(spark, path)
+    if not system.exists(location):
+        return None
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Delete a file or folder that the caller made earlier in this run, under a name that it drew itself."""
     system, location = locate(spark, path)

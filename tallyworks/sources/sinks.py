@@ -1,19 +1,20 @@
 """Writers that replace what was stored before, so that a stopped job can simply be run again.
 
-They store Parquet and return the stored rows read back. Whole outputs are published as :mod:`versions`, so the
+They store Parquet and return the stored rows read back. Outputs are published as :mod:`versions`, so the
 earlier one stays readable until the new one is complete; read them with ``tables.read_stored``. None of these
 writers takes over a folder that holds anything but earlier output.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.sources import catalog
+from tallyworks.sources import catalog, segments
 from tallyworks.sources.files import require_replaceable
+from tallyworks.sources.tables import read_stored
 from tallyworks.sources.versions import Versions
 
 
@@ -42,10 +43,14 @@ def publish(df: DataFrame, path: str) -> DataFrame:
     return write_segments(df, [], path)
 
 
-def replace_segments(df: DataFrame, by: Sequence[str], path: str) -> DataFrame:
-    """Replace the segments that have rows in ``df``, once all are written, and leave the others untouched."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
-    return _read_back(df, path)
+def replace_segments(df: DataFrame, by: Sequence[str], path: str, withdrawn: Collection[str] = ()) -> DataFrame:
+    """Replace the segments that have rows in ``df``, all with one switch, and leave the others untouched.
+
+    Segments that are named in ``withdrawn``, like ``run_date=2021-06-15``, go even if ``df`` has no rows for them.
+    """
+    with segments.delivery(df.sparkSession, path, by, withdrawn) as folder:
+        df.write.partitionBy(*by).parquet(folder)
+    return read_stored(df.sparkSession, path, df.schema.toNullable()).select(*df.columns)
 
 
 def write_report(sections: Mapping[str, DataFrame], path: str, as_of: date, source: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tallyworks.sources.versions import readable_folder
+from tallyworks.sources.versions import Versions, readable_folder
 
 SCHEMAS = {
     "companies": "id bigint, business_type int, is_active boolean",
@@ -70,7 +70,14 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The Parquet table that a job keeps at ``path``, in its current version; no rows until the job has written it."""
     folder = readable_folder(spark, path)
-    return spark.read.schema(schema).parquet(folder) if folder else literal_table(spark, [], schema)
+    segments = Versions(spark, path).manifest(folder) if folder else {}
+    if segments is None:
+        return spark.read.schema(schema).parquet(folder)
+    if not segments:
+        return literal_table(spark, [], schema)
+    # These options let one scan take its segment columns from folders that lie in different versions.
+    reader = spark.read.schema(schema).options(basePath=path, ignoreInvalidPartitionPaths=True)
+    return reader.parquet(*segments.values())
 
 
 def literal_table(spark: SparkSession, rows: Sequence[Sequence[object]], schema: StructType | str) -> DataFrame:

@@ -10,6 +10,7 @@ tables of the old version or all tables of the new one, and a query that is unde
     report/version-91ab…/
 """
 
+import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -20,6 +21,7 @@ from pyspark.sql import SparkSession
 from tallyworks.sources import files
 
 PREFIX = "version-"
+MANIFEST = "_segments.json"
 _MARKERS = "_published"
 
 
@@ -71,8 +73,17 @@ class Versions:
         self._switch_to(folder)
 
     def superseded(self) -> list[str]:
-        """All stored folders but the last ``kept`` published ones. Unless a run is writing one, they can be cleared."""
-        return sorted({f"{self.path}/{name}" for name in self._stored()} - set(self.history()[-self.kept :]))
+        """The stored folders that the last ``kept`` versions do not need. Unless being written, they can be cleared."""
+        recent = self.history()[-self.kept :]
+        places = [*recent, *[place for folder in recent for place in (self.manifest(folder) or {}).values()]]
+        needed = {place.removeprefix(f"{self.path}/").partition("/")[0] for place in places}
+        return [f"{self.path}/{name}" for name in sorted(set(self._stored()) - needed)]
+
+    def manifest(self, folder: str) -> dict[str, str] | None:
+        """The folder of each segment of a version that shares :mod:`segments` with others. None if it is whole."""
+        if (listed := files.read_text(self.spark, f"{folder}/{MANIFEST}")) is None:
+            return None
+        return {name: f"{self.path}/{place}" for name, place in json.loads(listed).items()}
 
     def _stored(self) -> list[str]:
         return [name for name in files.entries(self.spark, self.path) if name.startswith(PREFIX)]

@@ -100,7 +100,7 @@ def test_a_delivery_replaces_its_own_periods_whole(spark, tmp_path):
         return set(rows(totals, "entry_year", "month_order", "lines", "gl_amount"))
 
     deliver((2021, 1, 1), (2021, 2, 2), (2021, None, 3), (None, None, 4))
-    january = data_files(tmp_path / "entry_year=2021" / "month_order=1")
+    january = data_files(*tmp_path.glob("*/entry_year=2021/month_order=1"))
     for _ in range(2):
         totals = deliver((2021, 2, 10), (2021, 2, 10), (2021, None, 30))
         assert totals == {(2021, 1, 1, 1), (2021, 2, 2, 20), (2021, None, 1, 30), (None, None, 1, 4)}

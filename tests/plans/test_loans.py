@@ -43,10 +43,10 @@ def test_backfilling_a_date_again_replaces_only_that_date(spark, tmp_path):
         return sorted(rows(targets.backfill_sales_targets(loans, schools, days, str(tmp_path)), "run_date", "volume"))
 
     assert backfill([1], [MAY, JUNE]) == [(MAY, 1), (JUNE, 1)]
-    may_files = data_files(tmp_path / f"run_date={MAY}")
+    may_files = data_files(*tmp_path.glob(f"*/run_date={MAY}"))
     assert backfill([2], [JUNE]) == [(MAY, 1), (JUNE, 2)]
     assert backfill([], [JUNE]) == [(MAY, 1)]
-    assert may_files and data_files(tmp_path / f"run_date={MAY}") == may_files
+    assert may_files and data_files(*tmp_path.glob(f"*/run_date={MAY}")) == may_files
 
 
 def test_the_report_replaces_an_earlier_one_with_its_three_sections(spark, tiny, rough, tmp_path):

@@ -49,10 +49,11 @@ def test_writing_segments_removes_old_ones_whatever_the_session_prefers(spark, t
 
 def test_replacing_segments_leaves_other_files_untouched(spark, tmp_path):
     sinks.replace_segments(table(spark, SCHEMA, [(1, "old"), (None, "old"), (None, "old")]), ["part"], str(tmp_path))
-    kept = data_files(tmp_path / "part=1")
+    (untouched,) = tmp_path.glob("*/part=1")
+    kept = data_files(untouched)
     stored = sinks.replace_segments(table(spark, SCHEMA, [(None, "new"), (3, "new")]), ["part"], str(tmp_path))
     assert sorted(rows(stored), key=str) == [(1, "old"), (3, "new"), (None, "new")]
-    assert kept and data_files(tmp_path / "part=1") == kept
+    assert kept and data_files(untouched) == kept and list(tmp_path.glob("*/part=1")) == [untouched]
 
 
 def test_report_sections_are_stamped_and_readable_alone(spark, tmp_path):
@@ -106,6 +107,13 @@ def test_a_write_that_fails_halfway_leaves_the_earlier_output_readable(spark, tm
     assert rows(earlier, "part", "note") == [(1, "old")]
 
 
+def test_a_delivery_that_fails_halfway_replaces_no_segment(spark, tmp_path):
+    sinks.replace_segments(table(spark, SCHEMA, [(0, "old"), (1, "old")]), ["part"], str(tmp_path))
+    with pytest.raises(Exception, match="halfway"):
+        sinks.replace_segments(failing_halfway(spark), ["part"], str(tmp_path))
+    assert sorted(rows(read_stored(spark, str(tmp_path), SCHEMA), "part", "note")) == [(0, "old"), (1, "old")]
+
+
 @pytest.mark.parametrize("write", [sinks.replace_table, sinks.reload_table])
 def test_a_table_is_switched_only_once_its_new_rows_are_stored(spark, write):
     name = f"switched_by_{write.__name__}"
