@@ -1,4 +1,4 @@
-"""The wordings that the licence scan knows: notices, SPDX tags, standard headers, and short licences in full."""
+"""The wordings that the licence scan knows: notices, SPDX tags, standard headers, short licences, and riders."""
 
 import re
 from typing import NamedTuple
@@ -12,11 +12,19 @@ class Template(NamedTuple):
     text: str
     marks: str = ""
     """The words, in their order, that tell this licence from its relatives."""
+    is_rider: bool = False
+    """Whether it is a condition added to another licence, whose notice may run straight into it."""
 
 
 # The category, and the end of the name, of a licence whose family is known but whose variant is not.
 UNKNOWN = "unknown"
 
+# The categories, from the one that allows most to the one that allows least.
+STRICTNESS = ("public domain", "permissive", "copyleft", UNKNOWN, "restricted")
+
+# The usual end of a copyright line. It holds only where no licence is stated beside it.
+RIGHTS_RESERVED = "All-Rights-Reserved"
+
 # Words that notices use interchangeably, with the words that stand for them.
 EQUIVALENT_WORDS = {
     "licence": "license",
@@ -154,6 +162,28 @@ FULL_TEXTS = {
     },
 }
 
+# Conditions that are added to a licence and take back part of its grant: published wordings and common phrases, each
+# with the words that make it a restriction.
+_RIDERS = {
+    "Commons-Clause": {
+        "Commons Clause": "Commons Clause",
+        "Commons Clause License": "Commons Clause",
+        "Commons Clause License Condition v1.0": "Commons Clause",
+        "the grant of rights under the License will not include, and the License does not grant to you, the right to "
+        "Sell the Software": "does not grant",
+    },
+    "JSON": {"The Software shall be used for Good, not Evil": "not Evil"},
+    "NoNuclear": {
+        "this software is not designed, licensed or intended for use in the design, construction, operation or "
+        "maintenance of any nuclear facility": "nuclear facility",
+    },
+    "NonCommercial": {
+        "for non-commercial use only": "non-commercial",
+        "for non-commercial purposes only": "non-commercial",
+        "is not for commercial use": "not for commercial",
+    },
+}
+
 
 def _marks_in(key: str, name: str) -> str:
     return name.removesuffix(" License") if key in _GNU_KINDS else name.removeprefix("the ")
@@ -175,5 +205,11 @@ STANDARD_TEMPLATES = (
     *[Template(key, kind, f"{_TAG} {key}", f"{_TAG} {key}") for key, (kind, *_) in _NAMES.items()],
     Template(f"SPDX-{UNKNOWN}", UNKNOWN, _TAG),
     *[Template(key, _NAMES[key][0], text, _version_in(text)) for key, text in FULL_TEXTS.items()],
-    Template("All-Rights-Reserved", "restricted", "All rights reserved"),
+    *[
+        Template(key, "restricted", text, marks, is_rider=True)
+        for key, wordings in _RIDERS.items()
+        for text, marks in wordings.items()
+    ],
+    *[Template(key, "restricted", f"{_TAG} {key}", f"{_TAG} {key}") for key in ("Commons-Clause", "JSON")],
+    Template(RIGHTS_RESERVED, "restricted", "All rights reserved"),
 )

@@ -9,27 +9,43 @@ template's *marks*. One that is near some templates, but has the marks of none,
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyworks.llm.frames import unwrap, wrap
-from tallyworks.llm.license_templates import EQUIVALENT_WORDS, STANDARD_TEMPLATES, UNKNOWN, Template
+from tallyworks.llm.license_templates import (
+    EQUIVALENT_WORDS,
+    RIGHTS_RESERVED,
+    STANDARD_TEMPLATES,
+    STRICTNESS,
+    UNKNOWN,
+    Template,
+)
 
 # Stretches are taken both unbroken, which parts a notice from the words around it, and across gaps as wide as a
 # name filled into a licence.
 STRETCH_GAPS = (0, 8)
 
 _SENTENCE_BREAK = r"[\r\n]+|(?<=[.!?])\s+"
+_GIVEN = "array<struct<license: string, category: string, text: string, marks: string, is_rider: boolean>>"
 _TEMPLATES = "array<struct<license: string, category: string, bigrams: array<long>, marks: array<long>>>"
 # "Is not licensed under", up to the end of its clause.
 _DENIAL = (
     r"(?i)(?:\bnot|n['’]t|\bnever|\bno longer)\s+(?:(?:licen[cs]ed|released|distributed|available)\s+)?under\b"
     r"(?:(?!\bbut\b)[^.;!?\r\n]|\.(?=\s?\d))*+"
 )
-# An SPDX tag gets a word that ends it, so that no identifier is taken for a shorter one.
-_SPDX_TAG = r"(?i)(SPDX-License-Identifier:[ \t(]*+[\w.-]*?\w)(?:-only|-or-later)?(?![.-]*+\w)"
+# One identifier of an SPDX expression: it follows the tag, or an operator right after the previous identifier. An
+# exception after it only grants more, and is passed over.
+_SPDX_OPERATOR = r"(?-i:(?:AND|OR|WITH)\b|(?:and|or|with)(?=[ \t(]++[A-Z\d]))"
+_SPDX_IDENTIFIER = (
+    rf"(?i)(?:SPDX-License-Identifier:|\G(?!\A)[ \t)]++{_SPDX_OPERATOR})[ \t(]*+"
+    r"([\w.-]*?\w)(?:-only|-or-later)?(?![.-]*+\w)\+?"
+    r"(?:[ \t]++WITH[ \t]++[\w.-]*-(?:exception|note)\b(?:[.-]\w++)*+)?"
+)
+# Each identifier becomes a tag on a line of its own, with a word that ends it, so that none is taken for a shorter one.
+_SINGLE_TAG = "\nSPDX-License-Identifier: $1 endoftag\n"
 _EVERYDAY_WORDS = frozenset("the of and or in to is by no any this that with".split())
 _SLACK = 1e-9
 
@@ -50,8 +66,8 @@ def _normalised(words: Column) -> Column:
 
 
 def _statements(text: Column | str) -> Column:
-    """A text without the licences that it denies, and with the end of each SPDX tag spelt out."""
-    return F.regexp_replace(F.regexp_replace(text, _DENIAL, "denied "), _SPDX_TAG, "$1 endoftag")
+    """A text without the licences that it denies, and with its SPDX expressions taken apart."""
+    return F.regexp_replace(F.regexp_replace(text, _DENIAL, "denied "), _SPDX_IDENTIFIER, _SINGLE_TAG)
 
 
 def _bigrams(words: Column) -> Column:
@@ -73,6 +89,18 @@ def _stretches(bigrams: Column, known: Column, gap: int) -> Column:
     return F.zip_with(apart(-1), apart(1), lambda first, last: F.slice(bigrams, first, last - first + 1))
 
 
+def _is_known(templates: Iterable[Row]) -> str:
+    """The SQL condition that one of the templates has the bigram ``b``. Spark tests it with a hash set."""
+    listed = sorted({f"{bigram}L" for template in templates for bigram in template.bigrams})
+    return f"b IN ({', '.join(['NULL', *listed])})"
+
+
+def _known_stretches(templates: Iterable[Row]) -> Column:
+    """The stretches of the column ``bigrams`` that these templates have, for each width of gap."""
+    places = F.expr(f"array_compact(transform(bigrams, (b, n) -> IF({_is_known(templates)}, n + 1, NULL)))")
+    return _let(places, lambda known: F.concat(*[_stretches(F.col("bigrams"), known, gap) for gap in STRETCH_GAPS]))
+
+
 def _telltale_words(templates: Sequence[Row], threshold: float) -> list[str]:
     """Words of which every matching text has one: without them too few of a template's bigrams are left."""
     chosen = set()
@@ -119,16 +147,32 @@ def _findings(matches: Column) -> Column:
     return F.array_compact(F.transform(matches, finding))
 
 
+def _governing(findings: Column) -> Column:
+    """The finding of the strictest category, and among those the best match."""
+    categories = F.array(*map(F.lit, STRICTNESS))
+
+    def ranked(finding: Column) -> Column:
+        strictness = F.array_position(categories, finding["category"])
+        rank = F.when(finding["license"] == RIGHTS_RESERVED, -1).otherwise(strictness)
+        return F.struct(rank.alias("rank"), finding.alias("finding"))
+
+    return F.array_max(F.transform(findings, ranked))["finding"]
+
+
 def scan_licenses(
     docs: DataFrame, text_col: str = "text", templates: Sequence[Template] = STANDARD_TEMPLATES, threshold: float = 0.8
 ) -> DataFrame:
-    """Add the ``licenses`` that each text states, and the best match's ``license``, ``category`` and ``dice``.
+    """Add the ``licenses`` that each text states, and the strictest one's ``license``, ``category`` and ``dice``.
 
     A passage states the licence of its nearest template, if their coefficient reaches ``threshold``. Ties go to the
     longer template, then to the later name. Case, punctuation, comment signs and line wrapping are ignored.
     Templates of fewer than two words match nothing. A variant that no template has is named like ``CC-unknown``, in
     the category ``unknown``. A licence that a text says it is not under is not reported.
 
+    Every identifier of an SPDX expression counts, also one that ``OR`` offers as a choice, and so does a rider such
+    as the Commons Clause. So a text is permissive only if all that is found in it is. "All rights reserved" is the
+    exception, and gives way to any licence beside it.
+
     Every row is scanned on its own and in full, so ids and repeats make no difference. A text without a licence,
     also a null or empty one, gets an empty list and nulls, and an empty table stays empty. Other columns pass through,
     except that the four results replace columns of their names.
@@ -137,33 +181,30 @@ def scan_licenses(
         raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}")
     bigrams = F.col("bigrams")
     given = json.dumps([template._asdict() for template in templates])
-    records = F.from_json(F.lit(given), "array<struct<license: string, category: string, text: string, marks: string>>")
+    records = F.from_json(F.lit(given), _GIVEN)
     own, marks = (_words(_statements(name)) for name in ("text", "marks"))
     split = {"words": _normalised(own), "bigrams": F.array_distinct(_bigrams(own)), "marks": _bigrams(marks)}
     listed = docs.sparkSession.range(1, numPartitions=1).select(F.inline(records))
     prepared = listed.withColumns(split).where(F.size(bigrams) > 0).collect()
     constants = [{name: row[name] for name in ("license", "category", "bigrams", "marks")} for row in prepared]
     table = F.from_json(F.lit(json.dumps(constants)), _TEMPLATES)
-    known = ", ".join(["NULL", *sorted({f"{bigram}L" for template in prepared for bigram in template.bigrams})])
     telltale = F.from_json(F.lit(json.dumps(_telltale_words(prepared, threshold))), "array<string>")
 
     # Texts without a telltale word become null, which makes all later steps null at no cost.
     stated = F.when(F.arrays_overlap(_words(text_col), telltale), _statements(text_col))
-    scanned = (
-        wrap(docs, text=stated)
-        .withColumn("bigrams", _bigrams(_words("text")))
-        .withColumn("known", F.expr(f"array_compact(transform(bigrams, (b, n) -> IF(b IN ({known}), n + 1, NULL)))"))
-    )
+    scanned = wrap(docs, text=stated).withColumn("bigrams", _bigrams(_words("text")))
     passages = F.concat(
         F.array(bigrams),
         F.transform(F.split("text", _SENTENCE_BREAK), lambda sentence: _bigrams(_words(sentence))),
-        *[_stretches(bigrams, F.col("known"), gap) for gap in STRETCH_GAPS],
+        # Riders have stretches of their own: run together with a notice, neither would be near its template.
+        _known_stretches(template for template in prepared if not template.is_rider),
+        _known_stretches(template for template in prepared if template.is_rider),
     )
     # The size bound also holds for the part of a passage that any template has.
     least_known = threshold / (2 - threshold) - _SLACK
-    hopeful = F.expr(f"filter(sets, s -> size(filter(s, b -> b IN ({known}))) > {least_known}D * size(s))")
+    hopeful = F.expr(f"filter(sets, s -> size(filter(s, b -> {_is_known(prepared)})) > {least_known}D * size(s))")
     nearest = F.array_compact(F.transform(hopeful, lambda passage: _best_match(passage, table, threshold)))
     sets = scanned.withColumn("sets", F.transform(passages, lambda passage: F.array_distinct(passage)))
     matched = sets.withColumn("matches", _let(F.array_distinct(nearest), _findings))
-    best = {name: F.array_max("matches")[name] for name in ("license", "category", "dice")}
+    best = {name: _governing(F.col("matches"))[name] for name in ("license", "category", "dice")}
     return unwrap(matched, **best, licenses=F.coalesce(F.sort_array(F.array_distinct("matches.license")), F.array()))

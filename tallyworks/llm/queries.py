@@ -38,7 +38,7 @@ def near_duplicate_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
-    """The licences that each document states, with the best match's category and Dice coefficient."""
+    """The licences that each document states, with the strictest one's category and Dice coefficient."""
     scanned = scan_licenses(read_corpus_table(spark, folder, "documents"))
     return scanned.select("doc_id", "license", "category", "dice", "licenses")
 

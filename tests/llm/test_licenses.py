@@ -34,6 +34,28 @@ STATEMENTS = [
     ("SPDX-License-Identifier: BSD-3-Clause-No-Nuclear-Warranty", ["BSD-unknown"]),
     ("SPDX-License-Identifier: Elastic-2.0", ["SPDX-unknown"]),
 ]
+TAG = "SPDX-License-Identifier:"
+# Texts that state several things, with the category that governs, and the licences from the governing one on.
+COMBINATIONS = [
+    (f"{TAG} MIT AND CC-BY-NC-4.0", "restricted", ["CC-BY-NC-4.0", "MIT"]),
+    (f"{TAG} (MIT OR Apache-2.0) AND GPL-2.0-or-later", "copyleft", ["GPL-2.0", "Apache-2.0", "MIT"]),
+    (f"/* {TAG} (GPL-2.0+ or BSD-3-Clause) */", "copyleft", ["GPL-2.0", "BSD-3-Clause"]),
+    (f"{TAG} MIT AND LicenseRef-Example", "unknown", ["SPDX-unknown", "MIT"]),
+    (f"{TAG} Apache-2.0 WITH LLVM-exception", "permissive", ["Apache-2.0"]),
+    (f"{TAG} GPL-2.0-only WITH Classpath-exception-2.0 OR MIT", "copyleft", ["GPL-2.0", "MIT"]),
+    (f"{TAG} Apache-2.0 WITH Commons-Clause", "restricted", ["Commons-Clause", "Apache-2.0"]),
+    (f"{TAG} MIT and nothing else. Salt AND Pepper", "permissive", ["MIT"]),
+    ("Licensed under the MIT License with the Commons Clause.", "restricted", ["Commons-Clause", "MIT"]),
+    (f'"Commons Clause" License Condition v1.0 {FULL_TEXTS["MIT"]}', "restricted", ["Commons-Clause", "MIT"]),
+    (f"{FULL_TEXTS['MIT']} The Software shall be used for Good, not Evil.", "restricted", ["JSON", "MIT"]),
+    ("Released under the ISC License, for noncommercial use only.", "restricted", ["NonCommercial", "ISC"]),
+    ("Licensed under the MIT License for non-commercial purposes only", "restricted", ["NonCommercial", "MIT"]),
+    ("Licensed under the MIT License. Not for commercial use.", "restricted", ["NonCommercial", "MIT"]),
+    ("Licensed under the MIT License. Free for commercial use.", "permissive", ["MIT"]),
+    ("Licensed under the MIT License, for commercial and non-commercial use.", "permissive", ["MIT"]),
+    (f"All rights reserved. {FULL_TEXTS['BSD-2-Clause']}", "permissive", ["BSD-2-Clause", "All-Rights-Reserved"]),
+    (f"{FULL_TEXTS['MIT']} Pictures are licensed under CC BY-ND 4.0", "restricted", ["CC-BY-ND-4.0", "MIT"]),
+]
 
 
 def bigrams(text: str) -> list[tuple[str, str]]:
@@ -57,6 +79,12 @@ def test_notices_and_whole_licences_are_found_inside_other_text(spark):
     assert permissive == {"MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-1.1", "Apache-2.0"}
 
 
+def test_the_strictest_of_several_statements_governs(spark):
+    texts = [(n, f"{prose(n, 50)} {text} {prose(-n, 50)}") for n, (text, *_) in enumerate(COMBINATIONS)]
+    found = rows(scan_licenses(documents(spark, texts)).orderBy("doc_id"), "category", "license", "licenses")
+    assert found == [(category, names[0], sorted(names)) for _, category, names in COMBINATIONS]
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_pruning_loses_no_match(spark, threshold):
     draw = random.Random(0)
