@@ -24,7 +24,9 @@ from tallyworks.scratch import stage
 log = logging.getLogger(__name__)
 
 VIEWS = ("content", "metadata")
+SCORES = ("score", *[f"{view}_score" for view in VIEWS])
 
+_SCORES_SCHEMA = ", ".join(f"{name} double" for name in SCORES)
 _RIDGE = 1.0
 # How strongly calibration is drawn towards changing nothing, which matters when few labels are held out.
 _CALIBRATION_RIDGE = 4.0
@@ -100,6 +102,13 @@ class QualityModel:
     views: Sequence[View] = ()
     combination: np.ndarray | None = None
 
+    def logits(self, rows: pa.RecordBatch, features: Callable[[pa.RecordBatch], list[np.ndarray]]) -> np.ndarray:
+        """The log odds behind each of the ``SCORES``, given how to get the ``features`` of these rows."""
+        if not self.views:
+            return np.zeros((len(rows), len(SCORES)))
+        opinions = _opinions(self.views, features(rows))
+        return np.column_stack([logistic.logits_of(opinions, self.combination), opinions])
+
     def score(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """Add ``score``, the probability of good quality, and the views' ``content_score`` and ``metadata_score``.
 
@@ -107,22 +116,15 @@ class QualityModel:
         is an empty one, a null category is a category, and a null number is 0. A model that saw no label gives 0.5
         throughout. Other columns pass through, except that the three results replace columns of their names.
         """
-        names = ["score", *[f"{view}_score" for view in VIEWS]]
-
-        def block_logits(block: pa.RecordBatch) -> np.ndarray:
-            if not self.views:
-                return np.zeros((len(block), len(names)))
-            opinions = _opinions(self.views, _features(block))
-            return np.column_stack([logistic.logits_of(opinions, self.combination), opinions])
 
         def scores(inputs: pa.Array) -> pa.Array:
             blocks = arrays.text_blocks([pa.RecordBatch.from_struct_array(inputs)])
-            logits = np.vstack([block_logits(block) for block in blocks])
-            return pa.StructArray.from_arrays(list(logistic.sigmoid(logits).T), names)
+            logits = np.vstack([self.logits(block, _features) for block in blocks])
+            return pa.StructArray.from_arrays(list(logistic.sigmoid(logits).T), SCORES)
 
-        scorer = F.arrow_udf(scores, ", ".join(f"{name} double" for name in names))
+        scorer = F.arrow_udf(scores, _SCORES_SCHEMA)
         inputs = [column.alias(name) for name, column in self.training.inputs(text_col).items()]
-        return unwrap(wrap(docs, scores=scorer(F.struct(*inputs))), **{name: F.col("scores")[name] for name in names})
+        return unwrap(wrap(docs, scores=scorer(F.struct(*inputs))), **{name: F.col("scores")[name] for name in SCORES})
 
     def keep_good(self, docs: DataFrame, text_col: str = "text", least_score: float = 0.5) -> DataFrame:
         """The rows of ``docs``, unchanged, that score at least ``least_score``."""
@@ -216,6 +218,24 @@ def _co_train(labelled: pa.Table, pool: DataFrame, training: CoTraining) -> Qual
     return QualityModel(training, views, combination)
 
 
+def _staged_features(
+    docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, training: CoTraining
+) -> DataFrame:
+    """Each row's ``doc_id``, the features of both views, and its ``label`` if it has one."""
+    doc_id = F.col(id_col).cast("long").alias("doc_id")
+    inputs = docs.select(doc_id, *[column.alias(name) for name, column in training.inputs(text_col).items()])
+    features = inputs.mapInArrow(_featurise, "doc_id long, content binary, metadata binary")
+    marks = labels.groupBy(doc_id).agg(F.avg((F.col(label_col).cast("int") > 0).cast("int")).alias("label"))
+    return stage(spread_join(features, marks, ["doc_id"], "left"))
+
+
+def _fit(rows: DataFrame, training: CoTraining) -> QualityModel:
+    labelled = bounded_sample(rows.where("label IS NOT NULL"), training.most_labelled, "doc_id").toArrow()
+    if not len(labelled):
+        return QualityModel(training)
+    return _co_train(labelled, rows.where("label IS NULL").select(*VIEWS), training)
+
+
 def fit_quality_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -229,13 +249,31 @@ def fit_quality_model(
     A document with a null id or label is unlabelled, conflicting labels are averaged, and labels of unknown
     documents are ignored. Either table may be empty.
     """
-    doc_id = F.col(id_col).cast("long").alias("doc_id")
-    inputs = docs.select(doc_id, *[column.alias(name) for name, column in training.inputs(text_col).items()])
-    features = inputs.mapInArrow(_featurise, "doc_id long, content binary, metadata binary")
-    marks = labels.groupBy(doc_id).agg(F.avg((F.col(label_col).cast("int") > 0).cast("int")).alias("label"))
     with text_workspace(docs.sparkSession):
-        rows = stage(spread_join(features, marks, ["doc_id"], "left"))
-        labelled = bounded_sample(rows.where("label IS NOT NULL"), training.most_labelled, "doc_id").toArrow()
-        if not len(labelled):
-            return QualityModel(training)
-        return _co_train(labelled, rows.where("label IS NULL").select(*VIEWS), training)
+        return _fit(_staged_features(docs, labels, id_col, text_col, label_col, training), training)
+
+
+def score_corpus(
+    docs: DataFrame,
+    labels: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    label_col: str = "quality",
+    training: CoTraining = CoTraining(),
+) -> DataFrame:
+    """Each row's ``doc_id`` with the scores that the model of :func:`fit_quality_model` gives it.
+
+    The scores come from the features that were staged for training, so every text is read once. Null, empty, long
+    and repeated rows are treated as by :meth:`QualityModel.score`. Other columns are ignored, and an empty table
+    gives an empty result.
+    """
+    with text_workspace(docs.sparkSession) as keep:
+        rows = _staged_features(docs, labels, id_col, text_col, label_col, training)
+        model = _fit(rows, training)
+
+        def scores(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                chances = logistic.sigmoid(model.logits(batch, _stored_features))
+                yield pa.record_batch([batch["doc_id"], *chances.T], ["doc_id", *SCORES])
+
+        return keep(rows.select("doc_id", *VIEWS).mapInArrow(scores, f"doc_id long, {_SCORES_SCHEMA}"))

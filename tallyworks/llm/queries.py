@@ -12,7 +12,7 @@ from tallyworks.llm.main_text import extract_main_text, fit_extractor
 from tallyworks.llm.minhash import find_near_duplicates
 from tallyworks.llm.packing import pack_documents
 from tallyworks.llm.prefix_trie import build_prefix_trie
-from tallyworks.llm.quality import fit_quality_model
+from tallyworks.llm.quality import score_corpus
 from tallyworks.llm.sharding import Shard, ShardTree, assign_shards
 from tallyworks.llm.suffix_dedup import find_repeated_passages
 from tallyworks.llm.tables import read_corpus_table
@@ -23,7 +23,7 @@ from tallyworks.llm.toxicity import fit_toxicity_model
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The probability that each document is of good quality, from co-trained content and metadata views."""
     docs, labels = (read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
-    scored = fit_quality_model(docs, labels).score(docs)
+    scored = score_corpus(docs, labels)
     return scored.select("doc_id", "score", (F.col("score") >= 0.5).alias("kept"), "content_score", "metadata_score")
 
 
