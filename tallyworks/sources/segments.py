@@ -7,7 +7,8 @@ over. The manifest has an entry per segment, whatever the number of rows and fil
     ledger/version-5d0c…/month=1/
     ledger/version-5d0c…/month=2/
     ledger/version-91ab…/month=2/
-    ledger/version-91ab…/_segments.json    {"month=1": "version-5d0c…/month=1", "month=2": "version-91ab…/month=2"}
+    ledger/version-91ab…/_segments.json
+        {"month=1": "version-5d0c…/month=1", "month=2": "version-91ab…/month=2"}
 """
 
 import json
