@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.amounts import ratio
 from tallyworks.operators.ordering import running_total
 from tallyworks.plans.census.study import LABEL, RECORD_ID, numeric_attributes
-from tallyworks.sources.sinks import replace_folder
+from tallyworks.sources.sinks import write_folder
 from tallyworks.sources.versions import Versions
 from tallyworks.sources.tables import literal_table
 
@@ -94,7 +94,7 @@ def train_and_score(records: DataFrame, folder: str) -> DataFrame:
     """
     with Versions(records.sparkSession, folder).new() as version:
         train(records).save(f"{version}/model")
-        scores = replace_folder(score(records, PipelineModel.load(f"{version}/model")), f"{version}/scores")
-        quality = replace_folder(holdout_quality(scores), f"{version}/quality")
+        scores = write_folder(score(records, PipelineModel.load(f"{version}/model")), f"{version}/scores")
+        quality = write_folder(holdout_quality(scores), f"{version}/quality")
     logging.getLogger(__name__).info("Held-out quality of the income model: %s", quality.first().asDict())
     return scores.drop("is_high")

@@ -13,7 +13,7 @@ from tallyworks.operators.quantiles import counted_mean, counted_quantiles
 from tallyworks.operators.records import stack_blocks
 from tallyworks.scratch import stage, workspace
 from tallyworks.sources.delimited import export_csv, load_with_dictionary, read_dictionary
-from tallyworks.sources.sinks import replace_folder
+from tallyworks.sources.sinks import write_folder
 from tallyworks.sources.versions import Versions
 
 RECORD_ID = "record_id"
@@ -114,5 +114,5 @@ def publish_study(records: DataFrame, label: str, features: Sequence[str], folde
         ids = stage(records.select(RECORD_ID))
         export_csv(clean_records(records), f"{version}/export", index_by=RECORD_ID, outline=ids)
         tables = profile_dataset(records, label, features, ids)
-        stored = {name: replace_folder(table, f"{version}/{name}") for name, table in tables.items()}
+        stored = {name: write_folder(table, f"{version}/{name}") for name, table in tables.items()}
     return stored["profile"].orderBy("section", "column_name", F.desc("value"), "item")

@@ -10,7 +10,7 @@ from tallyworks.operators.records import latest_per_key, repeat_rows
 from tallyworks.plans.commerce.marts import BUYER, ORDER_TIME
 from tallyworks.sources.delimited import load_csv
 from tallyworks.sources.keyed import KeyedTable
-from tallyworks.sources.sinks import reload_table, replace_folder
+from tallyworks.sources.sinks import reload_table, write_folder
 from tallyworks.sources.tables import SCHEMAS
 from tallyworks.sources.versions import Versions
 
@@ -56,7 +56,7 @@ def quarantine_orders(orders: DataFrame, companies: DataFrame, path: str) -> tup
     """
     verdict = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
     with Versions(orders.sparkSession, path).new() as folder:
-        stored = replace_folder(grade_orders(orders, companies).withColumn("verdict", verdict), folder, ["verdict"])
+        stored = write_folder(grade_orders(orders, companies).withColumn("verdict", verdict), folder, ["verdict"])
         received, kept = orders.count(), stored.count()
         if received != kept:
             raise RuntimeError(f"{received} orders were received, but {kept} are accepted or quarantined")

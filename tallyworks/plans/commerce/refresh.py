@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyworks.plans.commerce.marts import build_marts, read_mart
 from tallyworks.plans.commerce.retention import retention_by_mart
 from tallyworks.sources.delimited import load_csv
-from tallyworks.sources.sinks import publish, replace_folder
+from tallyworks.sources.sinks import publish, write_folder
 from tallyworks.sources.tables import SCHEMAS, read_tables
 from tallyworks.sources.versions import Versions
 
@@ -34,7 +34,7 @@ def refresh_commerce(
         # Both tables are one version, so a malformed line in either export changes neither.
         with Versions(spark, f"{folder}/tables").new() as tables:
             for name, export in zip(_SOURCES, (companies_csv, orders_csv)):
-                replace_folder(load_csv(spark, export, SCHEMAS[name]), f"{tables}/{name}.parquet")
+                write_folder(load_csv(spark, export, SCHEMAS[name]), f"{tables}/{name}.parquet")
     if "marts" in steps:
         build_marts(*loaded_tables(spark, folder), f"{folder}/marts")
     return publish(retention_by_mart(read_mart(spark, f"{folder}/marts")), f"{folder}/retention")

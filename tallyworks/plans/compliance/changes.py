@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.plans.compliance.matrix import ENROLMENT
 from tallyworks.sources import files
-from tallyworks.sources.sinks import replace_folder
+from tallyworks.sources.sinks import write_folder
 from tallyworks.sources.tables import literal_table
 
 _KEY = (*ENROLMENT, "kind")
@@ -62,10 +62,10 @@ class StatusStore:
         runs = self._runs()
         if any(day > run_date for day in runs):
             raise ValueError(f"A run after {run_date} has been merged already")
-        attempt = runs.pop(run_date, 0) + 1
+        attempt = max([runs.pop(run_date, 0), *self._attempts(run_date)]) + 1
         statuses = run.select(*_KEY, "status", "plan_date", "expiry")
-        stored = replace_folder(statuses, self._path("statuses", run_date, attempt))
-        changes = replace_folder(status_changes(self._statuses(runs), stored), self._path("changes", run_date, attempt))
+        stored = write_folder(statuses, self._path("statuses", run_date, attempt))
+        changes = write_folder(status_changes(self._statuses(runs), stored), self._path("changes", run_date, attempt))
         files.set_marker(self.spark, f"{self.folder}/merged/{run_date.isoformat()}_{attempt}")
         return changes
 
@@ -74,6 +74,12 @@ class StatusStore:
         markers = (name.split("_") for name in files.entries(self.spark, f"{self.folder}/merged") if name[0].isdigit())
         return dict(sorted((date.fromisoformat(day), int(attempt)) for day, attempt in markers))
 
+    def _attempts(self, run_date: date) -> list[int]:
+        """The attempts at a run that have left a folder, whether they were committed or stopped."""
+        homes = [f"{self.folder}/{part}/run_date={run_date.isoformat()}" for part in ("statuses", "changes")]
+        names = [name for home in homes for name in files.entries(self.spark, home)]
+        return [int(name.removeprefix("attempt=")) for name in names if name.startswith("attempt=")]
+
     def _statuses(self, runs: dict[date, int]) -> DataFrame:
         if not runs:
             return literal_table(self.spark, [], _STATUSES)

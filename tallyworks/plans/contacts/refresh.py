@@ -11,7 +11,7 @@ from tallyworks.operators.records import duplicate_keys
 from tallyworks.plans.contacts.worksheets import AREA_UNITS, MARKERS, audit_sizes, realign
 from tallyworks.scratch import stage, workspace
 from tallyworks.sources.delimited import RECORD_END, load_ragged
-from tallyworks.sources.sinks import replace_folder
+from tallyworks.sources.sinks import write_folder
 from tallyworks.sources.versions import Versions
 
 # The fields with which every record of an export begins. The row's cells follow them.
@@ -57,8 +57,8 @@ def refresh_contact_lists(
     """
     with workspace(spark), Versions(spark, store).new() as folder:
         contacts = load_ragged(spark, exports, LEADING_FIELDS, "cells", record_end=record_end)
-        listed = replace_folder(contact_list(contacts, markers, units), f"{folder}/contacts")
-        replace_folder(fix_list(listed), f"{folder}/fixes")
+        listed = write_folder(contact_list(contacts, markers, units), f"{folder}/contacts")
+        write_folder(fix_list(listed), f"{folder}/fixes")
     return listed
 
 

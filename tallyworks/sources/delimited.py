@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StringType, StructField, StructType
 
 from tallyworks.operators.ordering import rank_rows
-from tallyworks.sources.files import require_replaceable
+from tallyworks.sources.files import require_empty
 from tallyworks.sources.records import ROW_INDEX, line_records, numbered_records, refusal, with_fields
 
 RECORD_END = "\n"
@@ -102,13 +102,13 @@ def load_ragged(
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", header: bool = True) -> None:
-    """Replace ``path`` by delimited files that :func:`load_csv` reads back to the microsecond."""
-    require_replaceable(df.sparkSession, path)
-    df.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(path, sep=sep, header=header)
+    """Fill a new or empty folder with delimited files that :func:`load_csv` reads back to the microsecond."""
+    require_empty(df.sparkSession, path)
+    df.write.mode("append").options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(path, sep=sep, header=header)
 
 
 def export_csv(df: DataFrame, path: str, index_by: str | None = None, outline: DataFrame | None = None) -> DataFrame:
-    """Replace ``path`` by comma-separated files with headers, and return them, to be read back if need be.
+    """Fill a new or empty folder with comma-separated files with headers, and return them, to be read if need be.
 
     The ``index_by`` column gives way to a leading ``row_index`` that numbers the rows from 0 in its order. That
     column is read beforehand, from a staged ``outline`` if one is given. Whole rows are shuffled and written once.

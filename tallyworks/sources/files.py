@@ -36,7 +36,7 @@ def size(spark: SparkSession, path: str) -> int:
 def require_replaceable(spark: SparkSession, path: str, expected: Collection[str] = ()) -> None:
     """Raise unless ``path`` holds nothing but Spark output, whole or half written, and ``expected`` names.
 
-    An overwrite clears its folder, so a mistyped path would otherwise destroy whatever lies there.
+    A published version hides what else lies in its store, so a mistyped path must not become one.
     """
     for name in entries(spark, path):
         is_segment = "=" in name
@@ -44,6 +44,12 @@ def require_replaceable(spark: SparkSession, path: str, expected: Collection[str
             raise FileExistsError(f"Not replacing {path}: {name!r} in it is not the output of an earlier run")
 
 
+def require_empty(spark: SparkSession, path: str) -> None:
+    """Raise unless ``path`` is unused or an empty folder."""
+    if entries(spark, path):
+        raise FileExistsError(f"Not writing to {path}: it is in use. To replace an output, publish a new version")
+
+
 def set_marker(spark: SparkSession, path: str) -> None:
     """Make an empty file, whose presence says that something written before it is complete."""
     system, location = locate(spark, path)

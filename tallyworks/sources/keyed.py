@@ -1,30 +1,31 @@
 """Inserting and updating rows of a stored Parquet table by key."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyworks.sources import files
-from tallyworks.sources.sinks import replace_folder
+from tallyworks.sources import files, segments
+from tallyworks.sources.sinks import write_folder
 from tallyworks.sources.tables import literal_table
-
-_COMMIT = "_commit-"
+from tallyworks.sources.versions import Versions
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table in ``folder`` that takes deliveries from one writer at a time.
+    """A table in ``<folder>/rows`` that takes deliveries from one writer at a time.
 
     ``combine(rows, columns)`` reduces rows to one for each value of the columns. If it picks by maximum, the order
     of deliveries and a delivery made twice do not matter.
 
-    A merge writes only its own rows, as a new *part* that a marker then commits, and readers combine the parts.
-    Now and then they are compacted into the first part of a new *generation*: from ``fewest_parts`` on once the
-    deliveries outweigh the first part, which keeps the cost per delivered row constant, and at ``most_parts`` in
-    any case. Generations take turns in two folders, so a reader is safe until the second compaction after it began.
+    A merge writes only its own rows, as a new *part*, and readers combine the parts. Now and then they are compacted
+    into one: from ``fewest_parts`` on once the deliveries outweigh the first part, which keeps the cost per delivered
+    row constant, and at ``most_parts`` in any case.
+
+    Parts are :mod:`segments`, so each merge and compaction publishes a version, and restoring an earlier version takes
+    a bad delivery back. An instance clears the parts that it wrote itself once no recent version needs them.
     """
 
     spark: SparkSession
@@ -35,47 +36,39 @@ class KeyedTable:
     fewest_parts: int = 8
     most_parts: int = 512
 
+    @cached_property
+    def versions(self) -> Versions:
+        """The table after each merge and compaction."""
+        return Versions(self.spark, f"{self.folder}/rows")
+
     def read(self) -> DataFrame:
         """The stored rows; none before the first delivery. A stopped merge shows whole or not at all."""
-        _, parts = self._committed()
-        if not parts:
+        if not (parts := self._parts()):
             return literal_table(self.spark, [], self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(*parts)
+        rows = self.spark.read.schema(self.schema).parquet(*parts.values())
         return self.combine(rows, self.keys) if len(parts) > 1 else rows
 
     def merge(self, delivery: DataFrame) -> None:
         """Insert the delivery's new keys, update its known ones and keep the rest. Null keys are left out."""
-        generation, parts = self._committed()
         keyed = delivery.select(*StructType.fromDDL(self.schema).names).dropna(subset=list(self.keys))
-        replace_folder(self.combine(keyed, self.keys), f"{self._home(generation)}/part={len(parts)}")
-        self._commit(generation, len(parts) + 1)
+        self._publish(self.combine(keyed, self.keys), len(self._parts()))
         if self._is_due():
             self.compact()
 
     def compact(self) -> None:
         """Rewrite the table as a single part, which readers need not combine."""
-        generation = self._committed()[0] + 1
-        rows = self.read()
-        if not rows.isEmpty():
-            replace_folder(rows.withColumn("part", F.lit(0)), self._home(generation), ["part"])
-            self._commit(generation, 1)
-
-    def _home(self, generation: int) -> str:
-        return f"{self.folder}/rows-{generation % 2}"
+        if len(parts := self._parts()) > 1:
+            self._publish(self.read(), 0, withdrawn=parts)
 
-    def _commit(self, generation: int, parts: int) -> None:
-        files.set_marker(self.spark, f"{self._home(generation)}/{_COMMIT}{generation}-{parts}")
+    def _publish(self, rows: DataFrame, number: int, withdrawn: Collection[str] = ()) -> None:
+        with segments.delivery(self.versions, ["part"], withdrawn) as version:
+            write_folder(rows, f"{version}/part={number}")
 
-    def _committed(self) -> tuple[int, list[str]]:
-        """The newest committed generation, and the paths of its committed parts."""
-        names = [name for turn in (0, 1) for name in files.entries(self.spark, self._home(turn))]
-        commits = [tuple(map(int, name.split("-")[1:])) for name in names if name.startswith(_COMMIT)]
-        generation, count = max(commits, default=(0, 0))
-        return generation, [f"{self._home(generation)}/part={number}" for number in range(count)]
+    def _parts(self) -> dict[str, str]:
+        return segments.segment_folders(self.spark, self.versions.path, ["part"])
 
     def _is_due(self) -> bool:
-        generation, parts = self._committed()
-        if len(parts) < self.fewest_parts:
+        if len(parts := self._parts()) < self.fewest_parts:
             return False
-        first, whole = (files.size(self.spark, path) for path in (parts[0], self._home(generation)))
-        return whole >= 2 * first or len(parts) >= self.most_parts
+        sizes = {name: files.size(self.spark, path) for name, path in parts.items()}
+        return sum(sizes.values()) >= 2 * sizes["part=0"] or len(parts) >= self.most_parts

@@ -50,15 +50,16 @@ def segment_folders(spark: SparkSession, path: str, by: Sequence[str]) -> dict[s
 
 
 @contextmanager
-def delivery(spark: SparkSession, path: str, by: Sequence[str], withdrawn: Collection[str] = ()) -> Iterator[str]:
+def delivery(versions: Versions, by: Sequence[str], withdrawn: Collection[str] = ()) -> Iterator[str]:
     """A folder to write segments to, which replace those of their names once the ``with`` block ends without error.
 
     The segments named in ``withdrawn`` leave the table with the same switch, unless they are delivered anew.
     """
     if not by:
         raise ValueError("Segments need at least one column")
+    spark, path = versions.spark, versions.path
     kept = {name: place for name, place in segment_folders(spark, path, by).items() if name not in withdrawn}
-    with Versions(spark, path).new() as folder:
+    with versions.new() as folder:
         yield folder
         segments = kept | _segments_in(spark, folder, by)
         relative = {name: place.removeprefix(f"{path}/") for name, place in segments.items()}

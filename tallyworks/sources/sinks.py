@@ -2,7 +2,7 @@
 
 They store Parquet and return the stored rows read back. Outputs are published as :mod:`versions`, so the
 earlier one stays readable until the new one is complete; read them with ``tables.read_stored``. None of these
-writers takes over a folder that holds anything but earlier output.
+writers deletes an earlier run's files, or takes over a folder that holds anything but earlier output.
 """
 
 from collections.abc import Collection, Mapping, Sequence
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.sources import catalog, segments
-from tallyworks.sources.files import require_replaceable
+from tallyworks.sources.files import require_empty
 from tallyworks.sources.tables import read_stored
 from tallyworks.sources.versions import Versions
 
@@ -22,20 +22,20 @@ def _read_back(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def replace_folder(df: DataFrame, path: str, by: Sequence[str] = ()) -> DataFrame:
-    """Write over ``path`` in place, with one folder per value of ``by``.
+def write_folder(df: DataFrame, path: str, by: Sequence[str] = ()) -> DataFrame:
+    """Write to a new or empty folder, with one folder in it per value of ``by``. Raises if ``path`` is in use.
 
     This is for a folder that nobody reads until its writer commits it, such as a table inside a new version.
     """
-    require_replaceable(df.sparkSession, path)
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*by).parquet(path)
+    require_empty(df.sparkSession, path)
+    df.write.mode("append").partitionBy(*by).parquet(path)
     return _read_back(df, path)
 
 
 def write_segments(df: DataFrame, by: Sequence[str], path: str) -> DataFrame:
     """Publish a new version at ``path``, with one folder per value of ``by``; a filter then reads only its own."""
     with Versions(df.sparkSession, path).new() as folder:
-        return replace_folder(df, folder, by)
+        return write_folder(df, folder, by)
 
 
 def publish(df: DataFrame, path: str) -> DataFrame:
@@ -48,7 +48,7 @@ def replace_segments(df: DataFrame, by: Sequence[str], path: str, withdrawn: Col
 
     Segments that are named in ``withdrawn``, like ``run_date=2021-06-15``, go even if ``df`` has no rows for them.
     """
-    with segments.delivery(df.sparkSession, path, by, withdrawn) as folder:
+    with segments.delivery(Versions(df.sparkSession, path), by, withdrawn) as folder:
         df.write.partitionBy(*by).parquet(folder)
     return read_stored(df.sparkSession, path, df.schema.toNullable()).select(*df.columns)
 

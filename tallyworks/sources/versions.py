@@ -29,8 +29,8 @@ _MARKERS = "_published"
 class Versions:
     """The versions of the output at ``path``.
 
-    An instance removes only folders that it made itself: one whose writing failed, and all but the last ``kept`` of
-    those that it published, as a stream does after every batch. The rest is left for :meth:`superseded` to name.
+    An instance removes only folders that it made itself: one whose writing failed, and those that it published and the
+    last ``kept`` versions do not need, as a stream does after every batch. :meth:`superseded` names the rest.
     """
 
     spark: SparkSession
@@ -63,13 +63,16 @@ class Versions:
             files.remove(self.spark, folder)
             raise
         self._own.append(self._switch_to(folder))
-        while len(self._own) > self.kept:
-            self._retire(self._own.pop(0))
+        if len(self._own) > self.kept:
+            self._retire_own()
 
     def restore(self, folder: str) -> None:
-        """Make an earlier version current again, as after publishing from bad input."""
+        """Make an earlier version current again, as after publishing from bad input. Raises unless it is whole."""
         if folder not in self.history() or not files.is_folder(self.spark, folder):
             raise FileNotFoundError(f"{folder} is not a stored version of {self.path}")
+        for name, place in (self.manifest(folder) or {}).items():
+            if not files.is_folder(self.spark, place):
+                raise FileNotFoundError(f"{folder} cannot be restored: its segment {name} has been cleared")
         self._switch_to(folder)
 
     def superseded(self) -> list[str]:
@@ -98,10 +101,15 @@ class Versions:
         files.set_marker(self.spark, f"{self.path}/{_MARKERS}/{marker}")
         return marker
 
-    def _retire(self, marker: str) -> None:
-        files.remove(self.spark, f"{self.path}/{_MARKERS}/{marker}")
-        if (folder := f"{self.path}/{marker.partition('.')[2]}") not in self.history():
-            files.remove(self.spark, folder)
+    def _retire_own(self) -> None:
+        superseded = set(self.superseded())
+        for marker in self._own[: -self.kept]:
+            if (folder := f"{self.path}/{marker.partition('.')[2]}") not in superseded:
+                continue
+            self._own.remove(marker)
+            files.remove(self.spark, f"{self.path}/{_MARKERS}/{marker}")
+            if folder not in self.history():
+                files.remove(self.spark, folder)
 
 
 def readable_folder(spark: SparkSession, path: str) -> str | None:

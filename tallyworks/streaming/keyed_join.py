@@ -8,27 +8,30 @@ form a *crowd*, which bypasses the join and is written to Parquet. A single *tic
 Pairs that come out with a ticket are then redeemed by a salted batch join with just the crowds that they name.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import spread_both_sides
 from tallyworks.operators.key_filter import KeyFilter
 from tallyworks.scratch import stage
 from tallyworks.sources import files
-from tallyworks.sources.sinks import replace_folder
-from tallyworks.sources.tables import read_stored
+from tallyworks.sources.sinks import write_folder
+from tallyworks.sources.tables import literal_table
+from tallyworks.sources.versions import Versions
 from tallyworks.streaming.runner import StreamJob, for_each_batch
 
 # A ticket holds the number of its batch above this many bits, and that of its task below.
 _TASK_BITS = 24
 
+_PAIR_SEGMENTS = ("kind=matched", "kind=redeemed")
+
 
 def _crowds(key: Column, limit: int) -> Column:
     """For a row of a crowd, the stream's ``batch`` and whether the row is the ``first`` of that crowd.
@@ -62,19 +65,28 @@ def _route(rows: DataFrame, key: str, side: str, limit: int) -> tuple[DataFrame,
     return entries, routed.where(~is_ordinary).drop("_crowd").withColumn("kind", F.lit(side))
 
 
-def _redeem(pairs: DataFrame, key: str, side: str, payload: Sequence[str], path: str) -> DataFrame:
-    """Replace each pair that has a ticket of one side by a pair for every row of that crowd."""
+def _redeem(pairs: DataFrame, key: str, side: str, payload: Sequence[str], home_of: Callable[[int], str]) -> DataFrame:
+    """Replace each pair that has a ticket of one side by a pair for every row of that crowd.
+
+    ``home_of`` gives the folder that a batch wrote its crowds to.
+    """
     holders = pairs.where(F.col(side).isNotNull()).drop(*payload)
     # At most one row for each batch so far.
     batches = holders.select(F.shiftright(side, _TASK_BITS)).distinct().collect()
     if not batches:
         return pairs
     reader = pairs.sparkSession.read.schema(pairs.select(key, side, *payload).schema)
-    crowds = reader.parquet(*[f"{path}/batch={batch_id}/kind={side}" for (batch_id,) in batches])
+    crowds = reader.parquet(*[f"{home_of(batch_id)}/kind={side}" for (batch_id,) in batches])
     redeemed = spread_both_sides(KeyFilter(holders, [key, side]).prune(crowds), holders, [key, side])
     return stage(pairs.where(F.col(side).isNull()).unionByName(redeemed))
 
 
+def _pair_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders that hold the pairs of all published batches."""
+    homes = [home for batch in files.entries(spark, path) for home in Versions(spark, f"{path}/{batch}").history()[-1:]]
+    return [f"{home}/{kind}" for home in homes for kind in files.entries(spark, home) if kind in _PAIR_SEGMENTS]
+
+
 def joining_job(left: DataFrame, right: DataFrame, key: str, folder: str, crowd_limit: int = 20) -> StreamJob:
     """A job that appends each pair of rows with the same ``key`` exactly once, when the later of the two arrives.
 
@@ -82,8 +94,8 @@ def joining_job(left: DataFrame, right: DataFrame, key: str, folder: str, crowd_
     per batch, for its entries and for its crowds, and both readings must meet the rows in the same order. With the
     default of 10,000 rows in an Arrow batch, a ``crowd_limit`` of 20 leaves a key at most 0.2% of the join's input.
 
-    A batch writes to ``<folder>/rows/batch=N`` alone, so a replay replaces what it wrote. Its pairs are the segments
-    ``kind=matched`` and ``kind=redeemed`` there.
+    A batch publishes a version of ``<folder>/rows/batch=N``, so its pairs show all at once and a replay supersedes
+    them. They are the segments ``kind=matched`` and ``kind=redeemed`` of that version.
     """
     spark, path = left.sparkSession, f"{folder}/rows"
     sides = {"left_crowd": left, "right_crowd": right}
@@ -93,16 +105,20 @@ def joining_job(left: DataFrame, right: DataFrame, key: str, folder: str, crowd_
     everything = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), crowds, joined)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        home = f"{path}/batch={batch_id}"
-        pairs = replace_folder(batch, home, ["kind"]).where(F.col("kind") == "ticketed").drop("kind")
-        if "kind=ticketed" in files.entries(spark, home):
-            for side, rows in sides.items():
-                pairs = _redeem(pairs, key, side, rows.drop(key).columns, path)
-            replace_folder(pairs, f"{home}/kind=redeemed")
+        with Versions(spark, f"{path}/batch={batch_id}").new() as home:
+
+            def home_of(number: int) -> str:
+                return home if number == batch_id else Versions(spark, f"{path}/batch={number}").current()
+
+            pairs = write_folder(batch, home, ["kind"]).where(F.col("kind") == "ticketed").drop("kind")
+            if "kind=ticketed" in files.entries(spark, home):
+                for side, rows in sides.items():
+                    pairs = _redeem(pairs, key, side, rows.drop(key).columns, home_of)
+                write_folder(pairs, f"{home}/kind=redeemed")
 
     def read() -> DataFrame:
-        stored = read_stored(spark, path, everything.schema)
-        return stored.where(F.col("kind").isin("matched", "redeemed")).drop("batch", "kind", *sides)
+        schema, folders = everything.drop("kind", *sides).schema, _pair_folders(spark, path)
+        return spark.read.schema(schema).parquet(*folders) if folders else literal_table(spark, [], schema)
 
     # Otherwise Spark sizes the file splits by the number of executors, which may change between the readings.
     splits = spark.conf.get("spark.sql.files.minPartitionNum", None) or str(spark.sparkContext.defaultParallelism)

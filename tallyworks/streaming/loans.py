@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tallyworks.plans.loans.portfolio import quarterly_sector_sums, volume_and_rate
+from tallyworks.sources.versions import Versions
 from tallyworks.streaming.runner import StreamJob, add_to_totals, publishing_job
 
 _SCHEMA = "sector string, quarter_start date, volume decimal(29,4), weighted_rate double"
@@ -14,9 +15,10 @@ def live_sector_totals(loans: DataFrame, schools: DataFrame, folder: str) -> Str
     Each batch is totalled per school before the join, which a streaming aggregate would not allow, so a
     school with most of the loans does not hold the batch up.
     """
+    stored = Versions(loans.sparkSession, f"{folder}/totals")
 
     def totals(booked: DataFrame, batch_id: int) -> DataFrame:
-        sums = add_to_totals(quarterly_sector_sums(booked, schools), ["sector", "quarter_start"], batch_id, folder)
+        sums = add_to_totals(quarterly_sector_sums(booked, schools), ["sector", "quarter_start"], batch_id, stored)
         return volume_and_rate(sums)
 
     return publishing_job(loans, "append", totals, _SCHEMA, folder)

@@ -11,6 +11,7 @@ from tallyworks.operators.records import duplicate_keys, latest_per_key
 from tallyworks.plans.commerce.marts import BUYER, ORDER_TIME, order_mart, vertical_name
 from tallyworks.plans.commerce.retention import with_month_label
 from tallyworks.sources.keyed import KeyedTable
+from tallyworks.sources.versions import Versions
 from tallyworks.streaming.runner import StreamJob, add_to_totals, appending_job, publishing_job, upserting_job
 
 # How many tasks may share one buyer's orders of one month.
@@ -67,9 +68,10 @@ def live_retention(orders: DataFrame, companies: DataFrame, folder: str, busines
 
     A late order can move its buyer to an earlier cohort. A batch costs work for its own buyers only.
     """
+    totals = Versions(orders.sparkSession, f"{folder}/totals")
 
     def retention(increments: DataFrame, batch_id: int) -> DataFrame:
-        cells = add_to_totals(increments, ["cohort_month", "retention_month"], batch_id, folder)
+        cells = add_to_totals(increments, ["cohort_month", "retention_month"], batch_id, totals)
         return with_month_label(with_retention_pct(cells.where(F.col("users") > 0)))
 
     increments = _retention_increments(order_mart(companies, orders, business_type))

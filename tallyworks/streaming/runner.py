@@ -9,9 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyworks.scratch import workspace
 from tallyworks.session import session_settings
+from tallyworks.sources import segments
 from tallyworks.sources.files import is_folder
 from tallyworks.sources.keyed import KeyedTable
-from tallyworks.sources.sinks import replace_folder
+from tallyworks.sources.sinks import write_folder
 from tallyworks.sources.tables import SCHEMAS, read_stored
 from tallyworks.sources.versions import Versions
 
@@ -72,11 +73,11 @@ def for_each_batch(stream: DataFrame, store: Callable[[DataFrame, int], None]) -
     return stream.writeStream.foreachBatch(store_and_release)
 
 
-def appending_job(rows: DataFrame, folder: str, segments: Sequence[str] = ()) -> StreamJob:
-    """A job that appends each row of a stream to ``<folder>/rows`` exactly once."""
+def appending_job(rows: DataFrame, folder: str, by: Sequence[str] = ()) -> StreamJob:
+    """A job that appends each row of a stream to ``<folder>/rows`` exactly once, in a folder per value of ``by``."""
     spark, path = rows.sparkSession, f"{folder}/rows"
-    writer = rows.writeStream.format("parquet").option("path", path).partitionBy(*segments)
-    return StreamJob(spark, writer, folder, lambda: read_stored(spark, path, rows.schema).drop(*segments))
+    writer = rows.writeStream.format("parquet").option("path", path).partitionBy(*by)
+    return StreamJob(spark, writer, folder, lambda: read_stored(spark, path, rows.schema).drop(*by))
 
 
 def upserting_job(updates: DataFrame, table: KeyedTable) -> StreamJob:
@@ -97,21 +98,22 @@ def publishing_job(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         with versions.new() as version:
-            replace_folder(result(batch, batch_id), version)
+            write_folder(result(batch, batch_id), version)
 
     writer = for_each_batch(stream, publish).outputMode(mode)
     return StreamJob(spark, writer, folder, lambda: read_stored(spark, versions.path, schema))
 
 
-def add_to_totals(increments: DataFrame, keys: Sequence[str], batch_id: int, folder: str) -> DataFrame:
+def add_to_totals(increments: DataFrame, keys: Sequence[str], batch_id: int, totals: Versions) -> DataFrame:
     """Add a batch's increments to the totals of all earlier batches; store and return the new totals.
 
-    All columns other than ``keys`` are summed. Batches write to two folders in turn, so a batch that is
-    replayed after a stop finds the totals before it untouched and cannot count twice.
+    All columns other than ``keys`` are summed. The totals after the last two batches are kept as segments, so a batch
+    that is replayed, however often, finds the totals before it untouched and cannot count twice.
     """
     amounts = [field for field in increments.schema if field.name not in keys]
     if batch_id > 0:
-        reader = increments.sparkSession.read.schema(increments.schema)
-        increments = increments.union(reader.parquet(f"{folder}/totals/{(batch_id - 1) % 2}"))
+        earlier = segments.segment_folders(totals.spark, totals.path, ["batch"])[f"batch={batch_id - 1}"]
+        increments = increments.union(increments.sparkSession.read.schema(increments.schema).parquet(earlier))
     sums = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in amounts]
-    return replace_folder(increments.groupBy(*keys).agg(*sums), f"{folder}/totals/{batch_id % 2}")
+    with segments.delivery(totals, ["batch"], withdrawn=[f"batch={batch_id - 2}"]) as version:
+        return write_folder(increments.groupBy(*keys).agg(*sums), f"{version}/batch={batch_id}")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyworks.plans.compliance import attachment, changes, documents, ladders, matrix, queries
 from tallyworks.plans.compliance.policy import STANDARD_POLICY, DocumentRule, Ladder, Policy
 from tallyworks.session import session_settings
-from tests.support import Stopped, bag, column, rows, source_table, table
+from tests.support import Stopped, bag, column, data_files, rows, source_table, table
 
 MAY, AS_OF = date(2021, 5, 15), date(2021, 6, 15)
 OPEN = date(2099, 1, 1)
@@ -132,6 +132,7 @@ def test_merging_runs_neither_loses_nor_repeats_a_change(spark, tmp_path, monkey
         store.merge(later, AS_OF)
     assert bag(store.read(), "program", "status") == bag(earlier, "program", "status")
 
+    left_by_the_stop = data_files(tmp_path)
     for _ in range(2):
         assert sorted(rows(store.merge(later, AS_OF), "program", "old_status", "new_status", "change")) == [
             ("left", SOON, None, "delete"),
@@ -139,12 +140,12 @@ def test_merging_runs_neither_loses_nor_repeats_a_change(spark, tmp_path, monkey
             ("new", None, SOON, "insert"),
         ]
         assert bag(store.read(), "program", "status") == bag(later, "program", "status")
-    assert store.changes().count() == 6
+    assert store.changes().count() == 6 and left_by_the_stop < data_files(tmp_path)
     with pytest.raises(ValueError, match="merged already"):
         store.merge(earlier, MAY)
 
 
-@pytest.mark.parametrize("step", ["changes.replace_folder", "changes.status_changes", "changes.files.set_marker"])
+@pytest.mark.parametrize("step", ["changes.write_folder", "changes.status_changes", "changes.files.set_marker"])
 def test_stopping_a_repeated_merge_leaves_the_run_committed(spark, tmp_path, monkeypatch, step):
     store, june = changes.StatusStore(spark, str(tmp_path)), run_of(spark, moved="Compliant")
     store.merge(run_of(spark, moved="Missing"), MAY)

@@ -76,23 +76,24 @@ def test_odd_values_survive_a_round_trip_between_time_zones(spark, tmp_path):
     assert bag(delimited.load_csv(spark, str(tmp_path), original.schema, record_end="\n")) == bag(original)
 
 
-def test_export_is_indexed_from_zero_and_replaces_the_earlier_one(spark, tmp_path):
-    delimited.export_csv(spark.range(9), str(tmp_path))
+def test_export_is_indexed_from_zero_and_is_not_written_over(spark, tmp_path):
     records = table(spark, "name string, id int", [("c", 30), ("a", 4), ("b", 11)])
     assert sorted(rows(delimited.export_csv(records, str(tmp_path), index_by="id"))) == [(0, "a"), (1, "b"), (2, "c")]
+    with pytest.raises(FileExistsError):
+        delimited.export_csv(spark.range(9), str(tmp_path))
     assert {file.read_text().splitlines()[0] for file in tmp_path.glob("part-*")} == {"row_index,name"}
 
 
 def test_the_indexed_export_writes_its_rows_once_and_survives_lost_shuffle_output(spark, tmp_path, many_tasks):
     records = spark.range(0, 30_000, numPartitions=5).select((F.col("id") * 7919 % 30_000).alias("serial"))
     records, before = records.withColumn("id", F.col("serial") * 3), scratch_files(spark)
-    handled = rows_handled_by(spark, lambda: delimited.export_csv(records, str(tmp_path), index_by="id"))
+    handled = rows_handled_by(spark, lambda: delimited.export_csv(records, f"{tmp_path}/calm", index_by="id"))
     assert handled.written == 30_000 and scratch_files(spark) == before
     # Beside the rows, each task shuffles one count per slice.
     assert handled.shuffled < 30_000 + 100 * SLICES_PER_PARTITION
 
     with losing_shuffle_output(spark, every_seconds=0.05):
-        exported = delimited.export_csv(records, str(tmp_path), index_by="id")
+        exported = delimited.export_csv(records, f"{tmp_path}/disturbed", index_by="id")
     assert sorted(rows(exported)) == [(serial, serial) for serial in range(30_000)]
 
 

@@ -1,3 +1,4 @@
+import dataclasses
 from functools import partial
 
 import pytest
@@ -5,7 +6,8 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.records import latest_per_key
 from tallyworks.sources.keyed import KeyedTable
-from tallyworks.sources.sinks import replace_folder
+from tallyworks.sources.sinks import write_folder
+from tallyworks.sources.versions import Versions
 from tests.support import Stopped, bag, data_files, rows, table
 
 SCHEMA = "id long, version int"
@@ -42,10 +44,47 @@ def test_compaction_keeps_the_rows_and_bounds_the_files(store, tmp_path):
     assert len(data_files(tmp_path)) <= 2 * store.fewest_parts
 
 
+def test_parts_outlive_their_versions_while_the_table_needs_them(store):
+    patient = dataclasses.replace(store, fewest_parts=8)
+    for key in range(6):
+        deliver(patient, (key, 1))
+    assert sorted(rows(patient.read())) == [(key, 1) for key in range(6)]
+
+
+def test_a_later_run_compacts_without_deleting_the_files_of_an_earlier_one(store, tmp_path):
+    deliver(store, (1, 0), (2, 0))
+    earlier, later = data_files(tmp_path), dataclasses.replace(store)
+    for version in range(1, 6):
+        deliver(later, (1, version))
+    assert sorted(rows(later.read())) == [(1, 5), (2, 0)]
+    assert earlier < data_files(tmp_path)
+    assert later.versions.superseded() == later.versions.history()[:1]
+
+
+def test_restoring_a_version_takes_a_delivery_back(store):
+    deliver(store, (1, 5))
+    sound = store.versions.current()
+    deliver(store, (1, 999), (2, 999))
+    store.versions.restore(sound)
+    deliver(store, (3, 1))
+    assert sorted(rows(store.read())) == [(1, 5), (3, 1)]
+
+
+def test_a_version_that_needs_a_cleared_part_is_not_restored(store):
+    deliver(store, (1, 0))
+    deliver(dataclasses.replace(store), (2, 0))
+    incomplete = store.versions.current()
+    for version in range(1, 5):
+        deliver(store, (1, version))
+    with pytest.raises(FileNotFoundError, match="part=0 has been cleared"):
+        store.versions.restore(incomplete)
+    assert sorted(rows(store.read())) == [(1, 4), (2, 0)]
+
+
 def test_a_stop_before_the_commit_leaves_the_table_as_it_was(store, monkeypatch):
     deliver(store, (1, 5), (2, 5))
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(KeyedTable, "_commit", Stopped.now)
+        patch.setattr(Versions, "_switch_to", Stopped.now)
         deliver(store, (1, 6))
     assert sorted(rows(store.read())) == [(1, 5), (2, 5)]
     deliver(store, (3, 1))
@@ -54,17 +93,17 @@ def test_a_stop_before_the_commit_leaves_the_table_as_it_was(store, monkeypatch)
 
 @pytest.mark.parametrize("rows_written", [1, 3])
 def test_a_stop_during_compaction_loses_nothing(store, monkeypatch, rows_written):
-    def write_and_stop(df, path, by=()):
-        if not by:
-            return replace_folder(df, path)
-        replace_folder(df.limit(rows_written), path, by)
+    def write_and_stop(df, path):
+        if not path.endswith("part=0"):
+            return write_folder(df, path)
+        write_folder(df.limit(rows_written), path)
         raise Stopped
 
     deliver(store, (1, 5), (2, 5))
     store.compact()
     deliver(store, (11, 5))
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr("tallyworks.sources.keyed.replace_folder", write_and_stop)
+        patch.setattr("tallyworks.sources.keyed.write_folder", write_and_stop)
         deliver(store, (1, 6))
     assert sorted(rows(store.read())) == [(1, 6), (2, 5), (11, 5)]
     deliver(store, (1, 6))

@@ -17,7 +17,7 @@ DYNAMIC = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
 @pytest.mark.parametrize(
     "write",
     [
-        sinks.replace_folder,
+        sinks.write_folder,
         sinks.publish,
         write_csv,
         lambda df, path: sinks.write_segments(df, ["part"], path),
@@ -33,11 +33,22 @@ def test_a_folder_or_file_that_is_not_earlier_output_is_left_alone(spark, tmp_pa
     assert precious.read_text() == "kept"
 
 
-def test_the_remains_of_a_stopped_write_are_replaced(spark, tmp_path):
+@pytest.mark.parametrize("write", [sinks.write_folder, write_csv])
+def test_a_plain_folder_is_never_written_over(spark, tmp_path, write):
+    write(table(spark, SCHEMA, [(1, "old")]), str(tmp_path))
+    earlier = data_files(tmp_path)
+    with pytest.raises(FileExistsError, match="in use"):
+        write(table(spark, SCHEMA, [(1, "new")]), str(tmp_path))
+    assert earlier and data_files(tmp_path) == earlier
+
+
+def test_the_remains_of_a_stopped_write_are_superseded_and_kept(spark, tmp_path):
     (tmp_path / "_temporary").mkdir()
     # The cut-off data file is made up for the test.
     (tmp_path / "part-00000.parquet").write_text("PAR1")
-    assert rows(sinks.replace_folder(table(spark, SCHEMA, [(1, "new")]), str(tmp_path))) == [(1, "new")]
+    assert rows(sinks.publish(table(spark, SCHEMA, [(1, "new")]), str(tmp_path))) == [(1, "new")]
+    assert rows(read_stored(spark, str(tmp_path), SCHEMA)) == [(1, "new")]
+    assert (tmp_path / "part-00000.parquet").read_text() == "PAR1"
 
 
 def test_writing_segments_removes_old_ones_whatever_the_session_prefers(spark, tmp_path):

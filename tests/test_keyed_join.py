@@ -7,7 +7,7 @@ import pytest
 
 from tallyworks.session import session_settings
 from tallyworks.streaming.keyed_join import joining_job
-from tests.support import bag, rows_handled_by
+from tests.support import Stopped, bag, rows_handled_by
 
 SIDES = ("a", "b")
 
@@ -59,6 +59,16 @@ def test_crowds_meet_rows_and_crowds_of_any_batch_and_stay_out_of_the_state(spar
     assert state.count() == 12 + 3
 
 
+def test_a_batch_that_stops_before_its_crowds_are_redeemed_shows_no_pair(spark, tmp_path, monkeypatch):
+    arrive(spark, tmp_path, "a", 100, "IF(id = 0, 'rare', 'hot')")
+    arrive(spark, tmp_path, "b", 2, "IF(id = 0, 'rare', 'hot')")
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="Stopped"):
+        patch.setattr("tallyworks.streaming.keyed_join._redeem", Stopped.now)
+        job(spark, tmp_path).catch_up()
+    assert job(spark, tmp_path).read().isEmpty()
+    assert counted(job(spark, tmp_path).catch_up()) == counted(batch_join(spark, tmp_path))
+
+
 def test_the_rows_read_for_a_batch_do_not_grow_with_unrelated_history(spark, tmp_path):
     def batch_of(count, name):
         for side in SIDES:

@@ -20,12 +20,13 @@ from tallyworks.plans.ledger.lines import STANDARD_SCOPE
 from tallyworks.plans.loans.queries import loan_sector_trend
 from tallyworks.session import session_settings
 from tallyworks.sources.tables import read_table, read_tables
+from tallyworks.sources.versions import Versions
 from tallyworks.streaming.census import live_bayes_model
 from tallyworks.streaming.claims import live_claim_matches
 from tallyworks.streaming.documents import live_latest_documents
 from tallyworks.streaming.orders import live_marts, live_retention
-from tallyworks.streaming.runner import arriving_files
-from tests.support import assert_same_rows, bag, column, rows, scratch_files, source_table
+from tallyworks.streaming.runner import add_to_totals, arriving_files
+from tests.support import assert_same_rows, bag, column, data_files, rows, scratch_files, source_table
 
 
 @pytest.fixture(autouse=True)
@@ -84,11 +85,22 @@ def test_result_equals_the_batch_job(spark, rough, tmp_path, stream):
         ignore=lambda folder, _: ["1", ".1.crc"] if folder.endswith("commits") else [],
     )
     arrive(1)
+    earlier = data_files(store)
     result = dataclasses.replace(job(), folder=str(resumed)).catch_up()
+    assert earlier < data_files(store)
     assert sorted(file.name for file in (resumed / "checkpoint" / "commits").glob("[0-9]")) == ["0", "1", "2"]
     assert_same_rows(rows(result), rows(batch_result(spark, rough, stream), *result.columns))
 
 
+def test_totals_count_a_batch_once_however_often_it_is_replayed(spark, tmp_path):
+    totals = Versions(spark, str(tmp_path), kept=1)
+    for batch_id in (0, 1, 1, 1, 2, 3, 3):
+        increments = spark.range(1).select("id", F.lit(10**batch_id).alias("amount"))
+        stored = add_to_totals(increments, ["id"], batch_id, totals)
+    assert rows(stored) == [(0, 1111)]
+    assert sorted(folder.name for folder in tmp_path.glob("*/batch=*")) == ["batch=2", "batch=3"]
+
+
 def test_a_late_order_moves_its_buyer_to_an_earlier_cohort(spark, tmp_path):
     companies = source_table(spark, "companies", "id business_type", [(1, 1)])
 
