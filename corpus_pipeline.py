@@ -21,9 +21,7 @@ from tallyworks.llm.tables import read_corpus_table
 from tallyworks.llm.tokens import Tokenizer
 from tallyworks.scratch import store_or_scratch, workspace
 from tallyworks.session import build_session
-from tallyworks.sources import files
-
-_COMPLETE = "_COMPLETE"
+from tallyworks.sources.versions import Versions
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,21 +76,19 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, store: str | None = None) -> DataFrame:
     """Apply the stages to the folder's ``documents``, and return the last one's result.
 
-    Each result is written to a Parquet folder of the stage's name under ``store``, by default a new folder in
-    ``spark.checkpoint.dir``. Stages that are complete there are not run again, so a stopped run can be resumed; use
-    another store for other input.
+    Each result is published as a Parquet version under the stage's name in ``store``, by default a new folder in
+    ``spark.checkpoint.dir``. Stages that are published there are not run again, so a stopped run can be resumed; use
+    another store for other input. What a killed run left half written is neither read nor deleted.
     """
     store = store_or_scratch(spark, store, "corpus")
     docs, resuming = read_corpus_table(spark, sf_dir, "documents"), True
     for name, stage in STAGES:
-        folder = f"{store}/{name}"
-        resuming = resuming and _COMPLETE in files.entries(spark, folder)
+        results = Versions(spark, f"{store}/{name}")
+        resuming = resuming and bool(results.history())
         if not resuming:
-            files.require_replaceable(spark, folder)
-            with workspace(spark):
-                stage(spark, docs, sf_dir).write.mode("overwrite").parquet(folder)
-            files.set_marker(spark, f"{folder}/{_COMPLETE}")
-        docs = spark.read.parquet(folder)
+            with workspace(spark), results.new() as folder:
+                stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(results.current())
     return docs
 
 
