@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from tallyworks.llm.tables import SCHEMAS
+from tallyworks.sources.versions import Versions
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import Stopped, bag, column, data_files, scratch_files, table
 
@@ -33,11 +34,16 @@ def test_each_stage_takes_effect_and_a_stopped_run_resumes(spark, tmp_path, monk
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(corpus_pipeline, "drop_contaminated", Stopped.now)
         corpus_pipeline.run(spark, str(tmp_path), str(store))
+    # The cut-off file of a killed stage is made up for the test.
+    remains = store / "benchmark_decontamination" / "version-killed"
+    remains.mkdir(parents=True)
+    (remains / "part-00000.parquet").write_text("PAR1")
     finished = data_files(store)
     plan = corpus_pipeline.run(spark, str(tmp_path), str(store))
     assert finished < data_files(store) and scratch_files(spark) == scratch
 
-    good, single, trimmed, safe = (spark.read.parquet(f"{store}/{name}") for name, _ in corpus_pipeline.STAGES[:-1])
+    folders = [Versions(spark, f"{store}/{name}").current() for name, _ in corpus_pipeline.STAGES[:-1]]
+    good, single, trimmed, safe = map(spark.read.parquet, folders)
     cut = {doc_id: text.removesuffix(PASSAGE) for doc_id, text in SHARING.items()}
     assert set(column(good, "doc_id")) == {*CLEAN, *COPIES, *SHARING, *LEAKING}
     assert bag(single, "doc_id", "text") == Counter((CLEAN | SHARING | LEAKING).items())
