@@ -52,7 +52,7 @@ def slices(costs: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def _release_memory() -> None:
+def release_memory() -> None:
     """Hand freed memory back to the system. A worker serves many tasks, and would hold on to the peak of each."""
     pa.default_memory_pool().release_unused()
     if platform.libc_ver()[0] == "glibc":
@@ -61,7 +61,7 @@ def _release_memory() -> None:
 
 def _block_slices(texts: pa.Array, limit: int) -> Iterator[slice]:
     yield from slices(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
-    _release_memory()
+    release_memory()
 
 
 def column_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[pa.Array]:

@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.arrays import arrow_schema, flat_bytes, ranges, run_offsets, scramble, text_blocks
+from tallyworks.llm.arrays import arrow_schema, flat_bytes, ranges, release_memory, run_offsets, scramble, text_blocks
 from tallyworks.llm.frames import left_join_few, merge_spans, text_workspace, unwrap, wrap
 from tallyworks.llm.suffix_sort import (
     LARGEST_LOT,
@@ -102,6 +102,14 @@ def _unpack(parcels: Iterable[pa.BinaryScalar], shape: Shape) -> Iterator[np.nda
     return (np.frombuffer(unpacker.decompress(parcel.as_buffer()), shape.record) for parcel in parcels)
 
 
+def _unpack_together(parcels: Iterable[pa.BinaryScalar], shape: Shape) -> np.ndarray:
+    """The suffixes of all parcels in one array, without holding a second copy of them."""
+    unpacker, records = zstandard.ZstdDecompressor(), bytearray()
+    for parcel in parcels:
+        records += unpacker.decompress(parcel.as_buffer())
+    return np.frombuffer(records, shape.record)
+
+
 def _shipments(lots: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     """Gather small lots of suffixes, so that each bucket's share compresses well. Each overwrites the one before."""
     hold, count = None, 0
@@ -132,8 +140,10 @@ def _deal(lots: Iterable[np.ndarray], bucket_of: Callable[[np.ndarray], np.ndarr
         buckets, needed = bucket_of(suffixes).astype(np.int64), _at_most_twice(suffixes)
         order = needed[np.argsort(buckets[needed], kind="stable")]
         runs = run_offsets(buckets[order])
-        parcels = [packer.compress(suffixes.take(rows).tobytes()) for rows in np.split(order, runs[1:-1])]
+        parcels = [packer.compress(suffixes.take(rows).view(np.uint8)) for rows in np.split(order, runs[1:-1])]
         yield pa.record_batch({"bucket": buckets[order[runs[:-1]]], "parcel": parcels})
+        del parcels, suffixes
+    release_memory()
 
 
 def _spread(parcels: DataFrame, suffixes: int) -> DataFrame:
@@ -151,7 +161,8 @@ def _sort_buckets(parcels: DataFrame, shape: Shape, splitters: Broadcast | None
         return pa.table([columns.get(field.name, pa.nulls(count, field.type)) for field in schema], schema=schema)
 
     def sort_bucket(table: pa.Table) -> pa.Table:
-        suffixes = np.concatenate(list(_unpack(table["parcel"], shape)))
+        suffixes = _unpack_together(table["parcel"], shape)
+        release_memory()
         repeated, first_of_kind = find_repeats(suffixes, shape)
         spans = findings(covered_spans(suffixes, repeated, shape))
         if splitters is None:

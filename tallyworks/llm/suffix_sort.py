@@ -17,6 +17,8 @@ from tallyworks.llm.arrays import ranges, run_offsets
 # Texts are cut so many bytes at a time, which makes at most as many suffixes. A place among them fits 16 bits.
 LARGEST_LOT = 1 << 16
 
+_ROWS_AT_ONCE = 4096
+
 
 @dataclass(frozen=True)
 class Shape:
@@ -85,7 +87,9 @@ def cut_suffixes(
 
 def as_words(strings: np.ndarray) -> np.ndarray:
     """Rows of bytes as rows of 64-bit words that sort in the same order."""
-    return np.pad(strings, ((0, 0), (0, -strings.shape[1] % 8))).view(">u8").astype(np.uint64)
+    padded = np.zeros((len(strings), strings.shape[1] + -strings.shape[1] % 8), np.uint8)
+    padded[:, : strings.shape[1]] = strings
+    return padded.view("<u8").byteswap(inplace=True)
 
 
 def multikey_quicksort(strings: np.ndarray) -> np.ndarray:
@@ -113,11 +117,13 @@ def multikey_quicksort(strings: np.ndarray) -> np.ndarray:
 
 def _sorted_with_prefixes(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order of the rows, and in that order how many bytes each has in common with the one before."""
-    order = multikey_quicksort(strings)
-    ordered = strings[order]
-    differs = np.ones((len(strings), strings.shape[1] + 1), bool)
-    differs[1:, :-1] = ordered[1:] != ordered[:-1]
-    return order, differs.argmax(axis=1)
+    order, common = multikey_quicksort(strings), np.zeros(len(strings), np.int64)
+    for start in range(1, len(strings), _ROWS_AT_ONCE):
+        ordered = strings[order[start - 1 : start + _ROWS_AT_ONCE]]
+        differs = np.ones((len(ordered) - 1, strings.shape[1] + 1), bool)
+        differs[:, :-1] = ordered[1:] != ordered[:-1]
+        common[start : start + _ROWS_AT_ONCE] = differs.argmax(axis=1)
+    return order, common
 
 
 def find_repeats(suffixes: np.ndarray, shape: Shape) -> tuple[np.ndarray, np.ndarray]:
@@ -127,16 +133,16 @@ def find_repeats(suffixes: np.ndarray, shape: Shape) -> tuple[np.ndarray, np.nda
     equal if their suffixes lie in one run of the suffix array that shares all bytes after the anchor, and in one
     run of the same array over the reversed text that shares all bytes before it.
     """
-    columns = np.arange(shape.reach + 1, dtype=np.int16)
-    first_of_kind = (columns >= suffixes["first"][:, None]) & (columns <= suffixes["last"][:, None])
-    repeated = np.zeros_like(first_of_kind)
-
     order, ahead = _sorted_with_prefixes(suffixes["bytes"][:, shape.reach :])
     shares_lead = np.maximum(ahead, np.roll(ahead, -1)) >= shape.lead
     rows, ahead = order[shares_lead], ahead[shares_lead]
     backward_order, behind = _sorted_with_prefixes(suffixes["bytes"][rows, : shape.reach][:, ::-1])
     backward_rank, first, last = np.argsort(backward_order), suffixes["first"][rows], suffixes["last"][rows]
 
+    columns = np.arange(shape.reach + 1, dtype=np.int16)
+    first_of_kind = columns >= suffixes["first"][:, None]
+    first_of_kind &= columns <= suffixes["last"][:, None]
+    repeated = np.zeros(first_of_kind.shape, bool)
     for column in range(shape.reach + 1):
         present = np.flatnonzero((first <= column) & (column <= last))
         forward_run = np.cumsum(ahead < shape.lead + column)[present]
