@@ -1,13 +1,15 @@
 """Keeping the order export clean: loading, merging, validating and auditing it."""
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.operators.joins import spread_join
+from tallyworks.operators.joins import hot_values, spread_join
 from tallyworks.operators.records import latest_per_key, repeat_rows
 from tallyworks.plans.commerce.marts import BUYER, ORDER_TIME
+from tallyworks.session import session_settings, shuffle_width
 from tallyworks.sources.delimited import load_csv
 from tallyworks.sources.keyed import KeyedTable
 from tallyworks.sources.sinks import reload_table, write_folder
@@ -64,9 +66,8 @@ def quarantine_orders(orders: DataFrame, companies: DataFrame, path: str) -> tup
     return accepted, stored.where(F.col("verdict") == "quarantined").drop("verdict")
 
 
-def repeated_orders(orders: DataFrame) -> DataFrame:
-    """Order ids with several rows, and how far those differ. One version means exact repeats only."""
-    versions = orders.where(F.col("orderid").isNotNull()).groupBy(*ORDER_COLUMNS).count()
+def _repeated_ids(versions: DataFrame) -> DataFrame:
+    """Sum up distinct order rows, each with its ``count``, for the ids that occur more than once."""
     summary = versions.groupBy("orderid").agg(
         F.sum("count").alias("occurrences"),
         F.count("*").alias("versions"),
@@ -76,3 +77,28 @@ def repeated_orders(orders: DataFrame) -> DataFrame:
         F.max(ORDER_TIME).alias("last_time"),
     )
     return summary.where(F.col("occurrences") > 1)
+
+
+def _spread_versions(orders: DataFrame, tasks: int) -> DataFrame:
+    """Each distinct row with its ``count``. No task receives all rows of an id, nor all copies of a row."""
+    counted = orders.withColumn("count", F.lit(1))
+    for lot in (F.xxhash64(*ORDER_COLUMNS, F.spark_partition_id()), F.xxhash64(*ORDER_COLUMNS)):
+        dealt = counted.withColumn("lot", lot).repartition(tasks, "lot")
+        counted = dealt.groupBy("lot", *ORDER_COLUMNS).agg(F.sum("count").alias("count"))
+    return counted
+
+
+def repeated_orders(orders: DataFrame, rows_per_task: int = 500_000) -> DataFrame:
+    """Order ids with several rows, and how far those differ. One version means exact repeats only.
+
+    Nearly every row is a group of its own, so grouping before a shuffle saves nothing, and a task's memory follows
+    its rows. They are therefore counted when this is called, and dealt by id to tasks of about ``rows_per_task``.
+    The rows of an id that would crowd its task are spread over all of them.
+    """
+    spark, order_id = orders.sparkSession, F.col("orderid")
+    tasks = max(shuffle_width(spark), math.ceil(orders.count() / rows_per_task))
+    named = orders.where(order_id.isNotNull()).select(*ORDER_COLUMNS)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
+        crowded = order_id.isin(list(hot_values(named, ["orderid"])["orderid"]))
+    versions = named.where(~crowded).repartition(tasks, "orderid").groupBy(*ORDER_COLUMNS).count()
+    return _repeated_ids(versions).union(_repeated_ids(_spread_versions(named.where(crowded), tasks)))
