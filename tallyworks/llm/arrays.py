@@ -85,11 +85,18 @@ def _whole(column: pa.Array | pa.ChunkedArray) -> pa.Array:
 
 def flat_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a text or binary column laid end to end, and their offsets. Null has none."""
-    values = _whole(column.cast(pa.large_binary()).fill_null(b""))
+    values = _whole(column.cast(pa.large_binary()))
+    if values.null_count:
+        values = values.fill_null(b"")
     offsets = np.frombuffer(values.buffers()[1], np.int64)[values.offset :][: len(values) + 1]
     return np.frombuffer(values.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def eight_bytes(data: np.ndarray) -> np.ndarray:
+    """For each place in some bytes, the eight from there on as one number, lowest first. Zeros follow the end."""
+    return np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
+
+
 def binaries(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """A binary column with the bytes of each run of ``values``."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int64) * values.itemsize), pa.py_buffer(values)]

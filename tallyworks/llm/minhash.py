@@ -12,6 +12,7 @@ members left outside its largest cluster are then compared with all the others.
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,8 @@ from tallyworks.operators.records import duplicate_keys
 from tallyworks.scratch import stage
 
 _TABLE_BITS = 20
-_ENTRIES_AT_ONCE = 1024
+_ENTRIES_AT_ONCE = 256
+_MEETING = ("group", "low", "high")
 
 
 @dataclass(frozen=True)
@@ -61,21 +63,26 @@ class WeightedSampler:
     def __init__(self, samples: int):
         random, size = np.random.default_rng(0), (1 << _TABLE_BITS) + samples
         tables = random.gamma(2, size=size), random.random(size), np.log(random.gamma(2, size=size))
-        self.tables = [sliding_window_view(table.astype(np.float32), samples) for table in tables]
+        self.tables = list(sliding_window_view(np.array(tables, np.float32), samples, axis=1))
         self.columns = np.arange(samples)
 
     def sample(self, shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """For each sample, a 64-bit name of the chosen shingle and of the step that its weight falls in."""
         least, chosen = np.full(len(self.columns), np.inf), np.zeros(len(self.columns), np.uint64)
+        places = [(shingles.view(np.int64) >> n * _TABLE_BITS) & ((1 << _TABLE_BITS) - 1) for n in range(3)]
+        log_weights = np.log(weights)[:, None]
         for start in range(0, len(shingles), _ENTRIES_AT_ONCE):
             some = slice(start, start + _ENTRIES_AT_ONCE)
-            places = [(shingles[some] >> np.uint64(n * _TABLE_BITS)) % (1 << _TABLE_BITS) for n in range(3)]
-            r, beta, log_c = (table[place] for table, place in zip(self.tables, places))
-            step = np.floor(np.log(weights[some])[:, None] / r + beta)
-            log_a = log_c - r * (step - beta + 1)
-            winner = log_a.argmin(axis=0), self.columns
-            names = shingles[some][winner[0]] + step[winner].astype(np.int64).view(np.uint64)
-            chosen, least = np.where(log_a[winner] < least, names, chosen), np.minimum(log_a[winner], least)
+            r, beta, log_c = (table[place[some]] for table, place in zip(self.tables, places))
+            # In place, step = floor(ln(weight) / r + beta) and log_a = log_c - r * (step - beta + 1).
+            step = log_weights[some] / r
+            step += beta
+            log_a = np.subtract(np.floor(step, out=step), beta, out=beta)
+            log_a += 1
+            log_a *= r
+            winner = np.subtract(log_c, log_a, out=log_a).argmin(axis=0), self.columns
+            names, lowest = shingles[some][winner[0]] + step[winner].astype(np.int64).view(np.uint64), log_a[winner]
+            chosen, least = np.where(lowest < least, names, chosen), np.minimum(lowest, least)
         return chosen
 
 
@@ -124,42 +131,65 @@ def _candidate_groups(sketches: DataFrame) -> DataFrame:
     return grouped.select("group", "node", "cost").distinct()
 
 
-def _connecting_links(members: pa.Table, threshold: float) -> pa.Table:
-    """Enough of the similar pairs between two tiles to connect what all of them would."""
+def _whole_meetings(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Recut sorted batches so that no meeting of two tiles is split. Gives the members and the meetings' offsets."""
+    unfinished = []
+    for batch in filter(len, batches):
+        members = pa.Table.from_batches([*unfinished, batch])
+        meetings = arrays.run_offsets(*[members[name].to_numpy() for name in _MEETING])[:-1]
+        if meetings[-1]:
+            yield members.slice(0, meetings[-1]), meetings
+        unfinished = members.slice(meetings[-1]).to_batches()
+    if unfinished:
+        members = pa.Table.from_batches(unfinished)
+        yield members, np.array([0, len(members)])
+
+
+def _connecting_links(members: pa.Table, meetings: np.ndarray, threshold: float) -> pa.Table:
+    """For each meeting, enough of the similar pairs between its two tiles to connect what all of them would."""
     shingles, weights, offsets = _flat_vectors(members)
-    kinds, kind = np.unique(shingles, return_inverse=True)
-    tile, shared, total = (members[name].to_numpy() for name in ("tile", "shared", "total"))
+    tile, low, high, shared, total = (members[name].to_numpy() for name in ("tile", "low", "high", "shared", "total"))
     cluster = members["cluster"].combine_chunks().dictionary_encode().indices.to_numpy().copy()
-    low, high = members["low"][0].as_py(), members["high"][0].as_py()
-    right, spread, links = np.flatnonzero(tile == high), np.zeros(len(kinds)), []
+    kind, spread, links = np.empty(len(shingles), np.int64), np.zeros(len(shingles)), []
 
     def similar(common: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
         return others[common >= (threshold - 1e-9) * (total[one] + total[others] - common)]
 
-    for one in np.flatnonzero(tile == low):
-        others = right[(cluster[right] != cluster[one]) & ((right > one) | (low != high))]
-        # Two texts have at most the weight in common that each of them shares with anything.
-        others = similar(np.minimum(shared[one], shared[others]), one, others)
-        if not len(others):
-            continue
-        own, sizes = slice(offsets[one], offsets[one + 1]), offsets[others + 1] - offsets[others]
-        theirs = arrays.ranges(offsets[others], sizes)
-        spread[kind[own]] = weights[own]
-        common = np.add.reduceat(np.minimum(spread[kind[theirs]], weights[theirs]), np.cumsum(sizes) - sizes)
-        spread[kind[own]] = 0
-        for other in similar(common, one, others):
-            if cluster[other] != cluster[one]:
-                cluster[cluster == cluster[other]] = cluster[one]
-                links.append((one, other))
+    for first, stop in pairwise(meetings):
+        entries, present = slice(offsets[first], offsets[stop]), cluster[first:stop]
+        kind[entries] = pa.array(shingles[entries]).dictionary_encode().indices.to_numpy()
+        left, right = (first + np.flatnonzero(tile[first:stop] == side[first]) for side in (low, high))
+        for one in left:
+            others = right[(cluster[right] != cluster[one]) & ((right > one) | (low[one] != high[one]))]
+            # Two texts have at most the weight in common that each of them shares with anything.
+            others = similar(np.minimum(shared[one], shared[others]), one, others)
+            if not len(others):
+                continue
+            own, sizes = slice(offsets[one], offsets[one + 1]), offsets[others + 1] - offsets[others]
+            theirs = arrays.ranges(offsets[others], sizes)
+            spread[kind[own]] = weights[own]
+            common = np.add.reduceat(np.minimum(spread[kind[theirs]], weights[theirs]), np.cumsum(sizes) - sizes)
+            spread[kind[own]] = 0
+            for other in similar(common, one, others):
+                if cluster[other] != cluster[one]:
+                    present[present == cluster[other]] = cluster[one]
+                    links.append((one, other))
     ends = np.array(links, np.int64).reshape(-1, 2)
     return pa.table({"a": members["node"].take(ends[:, 0]), "b": members["node"].take(ends[:, 1])})
 
 
 def _verify(members: DataFrame, vectors: DataFrame, rule: Similarity) -> DataFrame:
-    """Compare the probes of each group with all of its members that are in another ``cluster``."""
+    """Compare the probes of each group with all of its members that are in another ``cluster``.
+
+    Most meetings are of two or three texts, so a task takes many in one batch.
+    """
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for met, meetings in _whole_meetings(batches):
+            yield from _connecting_links(met, meetings, rule.threshold).to_batches()
+
     tasks = spread_join(tile_pairs(stage(members), rule.tile_entries), vectors, ["node"])
-    grouped = tasks.groupBy("group", "low", "high")
-    return stage(grouped.applyInArrow(lambda table: _connecting_links(table, rule.threshold), "a string, b string"))
+    return stage(tasks.repartition(*_MEETING).sortWithinPartitions(*_MEETING).mapInArrow(compare, "a string, b string"))
 
 
 def _links(vectors: DataFrame, rule: Similarity) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tallyworks.llm.frames import digest, text_workspace
 from tallyworks.llm.tokens import Tokenizer
 from tallyworks.operators.joins import hot_values, spread_join
-from tallyworks.operators.ordering import rank_rows
+from tallyworks.operators.ordering import sort_and_rank
 from tallyworks.scratch import stage
 
 _PIECE = ["doc_id", "text_digest", "source", "cluster", "token_start", "n_tokens"]
@@ -30,12 +30,16 @@ _PIECE = ["doc_id", "text_digest", "source", "cluster", "token_start", "n_tokens
 def best_fit(sizes: Sequence[int], bitmaps: Sequence[int], capacity: int) -> list[tuple[int, int]]:
     """Place pieces in turn, each into the tightest compatible bin or else a new one; gives their bins and offsets."""
     rooms, bins, taken, places, opened = [], [], [], [], 0
+    # The bits that every bin was opened with. A piece with one of them need not look through the bins.
+    everywhere = -1
     for size, bitmap in zip(sizes, bitmaps):
-        at = next((at for at in range(bisect_left(rooms, size), len(rooms)) if not taken[at] & bitmap), None)
-        if at is None:
-            room, number, held, opened = capacity, opened, 0, opened + 1
+        for at in () if bitmap & everywhere else range(bisect_left(rooms, size), len(rooms)):
+            if not taken[at] & bitmap:
+                room, number, held = rooms.pop(at), bins.pop(at), taken.pop(at)
+                break
         else:
-            room, number, held = rooms.pop(at), bins.pop(at), taken.pop(at)
+            room, number, held, opened = capacity, opened, 0, opened + 1
+            everywhere &= bitmap
         places.append((number, capacity - room))
         if room > size:
             at = bisect_left(rooms, room - size)
@@ -49,20 +53,21 @@ def _conflict_bitmaps(pool: pa.Table) -> list[int]:
     """For each piece, a bit for its source and one for its cluster. Values that occur once need none."""
     bitmaps, bits = [0] * len(pool), 0
     for name in ("source", "cluster"):
-        counts = pool[name].drop_null().value_counts().to_pylist()
-        shared = {row["values"]: 1 << bit for bit, row in enumerate((row for row in counts if row["counts"] > 1), bits)}
-        bitmaps = [bitmap | shared.get(value, 0) for bitmap, value in zip(bitmaps, pool[name].to_pylist())]
+        values = pool[name].to_numpy()
+        repeated = [value for value, count in Counter(values).items() if count > 1 and value is not None]
+        shared = {value: 1 << bit for bit, value in enumerate(repeated, bits)}
+        bitmaps = [bitmap | shared.get(value, 0) for bitmap, value in zip(bitmaps, values)]
         bits += len(shared)
     return bitmaps
 
 
 def _pack_pool(pool: pa.Table, capacity: int, pool_size: int) -> pa.Table:
     # The pieces of the commonest source need a bin each in any case. Placed first, they leave the others to fill up.
-    sources = Counter(pool["source"].drop_null().to_pylist())
+    sources = Counter(pool["source"].drop_null().to_numpy())
     commonest = max(sorted(sources), key=sources.get, default="")
     pool = pool.append_column("follows", pc.not_equal(pool["source"], commonest).fill_null(True))
     pool = pool.sort_by([("follows", "ascending"), ("n_tokens", "descending"), ("rank", "ascending")])
-    bins, offsets = np.array(best_fit(pool["n_tokens"].to_pylist(), _conflict_bitmaps(pool), capacity)).T
+    bins, offsets = np.array(best_fit(pool["n_tokens"].to_numpy().tolist(), _conflict_bitmaps(pool), capacity)).T
     first_bin = pool["pool"][0].as_py() * pool_size
     return pool.select(_PIECE).append_column("bin_id", [first_bin + bins]).append_column("bin_offset", [offsets])
 
@@ -121,8 +126,8 @@ def pack_documents(
         pieces = stage(pieces.select(*_PIECE, F.monotonically_increasing_id().alias("arrival")))
         pools = max(1, math.ceil(pieces.count() / pool_size))
         if clusters is not None:
-            pieces = stage(_with_clusters(pieces, clusters))
-        pooled = rank_rows(pieces, [F.xxhash64(*_PIECE), "arrival"]).withColumn("pool", F.col("rank") % pools)
+            pieces = _with_clusters(pieces, clusters)
+        pooled = sort_and_rank(pieces, [F.xxhash64(*_PIECE), "arrival"]).withColumn("pool", F.col("rank") % pools)
         return keep(pooled.groupBy("pool").applyInArrow(lambda pool: _pack_pool(pool, capacity, pool_size), schema))
 
 

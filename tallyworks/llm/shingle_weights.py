@@ -1,8 +1,9 @@
 """TF-IDF vectors of word shingles, with exact document frequencies over the whole corpus.
 
 Texts are tokenised once and staged in blocks. Each block counts its own shingles, and sends each range of hashes
-one row with those counts. The range adds them up and answers only for shingles that other blocks have too. A
-shingle that is in every document thus costs one number per block.
+one row with those counts; a shingle that it has only once goes without a count. The range adds them up and answers
+only for shingles that occur more than once. A shingle that is in every document thus costs one number per block,
+and only the texts that consist mostly of answered shingles are weighed.
 """
 
 import math
@@ -22,13 +23,14 @@ from tallyworks.scratch import stage, workspace
 SHINGLES_PER_RANGE = 1_000_000
 
 _BLOCKS = "block long, n_texts long, n_words long, nodes array<string>, offsets binary, terms binary, codes binary"
-_COUNTS = "range long, block long, shingles binary, counts binary"
+_COUNTS = "range long, block long, singles binary, shingles binary, counts binary"
+_ANSWERS = "block long, shingles binary, counts binary"
 _VECTORS = "node string, shingles binary, weights binary, entries long, shared double, total double"
 
 
 @dataclass(frozen=True)
 class _Occurrences:
-    """The distinct ``shingles`` of a block in order. From its offset on, each has its ``texts`` and ``repeats``."""
+    """Distinct ``shingles`` in order. From its offset on, each has its ``texts`` and ``repeats``."""
 
     shingles: np.ndarray
     offsets: np.ndarray
@@ -36,6 +38,16 @@ class _Occurrences:
     repeats: np.ndarray
 
 
+def _compress_codes(codes: np.ndarray) -> bytes:
+    """The lowest bytes of all 32-bit codes come first, then the next ones, as these compress better apart."""
+    return zstandard.compress(np.ascontiguousarray(codes.view(np.uint8).reshape(-1, 4).T).tobytes(), level=1)
+
+
+def _expand_codes(compressed: pa.Buffer) -> np.ndarray:
+    planes = np.split(np.frombuffer(zstandard.decompress(compressed), np.uint8), 4)
+    return np.column_stack(planes).view(np.int32).ravel()
+
+
 def _tokenise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for number, block in arrays.numbered(arrays.text_blocks(batches)):
         words = split_words(fold(block["text"]))
@@ -47,56 +59,112 @@ def _tokenise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "nodes": arrays.lists(block["node"]),
                 "offsets": [words.offsets.tobytes()],
                 "terms": [words.term_hashes().tobytes()],
-                "codes": [zstandard.compress(words.codes.tobytes())],
+                "codes": [_compress_codes(words.codes)],
             }
         )
 
 
-def _occurrences(block: dict, width: int) -> _Occurrences:
-    words = np.frombuffer(block["terms"], np.uint64)[np.frombuffer(zstandard.decompress(block["codes"]), np.int32)]
-    hashes, offsets = shingle_hashes(words, np.frombuffer(block["offsets"], np.int64), width)
+def _shingles(block: pa.RecordBatch | pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of a staged block in the order of its texts, and the offsets of those."""
+    terms, codes, offsets = (block[name][0].as_buffer() for name in ("terms", "codes", "offsets"))
+    words = np.frombuffer(terms, np.uint64).take(_expand_codes(codes))
+    return shingle_hashes(words, np.frombuffer(offsets, np.int64), width)
+
+
+def _occurrences(hashes: np.ndarray, texts: np.ndarray) -> _Occurrences:
     order = np.argsort(hashes, kind="stable")
-    hashes, texts = hashes[order], arrays.owners(offsets)[order]
+    hashes, texts = hashes[order], texts[order]
     pairs = arrays.run_offsets(hashes, texts)
     hashes = hashes[pairs[:-1]]
     kinds = arrays.run_offsets(hashes)
     return _Occurrences(hashes[kinds[:-1]], kinds, texts[pairs[:-1]], np.diff(pairs))
 
 
+def _single_and_repeated(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes that occur once and the distinct others, both in order."""
+    ordered, edges = np.sort(hashes), np.ones(len(hashes) + 1, bool)
+    edges[1:-1] = ordered[1:] != ordered[:-1]
+    return ordered[edges[:-1] & edges[1:]], ordered[edges[:-1] & ~edges[1:]]
+
+
+def _likely_among(hashes: np.ndarray, few: np.ndarray) -> np.ndarray:
+    """The places of the hashes that begin like one of ``few``: all that are among them, and some others."""
+    bits = min(len(few).bit_length() + 6, 22)
+    marked = np.zeros(1 << bits, bool)
+    marked[(few >> np.uint64(64 - bits)).view(np.int64)] = True
+    return np.flatnonzero(marked.take((hashes >> np.uint64(64 - bits)).view(np.int64)))
+
+
 def _counted(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The shingles and counts of rows of counts laid end to end, and the offsets of the rows."""
     shingles, offsets = arrays.flat_bytes(table["shingles"])
     return shingles.view(np.uint64), arrays.flat_bytes(table["counts"])[0].view(np.int64), offsets // 8
 
 
-def _count_rows(ranges, blocks, shingles: np.ndarray, counts: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
-    """The reverse of :func:`_counted`, without the rows that would be empty."""
-    columns = [ranges, blocks, *[arrays.binaries(values, offsets).cast(pa.binary()) for values in (shingles, counts)]]
-    return pa.record_batch(columns, ["range", "block", "shingles", "counts"]).filter(np.diff(offsets) > 0)
+def _packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return arrays.binaries(values, offsets).cast(pa.binary())
+
+
+def _block_counts(block: pa.RecordBatch, width: int, n_ranges: int) -> pa.RecordBatch:
+    """For each range, the ``singles`` that a block has once, and its other ``shingles`` with their numbers of texts."""
+    hashes, offsets = _shingles(block, width)
+    singles, repeated = _single_and_repeated(hashes)
+    likely = _likely_among(hashes, repeated)
+    found = _occurrences(hashes[likely], arrays.owners(np.searchsorted(likely, offsets)))
+    counts = np.diff(found.offsets)[np.searchsorted(found.shingles, repeated)]
+
+    lowest = np.arange(n_ranges, dtype=np.uint64) * np.uint64((2**64 - 1) // n_ranges)
+    alone, counted = (np.append(np.searchsorted(kind, lowest), len(kind)) for kind in (singles, repeated))
+    rows = {
+        "range": np.arange(n_ranges),
+        "block": np.full(n_ranges, block["block"][0].as_py()),
+        "singles": _packed(singles, alone),
+        "shingles": _packed(repeated, counted),
+        "counts": _packed(counts, counted),
+    }
+    return pa.record_batch(rows).filter(np.diff(alone + counted) > 0)
+
+
+def _add_up(table: pa.Table) -> pa.Table:
+    """Answer each block of a range with the document frequencies of its shingles that occur more than once."""
+    singles, alone = arrays.flat_bytes(table["singles"])
+    singles, (repeated, counts, counted) = singles.view(np.uint64), _counted(table)
+    wanted = np.sort(np.concatenate([_single_and_repeated(singles)[1], repeated]))
+    wanted = wanted[arrays.run_offsets(wanted)[:-1]]
+    met = _likely_among(singles, wanted)
+    met = met[wanted.take(np.searchsorted(wanted, singles[met]), mode="clip") == singles[met]]
+
+    shingles = np.concatenate([singles[met], repeated])
+    kind = np.searchsorted(wanted, shingles)
+    totals = np.bincount(kind, np.concatenate([np.ones(len(met)), counts])).astype(np.int64)[kind]
+    senders = np.concatenate([arrays.owners(np.searchsorted(met, alone // 8)), arrays.owners(counted)])
+    order = np.argsort(senders, kind="stable")
+    offsets = arrays.run_offsets(senders[order])
+    answers = [_packed(values[order], offsets) for values in (shingles, totals)]
+    return pa.table([table["block"].take(senders[order[offsets[:-1]]]), *answers], ["block", "shingles", "counts"])
 
 
 def _corpus_counts(blocks: DataFrame, width: int, n_ranges: int) -> DataFrame:
-    """For each block, the document frequencies of those of its shingles that occur in another block too."""
+    """For each block, the document frequencies of those of its shingles that occur again, in any text or block."""
 
     def count_locally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                (block,) = batch.slice(row, 1).to_pylist()
-                found = _occurrences(block, width)
-                ranges = ((found.shingles >> np.uint64(32)) * np.uint64(n_ranges) >> np.uint64(32)).astype(np.int64)
-                offsets = arrays.run_offsets(ranges)
-                senders = np.full(len(offsets) - 1, block["block"])
-                yield _count_rows(ranges[offsets[:-1]], senders, found.shingles, np.diff(found.offsets), offsets)
+                yield _block_counts(batch.slice(row, 1), width, n_ranges)
 
-    def add_up(table: pa.Table) -> pa.Table:
-        shingles, counts, offsets = _counted(table)
-        kind = np.unique(shingles, return_inverse=True)[1]
-        totals = np.bincount(kind, counts).astype(np.int64)[kind]
-        news = np.flatnonzero(totals > counts)
-        senders = table["range"].to_numpy(), table["block"].to_numpy()
-        return pa.table(_count_rows(*senders, shingles[news], totals[news], np.searchsorted(news, offsets)))
+    return blocks.drop("nodes").mapInArrow(count_locally, _COUNTS).groupBy("range").applyInArrow(_add_up, _ANSWERS)
 
-    return blocks.drop("nodes").mapInArrow(count_locally, _COUNTS).groupBy("range").applyInArrow(add_up, _COUNTS)
+
+def _mostly_repeated(block: pa.Table, width: int, repeated: np.ndarray, least_shared: float) -> _Occurrences:
+    """The shingles of those texts of a block that may share ``least_shared`` of their weight.
+
+    A shingle that is not ``repeated`` weighs 1 and no occurrence of another weighs more, so a text shares at most as
+    much of its weight as of its occurrences.
+    """
+    hashes, offsets = _shingles(block, width)
+    sizes, likely = np.diff(offsets), np.diff(np.searchsorted(_likely_among(hashes, repeated), offsets))
+    texts = np.flatnonzero(likely >= (least_shared - 1e-6) * sizes)
+    return _occurrences(hashes[arrays.ranges(offsets[texts], sizes[texts])], np.repeat(texts, sizes[texts]))
 
 
 def tfidf_vectors(texts: DataFrame, width: int, idf_floor: float, least_shared: float) -> DataFrame:
@@ -112,19 +180,21 @@ def tfidf_vectors(texts: DataFrame, width: int, idf_floor: float, least_shared:
     spark, schema = texts.sparkSession, arrays.arrow_schema(_VECTORS)
 
     def weigh(blocks: pa.Table, answers: pa.Table) -> pa.Table:
-        (block,) = blocks.to_pylist()
-        found = _occurrences(block, width)
-        frequency = np.diff(found.offsets)
-        if len(answers):
-            shingles, counts, _ = _counted(answers)
-            frequency[np.searchsorted(found.shingles, shingles)] = counts
+        repeated, counts, _ = _counted(answers)
+        found = _mostly_repeated(blocks, width, repeated, least_shared)
+        if not len(found.shingles):
+            return schema.empty_table()
+        places = np.searchsorted(found.shingles, repeated)
+        present = found.shingles.take(places, mode="clip") == repeated
+        frequency = np.ones(len(found.shingles), np.int64)
+        frequency[places[present]] = counts[present]
         idf = 1 - (1 - idf_floor) * np.log(frequency) / math.log(n_texts + 1)
         kind = arrays.owners(found.offsets)
         weights = ((1 + np.log(found.repeats)) * idf[kind]).astype(np.float32)
 
         is_shared = frequency[kind] > 1
-        total = np.bincount(found.texts, weights, block["n_texts"])
-        shared = np.bincount(found.texts, weights * is_shared, block["n_texts"])
+        total = np.bincount(found.texts, weights)
+        shared = np.bincount(found.texts, weights * is_shared)
         entries = np.flatnonzero(is_shared & (shared >= (least_shared - 1e-9) * total)[found.texts])
         entries = entries[np.argsort(found.texts[entries], kind="stable")]
         offsets = arrays.run_offsets(found.texts[entries])

@@ -2,6 +2,7 @@
 
 import base64
 import os
+from array import array
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -17,7 +18,9 @@ from tallyworks.llm.frames import valid_text
 # How the vocabulary's texts were split before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REMEMBERED_CHUNKS = 500_000
+# A worker remembers the counts of chunks under 8 and under 16 bytes, in two tables with slots for this many bits.
+_SLOT_BITS = 20
+_SLOT_FACTORS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9], np.uint64)
 
 
 def _encoding(ranks: bytes) -> tiktoken.Encoding:
@@ -25,25 +28,81 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
 
 
-def _count_block(texts: pa.Array, encoding: tiktoken.Encoding, remembered: dict[bytes, int]) -> np.ndarray:
-    """Exact token counts, from encoding each distinct chunk between spaces only once.
+def _ends_visible(data: np.ndarray) -> np.ndarray:
+    """Whether each byte ends a character of one or two bytes that is surely no white space."""
+    visible = (data > ord(" ")) & (data < 0x7F)
+    visible[1:] |= (data[:-1] > 0xC2) & (data[:-1] < 0xE0)
+    return visible
 
-    No token reaches from a visible character into the space or line break after it, so texts can be cut there.
+
+def _is_break(data: np.ndarray) -> np.ndarray:
+    return (data == ord(" ")) | (data == ord("\n"))
+
+
+def _chunk_offsets(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Places that no token reaches across, among them the ``bounds`` of the texts.
+
+    No token reaches from a visible character into the space or line break after it, nor from a letter into a sign.
+    """
+    visible, letter, digit = _ends_visible(data), (data | 0x20) - ord("a") < 26, data - ord("0") < 10
+    sign = visible & (data < 0x7F) & ~letter & ~digit
+    cuts = np.zeros(len(data) + 1, bool)
+    cuts[1:-1] = (visible[:-1] & _is_break(data[1:])) | (letter[:-1] & sign[1:])
+    cuts[bounds] = True
+    return np.flatnonzero(cuts)
+
+
+def _token_lengths(encoding: tiktoken.Encoding) -> np.ndarray:
+    """The number of bytes that each token id stands for."""
+    tokens, lengths = encoding.token_byte_values(), np.zeros(encoding.n_vocab, np.int32)
+    lengths[list(map(encoding.encode_single_token, tokens))] = list(map(len, tokens))
+    return lengths
+
+
+def _encoded_sizes(chunks: pa.Array, encoding: tiktoken.Encoding, token_lengths: np.ndarray) -> np.ndarray:
+    """The number of tokens in each chunk. Nearly all distinct chunks are encoded in one call."""
+    coded = chunks.dictionary_encode()
+    distinct, sizes = coded.dictionary, np.empty(len(coded.dictionary), np.int64)
+    # Chunks that start with a break and end in a visible character keep their tokens when they are joined.
+    data, bounds = arrays.flat_bytes(distinct)
+    joinable = _is_break(data[bounds[:-1]]) & _ends_visible(data)[bounds[1:] - 1]
+    sizes[~joinable] = [len(encoding.encode_ordinary(chunk)) for chunk in distinct.filter(~joinable).to_pylist()]
+    joined, bounds = arrays.flat_bytes(distinct.filter(joinable))
+    ids = np.asarray(array("I", encoding.encode_ordinary(joined.tobytes().decode())))
+    sizes[joinable] = np.diff(np.searchsorted(arrays.offsets_of(token_lengths.take(ids)), bounds))
+    return sizes[coded.indices]
+
+
+def _count_block(texts: pa.Array, encoding: tiktoken.Encoding, remembered: dict[str, np.ndarray]) -> np.ndarray:
+    """Exact token counts, from cutting texts into chunks and encoding only those that are not ``remembered``.
+
+    There is a table for each width of key. A key is a chunk's own bytes and length, so a match is never false; chunks
+    that hash to the same slot just replace each other.
     """
+    if not remembered:
+        remembered["token_lengths"] = _token_lengths(encoding)
+        remembered |= {f"table_{width}": np.zeros((1 << _SLOT_BITS, width + 1), np.uint64) for width in (1, 2)}
     data, bounds = arrays.flat_bytes(texts)
-    spaces = 2 + np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n")))
-    after_ascii = (data[spaces - 1] > ord(" ")) & (data[spaces - 1] < 0x7F)
-    after_two_bytes = (data[spaces - 2] > 0xC2) & (data[spaces - 2] < 0xE0)
-    cuts = np.sort(np.concatenate([bounds, spaces[after_ascii | after_two_bytes]]))
-
-    chunks = arrays.binaries(data, cuts).dictionary_encode()
-    distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
-    sizes = np.array([remembered.get(chunk, -1) for chunk in distinct], np.int64)
-    for new in np.flatnonzero(sizes < 0):
-        sizes[new] = size = len(encoding.encode_ordinary(distinct[new].decode()))
-        if len(distinct[new]) <= 32 and len(remembered) < _REMEMBERED_CHUNKS:
-            remembered[distinct[new]] = size
-    return np.diff(arrays.offsets_of(sizes[chunks.indices])[np.searchsorted(cuts, bounds)])
+    cuts = _chunk_offsets(data, bounds)
+    chunks, lengths = arrays.binaries(data, cuts).view(pa.large_string()), np.diff(cuts)
+    eight_bytes = arrays.eight_bytes(data)
+    sizes = np.empty(len(lengths), np.int64)
+    for width, fitting in ((1, lengths < 8), (2, (lengths >= 8) & (lengths < 16))):
+        table, some = remembered[f"table_{width}"], np.flatnonzero(fitting)
+        starts = cuts[some]
+        keys = [eight_bytes[8 * word :][starts] for word in range(width)]
+        # A single bit marks where the chunk ends, and replaces what follows it.
+        end = (1 << 8 * (lengths[some] & 7)).view(np.uint64)
+        keys[-1] = keys[-1] & (end - 1) | end
+        slots = (sum(map(np.multiply, keys, _SLOT_FACTORS)) >> 64 - _SLOT_BITS).view(np.int64)
+        *held, counts = table.take(slots, axis=0).T
+        new = np.flatnonzero(np.logical_or.reduce(list(map(np.not_equal, held, keys))))
+        counts[new] = _encoded_sizes(chunks.take(some[new]), encoding, remembered["token_lengths"])
+        table[slots[new]] = np.column_stack([column[new] for column in (*keys, counts)])
+        sizes[some] = counts
+    long = np.flatnonzero(lengths >= 16)
+    sizes[long] = _encoded_sizes(chunks.take(long), encoding, remembered["token_lengths"])
+    return np.diff(arrays.offsets_of(sizes)[np.searchsorted(cuts, bounds)])
 
 
 class Tokenizer:
@@ -58,14 +117,18 @@ class Tokenizer:
             raise ValueError("Name a .tiktoken file, or set TOKENIZER_DIR to the folder of byte_bpe_50k.tiktoken")
         file = Path(path or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
         self._ranks = spark.sparkContext.broadcast(file.read_bytes())
+        # Each worker fills its own copy, and keeps it for as long as its tasks count tokens. No result depends on it.
+        self._cache = spark.sparkContext.broadcast({})
 
     def count(self, text: Column | str) -> Column:
         """The number of tokens that :meth:`encode` gives, several times faster."""
 
         def count_tokens(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoding, remembered = _encoding(self._ranks.value), {}
+            cache = self._cache.value
+            if not cache:
+                cache.update(encoding=_encoding(self._ranks.value), remembered={})
             for texts in columns:
-                counts = [_count_block(block, encoding, remembered) for block in arrays.column_blocks(texts)]
+                counts = [_count_block(block, **cache) for block in arrays.column_blocks(texts)]
                 yield pa.array(1 + np.concatenate(counts))
 
         return F.arrow_udf(count_tokens, "long")(valid_text(text))

@@ -13,12 +13,14 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyworks.llm.arrays import binaries, flat_bytes, offsets_of, owners, ranges, scramble
+from tallyworks.llm.arrays import binaries, eight_bytes, flat_bytes, offsets_of, ranges, scramble
 
 WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 # Maps each byte of a word to its lower case, and every other byte to zero.
 _WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else 0 for byte in range(256)).lower()
+_LOWEST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -45,18 +47,47 @@ def words_of(text: Column | str) -> Column:
     return F.regexp_extract_all(lowered, F.lit(WORD_PATTERN), 0)
 
 
+def _cut_out(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    return binaries(data.take(ranges(starts, lengths)), offsets_of(lengths))
+
+
+def _first_occurrences(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each word, the number of the first that equals it.
+
+    No word has a zero byte, so one of up to 16 bytes is two numbers, and is compared with the first word that hashes
+    to the same slot. The few that are longer, or differ from that one, are compared as strings.
+    """
+    numbers, longer = eight_bytes(data), np.flatnonzero(lengths > 8)
+    head, tail = numbers[starts] & _LOWEST_BYTES.take(lengths, mode="clip"), np.zeros(len(starts), np.uint64)
+    tail[longer] = numbers[starts[longer] + 8] & _LOWEST_BYTES.take(lengths[longer] - 8, mode="clip")
+    bits = max(1, len(starts).bit_length())
+    slots = ((head + tail * _MULTIPLIER) * _MULTIPLIER >> np.uint64(64 - bits)).view(np.int64)
+    slots[lengths > 16] = 1 << bits
+    earliest = np.full((1 << bits) + 1, len(starts), np.int32)
+    np.minimum.at(earliest, slots, np.arange(len(starts), dtype=np.int32))
+    first = earliest.take(slots).astype(np.int64)
+
+    rest = np.flatnonzero((head.take(first) != head) | (tail.take(first) != tail) | (lengths > 16))
+    kind = _cut_out(data, starts[rest], lengths[rest]).dictionary_encode().indices.to_numpy()
+    first[rest] = rest[np.unique(kind, return_index=True)[1][kind]]
+    return first
+
+
 def split_words(texts: pa.Array) -> Words:
     """The words of each text; null has none."""
     data, bounds = flat_bytes(texts)
-    lowered = data.tobytes().translate(_WORD_BYTES)
-    inside = np.frombuffer(lowered, np.uint8) != 0
+    lowered = np.frombuffer(data.tobytes().translate(_WORD_BYTES), np.uint8)
+    inside = lowered != 0
     joined = np.zeros(len(inside) + 1, bool)
     joined[1:-1] = inside[1:] & inside[:-1]
     joined[bounds] = False
-    starts, lasts = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:])
-    letters = np.frombuffer(lowered.translate(None, b"\0"), np.uint8)
-    encoded = binaries(letters, offsets_of(lasts - starts + 1)).dictionary_encode()
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(starts, bounds), starts)
+    starts = np.flatnonzero(inside & ~joined[:-1])
+    lengths = np.flatnonzero(inside & ~joined[1:]) - starts + 1
+    first, code = _first_occurrences(lowered, starts, lengths), np.empty(len(starts), np.int32)
+    distinct = np.flatnonzero(first == np.arange(len(first)))
+    code[distinct] = np.arange(len(distinct))
+    terms = _cut_out(lowered, starts[distinct], lengths[distinct])
+    return Words(terms, code.take(first), np.searchsorted(starts, bounds), starts)
 
 
 def fold(texts: pa.Array) -> pa.Array:
@@ -72,11 +103,14 @@ def shingle_hashes(words: np.ndarray, offsets: np.ndarray, width: int) -> tuple[
     A text with fewer words, but not none, is a single shingle.
     """
     sizes = np.diff(offsets)
-    spaced = np.zeros(len(words) + width * (len(sizes) + 1), np.uint64)
-    spaced[np.arange(len(words)) + width * owners(offsets)] = words
-    rolled = spaced[:-width].copy()
-    for step in range(1, width):
-        rolled *= np.uint64(0x9E3779B97F4A7C15)
-        rolled += spaced[step : step - width]
     counts = np.maximum(sizes - width + 1, sizes > 0)
-    return scramble(rolled[ranges(offsets[:-1] + width * np.arange(len(sizes)), counts)]), offsets_of(counts)
+    padded, short = np.append(words, np.zeros(width, np.uint64)), np.flatnonzero((sizes > 0) & (sizes < width))
+    rolled = padded[:-width].copy()
+    for step in range(1, width):
+        rolled *= _MULTIPLIER
+        rolled += padded[step : step - width]
+        # Words beyond the end of a short text count as zero.
+        ended = offsets[short[sizes[short] <= step]]
+        rolled[ended] -= padded[ended + step]
+    opens = np.repeat(np.tile([True, False], len(sizes)), np.column_stack([counts, sizes - counts]).ravel())
+    return scramble(rolled[opens]), offsets_of(counts)
