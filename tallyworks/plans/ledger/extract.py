ledger_extract: shuffle only the rows that can repeat

Symptom: The extract shuffled 532 MB to process 20 MB of Parquet input.
Evidence: The closing distinct moved all 1,153,923 finished rows, 28 columns wide and already multiplied by claims and vendors. It wrote 221 MB, and its partial aggregate was in the task with the most memory.
Fix: Count a hash of each journal line first, and send only lines that look alike through the distinct. They are marked by the existing key filter, which is capped at 128 MB. Invoice units are made distinct before their join, so all other rows are unique as they are.
Effect: at 1 GB of input CPU 978 -> 1112 s, shuffle 6.63 -> 4.19 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.51 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 466 -> 424 MB; at 6 GB of input CPU 4556 -> 3614 s, shuffle 40.91 -> 26.13 GB, spill 5.45 -> 3.71 GB, read 7.13 -> 9.49 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 872 -> 907 MB; with hot keys, at 1 GB of input CPU 1196 -> 868 s, shuffle 6.27 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.61 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 470 -> 457 MB.

@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 from tallyworks.functions.text import full_name
 from tallyworks.operators.joins import HotValues, hot_values, inherit_from_sibling, spread_join
 from tallyworks.operators.key_filter import KeyFilter
-from tallyworks.plans.ledger.lines import STANDARD_SCOPE, LedgerScope
+from tallyworks.operators.records import duplicate_keys
+from tallyworks.plans.ledger.lines import STANDARD_SCOPE, LedgerScope, with_gl_amount
 from tallyworks.scratch import stage
 
 # What a revenue line knows and a receivable line does not, in the order that ranks revenue lines.
 _REVENUE_DETAILS = ("rev_gl", "account_description", "cost_center", "dep", "program")
 _SIBLINGS = ("invoice_number", "agency_id_no")
 _SECOND_ACCOUNT = {"rev_gl": "rev_gl2", "account_description": "account_description2"}
+# Columns of a line that the extract shows unchanged, so lines that differ in one never give the same row.
+_SHOWN = ("known_id", "invoice_number", "gl_code", "je_num_short", "line_number", "month_order", "entry_year")
 
 
 def batch_vendors(invoices: DataFrame) -> DataFrame:
@@ -22,7 +25,7 @@ def batch_vendors(invoices: DataFrame) -> DataFrame:
 
 
 def _billing(versions: DataFrame, invoices: DataFrame, wanted: KeyFilter) -> DataFrame:
-    """What lines get through the ``wanted`` invoice ids, so that the journal is joined to it only once.
+    """The distinct values that lines get through the ``wanted`` invoice ids, so that each line is joined only once.
 
     Units are needed for the wanted invoices, but vendors for all invoices of the batches that they were claimed in.
     Each has its own filter, on its own columns of ``invoices``.
@@ -32,7 +35,7 @@ def _billing(versions: DataFrame, invoices: DataFrame, wanted: KeyFilter) -> Dat
     claimed = spread_join(versions, vendors, batch, "left", hot_values(versions, batch), salt_by=invoice)
     # However many claims an invoice has, only its distinct combinations of codes, plans and vendors go on.
     combinations = claimed.drop(*batch, "claim_rows").distinct()
-    return wanted.prune(invoices.select(*invoice, "units")).join(combinations, invoice, "full")
+    return wanted.prune(invoices.select(*invoice, "units")).distinct().join(combinations, invoice, "full")
 
 
 def _once_per_claim(revenue: DataFrame, versions: DataFrame, hot: HotValues) -> DataFrame:
@@ -43,46 +46,31 @@ def _once_per_claim(revenue: DataFrame, versions: DataFrame, hot: HotValues) ->
     return flagged.withColumn("place", F.explode(F.sequence(F.lit(1), F.when(F.col("reclaimed"), 2).otherwise(1))))
 
 
-def ledger_extract(
-    journal: DataFrame,
-    claims: DataFrame,
-    invoices: DataFrame,
-    people: DataFrame,
-    scope: LedgerScope = STANDARD_SCOPE,
-) -> DataFrame:
-    """The distinct receivable and revenue lines in ``scope``, in 28 columns.
+def _revenue(named: DataFrame, scope: LedgerScope) -> DataFrame:
+    return scope.revenue(named).withColumn("rev_gl", F.col("gl_code"))
 
-    A receivable carries no cost centre. It inherits one, with the revenue account, from the first revenue
-    line of the same batch and client, and shows the account of the second in the columns ending in 2.
 
-    A line appears once for each claim of its invoice and each vendor of that claim's batch, so amounts in
-    the extract must not be summed; ``controls.fanout_audit`` measures by how much they would be off.
+def _split_lookalikes(named: DataFrame, scope: LedgerScope) -> tuple[DataFrame, DataFrame]:
+    """The lines whose rows cannot occur twice in the extract, and the lookalikes, whose rows may.
 
-    Claims and invoices carry no date to filter them by. They are pruned at their scans by the invoice ids of the
-    lines in scope, so the shuffles of a month's extract do not grow with the years around it.
+    Only a hash of each line is shuffled to tell them apart. Lines that can give the same row share that hash and
+    stay together. A collision or a false positive of the filter merely adds a line to the lookalikes.
     """
-    covered = scope.covered(journal)
-    hot = hot_values(covered, ["people_id", "invoice_id", "invoice_number"])
-    named = stage(spread_join(covered, people.withColumn("known_id", F.col("people_id")), ["people_id"], "left", hot))
-    receivables, revenue = scope.receivables(named), scope.revenue(named).withColumn("rev_gl", F.col("gl_code"))
-
-    wanted = KeyFilter(named, ["invoice_id"])
-    versions = stage(
-        wanted.prune(claims.where(F.col("invoice_id").isNotNull()))
-        .groupBy("invoice_id", "invoice_number", "procedure_code", "plan_name")
-        .agg(F.count("*").alias("claim_rows"))
-    )
-
-    completed = inherit_from_sibling(
-        receivables.drop(*_REVENUE_DETAILS),
-        _once_per_claim(revenue, versions, hot),
-        _SIBLINGS,
-        _REVENUE_DETAILS,
-        _SECOND_ACCOUNT,
-        hot,
-    )
-    lines = completed.unionByName(revenue, allowMissingColumns=True)
-    billed = spread_join(lines, _billing(versions, invoices, wanted), ["invoice_id"], "left", hot)
+    look = F.xxhash64(*_SHOWN, F.to_date("invoice_from_date"), "gl_amount")
+    lines = with_gl_amount(named).withColumn("look", look)
+    marked = KeyFilter(stage(duplicate_keys(lines, "look")), ["look"]).mark(lines, "repeated")
+    # A line whose account is in both lists is reported as a receivable and as revenue, and these can be equal.
+    in_both_lists = F.col("gl_code").isin(list(set(scope.receivable_codes) & set(scope.revenue_codes)))
+    alike = F.col("repeated") | in_both_lists
+    return marked.where(~alike).select(*named.columns), stage(marked.where(alike).select(*named.columns))
+
+
+def _rows(named: DataFrame, donors: DataFrame, billing: DataFrame, scope: LedgerScope, hot: HotValues) -> DataFrame:
+    """The extract's rows for some of the lines. No row occurs twice for one receivable or revenue line."""
+    receivables = scope.receivables(named).drop(*_REVENUE_DETAILS)
+    completed = inherit_from_sibling(receivables, donors, _SIBLINGS, _REVENUE_DETAILS, _SECOND_ACCOUNT, hot)
+    lines = completed.unionByName(_revenue(named, scope), allowMissingColumns=True)
+    billed = spread_join(lines, billing, ["invoice_id"], "left", hot)
     return billed.select(
         F.col("known_id").alias("people_id"),
         "medicaid_number",
@@ -112,4 +100,40 @@ def ledger_extract(
         "plan_name",
         "vendor_name",
         "vendor_units",
-    ).distinct()
+    )
+
+
+def ledger_extract(
+    journal: DataFrame,
+    claims: DataFrame,
+    invoices: DataFrame,
+    people: DataFrame,
+    scope: LedgerScope = STANDARD_SCOPE,
+) -> DataFrame:
+    """The distinct receivable and revenue lines in ``scope``, in 28 columns.
+
+    A receivable carries no cost centre. It inherits one, with the revenue account, from the first revenue
+    line of the same batch and client, and shows the account of the second in the columns ending in 2.
+
+    A line appears once for each claim of its invoice and each vendor of that claim's batch, so amounts in
+    the extract must not be summed; ``controls.fanout_audit`` measures by how much they would be off.
+
+    Claims and invoices carry no date to filter them by. They are pruned at their scans by the invoice ids of the
+    lines in scope, so the shuffles of a month's extract do not grow with the years around it.
+
+    Finished rows are wide and outnumber the lines, so only those of lines that look alike are shuffled to drop repeats.
+    """
+    covered = scope.covered(journal)
+    hot = hot_values(covered, ["people_id", "invoice_id", "invoice_number"])
+    named = stage(spread_join(covered, people.withColumn("known_id", F.col("people_id")), ["people_id"], "left", hot))
+
+    wanted = KeyFilter(named, ["invoice_id"])
+    versions = stage(
+        wanted.prune(claims.where(F.col("invoice_id").isNotNull()))
+        .groupBy("invoice_id", "invoice_number", "procedure_code", "plan_name")
+        .agg(F.count("*").alias("claim_rows"))
+    )
+    donors, billing = _once_per_claim(_revenue(named, scope), versions, hot), _billing(versions, invoices, wanted)
+
+    unique, alike = (_rows(lines, donors, billing, scope, hot) for lines in _split_lookalikes(named, scope))
+    return unique.unionByName(alike.distinct())

@@ -93,6 +93,64 @@ def test_claims_and_invoices_out_of_scope_are_hardly_shuffled_and_change_nothing
     assert after - before < 0.01 * sum(table.count() for table in grown) and after < 1.1 * before
 
 
+def test_rows_that_cannot_repeat_are_not_shuffled_once_they_are_multiplied(spark, many_tasks):
+    # The ledger is made up for the test: 500 lines and a copy of one, on five invoices with 20 claims each.
+    lines = [(n, "1527" if n % 2 else "5010", f"i{n % 5}", "2020-07-01") for n in [0, *range(500)]]
+    tables = (
+        source_table(spark, "journal_entries", "line_number gl_code invoice_id invoice_from_date", lines),
+        source_table(spark, "claims", "invoice_id plan_name", [(f"i{n % 5}", f"plan {n}") for n in range(100)]),
+        source_table(spark, "invoices", "invoice_id", []),
+        source_table(spark, "people", "people_id", []),
+    )
+    found = []
+    handled = rows_handled_by(spark, lambda: found.extend(rows(ledger_extract(*tables))))
+    assert len(found) == len(set(found)) == 10_000
+    assert handled.shuffled < len(found) / 2
+
+
+def test_lines_that_differ_only_in_what_is_not_shown_give_one_row(spark, many_tasks):
+    # The ledger and its people are made up for the test. Each line number is one case.
+    usual = {
+        "gl_code": "R",
+        "invoice_number": "b",
+        "people_id": "p",
+        "invoice_id": None,
+        "invoice_from_date": "2020-07-01",
+        "month_end": None,
+        "cost_center_code": None,
+        "debit_amount": None,
+        "credit_amount": None,
+    }
+    cases = {
+        1: [{"invoice_id": "plan a"}, {"invoice_id": "plans a and b"}],
+        2: [{"invoice_id": None}, {"invoice_id": "unknown"}],
+        3: [{"people_id": None}, {"people_id": "stranger"}, {"people_id": "other stranger"}],
+        4: [{"invoice_from_date": "2020-07-01 08:00"}, {"invoice_from_date": "2020-07-01 09:00"}],
+        5: [{"month_end": "2020-07-31"}, {"month_end": "2020-08-31"}],
+        6: [{"debit_amount": 5}, {"debit_amount": 7, "credit_amount": 2}, {"credit_amount": -5}],
+        7: [{"cost_center_code": "1-2-345"}, {"cost_center_code": "12-345"}],
+        8: [{"gl_code": "AR", "cost_center_code": code} for code in ("1", "2")],
+        9: [{"people_id": "listed twice"}],
+        10: [{"invoice_id": "listed twice"}],
+        11: [{"invoice_id": "two units"}],
+        12: [{"gl_code": "both", "invoice_number": "its own donor"}],
+        13: [{"cost_center_code": "1"}, {"cost_center_code": "2"}],
+        None: [{"invoice_number": None, "people_id": None}] * 2,
+    }
+    lines = [(number, *(usual | line).values()) for number, case in cases.items() for line in case]
+    claims = [("plan a", "a"), ("plans a and b", "a"), ("plans a and b", "b"), (None, "a")]
+    invoices = [("listed twice", 1), ("listed twice", 1), ("two units", 1), ("two units", None), (None, 1)]
+    people = [("p", "7", None), ("listed twice", "8", None), ("listed twice", "8", ""), (None, "9", None)]
+    result = ledger_extract(
+        source_table(spark, "journal_entries", " ".join(["line_number", *usual]), lines),
+        source_table(spark, "claims", "invoice_id plan_name", claims),
+        source_table(spark, "invoices", "invoice_id units", invoices),
+        source_table(spark, "people", "people_id agency_id_no middle_name", people),
+        LedgerScope(["AR", "both"], ["R", "both"], date(2020, 1, 1)),
+    )
+    assert bag(result, "line_number") == {(number,): 2 if number in (1, 11, 13) else 1 for number in cases}
+
+
 def test_a_delivery_replaces_its_own_periods_whole(spark, tmp_path):
     def deliver(*lines):
         delivery = source_table(spark, "journal_entries", "entry_year month_order debit_amount", lines)
