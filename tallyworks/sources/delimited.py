commerce_refresh: stop repeating the empty-field test in CSV loads

Symptom: Loading the order export took over half of the job's CPU, although each file is read only once.
Evidence: Every use of a field repeated its test for being empty. That made the generated method for orders 8,219 bytes long, past the 8,000 that the JVM compiles, and the load stage took 52 of 90 JVM CPU seconds.
Fix: Check and cast the bare field, and test it for being empty once in the check and once in the value. The method is now 5,789 bytes. The same lines are refused, with the same messages.
Effect: at 1 GB of input CPU 1364 -> 789 s, shuffle 0.66 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 3.38 GB, longest task 60 -> 23 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 6492 -> 3584 s, shuffle 3.98 -> 3.98 GB, spill 4.37 -> 3.89 GB, read 20.55 -> 20.55 GB, longest task 56 -> 27 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1249 -> 799 s, shuffle 0.60 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 3.35 GB, longest task 55 -> 21 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -53,12 +53,14 @@ def _typed(
     misfit = F.size(fields) < width if rest else F.size(fields) != width
     faults, values = [F.when(misfit, refusal("Wrong number of fields", F.col("text")))], []
     for position, field in enumerate(schema):
-        text = F.nullif(F.get(fields, position), F.lit(""))
+        # Every use of ``text`` is expanded anew in one generated method, which the JVM will not compile past 8,000
+        # bytes. So it stays the bare field, and is tested for being empty once in the check and once in the value.
+        text = F.get(fields, position)
         value, shape = text.try_cast(field.dataType), _SHAPES.get(field.dataType.typeName(), "(?s).*")
         if field.dataType != StringType():
             is_readable = text.rlike(rf"\A(?:{shape})\z") & value.isNotNull()
-            faults.append(F.when(text.isNotNull() & ~is_readable, refusal(f"Unreadable {field.name}", text)))
-        values.append(value.alias(field.name))
+            faults.append(F.when((text != "") & ~is_readable, refusal(f"Unreadable {field.name}", text)))
+        values.append(F.when(text != "", value).alias(field.name))
     if rest:
         further = F.slice(fields, width + 1, F.size(fields))
         values.append(F.transform(further, lambda text: F.when(text != "", text)).alias(rest))

@@ -10,6 +10,7 @@ from pyspark.sql.types import IntegerType
 from tallyworks.operators.ordering import SLICES_PER_PARTITION
 from tallyworks.session import session_settings
 from tallyworks.sources import delimited
+from tallyworks.sources.tables import SCHEMAS
 from tests.support import bag, losing_shuffle_output, plans_run_by, rows, rows_handled_by, scratch_files, table
 
 SCHEMA = "id bigint, amount decimal(19,4), at timestamp_ntz"
@@ -25,6 +26,19 @@ def test_fields_bind_by_position_and_every_header_is_skipped(spark, tmp_path):
     }
 
 
+def test_empty_fields_of_any_type_are_null_and_repeated_lines_stay(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('header\n,,,,\n"","","","",""\n7,,, ,t\n7,,, ,t\n')
+    loaded = delimited.load_csv(spark, str(tmp_path), f"{SCHEMA}, note string, paid boolean")
+    assert bag(loaded) == {(None,) * 5: 2, (7, None, None, " ", True): 2}
+
+
+def test_the_checks_of_an_order_export_are_small_enough_for_the_jvm_to_compile(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("header\n")
+    loaded = delimited.load_csv(spark, str(tmp_path), SCHEMAS["company_orders"])
+    stages = loaded._jdf.queryExecution().debug().codegenToSeq()
+    assert 0 < max(stages.apply(n)._3().maxMethodCodeSize() for n in range(stages.size())) < 8000
+
+
 # The damaged lines are made up for the test.
 WRONG_FIELDS = ["1,2", "1,2,2021-01-01,4", "1,2,2021-01-01,", "", "  ", '1,2,"2021-01-01', '1,"2"3,']
 WRONG_VALUES = ["one,2,", "1.5,2,", "1,two,", "1,1e20,", '1,"1,5",', "1, 2,", "1,2,2021-02-30", "1,2,2021"]
